@@ -1,0 +1,91 @@
+"""Where a row of a text file came from, and records that may span several lines."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchledger.functions.delimited import TAB, ends_inside_quotes
+from touchledger.plans.timeline import Timeline, latest, running_count
+from touchledger.storage import Location
+
+
+def file_path() -> Column:
+    """On a file scan: the row's file. Spark reports it URL-encoded, which would sort wrongly."""
+    path = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
+
+
+def file_name(source: Location) -> Column:
+    """On a scan of ``source``: the row's file, relative to the folder that was read."""
+    folder = source if source.is_folder() else source.parent
+    return F.substr(file_path(), F.lit(len(folder.qualified.rstrip("/")) + 2))
+
+
+def split_start() -> Column:
+    """On a file scan: the byte at which the row's part of the file begins."""
+    return F.col("_metadata.file_block_start")
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or under a path, spelled as :func:`file_path` spells them."""
+    source = Location(spark, path).require()
+    found = spark.read.text(source.pattern, recursiveFileLookup=True).inputFiles()
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in found)
+
+
+def read_records(
+    spark: SparkSession, paths: Sequence[str], delimiter: str = TAB, line_end: str | None = None
+) -> DataFrame:
+    """Read delimited files whose quoted fields may hold line breaks.
+
+    Returns ``file``, ``record_no`` from 0 and the ``record`` as text, its lines joined by LF.
+    Empty lines between records are skipped and invalid UTF-8 becomes U+FFFD. Lines end in LF, CR
+    or CRLF unless ``line_end`` names one of them.
+
+    Spark's ``multiLine`` option would read each file in a single task. Here files are split as
+    usual, and window functions work out which lines continue the record before them.
+    """
+    patterns = [Location(spark, path).require().pattern for path in paths]
+    lines = spark.read.text(patterns, lineSep=line_end, recursiveFileLookup=True).select(
+        file_path().alias("file"),
+        split_start().alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))
+    return (
+        _with_record_no(lines, delimiter)
+        .groupBy("file", "record_no")
+        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+    )
+
+
+def _with_record_no(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Give each line the number of its record, and drop the empty lines between records.
+
+    A line either *settles* whether a quote is open at its end, whatever came before, or *flips*
+    the state that it started in, or keeps it. So the state after any line is the last settled
+    one, flipped once for every flipping line since.
+    """
+    line, opens, stays_open = F.col("line"), F.col("opens"), F.col("stays_open")
+    has_quote = line.contains('"')
+    effects = {
+        "opens": has_quote & ends_inside_quotes(line, delimiter),
+        "stays_open": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line), delimiter),
+        "is_empty": line == "",
+    }
+    odd_flips = F.col("flips") % 2 == 1
+    is_open = F.coalesce("settled", F.lit(False)) != odd_flips
+    numbered = (
+        Timeline.of(lines.withColumns(effects), ["file"], ["split", "line_id"])
+        .scan(flips=running_count(opens & ~stays_open))
+        .scan(settled=latest(F.when(opens == stays_open, opens != odd_flips)))
+        .where(is_open | ~F.col("is_empty"))
+        .scan(ended=running_count(~is_open))
+    )
+    return numbered.rows.withColumn("record_no", F.col("ended") - (~is_open).cast("int"))
