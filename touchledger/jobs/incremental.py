@@ -60,18 +60,19 @@ def read_totals(tables: TableSet) -> DataFrame:
 
 
 def take_load(load: DataFrame, state_folder: str, rules: Rules = DEFAULT_RULES) -> bool:
-    """Merge one load of hits into the saved state, and tell whether it held anything new.
+    """Merge one load of hits into the saved state, and tell whether that changed it.
 
     Loads must come in ``hit_seq`` order. The greatest ``hit_seq`` taken so far is committed with
     the tables, and hits up to it are ignored. So a load can be given again, whether its earlier
     run finished or stopped.
     """
     spark = load.sparkSession
-    loaded_through = TableSet(spark, state_folder).notes.get(_LOADED_THROUGH)
+    saved = TableSet(spark, state_folder)
+    loaded_through = saved.notes.get(_LOADED_THROUGH)
     if loaded_through is not None:
         load = load.where(F.col("hit_seq") > loaded_through)
     (last_seq,) = load.agg(F.max("hit_seq")).first()
-    if last_seq is None:
+    if last_seq is None and TOTALS in saved:
         log.info("The load has no hits after %s", loaded_through)
         return False
 
@@ -79,5 +80,5 @@ def take_load(load: DataFrame, state_folder: str, rules: Rules = DEFAULT_RULES)
         events = materialize(touches_and_sales(load, rules).drop("hit_time"))
         add_to_totals(credit_load(events, tables), tables)
         tables.notes[_LOADED_THROUGH] = last_seq
-    log.info("Took the hits up to %d", last_seq)
+    log.info("Took the hits up to %s", last_seq)
     return True

@@ -42,12 +42,14 @@ def sink_report_timestamped(
 
 
 def daily_report_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the last three morning reports, the latest of which covers the whole log."""
+    """Publish the last three morning reports, the latest over the whole log, and read them."""
     hits = read_hits(spark, data_dir)
     (last_receipt,) = hits.agg(F.max("received_at")).first()
     run_times = daily_run_times(last_receipt or as_utc(datetime.now(timezone.utc)), runs=3)
-    rules = read_rules(spark, data_dir)
-    return with_doubles(report_as_of(hits, run_times, _folder(spark, output), rules))
+    paths = report_as_of(hits, run_times, _folder(spark, output), read_rules(spark, data_dir))
+    run_date = F.to_date(F.substring_index(F.substring_index("file", "/", -1), "_", 1))
+    rows = read_reports(spark, paths).withColumn("file", run_date)
+    return with_doubles(rows.withColumnRenamed("file", "run_date"))
 
 
 def keyword_report_by_rule_set(

@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.delimited import TAB
 from touchledger.operators.attribution import TIME_ORDER, credit_sales, touches_and_sales
-from touchledger.operators.report import (
-    keyword_performance,
-    rank_by_revenue,
-    sum_by_pair,
-)
+from touchledger.operators.report import keyword_performance, rank_by_revenue, sum_by_pair
 from touchledger.plans.literals import literal_table
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_FORMAT, DEFAULT_RULES, ReportFormat, Rules
@@ -26,7 +22,6 @@ from touchledger.sinks.reports import (
     PublishedReport,
     as_utc,
     publish_report,
-    read_reports,
     report_location,
     write_report,
     write_reports,
@@ -117,15 +112,13 @@ def report_as_of(
     output_folder: str,
     rules: Rules = DEFAULT_RULES,
     layout: ReportFormat = DEFAULT_FORMAT,
-) -> DataFrame:
+) -> list[str]:
     """Publish, for each run time, the report over all hits received before it.
 
     A run whose report exists is finished and is skipped, so the call can be repeated after a
-    stop. The log is parsed once for all runs. Returns the rows of the published files, with
-    their ``run_date``.
+    stop. The log is parsed once for all runs. Returns the paths of the reports.
     """
-    spark = hits.sparkSession
-    folder = Location(spark, output_folder)
+    folder = Location(hits.sparkSession, output_folder)
     targets = {as_utc(moment): report_location(folder, layout, moment) for moment in run_times}
     due = {moment: target for moment, target in targets.items() if not target.exists()}
     events = touches_and_sales(hits, rules, "received_at")
@@ -135,10 +128,7 @@ def report_as_of(
         received = events.where(F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz"))
         write_report(rank_by_revenue(sum_by_pair(credit_sales(received))), target.path, layout)
         log.info("Published %s", target.path)
-
-    rows = read_reports(spark, [target.path for target in targets.values()], layout)
-    run_date = F.to_date(F.substring_index(F.substring_index("file", "/", -1), "_", 1))
-    return rows.select(run_date.alias("run_date"), "position", "domain", "keyword", "revenue")
+    return [target.path for target in targets.values()]
 
 
 def report_by_rule_set(

@@ -20,8 +20,9 @@ def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> Da
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("features", array_to_vector(point))
-    model = KMeans(k=clusters, predictionCol=name, maxIter=30, tol=5e-3, seed=0).fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, predictionCol=name, maxIter=30, tol=5e-3, seed=0, solver="row")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def visitor_profiles(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,11 +1,14 @@
 """Topics: groups of keywords with similar words, whose searchers view similar pages.
 
 Words alone cannot tell that "kettle" belongs with "toaster", or that "buy tent" does not belong
-with "buy sofa". What the searchers go on to view can.
+with "buy sofa". So a keyword is first placed by the pages that its searchers view, and a word by
+the keywords that hold it. Its words then steady the place of a keyword with few views.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +22,9 @@ from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest
 from touchledger.rules import DEFAULT_RULES, Rules
 
-# How much each kind of evidence counts towards a keyword's place.
-EVIDENCE_WEIGHTS = {"category": 1.0, "page": 0.6, "word": 0.3}
-
-_DIMENSIONS = 256
+# What a view says about its page's name, where it says 1 about the product category shown.
+_PAGE_WEIGHT = 0.5
+_DIMENSIONS = 128
 _WORDS_PER_LABEL = 3
 
 
@@ -47,36 +49,55 @@ def _views_by_keyword(hits: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _unit_length(value: Column, *group: str) -> Column:
-    length = F.sqrt(F.sum(value * value).over(Window.partitionBy(*group)))
-    return F.coalesce(F.try_divide(value, length), F.lit(0.0))
+def _length(point: Column) -> Column:
+    return F.sqrt(F.aggregate(point, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def _keyword_points(views: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Place each keyword on a unit sphere.
-
-    Its evidence is hashed onto a fixed number of axes first, so the windows here are bounded even
-    for a keyword whose searchers have seen every page.
-    """
-    evidence = (
-        views.unpivot(["keyword", "views"], ["category", "page"], "kind", "token")
-        .union(keywords.select("keyword", F.lit(1), F.lit("word"), F.explode(words("keyword"))))
-        .where(F.col("token") != "")
-    )
-    code, value = F.xxhash64("kind", "token"), F.col("value")
-    weights = F.create_map(*(F.lit(x) for entry in EVIDENCE_WEIGHTS.items() for x in entry))
+def _scale_to_unit(rows: DataFrame) -> DataFrame:
+    shrunk = F.transform("point", lambda x: x / F.greatest("length", F.lit(1e-12)))
+    return rows.withColumn("length", _length(F.col("point"))).withColumn("point", shrunk)
+
+
+def _points_from_views(views: DataFrame) -> DataFrame:
+    """Place keywords by the product pages viewed, hashed onto a fixed number of axes."""
+    code = F.xxhash64("kind", "token")
+    weight = F.when(F.col("kind") == "page", _PAGE_WEIGHT).otherwise(1.0) * F.signum(code)
     axes = F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1))
     return (
-        evidence.groupBy("keyword", "kind", F.pmod(code, _DIMENSIONS).cast("int").alias("axis"))
-        .agg(F.sum(F.col("views") * F.signum(code)).alias("value"))
-        .repartition("keyword")
-        .withColumn("value", _unit_length(value, "keyword", "kind") * weights[F.col("kind")])
-        .groupBy("keyword", "axis")
-        .agg(F.sum(value).alias("value"))
-        .withColumn("value", _unit_length(value, "keyword"))
+        views.where(F.col("category") != "")
+        .unpivot(["keyword", "views"], ["category", "page"], "kind", "token")
+        .groupBy("keyword", F.pmod(code, _DIMENSIONS).cast("int").alias("axis"))
+        .agg(F.sum(F.col("views") * weight).alias("value"))
         .groupBy("keyword")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("point"))
         .withColumn("point", F.transform(axes, lambda i: F.coalesce(F.col("point")[i], F.lit(0.0))))
+        .transform(_scale_to_unit)
+        .select("keyword", "point")
+    )
+
+
+def _keyword_points(views: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Place each keyword on a unit sphere, by its own views and by its words."""
+    vector = array_to_vector(F.col("point"))
+    viewed = materialize(_points_from_views(views))
+    uses = keywords.select("keyword", F.explode(F.array_distinct(words("keyword"))).alias("word"))
+    # The mean of a word that occurs in every topic is short, and so counts for little.
+    meanings = materialize(
+        uses.join(viewed, "keyword")
+        .groupBy("word")
+        .agg(vector_to_array(Summarizer.mean(vector)).alias("point"))
+        .withColumn("weight", F.pow(_length(F.col("point")), 4))
+    )
+    origin = F.array_repeat(F.lit(0.0), _DIMENSIONS)
+    return (
+        uses.join(meanings, "word")
+        .select("keyword", "point", "weight")
+        .union(viewed.withColumn("weight", F.lit(1.0)))
+        .groupBy("keyword")
+        .agg(vector_to_array(Summarizer.sum(vector, F.col("weight"))).alias("point"))
+        .join(keywords, "keyword", "right")
+        .withColumn("point", F.coalesce("point", origin))
+        .transform(_scale_to_unit)
     )
 
 
@@ -86,7 +107,7 @@ def assign_topics(hits: DataFrame, rules: Rules = DEFAULT_RULES, topics: int = 1
     keywords = views.groupBy("keyword").agg(
         *(F.sum(name).alias(name) for name in ("touches", "sales", "revenue"))
     )
-    placed = materialize(keywords.join(_keyword_points(views, keywords), "keyword"))
+    placed = materialize(_keyword_points(views, keywords))
     clustered = with_cluster(placed, F.col("point"), topics, "topic")
     return clustered.select("keyword", "topic", "touches", "sales", "revenue")
 

@@ -1,79 +1,147 @@
 """Expected rewards of an absorbing Markov chain with any number of states.
 
 The chain is a table of *moves*: ``state``, ``next`` (null if the walk ends), the move's ``chance``
-and the ``reward`` that it contributes to its state's expectation. A *sweep* joins the moves to
-the current values and so looks one step further ahead. Beside each value goes the chance that the
-walk is still ``unfinished``, which bounds the error that is left.
+and the ``reward`` that it contributes to its state's expectation. Each pass joins the moves to the
+current values and so looks further ahead. Beside each value goes the chance that the walk is
+still ``unfinished``, which bounds the error that is left.
+
+One join per step would take about a hundred passes. But walks spend most of their steps on the few
+most travelled moves, so a pass follows those, the *trunk*, for hundreds of steps in memory. The
+trunk has a fixed greatest size and only speeds things up: the joins cover every other move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.plans.scratch import materialize
 
-_SWEEPS_PER_PASS = 12
-# The moves into a popular state are spread over copies of it, about this many to a copy.
-_MOVES_PER_COPY = 50_000
+MAX_TRUNK_MOVES = 1_000_000
+_TRUNK_STEPS_PER_PASS = 500
 
 
-def expected_rewards(steps: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def expected_rewards(
+    steps: DataFrame, tolerance: float = 1e-11, trunk_size: int = MAX_TRUNK_MOVES
+) -> DataFrame:
     """The ``value`` of each ``state``: the total reward expected on a walk that starts there.
 
     ``steps`` holds what was observed: per ``state`` and ``next``, the ``count`` of such steps and
     the sum of their ``reward``. Every ``next`` must itself be a state, and every walk must be able
     to end. No value is off by more than ``tolerance`` times the greatest value.
     """
-    moves = _normalize(steps.withColumnRenamed("count", "chance"))
-    values = moves.select("state").distinct().withColumns(
-        {"value": F.lit(0.0), "unfinished": F.lit(1.0)}
-    )
-    unfinished, chain = 1.0, _Chain(moves)
+    chain = _Chain(steps.withColumn("chance", F.col("count")), trunk_size)
+    values, unfinished = chain.initial_values(), 1.0
     while unfinished > tolerance:
-        values = materialize(chain.sweep(values, _SWEEPS_PER_PASS))
+        values = materialize(chain.advance(values))
         before, unfinished = unfinished, values.agg(F.max("unfinished")).first()[0] or 0.0
-        if unfinished > before / 2:
-            moves = _normalize(_skip_corridors(moves))
-            chain = _Chain(moves)
+        if unfinished > max(0.95 * before, tolerance):
+            chain = _Chain(_skip_corridors(chain.moves), trunk_size)
     return values.select("state", "value")
 
 
+class _Chain:
+    """Stored moves, so that each join is of two plain tables and Spark can split its hot keys."""
+
+    def __init__(self, moves: DataFrame, trunk_size: int):
+        self.moves = materialize(_normalize(moves))
+        onward = self.moves.where(F.col("next").isNotNull())
+        in_trunk = _most_travelled(onward, trunk_size)
+        self._trunk = onward.where(in_trunk).select("state", "next", "chance")
+        self._branches = onward.where(~in_trunk)
+
+    def initial_values(self) -> DataFrame:
+        states = self.moves.select("state").distinct()
+        return states.withColumns({"value": F.lit(0.0), "unfinished": F.lit(1.0)})
+
+    def advance(self, values: DataFrame) -> DataFrame:
+        carried = ("value", "unfinished")
+        ahead = self._branches.join(values.withColumnRenamed("state", "next"), "next").select(
+            "state", *((F.col("chance") * F.col(name)).alias(name) for name in carried)
+        )
+        stepped = (
+            ahead.union(self.moves.select("state", "reward", F.lit(0.0)))
+            .withColumn("on_trunk", F.lit(False))
+            .union(self._trunk.select(F.explode(F.array("state", "next")), *map(F.lit, (0, 0, True))))
+            .groupBy("state")
+            .agg(*(F.sum(name).alias(name) for name in carried), F.max("on_trunk").alias("on_trunk"))
+            .join(values.toDF("state", "old_value", "old_unfinished"), "state")
+        )
+        stepped = materialize(stepped)
+        off_trunk = stepped.where("NOT on_trunk").select("state", *carried)
+        return off_trunk.union(_follow_trunk(stepped.where("on_trunk"), self._trunk))
+
+
+def _follow_trunk(states: DataFrame, trunk: DataFrame) -> DataFrame:
+    """Add to each state what its trunk moves lead to, until that settles or the steps run out."""
+
+    def follow(rows: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(rows["state"])
+        source, target = index.get_indexer(moves["state"]), index.get_indexer(moves["next"])
+        chance = moves["chance"].to_numpy()
+        result = {"state": rows["state"]}
+        for name in ("value", "unfinished"):
+            fixed, current = rows[name].to_numpy(), rows[f"old_{name}"].to_numpy()
+            for _ in range(_TRUNK_STEPS_PER_PASS):
+                last = current
+                current = fixed + np.bincount(source, chance * last[target], minlength=len(index))
+                if np.allclose(current, last, rtol=1e-14, atol=1e-14):
+                    break
+            result[name] = current
+        return pd.DataFrame(result)
+
+    grouped_moves = trunk.withColumn("on_trunk", F.lit(True)).groupBy("on_trunk")
+    paired = states.groupBy("on_trunk").cogroup(grouped_moves)
+    return paired.applyInPandas(follow, states.select("state", "value", "unfinished").schema)
+
+
+def _most_travelled(moves: DataFrame, limit: int) -> Column:
+    """A condition that the most often observed moves meet, at most ``limit`` of them."""
+    magnitude = F.floor(F.log2("count"))
+    sizes = moves.groupBy(magnitude).agg(F.count("*")).collect()
+    for level, size in sorted(sizes, reverse=True):
+        limit -= size
+        if limit < 0:
+            return magnitude > level
+    return F.lit(True)
+
+
 def _normalize(moves: DataFrame) -> DataFrame:
     """Scale each state's moves to chances, solving its moves to itself away exactly."""
     stays = F.col("state").eqNullSafe(F.col("next"))
-    merged = materialize(
-        moves.groupBy("state", F.when(~stays, F.col("next")).alias("next")).agg(
-            F.sum(F.when(stays, 0.0).otherwise(F.col("chance"))).alias("chance"),
-            F.sum("reward").cast("double").alias("reward"),
-        )
+    moves = moves.withColumns(
+        {
+            "next": F.when(~stays, F.col("next")),
+            "chance": F.when(stays, 0.0).otherwise(F.col("chance")),
+        }
     )
-    leaving = materialize(merged.groupBy("state").agg(F.sum("chance").alias("leaving")))
+    leaving = materialize(moves.groupBy("state").agg(F.sum("chance").alias("leaving")))
     scaled = {name: F.col(name) / F.col("leaving") for name in ("chance", "reward")}
-    return merged.join(leaving, "state").withColumns(scaled).drop("leaving")
+    return moves.join(leaving, "state").withColumns(scaled).drop("leaving")
 
 
 def _skip_corridors(moves: DataFrame) -> DataFrame:
     """Lead moves straight through the states that have at most one way on.
 
     This halves every long chain and turns loops into moves to oneself, the two shapes on which
-    sweeps are slow. The solution stays the same, and no state gains a way on.
+    stepping is slow. The solution stays the same, and no state gains a way on.
     """
     corridors = materialize(
         moves.groupBy(F.col("state").alias("via"))
         .agg(
             F.count("next").alias("ways"),
             F.max("next").alias("via_next"),
-            F.sum(F.when(F.col("next").isNotNull(), F.col("chance"))).alias("via_chance"),
+            F.sum(F.when(F.col("next").isNull(), 0.0).otherwise(F.col("chance"))).alias("via_chance"),
             F.sum("reward").alias("via_reward"),
         )
         .where(F.col("ways") <= 1)
-        .fillna(0.0, "via_chance")
     )
-    chance, skips = F.col("chance"), F.col("via").isNotNull()
+    chance = F.col("chance")
     goes_on = chance * F.coalesce("via_chance", F.lit(1.0))
     onward = F.struct(
-        F.when(skips, F.col("via_next")).otherwise(F.col("next")).alias("next"),
+        F.when(F.col("via").isNull(), F.col("next")).otherwise(F.col("via_next")).alias("next"),
         goes_on.alias("chance"),
         F.col("reward"),
     )
@@ -82,41 +150,9 @@ def _skip_corridors(moves: DataFrame) -> DataFrame:
         (chance - goes_on).alias("chance"),
         (chance * F.coalesce("via_reward", F.lit(0.0))).alias("reward"),
     )
-    rerouted = moves.join(corridors, F.col("next") == F.col("via"), "left")
-    return rerouted.select("state", F.inline(F.array(onward, ending)))
-
-
-class _Chain:
-    """Moves laid out for sweeping, so that no task gets all the moves into one state."""
-
-    def __init__(self, moves: DataFrame):
-        onward = moves.where(F.col("next").isNotNull())
-        arrivals = onward.select(F.col("next").alias("state"), F.lit(1).alias("arrival"))
-        self._states = materialize(
-            moves.select("state", "reward")
-            .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("state")
-            .agg(
-                F.sum("reward").alias("value"),
-                F.lit(0.0).alias("unfinished"),
-                (F.floor(F.count("arrival") / _MOVES_PER_COPY) + 1).alias("copies"),
-            )
-        )
-        copies = self._states.select(F.col("state").alias("next"), "copies")
-        self._onward = materialize(
-            onward.join(copies, "next").select(
-                "state", "next", "chance", (F.pmod(F.xxhash64("state"), "copies") + 1).alias("copy")
-            )
-        )
-
-    def sweep(self, values: DataFrame, times: int) -> DataFrame:
-        copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
-        ahead = [F.col("state").alias("next"), copy, "value", "unfinished"]
-        weighted = [F.col("chance") * F.col(name) for name in ("value", "unfinished")]
-        sums = [F.sum(name).alias(name) for name in ("value", "unfinished", "copies")]
-        values = values.drop("copies").join(self._states.select("state", "copies"), "state")
-        for _ in range(times):
-            reached = self._onward.join(values.select(ahead), ["next", "copy"])
-            terms = self._states.union(reached.select("state", *weighted, F.lit(0)))
-            values = terms.groupBy("state").agg(*sums)
-        return values
+    return materialize(
+        moves.join(corridors, F.col("next") == F.col("via"), "left")
+        .select("state", "count", F.inline(F.array(onward, ending)))
+        .groupBy("state", "next")
+        .agg(*(F.sum(name).alias(name) for name in ("count", "chance", "reward")))
+    )

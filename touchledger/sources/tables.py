@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from touchledger.rules import Rules
+from touchledger.storage import Location
 
 # The columns of a hit, in the order in which feed files hold them. All are text.
 HIT_COLUMNS = (
@@ -29,9 +30,14 @@ HIT_SCHEMA = ", ".join(f"{name} string" for name in HIT_COLUMNS)
 HIT_TABLE_SCHEMA = f"hit_seq bigint, received_at timestamp_ntz, {HIT_SCHEMA}"
 
 
+def read_hit_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of the hit columns, a unique arrival number and the time of receipt."""
+    return spark.read.schema(HIT_TABLE_SCHEMA).parquet(Location(spark, path).require().pattern)
+
+
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit table: the hit columns, a unique arrival number and the time of receipt."""
-    return spark.read.schema(HIT_TABLE_SCHEMA).parquet(f"{data_dir}/hits.parquet")
+    """The warehouse's hit table."""
+    return read_hit_table(spark, f"{data_dir}/hits.parquet")
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> Rules:

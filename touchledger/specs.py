@@ -7,31 +7,28 @@ the Spark code, so they serve to read what a query means and to check what it re
 
 from __future__ import annotations
 
-import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Mapping
 from pathlib import Path
 
 _RELATION_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def specification(query: Callable) -> str | None:
-    """One statement that computes what a query returns; None if it has no SQL."""
-    own_folder = Path(inspect.getfile(query)).parent / "sql"
-    files = [*Path(__file__).parent.glob("*/sql/*.sql"), *own_folder.glob("*.sql")]
-    relations = {path.stem: path for path in files}
-    if query.__name__ not in relations:
-        return None
+def read_relations(root: Path = Path(__file__).parent) -> dict[str, str]:
+    """The SQL of every relation in the packages under ``root``, by name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in root.glob("*/sql/*.sql")}
 
-    needed: dict[str, str] = {}
 
-    def include(name: str) -> None:
-        text = relations[name].read_text(encoding="utf-8")
-        for used in _RELATION_NAME.findall(text):
-            if used in relations and used not in needed:
-                include(used)
-        needed[name] = text
+def definitions(name: str, relations: Mapping[str, str]) -> dict[str, str]:
+    """A relation and all those that it is built from, each after the ones it uses."""
+    found: dict[str, str] = {}
+    for used in _RELATION_NAME.findall(relations[name]):
+        if used in relations and used not in found:
+            found |= definitions(used, relations)
+    return found | {name: relations[name]}
 
-    include(query.__name__)
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in needed.items())
-    return f"WITH {definitions}\nSELECT * FROM {query.__name__}"
+
+def statement(name: str, relations: Mapping[str, str]) -> str:
+    """One self-contained statement that computes a relation from the warehouse tables."""
+    steps = (f"{step} AS MATERIALIZED (\n{sql})" for step, sql in definitions(name, relations).items())
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -7,60 +7,48 @@ a hit with a wrong clock cannot move it.
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchledger.analytics.sessions import SESSION_GAP
 from touchledger.functions.commerce import total
-from touchledger.functions.text import whole_number
+from touchledger.functions.text import clean, whole_number
 from touchledger.functions.times import MAX_DELAY, is_timely
-from touchledger.operators.hits import (
-    is_sale,
-    is_touch,
-    parse_hits,
-    with_engine,
-    with_pair,
-    with_visitor_and_time,
-)
+from touchledger.operators.hits import is_sale, is_touch, parse_hits, with_engine, with_pair
 from touchledger.plans.filters import where_computed
 from touchledger.streaming.base import StreamJob
 
-# Epoch seconds far beyond any dated hit.
-_END_OF_TIME = 10_000_000_000
+# A timely hit in the last second that counts as dated.
+_END_OF_TIME = {"hit_time_gmt": "4102444799", "received_at": "2099-12-31T23:59:59"}
 
 
 def select_timely(hits: DataFrame, timely: bool = True) -> DataFrame:
-    """The raw hits that are timely, or else those that are not."""
-    timed = hits.withColumn("_time", whole_number(F.col("hit_time_gmt")))
-    wanted = is_timely(F.col("_time"), F.col("received_at")) == timely
-    return where_computed(timed, wanted).drop("_time")
+    """The raw hits that are timely, or else those that are not, with their ``hit_time``."""
+    timed = hits.withColumn("hit_time", whole_number(F.col("hit_time_gmt")))
+    return where_computed(timed, is_timely(F.col("hit_time"), F.col("received_at")) == timely)
 
 
 class WindowStreamJob(StreamJob):
     """Appends each window to the table ``output`` once no timely hit can change it any more."""
 
     @abstractmethod
-    def parse(self, hits: DataFrame) -> DataFrame:
-        """The columns that the windows need, ``hit_time`` among them."""
-
-    @abstractmethod
-    def aggregate(self, rows: DataFrame, event_time: Column) -> DataFrame:
-        """The windows over parsed rows."""
+    def aggregate(self, hits: DataFrame) -> DataFrame:
+        """The windows over timely hits, which have a watermarked ``event_time``."""
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         end_signal = self.folder / "end_signal"
         end_signal.make_folder()
-        ticks = self.spark.readStream.schema("hit_time bigint").csv(end_signal.pattern)
-        rows = (
-            self.parse(select_timely(hits))
-            .unionByName(ticks, allowMissingColumns=True)
+        ticks = self.spark.readStream.schema(hits.schema).json(end_signal.pattern)
+        timely = (
+            select_timely(hits.unionByName(ticks))
             .withColumn("event_time", F.timestamp_seconds("hit_time"))
             .withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
         )
-        return {"output": self.to_table(self.aggregate(rows, F.col("event_time")), "output")}
+        return {"output": self.to_table(self.aggregate(timely), "output")}
 
     def to_table(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", (self.folder / name).path)
@@ -68,11 +56,13 @@ class WindowStreamJob(StreamJob):
     def finish(self, hits: DataFrame) -> None:
         """Close the open windows too, by moving the watermark past them with one far-off tick.
 
-        The tick's own window never closes, so it does not show in the output.
+        The tick follows all real hits, which would otherwise be late. Its own window never
+        closes, so it does not show in the output.
         """
-        tick = self.folder / "end_signal/tick.csv"
+        tick = self.folder / "end_signal/tick.json"
         if not tick.exists():
-            tick.write_text(f"{_END_OF_TIME}\n")
+            self.catch_up(hits)
+            tick.write_text(json.dumps(_END_OF_TIME))
         self.catch_up(hits)
 
     def result(self) -> DataFrame:
@@ -85,21 +75,19 @@ class HourlyEngineTrafficStream(WindowStreamJob):
     Hits that are late, early or undated go unchanged to a side table instead.
     """
 
-    def parse(self, hits: DataFrame) -> DataFrame:
+    def aggregate(self, hits: DataFrame) -> DataFrame:
         from_engines = where_computed(with_engine(hits, self.rules), F.col("engine").isNotNull())
-        parsed = with_visitor_and_time(with_pair(from_engines, self.rules))
-        return parsed.select("hit_time", "engine", "ip", "keyword")
-
-    def aggregate(self, rows: DataFrame, event_time: Column) -> DataFrame:
         # Streams have no distinct count, and a set per hour would not be bounded. So hits are
         # counted per member, a visitor or a keyword, and then the members are counted.
+        member = F.explode(F.create_map(F.lit(True), clean("ip"), F.lit(False), "keyword"))
         members = (
-            rows.select(event_time, "engine", F.posexplode(F.array("ip", "keyword")))
-            .groupBy(F.window(event_time, "1 hour"), "engine", "pos", "col")
+            with_pair(from_engines, self.rules)
+            .select("event_time", "engine", member.alias("is_visitor", "member"))
+            .groupBy(F.window("event_time", "1 hour"), "engine", "is_visitor", "member")
             .count()
         )
-        is_visitor = F.col("pos") == 0
-        is_keyword = ~is_visitor & F.col("col").isNotNull()
+        is_visitor = F.col("is_visitor")
+        is_keyword = ~is_visitor & F.col("member").isNotNull()
         return (
             members.groupBy("window", "engine")
             .agg(
@@ -113,8 +101,8 @@ class HourlyEngineTrafficStream(WindowStreamJob):
         )
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        untimely = self.to_table(select_timely(hits, timely=False), "untimely")
-        return super().writers(hits) | {"untimely": untimely}
+        untimely = select_timely(hits, timely=False).drop("hit_time")
+        return super().writers(hits) | {"untimely": self.to_table(untimely, "untimely")}
 
     def untimely_hits(self) -> DataFrame:
         """The hits that were set aside."""
@@ -124,12 +112,10 @@ class HourlyEngineTrafficStream(WindowStreamJob):
 class SessionStream(WindowStreamJob):
     """Builds visits with their touches and revenue. A hit out of order can unite two of them."""
 
-    def parse(self, hits: DataFrame) -> DataFrame:
-        return parse_hits(hits, self.rules).select("hit_time", "ip", "keyword", "revenue")
-
-    def aggregate(self, rows: DataFrame, event_time: Column) -> DataFrame:
+    def aggregate(self, hits: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("ip", F.session_window(event_time, f"{SESSION_GAP} seconds"))
+            parse_hits(hits, self.rules)
+            .groupBy("ip", F.session_window("event_time", f"{SESSION_GAP} seconds"))
             .agg(
                 F.min("hit_time").alias("start_time"),
                 F.max("hit_time").alias("end_time"),
