@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.delimited import TAB, field_value, is_well_quoted, split_fields
+from touchledger.functions.delimited import TAB, is_well_quoted
 from touchledger.functions.text import clean, whole_number
 from touchledger.functions.times import is_dated
 from touchledger.plans.filters import where_computed
 from touchledger.plans.scratch import materialize
 from touchledger.sinks.tables import TableSet, update_tables
-from touchledger.sources.feeds import read_feed_lines
+from touchledger.sources.feeds import parse_feed_lines, read_feed_lines
 from touchledger.sources.tables import HIT_COLUMNS
 
 ACCEPTED = "accepted"
@@ -19,7 +19,7 @@ QUARANTINE = "quarantine"
 
 
 def with_fault(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
-    """Parse the records among numbered feed lines, and add the ``reason`` to reject each, if any."""
+    """Parse the records among numbered feed lines, with the ``reason`` to reject each, if any."""
     line, field_count = F.col("line"), F.size("fields")
     headers = materialize(
         lines.where(F.col("record_no") == 0).select("file_name", line.alias("header"))
@@ -33,10 +33,7 @@ def with_fault(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
         .when(clean("ip") == "", "blank_ip")
     )
     return (
-        lines.where(F.col("record_no") > 0)
-        .join(headers, "file_name")
-        .withColumn("fields", split_fields(line, delimiter))
-        .withColumns({name: field_value(F.get("fields", i)) for i, name in enumerate(HIT_COLUMNS)})
+        parse_feed_lines(lines.join(headers, "file_name"), delimiter)
         .withColumn("hit_time", whole_number(F.col("hit_time_gmt")))
         .select("file_name", "record_no", reason.alias("reason"), "line", *HIT_COLUMNS)
     )

@@ -16,10 +16,10 @@ FEATURES = ("hits", "touches", "active_days", "sales", "revenue")
 
 
 def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> DataFrame:
-    """Add the number of each row's k-means cluster; ``point`` is an array of doubles."""
+    """Add the number of each row's k-means cluster; ``point`` is an ML vector."""
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
-    points = rows.withColumn("features", array_to_vector(point))
+    points = rows.withColumn("features", point)
     # The block solver fails if there are fewer distinct points than clusters.
     k_means = KMeans(k=clusters, predictionCol=name, maxIter=30, tol=5e-3, seed=0, solver="row")
     return k_means.fit(points).transform(points).drop("features")
@@ -46,4 +46,4 @@ def visitor_segments(hits: DataFrame, rules: Rules = DEFAULT_RULES, segments: in
     logs = [F.log1p(name) for name in FEATURES]
     spreads = profiles.agg(*map(F.stddev_pop, logs)).first()
     scaled = [log / max(spread or 0.0, 1e-6) for log, spread in zip(logs, spreads, strict=True)]
-    return with_cluster(profiles, F.array(*scaled), segments, "segment")
+    return with_cluster(profiles, array_to_vector(F.array(*scaled)), segments, "segment")

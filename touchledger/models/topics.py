@@ -7,6 +7,7 @@ the keywords that hold it. Its words then steady the place of a keyword with few
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -49,56 +50,52 @@ def _views_by_keyword(hits: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _length(point: Column) -> Column:
-    return F.sqrt(F.aggregate(point, F.lit(0.0), lambda total, x: total + x * x))
-
-
-def _scale_to_unit(rows: DataFrame) -> DataFrame:
-    shrunk = F.transform("point", lambda x: x / F.greatest("length", F.lit(1e-12)))
-    return rows.withColumn("length", _length(F.col("point"))).withColumn("point", shrunk)
+def _with_unit_point(rows: DataFrame, vector: Column) -> DataFrame:
+    scale = Normalizer(inputCol="unscaled", outputCol="point")
+    return scale.transform(rows.withColumn("unscaled", vector)).drop("unscaled")
 
 
 def _points_from_views(views: DataFrame) -> DataFrame:
-    """Place keywords by the product pages viewed, hashed onto a fixed number of axes."""
+    """Place keywords by the product pages viewed, hashed onto a fixed number of axes.
+
+    A keyword whose searchers saw no product lies at the origin.
+    """
     code = F.xxhash64("kind", "token")
     weight = F.when(F.col("kind") == "page", _PAGE_WEIGHT).otherwise(1.0) * F.signum(code)
-    axes = F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1))
-    return (
-        views.where(F.col("category") != "")
+    sparse = materialize(
+        views.withColumn("views", F.when(F.col("category") != "", F.col("views")))
         .unpivot(["keyword", "views"], ["category", "page"], "kind", "token")
         .groupBy("keyword", F.pmod(code, _DIMENSIONS).cast("int").alias("axis"))
         .agg(F.sum(F.col("views") * weight).alias("value"))
         .groupBy("keyword")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("point"))
-        .withColumn("point", F.transform(axes, lambda i: F.coalesce(F.col("point")[i], F.lit(0.0))))
-        .transform(_scale_to_unit)
-        .select("keyword", "point")
+        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("values"))
     )
+    axes = F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1))
+    dense = F.transform(axes, lambda axis: F.coalesce(F.col("values")[axis], F.lit(0.0)))
+    return _with_unit_point(sparse, array_to_vector(dense)).select("keyword", "point")
 
 
-def _keyword_points(views: DataFrame, keywords: DataFrame) -> DataFrame:
+def _keyword_points(views: DataFrame) -> DataFrame:
     """Place each keyword on a unit sphere, by its own views and by its words."""
-    vector = array_to_vector(F.col("point"))
-    viewed = materialize(_points_from_views(views))
-    uses = keywords.select("keyword", F.explode(F.array_distinct(words("keyword"))).alias("word"))
+    point = F.col("point")
+    viewed = _points_from_views(views)
+    uses = viewed.withColumn("word", F.explode(F.array_distinct(words("keyword"))))
     # The mean of a word that occurs in every topic is short, and so counts for little.
+    squared_length = F.aggregate(vector_to_array(point), F.lit(0.0), lambda s, x: s + x * x)
     meanings = materialize(
-        uses.join(viewed, "keyword")
-        .groupBy("word")
-        .agg(vector_to_array(Summarizer.mean(vector)).alias("point"))
-        .withColumn("weight", F.pow(_length(F.col("point")), 4))
+        uses.groupBy("word")
+        .agg(Summarizer.mean(point).alias("point"))
+        .withColumn("weight", squared_length**2)
     )
-    origin = F.array_repeat(F.lit(0.0), _DIMENSIONS)
-    return (
-        uses.join(meanings, "word")
+    sums = (
+        uses.drop("point")
+        .join(meanings, "word")
         .select("keyword", "point", "weight")
         .union(viewed.withColumn("weight", F.lit(1.0)))
         .groupBy("keyword")
-        .agg(vector_to_array(Summarizer.sum(vector, F.col("weight"))).alias("point"))
-        .join(keywords, "keyword", "right")
-        .withColumn("point", F.coalesce("point", origin))
-        .transform(_scale_to_unit)
+        .agg(Summarizer.sum(point, F.col("weight")).alias("sum"))
     )
+    return _with_unit_point(sums, F.col("sum")).drop("sum")
 
 
 def assign_topics(hits: DataFrame, rules: Rules = DEFAULT_RULES, topics: int = 16) -> DataFrame:
@@ -107,9 +104,9 @@ def assign_topics(hits: DataFrame, rules: Rules = DEFAULT_RULES, topics: int = 1
     keywords = views.groupBy("keyword").agg(
         *(F.sum(name).alias(name) for name in ("touches", "sales", "revenue"))
     )
-    placed = materialize(_keyword_points(views, keywords))
+    placed = materialize(_keyword_points(views))
     clustered = with_cluster(placed, F.col("point"), topics, "topic")
-    return clustered.select("keyword", "topic", "touches", "sales", "revenue")
+    return clustered.select("keyword", "topic").join(keywords, "keyword")
 
 
 def _topic_labels(keywords: DataFrame) -> DataFrame:

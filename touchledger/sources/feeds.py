@@ -1,4 +1,9 @@
-"""Feed files: a header line, then one hit per line with the twelve hit columns in order."""
+"""Feed files: a header line, then one hit per line with the twelve hit columns in order.
+
+Fields bind by position, so short lines are padded with nulls and long ones cut. Blank lines are
+skipped. Attribution needs only the order of hits, which :func:`read_feed` and :func:`watch_feed`
+give in a single pass. Numbering the records takes a stored copy of the lines.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from touchledger.functions.delimited import TAB
+from touchledger.functions.delimited import TAB, field_value, split_fields
 from touchledger.plans.numbering import number_blocks
 from touchledger.sources.lines import file_name, split_start
 from touchledger.sources.tables import HIT_COLUMNS, HIT_SCHEMA
@@ -16,14 +21,8 @@ from touchledger.storage import Location
 def _scan(
     reader: DataFrameReader | DataStreamReader, source: Location, delimiter: str
 ) -> DataFrame:
-    """Bind fields by position: short lines are padded with nulls and long ones cut."""
-    rows = reader.csv(
-        source.require().pattern,
-        schema=HIT_SCHEMA,
-        sep=delimiter,
-        header=True,
-        escape='"',
-        recursiveFileLookup=True,
+    rows = reader.schema(HIT_SCHEMA).csv(
+        source.require().pattern, sep=delimiter, header=True, escape='"', recursiveFileLookup=True
     )
     return rows.select(
         file_name(source).alias("file_name"), split_start().alias("split"), *HIT_COLUMNS
@@ -31,10 +30,7 @@ def _scan(
 
 
 def with_arrival_order(scanned: DataFrame) -> DataFrame:
-    """Add a ``hit_seq`` that sorts by file name and then line, to rows fresh from the files.
-
-    It is a struct rather than a number, because numbering would take a second pass.
-    """
+    """Add a ``hit_seq`` struct that sorts by file name and line, to rows fresh from the files."""
     line = F.monotonically_increasing_id().alias("line")
     return scanned.select(F.struct("file_name", "split", line).alias("hit_seq"), *HIT_COLUMNS)
 
@@ -44,6 +40,16 @@ def read_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame
     return with_arrival_order(_scan(spark.read, Location(spark, path), delimiter))
 
 
+def watch_feed(
+    spark: SparkSession, folder: str, delimiter: str = TAB, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the feed files that land in a folder. Apply :func:`with_arrival_order` per batch."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _scan(reader, Location(spark, folder), delimiter)
+
+
 def read_numbered_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
     """Like :func:`read_feed`, but ``hit_seq`` counts from 1 across the files, ready for a table."""
     scanned = _scan(spark.read, Location(spark, path), delimiter)
@@ -51,13 +57,6 @@ def read_numbered_feed(spark: SparkSession, path: str, delimiter: str = TAB) ->
     return numbered.select("hit_seq", *HIT_COLUMNS)
 
 
-def read_feed_records(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
-    """Read feed files with each hit's ``file_name`` and its ``record_no`` there, from 1."""
-    scanned = _scan(spark.read, Location(spark, path), delimiter)
-    numbered = number_blocks(scanned, F.col("file_name"), F.col("split"), "record_no")
-    return numbered.select("file_name", "record_no", *HIT_COLUMNS)
-
-
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the unparsed ``line`` of every record. Each file's header is its record 0."""
     source = Location(spark, path).require()
@@ -66,19 +65,24 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             file_name(source).alias("file_name"),
             split_start().alias("split"),
-            F.col("value").alias("line"),
+            F.make_valid_utf8("value").alias("line"),
         )
-        .where(F.ltrim("line", F.lit(" \t")) != "")
+        .where(F.ltrim("value", F.lit(" \t")) != "")
     )
     numbered = number_blocks(lines, F.col("file_name"), F.col("split"), "line_no")
     return numbered.select("file_name", (F.col("line_no") - 1).alias("record_no"), "line")
 
 
-def watch_feed(
-    spark: SparkSession, folder: str, delimiter: str = TAB, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the feed files that land in a folder. Apply :func:`with_arrival_order` per batch."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, Location(spark, folder), delimiter)
+def parse_feed_lines(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
+    """Drop the headers from numbered lines, and add the raw ``fields`` and the hit columns."""
+    return (
+        lines.where(F.col("record_no") > 0)
+        .withColumn("fields", split_fields(F.col("line"), delimiter))
+        .withColumns({name: field_value(F.get("fields", i)) for i, name in enumerate(HIT_COLUMNS)})
+    )
+
+
+def read_feed_records(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
+    """Read feed files with each hit's ``file_name`` and its ``record_no`` there, from 1."""
+    records = parse_feed_lines(read_feed_lines(spark, path), delimiter)
+    return records.select("file_name", "record_no", *HIT_COLUMNS)
