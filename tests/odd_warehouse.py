@@ -92,7 +92,7 @@ def _rule_sets() -> list[dict]:
     return [
         standard,
         standard | {"rule_set": "a/b c", "engine_hosts": hosts + edits, "revenue_index": 2},
-        standard | {"rule_set": "carts", "keyword_params": [None, "wd", ""], "purchase_event": "12"},
+        standard | {"rule_set": "cart", "keyword_params": [None, "wd", ""], "purchase_event": "12"},
         standard | {"rule_set": "no field", "revenue_index": -1},
         standard | {"rule_set": "", "engine_hosts": [], "keyword_params": [], "purchase_event": ""},
     ]

@@ -17,7 +17,7 @@ SCENARIOS = {
     "a sale without a search": ([sale(290, 0, referrer="http://shop.test/?q=x")], {}),
     "a search without a sale": ([search("a", 0)], {}),
     "visitors add up": (
-        [search("zune", 0, ip="a"), search("Zune", 1, ip="b"), sale(100, 2, ip="a"), sale(150, 3, ip="b")],
+        [search("zune", 0), search("Zune", 1, ip="b"), sale(100, 2), sale(150, 3, ip="b")],
         {"zune": 250},
     ),
     "visitors stay apart": ([search("a", 0, ip="a"), sale(10, 1, ip="b")], {}),
@@ -27,7 +27,10 @@ SCENARIOS = {
     "only a touch replaces a touch": ([search("a", 0), search("", 1), sale(10, 2)], {"a": 10}),
     "a refund lowers nothing": ([search("a", 0), sale(10, 1), sale(-10, 2)], {"a": 10}),
     "a repeated sale counts again": ([search("a", 0), sale(10, 1), sale(10, 1)], {"a": 20}),
-    "ties go by arrival": ([search("b", 0), search("a", 0), sale(10, 0), search("c", 0)], {"a": 10}),
+    "ties go by arrival": (
+        [search("b", 0), search("a", 0), sale(10, 0), search("c", 0)],
+        {"a": 10},
+    ),
     "blank addresses are one visitor": ([search("a", 0, ip=None), sale(10, 1, ip=" ")], {"a": 10}),
     "sums are rounded once": ([search("a", 0), *[sale("0.0025", 1)] * 2], {"a": 0.01}),
     "a tiny total stays": ([search("a", 0), sale("0.001", 1)], {"a": 0}),

@@ -149,8 +149,8 @@ def test_revenue_ranges(setting):
 def test_the_range_of_a_pair_with_many_buyers_is_repeatable(spark, strained_spark):
     amounts = [1 + n % 40 for n in range(5000)]
     hits = [search("tent") | sale(amount, ip=str(n)) for n, amount in enumerate(amounts)]
-    plain, cut = (tuples(keyword_revenue_intervals(hit_table(s, hits))) for s in (spark, strained_spark))
-    assert plain == cut
+    plain = tuples(keyword_revenue_intervals(hit_table(spark, hits)))
+    assert plain == tuples(keyword_revenue_intervals(hit_table(strained_spark, hits)))
     assert_plausible_range(amounts, *plain[0][-2:])
 
 

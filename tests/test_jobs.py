@@ -91,13 +91,14 @@ def test_rule_sets_and_formats_are_the_users_own(spark, tmp_path):
     rule_sets = {"carts": Rules(purchase_event="12"), "../units": Rules(revenue_index=2)}
     layout = ReportFormat(",", ("Engine", "Keyword", "Value, net"), ".csv")
     report_by_rule_set(hit_table(spark, SHOP_DAY), rule_sets, str(tmp_path), layout)
+    header = 'Engine,Keyword,"Value, net"\n'
     assert {path.parent.name: path.read_text() for path in tmp_path.glob("*/*.csv")} == {
-        "rule_set=carts": 'Engine,Keyword,"Value, net"\nbing.com,zune,250.00\n',
-        "rule_set=..%2Funits": 'Engine,Keyword,"Value, net"\ngoogle.com,ipod,2.00\nbing.com,zune,1.00\n',
+        "rule_set=carts": header + "bing.com,zune,250.00\n",
+        "rule_set=..%2Funits": header + "google.com,ipod,2.00\nbing.com,zune,1.00\n",
     }
 
 
-def test_loads_add_up_despite_a_stop_repeats_and_overlaps(spark, odd_warehouse, tmp_path, monkeypatch):
+def test_loads_add_up_despite_a_stop_and_repeats(spark, odd_warehouse, tmp_path, monkeypatch):
     hits, rules, state = read_hits(spark, odd_warehouse), Rules(ENGINES), str(tmp_path)
     first, second = (hits.where(f"hit_seq < {2**40 + cut}") for cut in (3000, 7000))
     assert incremental.take_load(first, state, rules)

@@ -83,7 +83,7 @@ def test_propensity_ranks_and_is_calibrated(spark, warehouse, received):
 
 
 def test_a_touch_is_described_only_by_earlier_receipts(any_spark):
-    hits = hit_table(any_spark, [sale(5, at=0), search("a", at=0), search("b", at=1), sale(5, at=2)])
+    hits = hit_table(any_spark, [sale(5, 0), search("a", 0), search("b", 1), sale(5, 2)])
     events = touches_and_sales(hits, DEFAULT_RULES, "received_at", "user_agent")
     traits = {row.hit_seq: set(row.traits) for row in describe_touches(events).collect()}
     assert {"earlier_sales 0", "earlier_touches 0"} <= traits[2]
@@ -206,7 +206,8 @@ def test_topics_follow_pages_rather_than_shared_words(spark):
     for number, (keyword, aisle) in enumerate(landings.items()):
         page = {"pagename": aisle, "product_list": f"{aisle};Thing;1;;"}
         hits += [search(keyword, 0, ip=str(number)), hit(9, ip=str(number), **page)]
-    topic = dict(assign_topics(hit_table(spark, hits), topics=2).select("keyword", "topic").collect())
+    members = assign_topics(hit_table(spark, hits), topics=2)
+    topic = dict(members.select("keyword", "topic").collect())
     assert topic["buy tent"] == topic["tarp"] != topic["buy kettle"] == topic["pan"]
 
 
@@ -248,7 +249,8 @@ def people(count: int) -> list[dict]:
 
 def test_credit_returns_from_a_robot_on_the_same_address(any_spark):
     robot = {"ip": "10.0.0.0", "user_agent": "Looks like a browser"}
-    crawl = [search("spam", 500, **robot), *(hit(500 + n, page_url=f"/{n}", **robot) for n in range(30))]
+    crawl = [search("spam", 500, **robot)]
+    crawl += [hit(500 + n, page_url=f"/{n}", **robot) for n in range(30)]
     assert tuples(robot_filtered_revenue(hit_table(any_spark, people(30) + crawl))) == [
         ("google.com", "spam", 0, 0, 0, 1, 1, 10),
         ("google.com", "tent", 30, 30, 300, 30, 29, 290),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import hit, hit_table, search, tuples
+from touchledger.functions import urls
 from touchledger.functions.text import SPACE, WHITESPACE
 from touchledger.operators import hits as operators
 from touchledger.plans.literals import literal_table
@@ -42,6 +43,7 @@ TOUCHES = {
     GOOGLE + "q=a#b": ("google.com", "a"),
     GOOGLE + "q=ΟΔΟΣ+İ": ("google.com", "ΟΔΟΣ İ".lower()),
     GOOGLE + "x=y&" * 20_000 + "q=" + "+" * 20_000 + "far": ("google.com", "far"),
+    GOOGLE + "p=b&q= ": ("google.com", "b"),
     GOOGLE + "Q=a": NO_TOUCH,
     GOOGLE + "aq=a&x=?q=b": NO_TOUCH,
     GOOGLE + "x=1#&q=a": NO_TOUCH,
@@ -63,6 +65,11 @@ HOSTS = {
     "//[2001:DB8::1]:80/": "2001:db8::1",
     "//me@[::ffff:192.0.2.1]": "::ffff:192.0.2.1",
     "//a.test/[x]": "a.test",
+    "\xa0 //a.test \x1f": "a.test",
+    "//a.test /b": "a.test ",
+    "//a.test :80 ": "a.test ",
+    "//[::1] ": "::1",
+    "// ": None,
     "//[a.test]/": None,
     "//[::1]x/": None,
     "//[me]@a.test/": None,
@@ -146,6 +153,7 @@ def test_touches(session):
 def test_hosts(session):
     hits = hit_table(session, [hit(referrer=url) for url in HOSTS])
     assert outcomes(HOSTS, operators.referrer_hosts(hits), "host") == HOSTS
+    assert outcomes(HOSTS, hits, urls.host(urls.origin("referrer"))) == HOSTS
 
 
 def test_revenue(session):
@@ -208,7 +216,7 @@ def test_decoding_agrees_with_the_standard_library(spark):
 
 def test_the_keyword_is_the_best_of_the_decoded_parameters(spark):
     rules = Rules(keyword_params=("q", "a b", "%", "", "é&"))
-    names = ["&q=", "&%71=", "&Q=", "&a+b=", "&a%20b=", "&%=", "&%25=", "&=", "&é%26=", "&%c3%A9%26="]
+    names = "&q= &%71= &Q= &a+b= &a%20b= &%= &%25= &= &é%26= &%c3%A9%26=".split()
     queries = random_texts([*names, *"+xY&=", "%09", "%E2%80%83", "%E2"], count=5000, longest=8)
     hits = hit_table(spark, [hit(referrer=f"?{query[1:]}") for query in queries])
 

@@ -71,8 +71,9 @@ def test_a_cut_timeline_equals_the_plain_window(strained_spark):
 def test_rows_with_one_key_and_one_time_are_spread_over_tasks(strained_spark):
     rows = strained_spark.range(30_000).withColumns({"key": F.lit("hot"), "time": F.lit(7)})
     numbered = Timeline.of(rows, ["key"], ["time", "id"]).scan(n=running_count()).rows
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.col("n") - F.col("id")))
-    assert all(size < 18_000 and offset == 1 for _, size, offset in tasks.collect())
+    misnumbered = F.count_if(F.col("n") != F.col("id") + 1)
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), misnumbered)
+    assert all(size < 18_000 and wrong == 0 for _, size, wrong in tasks.collect())
 
 
 def test_input_of_unknown_size_is_not_small(spark):

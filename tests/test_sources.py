@@ -73,9 +73,13 @@ def test_a_single_compressed_file_with_another_delimiter(spark, tmp_path):
 
 def test_exports_are_read_as_the_csv_module_reads_them(any_spark, tmp_path):
     rng = random.Random(1)
-    parts = [b"a", b"b", b" ", b"\t", b"\t", b"\t", b'"', b'""', b'\t"', b"\n", b"\n", b"\r\n", b"\r"]
-    parts += [b"\\", b"\xc3\xa9", b"\xe9", b"\xf0\x9f", b"\xed\xa0\x80", b"\x80"]
-    headers = [b'\n"ip"\treferrer\tnote\tip', b"IP\tpagename\t\tevent_list \tgeo_city", HEADER.encode()]
+    parts = [b"a", b"b", b" ", b"\t", b"\t", b"\t", b'"', b'""', b'\t"', b"\n", b"\n"]
+    parts += [b"\r\n", b"\r", b"\\", b"\xc3\xa9", b"\xe9", b"\xf0\x9f", b"\xed\xa0\x80", b"\x80"]
+    headers = [
+        b'\n"ip"\treferrer\tnote\tip',
+        b"IP\tpagename\t\tevent_list \tgeo_city",
+        HEADER.encode(),
+    ]
     expected = []
     for number, header in enumerate(headers):
         content = header + b"\n" + b"".join(rng.choices(parts, k=20_000)) + b'x"x\n'

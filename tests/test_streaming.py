@@ -88,7 +88,7 @@ def test_sales_are_credited_once_despite_a_crash(any_spark, tmp_path):
 def test_running_totals_equal_the_batch_report(spark, tmp_path):
     totals = Feed(spark, tmp_path, KeywordRevenueStream, RULES).run([], *ODD_BATCHES)
     expected = revenue_by_keyword(hit_table(spark, ODD_LOG), RULES, ARRIVAL_ORDER)
-    assert [(domain, keyword, revenue) for domain, keyword, _, revenue in totals] == tuples(expected)
+    assert [(*pair, revenue) for *pair, _, revenue in totals] == tuples(expected)
 
 
 def test_event_time_credit_is_right_after_every_batch_in_any_order(spark, tmp_path):

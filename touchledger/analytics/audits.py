@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.analytics.sessions import own_hosts
-from touchledger.functions import commerce, urls
+from touchledger.functions import commerce
 from touchledger.functions.commerce import MONEY, cents, no_money, ratio, total
 from touchledger.functions.text import clean, strip
 from touchledger.functions.times import HOUR, delay, is_dated, is_late, utc_date
@@ -19,9 +19,11 @@ from touchledger.operators.attribution import (
 )
 from touchledger.operators.hits import (
     fingerprint,
+    has_query,
     is_sale,
     is_touch,
     with_engine,
+    with_keyword,
     with_revenue,
     with_visitor_and_time,
 )
@@ -155,13 +157,11 @@ def busy_visitor_audit(
 
 def unlisted_engine_hosts(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Outside hosts that send keyword traffic but are missing from the engine list."""
-    referrer = F.col("referrer")
     is_unlisted = F.col("host").isNotNull() & F.col("engine").isNull()
-    keyword = urls.keyword(urls.keyword_piece(referrer, rules.keyword_params))
     has_keyword = F.col("keyword").isNotNull()
     return (
         where_computed(with_engine(hits, rules), is_unlisted)
-        .withColumn("keyword", F.when(referrer.contains("?"), keyword))
+        .transform(with_keyword, rules, has_query())
         .groupBy("host", "keyword", F.when(has_keyword, clean("ip")).alias("searcher"))
         .count()
         .groupBy("host")

@@ -10,6 +10,7 @@ from touchledger.functions.text import clean
 from touchledger.functions.times import is_dated, utc_date, week_start
 from touchledger.operators.attribution import PAIR, credited_sales
 from touchledger.operators.report import sum_by_pair
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.numbering import with_position
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_RULES, Rules
@@ -35,7 +36,7 @@ def revenue_rollup(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         )
     )
     # One row per engine and one for the total, whose domain is null.
-    parents = materialize(
+    parents = as_lookup(
         levels.where(depth < 2).select(
             F.col("domain").alias("parent"), F.col("revenue").alias("parent_revenue")
         )

@@ -9,6 +9,7 @@ from touchledger.functions import commerce
 from touchledger.operators.attribution import PAIR, credited_sales
 from touchledger.operators.hits import filter_purchases, is_sale, with_line_items, with_revenue
 from touchledger.plans.filters import where_computed
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.plans.sizing import parallelism
 from touchledger.rules import DEFAULT_RULES, Rules
@@ -73,7 +74,7 @@ def products_bought_together(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         .groupBy("basket")
         .agg(F.count("*").alias("baskets"))
     )
-    products = materialize(
+    products = as_lookup(
         baskets.select(F.explode("basket").alias("product"), "baskets")
         .groupBy("product")
         .agg(F.sum("baskets").alias("baskets"))

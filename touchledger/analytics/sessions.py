@@ -17,7 +17,8 @@ from touchledger.operators.hits import (
     with_revenue,
     with_visitor_and_time,
 )
-from touchledger.plans.scratch import materialize
+from touchledger.plans.filters import where_computed
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.timeline import Timeline, latest, previous, running_count
 from touchledger.rules import DEFAULT_RULES, Rules
 
@@ -31,14 +32,11 @@ def is_break(earlier_time: Column, later_time: Column) -> Column:
 
 
 def own_hosts(hits: DataFrame) -> DataFrame:
-    """The site's own hosts: those of the pages viewed.
-
-    The list is stored, so a join knows its true size. Spark broadcasts it if it is small, as it
-    nearly always is, and otherwise shuffles and splits the skewed partitions.
-    """
+    """The site's own hosts: those of the pages viewed."""
     # Cutting off the path first leaves only a handful of distinct texts to parse.
-    origins = hits.select(F.substring_index("page_url", "/", 3).alias("origin")).distinct()
-    return materialize(origins.select(urls.host("origin").alias("host")).distinct()).dropna()
+    origins = hits.select(urls.origin("page_url").alias("origin")).distinct()
+    hosts = origins.select(urls.host("origin").alias("host")).distinct()
+    return as_lookup(where_computed(hosts, F.col("host").isNotNull()))
 
 
 def _sessions(hits: DataFrame, rules: Rules) -> DataFrame:

@@ -13,7 +13,6 @@ from touchledger.functions.text import SPACE, WHITESPACE, clean, regex_literal,
 
 AMOUNT = "decimal(18,6)"
 MONEY = "decimal(28,6)"
-MONEY_TOTAL = "decimal(38,6)"
 
 _NUMBER = rf"\A{SPACE}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE}*+\z"
 # Numbers like 0e99 and 1e-99999 are plain zeros, but a decimal cast rejects the first kind and

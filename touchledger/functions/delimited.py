@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchledger.functions.text import null_if_empty, regex_literal
+from touchledger.functions.text import regex_literal
 
 TAB = "\t"
 
@@ -19,16 +19,21 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 def split_fields(record: Column, delimiter: str = TAB) -> Column:
     """The fields of a record, with their quotes still on."""
     sep = regex_literal(delimiter)
-    field = f'{sep}((?:"{_INSIDE_QUOTES})?+[^{sep}]*+)'
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, sep))
+    led = F.concat(F.lit(delimiter), record)
+    quotes_a_delimiter = record.contains('"') & led.rlike(f'{sep}"(?:[^"{sep}]++|"")*+{sep}')
+    field = F.lit(f'{sep}((?:"{_INSIDE_QUOTES})?+[^{sep}]*+)')
+    quote_aware = F.regexp_extract_all(led, field)
+    return F.when(quotes_a_delimiter, quote_aware).otherwise(F.split(record, sep))
 
 
 def field_value(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    unquoted = null_if_empty(F.replace(inside, F.lit('""'), F.lit('"')))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )
 
 
 def ends_inside_quotes(line: Column, delimiter: str = TAB) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 def regex_literal(text: str) -> str:
     """Spell text so that a Java pattern matches it as it is, also inside a character class."""
-    return "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in text)
+    return "".join("\\" + c if c in string.punctuation else c for c in text)
 
 
 def strip(text: Column | str) -> Column:

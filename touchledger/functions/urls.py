@@ -32,22 +32,28 @@ def _ipv6_pattern() -> str:
     return f"(?:{'|'.join(heads)}){last_two}|{gap_after(6)}{group}|{gap_after(7)}"
 
 
+_NAME = r"[^/?#\[\]@:]"
+# Padding around the URL is skipped here, which is much cheaper than stripping it first.
 _HOST = (
-    r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//"
-    r"(?:[^/?#\[\]@]*+@)*+"
-    rf"([^/?#\[\]@:]++|\[(?:{_ipv6_pattern()})\])"
-    r"(?::[^/?#\[\]@]*+)?(?![^/?#])"
+    rf"\A{SPACE}*+(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//"
+    r"(?:[^/?#\[\]]*@)??"
+    rf"({_NAME}++(?!\z)|{_NAME}+(?<!{SPACE})|\[(?:{_ipv6_pattern()})\])"
+    rf"(?::[^/?#\[\]@]*+)?(?:[/?#]|{SPACE}*+\z)"
 )
 
 
 def _tidy(url: Column | str) -> Column:
-    """Strip a URL and drop the tabs and line breaks inside it, as browsers do."""
-    url = strip(url)
+    """Drop the tabs and line breaks inside a URL, as browsers do."""
     for control in "\t\r\n":
         url = F.replace(url, F.lit(control))
     return url
 
 
+def origin(url: Column | str) -> Column:
+    """A URL up to and including its third slash: all that its host depends on."""
+    return F.left(url, F.length(F.substring_index(url, "/", 3)) + 1)
+
+
 def host(url: Column | str) -> Column:
     """The lower-case host without user, port or IPv6 brackets; null if the URL has none."""
     return null_if_empty(F.lower(F.btrim(F.regexp_extract(_tidy(url), _HOST, 1), F.lit("[]"))))
@@ -61,12 +67,13 @@ def page(url: Column | str) -> Column:
 def decode(text: Column) -> Column:
     """Decode ``+`` and ``%XX``. Malformed escapes stay; invalid UTF-8 becomes U+FFFD."""
     repaired = F.regexp_replace(text, _LONE_PERCENT, "%25")
-    return F.url_decode(F.regexp_replace(repaired, _SURROGATE_LEAD, "%FF"))
+    unescaped = F.url_decode(F.regexp_replace(repaired, _SURROGATE_LEAD, "%FF"))
+    return F.when(text.contains("%"), unescaped).otherwise(F.replace(text, F.lit("+"), F.lit(" ")))
 
 
 def query_pieces(url: Column | str) -> Column:
     """The ``name=value`` pieces of the query that have a value, in order and still encoded."""
-    query = F.regexp_extract(_tidy(url), r"\A[^?#]*+\?([^#]*+)", 1)
+    query = F.regexp_extract(_tidy(strip(url)), r"\A[^?#]*+\?([^#]*+)", 1)
     return F.regexp_extract_all(query, F.lit("(?<![^&])[^&=]*+=[^&]++"), 0)
 
 
@@ -90,24 +97,29 @@ def _encoded_pattern(text: str) -> str:
     return "".join(f"(?:{unescaped.get(c, regex_literal(c))}|{_escape_pattern(c)})" for c in text)
 
 
-def keyword_piece(url: Column | str, params: Sequence[str]) -> Column:
-    """The piece of the query that holds the keyword, or ``''``.
+def _keyword_pattern(params: Sequence[str]) -> str:
+    """A pattern whose two groups are the name and the value of the keyword parameter.
 
     Names are tried in the order of ``params``. Only a name's first non-empty value counts, and
-    it wins unless it decodes to white space. One pattern makes that choice on the encoded text,
-    so that only the winner has to be decoded.
+    it wins unless it decodes to white space. Making that choice on the encoded text means that
+    only the winner has to be decoded.
     """
-    seek_name = "|".join(
-        f"(?>(?:[^#]*?&)??(?={_encoded_pattern(name)}=[^&#]))" for name in params
-    )
-    blank = "|".join([r"\+", SPACE, *map(_escape_pattern, WHITESPACE)])
-    pattern = (
-        rf"\A[^?#]*+\?(?:{seek_name or '(?!)'})"
-        rf"([^=]*+=(?!(?:{blank})*+(?![^&#]))[^&#]++)"
-    )
-    return F.regexp_extract(_tidy(url), pattern, 1)
-
-
-def keyword(piece: Column) -> Column:
-    """The stripped, lower-case search text of a ``keyword_piece``; null if there is none."""
-    return F.lower(strip(piece_value(piece)))
+    with_value = (f"{_encoded_pattern(name)}=[^&#]" for name in params)
+    seek = "|".join(f"(?:(?!{piece})[^&#]*+&)*+(?={piece})" for piece in with_value)
+    blank = "|".join([r"\+", SPACE, f"(?=%)(?:{'|'.join(map(_escape_pattern, WHITESPACE))})"])
+    return rf"\A[^?#]*+\?(?:{seek or '(?!)'})([^=]*+)=(?!(?:{blank})*+(?![^&#]))([^&#]++)"
+
+
+def keyword_param(url: Column | str, params: Sequence[str]) -> Column:
+    """The name of the parameter that holds the keyword, or ``''``."""
+    return decode(F.regexp_extract(_tidy(url), _keyword_pattern(params), 1))
+
+
+def encoded_keyword(url: Column | str, params: Sequence[str]) -> Column:
+    """The value of the keyword parameter as the URL spells it, or ``''``."""
+    return F.regexp_extract(_tidy(url), _keyword_pattern(params), 2)
+
+
+def keyword(encoded: Column) -> Column:
+    """The stripped, lower-case text of an :func:`encoded_keyword`; null if there is none."""
+    return F.when(encoded != "", F.lower(strip(decode(encoded))))

@@ -30,7 +30,8 @@ def credit_load(events: DataFrame, tables: TableUpdate) -> DataFrame:
     known = events.withColumn("is_new", F.lit(True))
     if LAST_TOUCHES in tables:
         saved = tables.read(LAST_TOUCHES, matching=events.where(is_sale()))
-        known = known.unionByName(saved.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        saved = saved.withColumn("is_new", F.lit(False))
+        known = known.unionByName(saved, allowMissingColumns=True)
     sales = credit_sales(known, ["is_new", "hit_seq"], touch_seq="hit_seq")
 
     last = F.max(F.struct("hit_seq", *PAIR)).alias("touch")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.delimited import TAB, is_well_quoted
 from touchledger.functions.text import clean, whole_number
 from touchledger.functions.times import is_dated
-from touchledger.plans.filters import where_computed
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.sinks.tables import TableSet, update_tables
 from touchledger.sources.feeds import parse_feed_lines, read_feed_lines
@@ -21,7 +21,7 @@ QUARANTINE = "quarantine"
 def with_fault(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
     """Parse the records among numbered feed lines, with the ``reason`` to reject each, if any."""
     line, field_count = F.col("line"), F.size("fields")
-    headers = materialize(
+    headers = as_lookup(
         lines.where(F.col("record_no") == 0).select("file_name", line.alias("header"))
     )
     reason = (
@@ -47,9 +47,13 @@ def validate_feed(
     A lenient read silently pads, cuts or misplaces faulty lines. Here they are set aside with
     their place and reason, and everything else is stored in the twelve hit columns.
     """
-    records = with_fault(read_feed_lines(spark, input_path), delimiter)
     is_sound = F.col("reason").isNull()
+    records = materialize(
+        with_fault(read_feed_lines(spark, input_path), delimiter).withColumn(
+            "line", F.when(~is_sound, F.col("line"))
+        )
+    )
     with update_tables(spark, output_folder) as tables:
-        tables.replace(ACCEPTED, where_computed(records, is_sound).select(*HIT_COLUMNS))
-        tables.replace(QUARANTINE, where_computed(records, ~is_sound).drop(*HIT_COLUMNS))
+        tables.replace(ACCEPTED, records.where(is_sound).select(*HIT_COLUMNS))
+        tables.replace(QUARANTINE, records.where(~is_sound).drop(*HIT_COLUMNS))
     return tables

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import reduce
+from operator import or_
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.functions.commerce import has_event
 from touchledger.functions.delimited import TAB
-from touchledger.operators.attribution import TIME_ORDER, credit_sales, touches_and_sales
+from touchledger.operators.attribution import (
+    PAIR,
+    TIME_ORDER,
+    Reading,
+    credit_readings,
+    credit_sales,
+    touches_and_sales,
+)
+from touchledger.operators.hits import (
+    has_query,
+    is_touch,
+    with_revenue,
+    with_touch,
+    with_visitor_and_time,
+)
 from touchledger.operators.report import keyword_performance, rank_by_revenue, sum_by_pair
 from touchledger.plans.literals import literal_table
 from touchledger.plans.scratch import materialize
@@ -23,7 +38,6 @@ from touchledger.sinks.reports import (
     as_utc,
     publish_report,
     report_location,
-    write_report,
     write_reports,
 )
 from touchledger.sources.exports import read_exports
@@ -31,8 +45,6 @@ from touchledger.sources.feeds import read_feed
 from touchledger.sources.lines import list_files
 from touchledger.storage import Location
 
-log = logging.getLogger(__name__)
-
 # The time of day, in UTC, of the scheduled run.
 DAILY_RUN_TIME = time(6, 0)
 
@@ -116,21 +128,40 @@ def report_as_of(
     """Publish, for each run time, the report over all hits received before it.
 
     A run whose report exists is finished and is skipped, so the call can be repeated after a
-    stop. The log is parsed once for all runs. Returns the paths of the reports.
+    stop. The log is parsed and shuffled once for all runs. Returns the paths of the reports.
     """
     folder = Location(hits.sparkSession, output_folder)
-    targets = {as_utc(moment): report_location(folder, layout, moment) for moment in run_times}
+    targets = {str(as_utc(run)): report_location(folder, layout, run) for run in run_times}
     due = {moment: target for moment, target in targets.items() if not target.exists()}
-    events = touches_and_sales(hits, rules, "received_at")
-    if len(due) > 1:
-        events = materialize(events)
-    for moment, target in due.items():
-        received = events.where(F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz"))
-        write_report(rank_by_revenue(sum_by_pair(credit_sales(received))), target.path, layout)
-        log.info("Published %s", target.path)
+    if due:
+        readings = {
+            moment: Reading.of_events(F.col("received_at") < F.lit(moment).cast("timestamp_ntz"))
+            for moment in due
+        }
+        sales = credit_readings(touches_and_sales(hits, rules, "received_at"), readings, "run")
+        write_reports(rank_by_revenue(sum_by_pair(sales, "run"), "run"), "run", due, layout)
     return [target.path for target in targets.values()]
 
 
+def _credit_by_rule_set(hits: DataFrame, rule_sets: Mapping[str, Rules]) -> DataFrame:
+    """Credit sales under every set, parsing referrers once per distinct way of finding touches."""
+    codes = sorted({rules.purchase_event for rules in rule_sets.values()})
+    is_purchase = reduce(or_, (has_event(F.col("event_list"), code) for code in codes))
+    rows = with_visitor_and_time(hits.where(has_query() | is_purchase))
+
+    searches, columns, readings = [], [], {}
+    for number, (name, rules) in enumerate(rule_sets.items()):
+        searches.append((rules.engines, rules.keyword_params))
+        touch, revenue = f"pair{searches.index(searches[-1])}", f"revenue{number}"
+        if touch not in columns:
+            rows = with_touch(rows, rules).withColumn(touch, F.when(is_touch(), F.struct(*PAIR)))
+            columns.append(touch)
+        rows = with_revenue(rows, rules).withColumnRenamed("revenue", revenue)
+        columns.append(revenue)
+        readings[name] = Reading(F.col(touch), F.col(revenue))
+    return credit_readings(rows.select("ip", *TIME_ORDER, *columns), readings, "rule_set")
+
+
 def report_by_rule_set(
     hits: DataFrame,
     rule_sets: Mapping[str, Rules],
@@ -139,18 +170,11 @@ def report_by_rule_set(
 ) -> DataFrame:
     """Publish one report per named set of rules, each in a subfolder ``rule_set=<name>``.
 
-    The sets are parsed apart but credited, ranked and written together. Returns all their rows.
+    The log is read and shuffled once for all sets. Returns the rows of all the reports.
     """
     if not rule_sets:
         raise ValueError("At least one rule set is needed")
-    events = reduce(
-        DataFrame.union,
-        (
-            touches_and_sales(hits, rules, F.lit(name).alias("rule_set"))
-            for name, rules in rule_sets.items()
-        ),
-    )
-    sales = credit_sales(events, visitor=["rule_set", "ip"])
+    sales = _credit_by_rule_set(hits, rule_sets)
     ranked = rank_by_revenue(sum_by_pair(sales, "rule_set"), "rule_set")
     folder = Location(hits.sparkSession, output_folder)
     targets = {

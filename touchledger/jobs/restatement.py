@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.attribution import PAIR, SALE_COLUMNS, credit_sales, touches_and_sales
+from touchledger.operators.attribution import (
+    EVENT_COLUMNS,
+    PAIR,
+    SALE_COLUMNS,
+    TIME_ORDER,
+    VISITOR,
+    touches_and_sales,
+)
+from touchledger.operators.hits import is_sale, is_touch
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize, scratch_scope
+from touchledger.plans.timeline import Timeline, latest, previous
 from touchledger.rules import DEFAULT_RULES, Rules
 from touchledger.sinks.tables import TableSet, TableUpdate, update_tables
 
@@ -18,35 +28,47 @@ CHANGES = "changes"
 def merge_events(events: DataFrame, tables: TableUpdate) -> None:
     """Merge touches and sales, of any age, into the stored ones and restate what they affect.
 
-    Only the visitors among ``events`` are credited again, and only sales whose touch changes are
-    rewritten. Events that are already stored are ignored.
+    Only the visitors among ``events`` are looked at again. One pass over their hits finds each
+    sale's touch with and without the new events, and only the sales where the two differ are
+    written. Events that are already stored are ignored.
     """
-    history, stored_sales = events.limit(0), None
+    is_new, touch, old_touch = F.col("is_new"), F.col("touch"), F.col("old_touch")
+    known = events.withColumn("is_new", F.lit(True))
     if EVENTS in tables:
-        history, stored_sales = tables.read(EVENTS), tables.read(CREDITED_SALES)
-        events = materialize(events.join(history, "hit_seq", "left_anti"))
-        history = history.join(materialize(events.select("ip").distinct()), "ip", "left_semi")
+        history = tables.read(EVENTS).join(as_lookup(events.select("ip").distinct()), "ip", "semi")
+        known = known.unionByName(history.withColumn("is_new", F.lit(False)))
 
-    timeline = events.withColumn("is_new", F.lit(True)).unionByName(
-        history.withColumn("is_new", F.lit(False))
+    own = F.when(is_touch(), F.struct(F.col("hit_seq").alias("touch_seq"), *PAIR))
+    affected = materialize(
+        Timeline.of(known, VISITOR, [*TIME_ORDER, "is_new"])
+        .scan(
+            touch=latest(own),
+            old_touch=latest(F.when(~is_new, own)),
+            seq_before=previous(F.col("hit_seq")),
+        )
+        .rows.where(~F.col("hit_seq").eqNullSafe(F.col("seq_before")))
+        .where(is_new | (is_sale() & ~touch.eqNullSafe(old_touch)))
     )
-    sales = credit_sales(timeline, touch_seq="hit_seq")
-    tables.replace(CHANGES, _changes(sales, stored_sales or sales.limit(0)))
+    tables.append(EVENTS, affected.where(is_new).select(*EVENT_COLUMNS))
+    tables.replace(CHANGES, _changes(affected.where(is_sale() & touch.isNotNull())))
     tables.upsert(CREDITED_SALES, tables.read(CHANGES).select(*SALE_COLUMNS), ["hit_seq"])
-    tables.append(EVENTS, events)
 
 
-def _changes(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    old = stored.select("hit_seq", *(F.col(c).alias(f"old_{c}") for c in ("touch_seq", *PAIR)))
+def _changes(sales: DataFrame) -> DataFrame:
+    stored = F.when(~F.col("is_new"), F.col("old_touch"))
     kind = (
         F.when(F.col("is_new"), "late_sale")
-        .when(F.col("old_touch_seq").isNull(), "newly_credited")
+        .when(stored.isNull(), "newly_credited")
         .otherwise("recredited")
     )
-    return (
-        sales.join(old, "hit_seq", "left")
-        .where(~F.col("touch_seq").eqNullSafe(F.col("old_touch_seq")))
-        .select(*SALE_COLUMNS, kind.alias("change_kind"), "old_domain", "old_keyword")
+    return sales.select(
+        "hit_seq",
+        "ip",
+        "hit_time",
+        "touch.*",
+        "revenue",
+        kind.alias("change_kind"),
+        *(stored[name].alias(f"old_{name}") for name in PAIR),
     )
 
 

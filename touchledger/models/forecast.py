@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.commerce import total
 from touchledger.functions.times import utc_date
 from touchledger.models.holdout import HOLDOUT_DAYS
-from touchledger.operators.attribution import credit_sales, touches_and_sales
+from touchledger.operators.attribution import Reading, credit_readings, touches_and_sales
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_RULES, Rules
 
@@ -42,21 +42,13 @@ def project_days(history: np.ndarray, days: int) -> np.ndarray:
     return np.maximum(level_now + slope * (ahead // 7), 0.0) * pattern[ahead % 7]
 
 
-def _daily_sales(events: DataFrame) -> DataFrame:
-    return (
-        credit_sales(events)
-        .groupBy("domain", utc_date(F.col("hit_time")).alias("sale_date"))
-        .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
-    )
-
-
-def forecast_engines(events: DataFrame, first_day: Column, days: int) -> DataFrame:
-    """Forecast ``days`` dates from ``first_day`` on, for every engine that has sold anything.
+def forecast_engines(daily: DataFrame, first_day: Column, days: int) -> DataFrame:
+    """Forecast ``days`` dates from ``first_day`` on, for every engine in ``daily`` sales.
 
     A small engine sells too little to show a pattern. So the shop's daily totals are projected,
     seventy numbers however large the log, and each engine gets its recent share of them.
     """
-    daily = materialize(_daily_sales(events).withColumn("age", F.datediff(first_day, "sale_date")))
+    daily = daily.withColumn("age", F.datediff(first_day, "sale_date"))
     is_recent = F.col("age").between(1, HISTORY_DAYS)
     history = np.zeros(HISTORY_DAYS)
     for age, sales in daily.where(is_recent).groupBy("age").sum("sales").collect():
@@ -79,11 +71,18 @@ def engine_sales_forecast(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     """Forecast the log's last two weeks from what was received before, beside what happened."""
     (last_day,) = hits.agg(F.max("received_at").cast("date")).first()
     first_day = F.date_sub(F.lit(last_day).cast("date"), HOLDOUT_DAYS - 1)
-    is_training = (F.col("received_at").cast("date") < first_day).alias("is_training")
-    events = materialize(touches_and_sales(hits, rules, is_training))
+    readings = {
+        "training": Reading.of_events(F.col("received_at").cast("date") < first_day),
+        "actual": Reading.of_events(F.lit(True)),
+    }
+    daily = materialize(
+        credit_readings(touches_and_sales(hits, rules, "received_at"), readings, "log", "hit_time")
+        .groupBy("log", "domain", utc_date(F.col("hit_time")).alias("sale_date"))
+        .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
+    )
     return (
-        forecast_engines(events.where("is_training"), first_day, HOLDOUT_DAYS)
-        .join(_daily_sales(events), ["domain", "sale_date"], "left")
+        forecast_engines(daily.where("log = 'training'"), first_day, HOLDOUT_DAYS)
+        .join(daily.where("log = 'actual'"), ["domain", "sale_date"], "left")
         .fillna(0)
         .select("domain", "sale_date", "sales", "revenue", "forecast_sales", "forecast_revenue")
     )

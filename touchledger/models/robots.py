@@ -26,6 +26,7 @@ from touchledger.operators.attribution import (
 )
 from touchledger.operators.hits import is_sale, is_touch, with_visitor_and_time
 from touchledger.plans.filters import where_computed
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest, previous
 from touchledger.rules import CART_EVENT, CHECKOUT_EVENT, DEFAULT_RULES, Rules
@@ -51,8 +52,8 @@ class Mixture:
         """On device profiles: the evidence for a robot."""
         odds = F.lit(math.log(self.robot_share / (1 - self.robot_share)))
         for sign, robot, human in zip(SIGNS, self.robot_rates, self.human_rates, strict=True):
-            shown, not_shown = F.col(sign), F.col("moves") - F.col(sign)
-            odds += shown * math.log(robot / human) + not_shown * math.log((1 - robot) / (1 - human))
+            odds += F.col(sign) * math.log(robot / human)
+            odds += (F.col("moves") - F.col(sign)) * math.log((1 - robot) / (1 - human))
         return odds
 
     def distance(self, other: Mixture) -> float:
@@ -138,7 +139,7 @@ def robot_filtered_revenue(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     returns to the latest search of a person.
     """
     is_human, is_raw = F.col("is_robot").isNull(), F.col("is_raw")
-    robots = materialize(robot_devices(hits, rules).select("device", F.lit(True).alias("is_robot")))
+    robots = as_lookup(robot_devices(hits, rules).select("device", F.lit(True).alias("is_robot")))
     events = touches_and_sales(hits, rules, _device()).join(robots, "device", "left").drop("device")
     carried = Timeline.of(events, VISITOR, TIME_ORDER).scan(
         raw=latest_touch(*PAIR), human=latest(F.when(is_human & is_touch(), F.struct(*PAIR)))

@@ -10,6 +10,7 @@ from touchledger.functions.text import words
 from touchledger.models.holdout import received_before_holdout
 from touchledger.operators.attribution import credited_sales
 from touchledger.operators.hits import is_sale
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_RULES, Rules
 
@@ -50,7 +51,7 @@ def suggest_products(hits: DataFrame, rules: Rules = DEFAULT_RULES, size: int =
         .agg(F.sum("sales").alias("sales"))
     )
     agreement = F.sum(sales * (sales - 1)) / (all_sales * (all_sales - 1) + _PRIOR_PAIRS)
-    word_lists = materialize(
+    word_lists = as_lookup(
         word_links.groupBy("word")
         .agg(agreement.alias("agreement"))
         .join(_best_sellers(word_links, "word", size), "word")

@@ -19,6 +19,7 @@ from touchledger.functions.text import clean, words
 from touchledger.models.segments import with_cluster
 from touchledger.operators.attribution import TIME_ORDER, VISITOR, sale_totals
 from touchledger.operators.hits import is_touch, parse_hits
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest
 from touchledger.rules import DEFAULT_RULES, Rules
@@ -89,7 +90,7 @@ def _keyword_points(views: DataFrame) -> DataFrame:
     )
     sums = (
         uses.drop("point")
-        .join(meanings, "word")
+        .join(as_lookup(meanings), "word")
         .select("keyword", "point", "weight")
         .union(viewed.withColumn("weight", F.lit(1.0)))
         .groupBy("keyword")

@@ -6,13 +6,17 @@ is both a touch and a sale credits itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.commerce import has_event, total
 from touchledger.operators.hits import (
+    has_query,
     is_sale,
     is_touch,
     parse_hits,
@@ -39,9 +43,7 @@ def relevant_hits(hits: DataFrame, rules: Rules, wanted: Column, *keep: Column |
 
     Most hits are neither, and are dropped before any parsing or shuffle.
     """
-    candidates = hits.where(
-        F.col("referrer").contains("?") | has_event(F.col("event_list"), rules.purchase_event)
-    )
+    candidates = hits.where(has_query() | has_event(F.col("event_list"), rules.purchase_event))
     return where_computed(parse_hits(candidates, rules), wanted).select(*EVENT_COLUMNS, *keep)
 
 
@@ -89,6 +91,41 @@ def credit_sales(
     )
 
 
+@dataclass(frozen=True)
+class Reading:
+    """One way to read a log: what each row's touch, a struct of its pair, and its revenue are."""
+
+    touch: Column
+    revenue: Column
+
+    @classmethod
+    def of_events(cls, visible: Column) -> Reading:
+        """Read events as if those that are not ``visible`` had never been logged."""
+        return cls(F.when(visible & is_touch(), F.struct(*PAIR)), F.when(visible, F.col("revenue")))
+
+
+def credit_readings(
+    rows: DataFrame, readings: Mapping[str, Reading], label: str, *keep: str
+) -> DataFrame:
+    """Credit sales in time order under several named readings, with one shuffle for them all.
+
+    Returns the reading's name as ``label``, the pair, the revenue and the sale's ``keep`` columns.
+    """
+    touches = {f"touch{n}": latest(reading.touch) for n, reading in enumerate(readings.values())}
+    outcomes = [
+        F.struct(F.lit(name).alias(label), F.col(touch).alias("touch"), r.revenue.alias("revenue"))
+        for (name, r), touch in zip(readings.items(), touches, strict=True)
+    ]
+    return (
+        Timeline.of(rows, VISITOR, TIME_ORDER)
+        .scan(**touches)
+        .rows.where(reduce(or_, (reading.revenue > 0 for reading in readings.values())))
+        .select(F.inline(F.array(*outcomes)), *keep)
+        .where(is_sale() & F.col("touch").isNotNull())
+        .select(label, "touch.*", "revenue", *keep)
+    )
+
+
 def credited_sales(hits: DataFrame, rules: Rules = DEFAULT_RULES, *keep: Column | str) -> DataFrame:
     """:func:`credit_sales` straight from raw hits, in time order."""
     return credit_sales(touches_and_sales(hits, rules, *keep))
@@ -113,7 +150,7 @@ def last_touch(
 
 
 def _owned_events(events: DataFrame, *fields: str) -> DataFrame:
-    """The events from each visitor's first touch on, with ``fields`` of the ``touch`` they follow."""
+    """The events from each visitor's first touch on, with ``fields`` of their ``touch``."""
     carried = Timeline.of(events, VISITOR, TIME_ORDER).scan(touch=latest_touch(*fields)).rows
     return carried.where(F.col("touch").isNotNull())
 

@@ -18,6 +18,11 @@ from touchledger.rules import DEFAULT_RULES, Rules
 from touchledger.sources.tables import HIT_COLUMNS
 
 
+def has_query() -> Column:
+    """On raw hits: the referrer may hold a keyword. Most do not, and this is cheap to tell."""
+    return F.col("referrer").contains("?")
+
+
 def is_touch() -> Column:
     """On parsed hits: the hit came from a listed engine with a keyword."""
     return F.col("keyword").isNotNull()
@@ -51,18 +56,22 @@ def with_engine(hits: DataFrame, rules: Rules, referrer: Column | str = "referre
     return hits.withColumn("engine", F.try_element_at(engines, "host"))
 
 
+def with_keyword(hits: DataFrame, rules: Rules, only_if: Column) -> DataFrame:
+    """Add the referrer's ``keyword``, looking for it only on the hits that meet a condition."""
+    encoded = F.when(only_if, urls.encoded_keyword("referrer", rules.keyword_params))
+    # Decoding reads its input several times, so that has to be a column of its own.
+    return hits.withColumn("keyword", encoded).withColumn("keyword", urls.keyword(F.col("keyword")))
+
+
 def with_pair(classified: DataFrame, rules: Rules) -> DataFrame:
     """After :func:`with_engine`: add ``domain`` and ``keyword``, both set on a touch, else null."""
-    keyword = urls.keyword(urls.keyword_piece("referrer", rules.keyword_params))
-    return classified.withColumn(
-        "keyword", F.when(F.col("engine").isNotNull(), keyword)
-    ).withColumn("domain", F.when(is_touch(), F.col("engine")))
+    searched = with_keyword(classified, rules, F.col("engine").isNotNull())
+    return searched.withColumn("domain", F.when(is_touch(), F.col("engine")))
 
 
 def with_touch(hits: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``domain`` and ``keyword``. Referrers without a query, most of them, are not parsed."""
-    referrer = F.col("referrer")
-    classified = with_engine(hits, rules, F.when(referrer.contains("?"), referrer))
+    """Add ``domain`` and ``keyword``. Referrers without a query are not parsed at all."""
+    classified = with_engine(hits, rules, F.when(has_query(), F.col("referrer")))
     return with_pair(classified, rules).drop("host", "engine")
 
 
@@ -128,18 +137,14 @@ def referrer_query_params(hits: DataFrame) -> DataFrame:
 
 def search_keywords(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The keyword of each referrer that has one, whatever its host, and the parameter it was in."""
-    piece = F.col("piece")
-    pieces = hits.where(F.col("referrer").contains("?")).select(
-        "hit_seq", urls.keyword_piece("referrer", rules.keyword_params).alias("piece")
-    )
-    return where_computed(pieces, piece != "").select(
-        "hit_seq", urls.piece_name(piece).alias("param"), urls.keyword(piece).alias("keyword")
-    )
+    found = with_keyword(hits.where(has_query()), rules, F.lit(True))
+    param = urls.keyword_param("referrer", rules.keyword_params).alias("param")
+    return where_computed(found, F.col("keyword").isNotNull()).select("hit_seq", param, "keyword")
 
 
 def search_touches(hits: DataFrame, rules: Rules = DEFAULT_RULES, *keep: Column | str) -> DataFrame:
     """The hits that came from a listed engine with a keyword, plus any ``keep`` columns."""
-    candidates = with_touch(hits.where(F.col("referrer").contains("?")), rules)
+    candidates = with_touch(hits.where(has_query()), rules)
     touches = with_visitor_and_time(where_computed(candidates, is_touch()))
     return touches.select("hit_seq", "ip", "hit_time", "domain", "keyword", *keep)
 

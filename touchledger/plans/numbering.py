@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 
 
@@ -27,8 +28,8 @@ def number_blocks(rows: DataFrame, group: Column, block: Column, name: str) -> D
         .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
         .select("_group", "_block", shift.alias("_shift"))
     )
-    number = F.col("_id") + F.col("_shift")
-    return marked.join(shifts, ["_group", "_block"]).select(number.alias(name), *rows.columns)
+    numbered = marked.join(as_lookup(shifts), ["_group", "_block"])
+    return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def with_position(

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from; huge if Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within Spark's own broadcast limit.
+    """Whether the input is within Spark's own broadcast limit, and so no burden on one task."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
-    That much data is no burden on one task, however it is skewed. An input of unknown size
-    counts as large.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+
+def is_plain_table(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read as they are stored, so that a second read repeats no work."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from touchledger.plans.scratch import materialize
-from touchledger.plans.sizing import is_small, parallelism
+from touchledger.plans.sizing import is_plain_table, is_small, parallelism
 
 MIN_SLICE_ROWS_SETTING = "spark.touchledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -33,7 +33,7 @@ _SLICES_PER_TASK = 8
 _SAMPLED_ROWS_PER_SLICE = 16
 
 _SLICE = "_slice"
-_UNCUT = -1
+_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -144,16 +144,14 @@ class Timeline:
         keys, order = tuple(keys), tuple(order)
         if is_small(rows):
             return cls(rows, keys, order)
-        rows = materialize(rows)
-        slice_no = _slice_number(rows, keys, order)
-        if slice_no is None:
-            return cls(rows, keys, order)
-        return cls(rows.withColumn(_SLICE, slice_no), keys, order, is_cut=True)
+        rows = rows if is_plain_table(rows) else materialize(rows)
+        sliced = _cut(rows, keys, order)
+        return cls(rows, keys, order) if sliced is None else cls(sliced, keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self._rows.drop(_SLICE) if self.is_cut else self._rows
+        return self._rows.drop(_SLICE, _IS_CUT) if self.is_cut else self._rows
 
     def where(self, condition: Column) -> Timeline:
         """Hide rows from later scans, without another shuffle."""
@@ -161,14 +159,15 @@ class Timeline:
 
     def scan(self, **measures: Measure) -> Timeline:
         """Add one column per measure. Chained scans share one shuffle and one sort."""
-        group = [*self._keys, _SLICE] if self.is_cut else list(self._keys)
+        # The flag splits nothing further, but lets the summaries skip uncut keys before a shuffle.
+        group = [*self._keys, _SLICE, _IS_CUT] if self.is_cut else self._keys
         window = Window.partitionBy(*group).orderBy(*self._order)
         rows = self._rows.withColumns({name: m.inside(window) for name, m in measures.items()})
         if self.is_cut:
             merged = {
                 name: m.merge(F.col(name), F.col("_outside")[name]) for name, m in measures.items()
             }
-            rows = rows.join(F.broadcast(self._outside(measures)), group, "left")
+            rows = rows.join(F.broadcast(self._outside(measures)), [*self._keys, _SLICE], "left")
             rows = rows.withColumns(merged).drop("_outside")
         results = {name: m.finish(F.col(name)) for name, m in measures.items()}
         return replace(self, _rows=rows.withColumns(results))
@@ -177,7 +176,7 @@ class Timeline:
         """One row per slice of a cut key, so at most two per cut point."""
         order = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.col(_SLICE) != _UNCUT)
+            self._rows.where(_IS_CUT)
             .groupBy(*self._keys, _SLICE)
             .agg(*(m.summary(order).alias(name) for name, m in measures.items()))
         )
@@ -188,8 +187,8 @@ class Timeline:
         )
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of oversized keys in order; None if there are none."""
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Mark the rows of oversized keys and number their slices in order; None if there are none."""
     spark = rows.sparkSession
     row_count = rows.count()
     slices = min(parallelism(spark) * _SLICES_PER_TASK, MAX_SLICES)
@@ -198,31 +197,28 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if row_count <= slice_rows:
         return None
 
-    key_hash = F.xxhash64(*keys)
-    place = F.struct(key_hash.alias("_key"), *order)
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    place = F.struct("_key", *order)
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     cuts = (
-        rows.sample(stride / slice_rows, seed=0)
-        .select(place.alias("place"))
-        .withColumn("n", F.row_number().over(Window.partitionBy("place._key").orderBy("place")))
-        .where(F.col("n") % stride == 0)
+        hashed.sample(stride / slice_rows, seed=0)
+        .withColumn("_no", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
+        .where(F.col("_no") % stride == 0)
+        .select("_key", place.alias("place"))
     )
-    # JSON carries the cut points into the plan as two constants, whatever the order's types.
-    cut_keys, cut_places = cuts.agg(
-        F.to_json(F.collect_set("place._key")), F.to_json(F.collect_list("place"))
+    # JSON carries the cut points into the plan as one constant, whatever the order's types.
+    cut_count, cut_keys, cut_places = cuts.agg(
+        F.count("*"), F.collect_set("_key"), F.to_json(F.sort_array(F.collect_list("place")))
     ).first()
-    if cut_keys == "[]":
+    if not cut_count:
         return None
-    bounds = F.sort_array(F.from_json(F.lit(cut_places), ArrayType(cuts.schema["place"].dataType)))
-    is_cut = F.array_contains(F.from_json(F.lit(cut_keys), "array<bigint>"), key_hash)
-    return F.when(is_cut, _binary_search(bounds, place, slices)).otherwise(_UNCUT)
-
-
-def _binary_search(bounds: Column, value: Column, about: int) -> Column:
-    """How many of ``about`` sorted bounds lie below a value."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(about.bit_length() + 1))))
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < value, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    bounds = F.from_json(F.lit(cut_places), ArrayType(cuts.schema["place"].dataType))
+
+    # A row's slice is the number of cut points below it, found by binary search.
+    below, is_cut = F.col(_SLICE), F.col(_IS_CUT)
+    rows = hashed.withColumn(_IS_CUT, F.expr(f"_key IN ({', '.join(map(str, cut_keys))})"))
+    rows = rows.withColumns({_SLICE: F.lit(0), "_place": F.when(is_cut, place)})
+    for bit in reversed(range(cut_count.bit_length())):
+        is_beyond = is_cut & (F.get(bounds, below + ((1 << bit) - 1)) < F.col("_place"))
+        rows = rows.withColumn(_SLICE, F.when(is_beyond, below + (1 << bit)).otherwise(below))
+    return rows.drop("_key", "_place")

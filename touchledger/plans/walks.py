@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 
 MAX_TRUNK_MOVES = 1_000_000
@@ -57,21 +58,25 @@ class _Chain:
         return states.withColumns({"value": F.lit(0.0), "unfinished": F.lit(1.0)})
 
     def advance(self, values: DataFrame) -> DataFrame:
+        """One step along the branches, then as many as help along the trunk."""
         carried = ("value", "unfinished")
+        rewards = self.moves.select("state", F.col("reward").alias("value"))
         ahead = self._branches.join(values.withColumnRenamed("state", "next"), "next").select(
             "state", *((F.col("chance") * F.col(name)).alias(name) for name in carried)
         )
-        stepped = (
-            ahead.union(self.moves.select("state", "reward", F.lit(0.0)))
-            .withColumn("on_trunk", F.lit(False))
-            .union(self._trunk.select(F.explode(F.array("state", "next")), *map(F.lit, (0, 0, True))))
+        trunk_ends = self._trunk.select(
+            F.explode(F.array("state", "next")).alias("state"), F.lit(True).alias("on_trunk")
+        )
+        stepped = materialize(
+            rewards.unionByName(ahead, allowMissingColumns=True)
+            .unionByName(trunk_ends, allowMissingColumns=True)
+            .fillna({"value": 0.0, "unfinished": 0.0, "on_trunk": False})
             .groupBy("state")
-            .agg(*(F.sum(name).alias(name) for name in carried), F.max("on_trunk").alias("on_trunk"))
-            .join(values.toDF("state", "old_value", "old_unfinished"), "state")
+            .agg(F.max("on_trunk").alias("on_trunk"), *(F.sum(c).alias(c) for c in carried))
         )
-        stepped = materialize(stepped)
-        off_trunk = stepped.where("NOT on_trunk").select("state", *carried)
-        return off_trunk.union(_follow_trunk(stepped.where("on_trunk"), self._trunk))
+        old = values.toDF("state", "old_value", "old_unfinished")
+        followed = _follow_trunk(stepped.where("on_trunk").join(old, "state"), self._trunk)
+        return followed.union(stepped.where("NOT on_trunk").select("state", *carried))
 
 
 def _follow_trunk(states: DataFrame, trunk: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def _normalize(moves: DataFrame) -> DataFrame:
             "chance": F.when(stays, 0.0).otherwise(F.col("chance")),
         }
     )
-    leaving = materialize(moves.groupBy("state").agg(F.sum("chance").alias("leaving")))
+    leaving = as_lookup(moves.groupBy("state").agg(F.sum("chance").alias("leaving")))
     scaled = {name: F.col(name) / F.col("leaving") for name in ("chance", "reward")}
     return moves.join(leaving, "state").withColumns(scaled).drop("leaving")
 
@@ -128,17 +133,17 @@ def _skip_corridors(moves: DataFrame) -> DataFrame:
     This halves every long chain and turns loops into moves to oneself, the two shapes on which
     stepping is slow. The solution stays the same, and no state gains a way on.
     """
-    corridors = materialize(
+    chance = F.col("chance")
+    corridors = as_lookup(
         moves.groupBy(F.col("state").alias("via"))
         .agg(
             F.count("next").alias("ways"),
             F.max("next").alias("via_next"),
-            F.sum(F.when(F.col("next").isNull(), 0.0).otherwise(F.col("chance"))).alias("via_chance"),
+            F.sum(F.when(F.col("next").isNull(), 0.0).otherwise(chance)).alias("via_chance"),
             F.sum("reward").alias("via_reward"),
         )
         .where(F.col("ways") <= 1)
     )
-    chance = F.col("chance")
     goes_on = chance * F.coalesce("via_chance", F.lit(1.0))
     onward = F.struct(
         F.when(F.col("via").isNull(), F.col("next")).otherwise(F.col("via_next")).alias("next"),

@@ -63,6 +63,8 @@ def write_reports(
         ranked.select(key, "position", join_fields(report_values(), layout.delimiter))
     )
     write_text_files(lines, targets)
+    for target in targets.values():
+        log.info("Published %s", target.path)
 
 
 def write_report(ranked: DataFrame, path: str, layout: ReportFormat = DEFAULT_FORMAT) -> None:
@@ -80,9 +82,9 @@ def publish_report(
     """Add a time-stamped report to a folder, keeping the reports of earlier runs."""
     path = report_location(Location(ranked.sparkSession, folder), layout, run_time).path
     write_report(ranked, path, layout)
-    report = PublishedReport(path, ranked.count(), ranked)
-    log.info("Published %s with %d rows", report.path, report.row_count)
-    return report
+    row_count = ranked.count()
+    log.info("The report has %d rows", row_count)
+    return PublishedReport(path, row_count, ranked)
 
 
 def list_reports(

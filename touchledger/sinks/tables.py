@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import scratch_folder
 from touchledger.storage import Location
 
@@ -60,7 +61,8 @@ class TableSet:
         else:
             rows = reader.parquet(*paths)
         if matching is not None:
-            rows = rows.join(matching.select(table["key"]).distinct(), table["key"], "left_semi")
+            keys = as_lookup(matching.select(table["key"]).distinct())
+            rows = rows.join(keys, table["key"], "semi")
         if has_versions:
             newest_first = Window.partitionBy(table["key"]).orderBy(F.desc("_part"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

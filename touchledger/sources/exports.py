@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.delimited import TAB, field_value, split_fields
-from touchledger.plans.scratch import materialize
+from touchledger.plans.joins import as_lookup
 from touchledger.sources.lines import read_records
 from touchledger.sources.tables import HIT_COLUMNS
 
@@ -25,11 +25,11 @@ def read_exports(spark: SparkSession, paths: Sequence[str], delimiter: str = TAB
     are null, other columns are dropped, and a repeated name takes its last column. Headers are
     joined on as data, so any number of layouts is read in one pass.
     """
-    records = materialize(read_records(spark, paths, delimiter)).select(
+    records = read_records(spark, paths, delimiter).select(
         "file", "record_no", split_fields(F.col("record"), delimiter).alias("fields")
     )
     indexes = F.transform(F.lit(list(HIT_COLUMNS)), lambda name: _last_index(F.col("names"), name))
-    layouts = materialize(
+    layouts = as_lookup(
         records.where(F.col("record_no") == 0)
         .withColumn("names", F.transform("fields", field_value))
         .select("file", indexes.alias("indexes"))

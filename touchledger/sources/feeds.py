@@ -78,7 +78,8 @@ def parse_feed_lines(lines: DataFrame, delimiter: str = TAB) -> DataFrame:
     return (
         lines.where(F.col("record_no") > 0)
         .withColumn("fields", split_fields(F.col("line"), delimiter))
-        .withColumns({name: field_value(F.get("fields", i)) for i, name in enumerate(HIT_COLUMNS)})
+        .withColumn("values", F.transform("fields", field_value))
+        .withColumns({name: F.get("values", index) for index, name in enumerate(HIT_COLUMNS)})
     )
 
 

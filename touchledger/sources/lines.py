@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.delimited import TAB, ends_inside_quotes
-from touchledger.plans.timeline import Timeline, latest, running_count
+from touchledger.plans.scratch import materialize
+from touchledger.plans.timeline import Timeline, latest, previous, running_count
 from touchledger.storage import Location
 
 
@@ -57,16 +58,18 @@ def read_records(
         F.monotonically_increasing_id().alias("line_id"),
         F.make_valid_utf8("value").alias("line"),
     )
+    numbered = materialize(_with_record_no(lines, delimiter))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))
     return (
-        _with_record_no(lines, delimiter)
+        numbered.where(~F.col("is_whole"))
         .groupBy("file", "record_no")
         .agg(F.array_join(in_order["line"], "\n").alias("record"))
+        .union(numbered.where("is_whole").select("file", "record_no", "line"))
     )
 
 
 def _with_record_no(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Give each line the number of its record, and drop the empty lines between records.
+    """Give each line its ``record_no``, and tell whether it ``is_whole`` or one of several.
 
     A line either *settles* whether a quote is open at its end, whatever came before, or *flips*
     the state that it started in, or keeps it. So the state after any line is the last settled
@@ -86,6 +89,10 @@ def _with_record_no(lines: DataFrame, delimiter: str) -> DataFrame:
         .scan(flips=running_count(opens & ~stays_open))
         .scan(settled=latest(F.when(opens == stays_open, opens != odd_flips)))
         .where(is_open | ~F.col("is_empty"))
-        .scan(ended=running_count(~is_open))
+        .scan(ended=running_count(~is_open), was_open=previous(is_open))
+    )
+    return numbered.rows.select(
+        *lines.columns,
+        (F.col("ended") - (~is_open).cast("int")).alias("record_no"),
+        (~is_open & ~F.coalesce("was_open", F.lit(False))).alias("is_whole"),
     )
-    return numbered.rows.withColumn("record_no", F.col("ended") - (~is_open).cast("int"))

@@ -30,5 +30,6 @@ def definitions(name: str, relations: Mapping[str, str]) -> dict[str, str]:
 
 def statement(name: str, relations: Mapping[str, str]) -> str:
     """One self-contained statement that computes a relation from the warehouse tables."""
-    steps = (f"{step} AS MATERIALIZED (\n{sql})" for step, sql in definitions(name, relations).items())
+    needed = definitions(name, relations)
+    steps = (f"{step} AS MATERIALIZED (\n{sql})" for step, sql in needed.items())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,16 +16,6 @@ from touchledger.sinks.tables import TableSet, TableUpdate, update_tables
 from touchledger.sources.tables import HIT_TABLE_SCHEMA
 from touchledger.storage import Location
 
-_QUERY_SETTINGS = {
-    # State grows with the log, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merges a busy visitor's hits into sessions before they are shuffled to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 _LAST_BATCH = "last_batch"
 
 
@@ -55,6 +46,8 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class StreamJob(ABC):
     """A job over a stream of hits. A new object on the same folder resumes where it stopped."""
 
+    query_settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.folder = Location(spark, folder)
@@ -70,7 +63,7 @@ class StreamJob(ABC):
 
     def start(self, hits: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the job; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        with _settings(self.spark, _QUERY_SETTINGS):
+        with _settings(self.spark, self.query_settings):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", (self.folder / f"_checkpoints/{name}").path)

@@ -22,6 +22,14 @@ class DeduplicatedHitStream(TableStreamJob):
     """
 
     output_mode = "update"
+    # The state grows with the log, so it belongs on disk and not on the heap.
+    query_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def prepare(self, hits: DataFrame) -> DataFrame:
         firsts = hits.groupBy(fingerprint().alias("hit")).agg(F.min("hit_seq").alias("first_seq"))

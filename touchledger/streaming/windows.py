@@ -112,6 +112,9 @@ class HourlyEngineTrafficStream(WindowStreamJob):
 class SessionStream(WindowStreamJob):
     """Builds visits with their touches and revenue. A hit out of order can unite two of them."""
 
+    # Merges a busy visitor's hits into sessions before they are shuffled to one task.
+    query_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def aggregate(self, hits: DataFrame) -> DataFrame:
         return (
             parse_hits(hits, self.rules)
