@@ -18,6 +18,7 @@ from touchledger.operators.attribution import (
     touches_and_sales,
 )
 from touchledger.operators.hits import (
+    dated_hits,
     fingerprint,
     has_query,
     is_sale,
@@ -112,7 +113,7 @@ def _peak_minutes(hits: DataFrame) -> DataFrame:
     hours = F.sequence(F.floor((hit_time - _MINUTE + 1) / HOUR), F.floor(hit_time / HOUR))
     minute = Window.partitionBy("ip", "hour").orderBy(hit_time).rangeBetween(0, _MINUTE - 1)
     return (
-        where_computed(with_visitor_and_time(hits), is_dated(hit_time))
+        dated_hits(hits)
         .groupBy("ip", "hit_time")
         .count()
         .withColumn("hour", F.explode(hours))

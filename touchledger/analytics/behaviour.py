@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.commerce import cents, has_event, ratio
+from touchledger.functions.commerce import cents, has_event, ratio, total
 from touchledger.functions.times import is_dated, utc_date, week_start
 from touchledger.operators.attribution import (
     PAIR,
     TIME_ORDER,
     VISITOR,
-    first_touch,
-    is_after_first_touch,
+    credit_sales,
     latest_touch,
-    sale_totals,
+    relevant_hits,
+)
+from touchledger.operators.hits import (
+    dated_hits,
+    is_sale,
+    is_touch,
+    parse_hits,
+    with_revenue,
+    with_touch,
 )
-from touchledger.operators.hits import is_sale, is_touch, parse_hits
 from touchledger.plans.filters import where_computed
+from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest, overall, running_count, running_sum
 from touchledger.rules import CART_EVENT, CHECKOUT_EVENT, DEFAULT_RULES, PRODUCT_VIEW_EVENT, Rules
 
@@ -60,11 +67,6 @@ def keyword_funnel(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _dated_hits(hits: DataFrame, rules: Rules) -> DataFrame:
-    dated = where_computed(parse_hits(hits, rules), is_dated(F.col("hit_time")))
-    return dated.select("ip", *TIME_ORDER, *PAIR, "revenue")
-
-
 def time_to_sale(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per engine, the seconds and hits from a dated touch to each dated sale that it earns.
 
@@ -72,11 +74,13 @@ def time_to_sale(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     delays, so no task holds all the sales of an engine.
     """
     touch = F.col("touch")
+    parsed = with_revenue(with_touch(dated_hits(hits), rules), rules)
+    searched = F.col("domain").isNotNull()
     delays = (
-        Timeline.of(_dated_hits(hits, rules), VISITOR, TIME_ORDER)
+        Timeline.of(parsed.select("ip", *TIME_ORDER, "domain", "revenue"), VISITOR, TIME_ORDER)
         .scan(hit_no=running_count())
-        .where(is_touch() | is_sale())
-        .scan(touch=latest_touch("domain", "hit_time", "hit_no"))
+        .where(searched | is_sale())
+        .scan(touch=latest(F.when(searched, F.struct("domain", "hit_time", "hit_no"))))
         .rows.where(is_sale() & touch.isNotNull())
         .groupBy("touch.domain", (F.col("hit_time") - touch["hit_time"]).alias("delay"))
         .agg(F.count("*").alias("sales"), F.sum(F.col("hit_no") - touch["hit_no"]).alias("hits"))
@@ -102,21 +106,32 @@ def acquisition_cohorts(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     Only dated hits of known addresses count, from the visitor's first touch on.
     """
-    first = F.col("first")
-    cohort = ["cohort_week", "domain"]
-    days = F.datediff(utc_date(F.col("hit_time")), "cohort_week")
-    visitor_weeks = (
-        Timeline.of(_dated_hits(hits, rules).where(F.col("ip") != ""), VISITOR, TIME_ORDER)
-        .scan(first=first_touch())
-        .rows.where(is_after_first_touch(first))
-        .withColumn("cohort_week", week_start(utc_date(first["hit_time"])))
-        .groupBy("ip", "cohort_week", "first.domain", (days / 7).cast("int").alias("week_no"))
-        .agg(*sale_totals())
+    week = week_start(utc_date(F.col("hit_time"))).alias("week")
+    counts = is_dated(F.col("hit_time")) & (F.col("ip") != "")
+    events = materialize(relevant_hits(hits, rules, counts & (is_touch() | is_sale())))
+    members = (
+        events.where(is_touch())
+        .groupBy("ip")
+        .agg(F.min(F.struct(*TIME_ORDER, week, "domain")).alias("first"))
+        .select("ip", F.col("first.week").alias("cohort_week"), "first.domain")
     )
-    weeks = visitor_weeks.groupBy(*cohort, "week_no").agg(
-        F.count("*").alias("active_visitors"),
-        F.count_if(F.col("sales") > 0).alias("buyers"),
-        cents(F.sum("revenue")).alias("revenue"),
+    # The sales from a visitor's first touch on are just the credited ones.
+    spending = credit_sales(events).groupBy("ip", week).agg(F.sum("revenue").alias("revenue"))
+    cohort = ["cohort_week", "domain"]
+    # A visitor has one row per week here, so no key of these joins is hot.
+    weeks = (
+        dated_hits(hits)
+        .select("ip", week)
+        .distinct()
+        .join(spending, ["ip", "week"], "left")
+        .join(members, "ip")
+        .where(F.col("week") >= F.col("cohort_week"))
+        .groupBy(*cohort, (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(
+            F.count("*").alias("active_visitors"),
+            F.count("revenue").alias("buyers"),
+            cents(total("revenue")).alias("revenue"),
+        )
     )
     # Everyone is active in week 0, so the cohort's size is that of its busiest week.
     size = F.max("active_visitors").over(Window.partitionBy(*cohort))

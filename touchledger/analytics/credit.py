@@ -15,8 +15,6 @@ from touchledger.operators.attribution import (
     TIME_ORDER,
     VISITOR,
     credit_sales,
-    first_touch,
-    is_after_first_touch,
     latest_touch,
     relevant_hits,
     touches_and_sales,
@@ -25,23 +23,17 @@ from touchledger.operators.hits import fingerprint, is_sale, is_touch, search_to
 from touchledger.operators.report import rank_by_revenue, sales_and_revenue, sales_by_ordering
 from touchledger.plans.filters import where_computed
 from touchledger.plans.scratch import materialize
-from touchledger.plans.timeline import (
-    Timeline,
-    following,
-    latest,
-    overall,
-    previous,
-    running_count,
-)
+from touchledger.plans.timeline import Timeline, following, latest, overall, previous, running_count
 from touchledger.rules import DEFAULT_RULES, Rules
 
 
 def first_touch_revenue(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credit each sale to its visitor's first search, to show which keywords win customers."""
-    events = Timeline.of(touches_and_sales(hits, rules), VISITOR, TIME_ORDER)
+    place = F.struct(*TIME_ORDER)
     return (
-        events.scan(first=first_touch())
-        .rows.where(is_sale() & is_after_first_touch(F.col("first")))
+        Timeline.of(touches_and_sales(hits, rules), VISITOR, TIME_ORDER)
+        .scan(first=overall(F.min, F.when(is_touch(), F.struct(place.alias("place"), *PAIR))))
+        .rows.where(is_sale() & (place >= F.col("first.place")))
         .groupBy("first.domain", "first.keyword")
         .agg(F.count_distinct("ip").alias("buyers"), *sales_and_revenue())
     )

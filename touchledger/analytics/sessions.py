@@ -1,4 +1,8 @@
-"""Visits: a visitor's dated hits, cut wherever more than half an hour passes between two."""
+"""Visits: a visitor's dated hits, cut wherever more than half an hour passes between two.
+
+Hits in the same half hour of the clock always belong to one visit. So hits are first reduced to
+one row per visitor and *slot*, mostly before any shuffle, and visits are built from those rows.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,12 @@ from pyspark.sql import functions as F
 
 from touchledger.functions import urls
 from touchledger.functions.commerce import cents, total
-from touchledger.functions.times import is_dated, utc_date, week_start
-from touchledger.operators.attribution import PAIR, TIME_ORDER, VISITOR, sale_totals
-from touchledger.operators.hits import (
-    is_sale,
-    is_touch,
-    with_engine,
-    with_pair,
-    with_revenue,
-    with_visitor_and_time,
-)
+from touchledger.functions.times import utc_date, week_start
+from touchledger.operators.attribution import PAIR, TIME_ORDER, VISITOR, credited_sales, sale_totals
+from touchledger.operators.hits import dated_hits, is_touch, with_engine, with_pair, with_revenue
 from touchledger.plans.filters import where_computed
 from touchledger.plans.joins import as_lookup
-from touchledger.plans.timeline import Timeline, latest, previous, running_count
+from touchledger.plans.timeline import Timeline, previous, running_count
 from touchledger.rules import DEFAULT_RULES, Rules
 
 # The longest pause, in seconds, that does not end a visit.
@@ -39,20 +36,29 @@ def own_hosts(hits: DataFrame) -> DataFrame:
     return as_lookup(where_computed(hosts, F.col("host").isNotNull()))
 
 
-def _sessions(hits: DataFrame, rules: Rules) -> DataFrame:
-    hit_time = F.col("hit_time")
-    parsed = with_revenue(with_pair(with_engine(with_visitor_and_time(hits), rules), rules), rules)
-    source = ["host", "engine", *PAIR]
-    entry = F.struct(hit_time.alias("start_time"), *source)
-    # Undated hits belong to no visit, but an undated touch still earns later sales.
-    visits = (
-        Timeline.of(parsed.select("ip", *TIME_ORDER, *source, "revenue"), VISITOR, TIME_ORDER)
-        .scan(
-            touches_so_far=running_count(is_touch()),
-            time_before=previous(F.when(is_dated(hit_time), hit_time)),
+def _slot() -> Column:
+    return F.floor(F.col("hit_time") / SESSION_GAP).alias("slot")
+
+
+def _slots(hits: DataFrame, rules: Rules) -> DataFrame:
+    return (
+        with_revenue(dated_hits(hits), rules)
+        .groupBy("ip", _slot())
+        .agg(
+            F.min(F.struct(*TIME_ORDER, "referrer")).alias("entry"),
+            F.max("hit_time").alias("end_time"),
+            F.count("*").alias("hits"),
+            *sale_totals(),
         )
-        .where(is_dated(hit_time))
-        .scan(entry=latest(F.when(is_break(F.col("time_before"), hit_time), entry)))
+    )
+
+
+def _visits(slots: DataFrame, site: DataFrame, rules: Rules, *summed: str) -> DataFrame:
+    """Join slots into visits, adding up the ``summed`` columns, and find each visit's channel."""
+    numbered = (
+        Timeline.of(slots, VISITOR, ["slot"])
+        .scan(end_before=previous(F.col("end_time")))
+        .scan(visit_no=running_count(is_break(F.col("end_before"), F.col("entry.hit_time"))))
     )
     channel = (
         F.when(is_touch(), "search")
@@ -62,38 +68,41 @@ def _sessions(hits: DataFrame, rules: Rules) -> DataFrame:
         .otherwise("referral")
     )
     return (
-        visits.rows.select("ip", "entry.*", "hit_time", "revenue", "touches_so_far")
-        .groupBy("ip", "start_time", *source)
+        numbered.rows.groupBy("ip", "visit_no")
         .agg(
-            F.max("hit_time").alias("end_time"),
-            F.count("*").alias("hits"),
-            *sale_totals(),
-            total("revenue", is_sale() & (F.col("touches_so_far") > 0)).alias("credited"),
+            F.min("entry").alias("entry"),
+            F.max("end_time").alias("end_time"),
+            *(F.sum(name).alias(name) for name in summed),
         )
-        .join(own_hosts(hits).withColumn("is_own", F.lit(True)), "host", "left")
+        .withColumns({"start_time": F.col("entry.hit_time"), "referrer": F.col("entry.referrer")})
+        .transform(with_engine, rules)
+        .transform(with_pair, rules)
+        .join(site.withColumn("is_own", F.lit(True)), "host", "left")
         .withColumn("channel", channel)
     )
 
 
 def visitor_sessions(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per visit, with the channel and search of its first hit and the sum of its sales."""
-    return _sessions(hits, rules).select(
+    return _visits(_slots(hits, rules), own_hosts(hits), rules, "hits", "revenue").select(
         "ip", "start_time", "end_time", "hits", "revenue", "channel", *PAIR
     )
 
 
 def channel_revenue_by_week(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Visits and revenue per week and channel, and how much of it the report gives to searches."""
-    week = week_start(utc_date(F.col("start_time")))
+    sales = credited_sales(hits, rules)
+    credited = sales.groupBy("ip", _slot()).agg(F.sum("revenue").alias("credited"))
+    slots = _slots(hits, rules).join(credited, ["ip", "slot"], "left")
     return (
-        _sessions(hits, rules)
-        .groupBy(week.alias("week_start"), "channel")
+        _visits(slots, own_hosts(hits), rules, "hits", "sales", "revenue", "credited")
+        .groupBy(week_start(utc_date(F.col("start_time"))).alias("week_start"), "channel")
         .agg(
             F.count("*").alias("sessions"),
             F.count_distinct("ip").alias("visitors"),
             F.count_if(F.col("hits") == 1).alias("bounces"),
             F.count_if(F.col("sales") > 0).alias("buying_sessions"),
-            cents(F.sum("revenue")).alias("revenue"),
-            cents(F.sum("credited")).alias("search_credited_revenue"),
+            cents(total("revenue")).alias("revenue"),
+            cents(total("credited")).alias("search_credited_revenue"),
         )
     )

@@ -28,11 +28,6 @@ def clean(text: Column | str) -> Column:
     return F.coalesce(strip(text), F.lit(""))
 
 
-def null_if_empty(text: Column) -> Column:
-    """Turn ``''`` into null."""
-    return F.nullif(text, F.lit(""))
-
-
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Read an optional sign and ASCII digits; anything else, or an overflow, gives null."""
     is_number = text.rlike(rf"\A{SPACE}*+[+-]?[0-9]++{SPACE}*+\z")

@@ -6,12 +6,13 @@ Referrers hold raw spaces, stray percent signs and repeated parameters, all of w
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchledger.functions.text import SPACE, WHITESPACE, clean, null_if_empty, regex_literal, strip
+from touchledger.functions.text import SPACE, WHITESPACE, clean, regex_literal, strip
 
 _HEX = "[0-9A-Fa-f]"
 _LONE_PERCENT = f"%(?!{_HEX}{{2}})"
@@ -54,9 +55,19 @@ def origin(url: Column | str) -> Column:
     return F.left(url, F.length(F.substring_index(url, "/", 3)) + 1)
 
 
+def usual_origins(name: str) -> list[str]:
+    """How browsers begin the URLs of a host, up to the path; none for an unusual host name."""
+    return [f"https://{name}", f"http://{name}"] if re.fullmatch("[a-z0-9.-]+", name) else []
+
+
+def host_or_empty(url: Column | str) -> Column:
+    """The lower-case host without user, port or IPv6 brackets; ``''`` if the URL has none."""
+    return F.lower(F.btrim(F.regexp_extract(_tidy(url), _HOST, 1), F.lit("[]")))
+
+
 def host(url: Column | str) -> Column:
-    """The lower-case host without user, port or IPv6 brackets; null if the URL has none."""
-    return null_if_empty(F.lower(F.btrim(F.regexp_extract(_tidy(url), _HOST, 1), F.lit("[]"))))
+    """Like :func:`host_or_empty`, but null if the URL has no host."""
+    return F.nullif(host_or_empty(url), F.lit(""))
 
 
 def page(url: Column | str) -> Column:

@@ -10,10 +10,8 @@ from touchledger.analytics.journeys import converts, earlier_in_journey, touch_t
 from touchledger.analytics.sessions import is_break
 from touchledger.functions import urls
 from touchledger.functions.commerce import ratio
-from touchledger.functions.times import is_dated
 from touchledger.operators.attribution import TIME_ORDER, VISITOR
-from touchledger.operators.hits import is_sale, with_revenue, with_visitor_and_time
-from touchledger.plans.filters import where_computed
+from touchledger.operators.hits import dated_hits, is_sale, with_revenue
 from touchledger.plans.literals import literal_table
 from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, following
@@ -88,8 +86,7 @@ def keyword_chain_value(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def page_sale_chance(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The chance that a visit now on a page reaches a sale before it ends."""
     hit_time, after = F.col("hit_time"), F.col("after")
-    views = where_computed(with_revenue(with_visitor_and_time(hits), rules), is_dated(hit_time))
-    views = views.select(
+    views = with_revenue(dated_hits(hits), rules).select(
         "ip", *TIME_ORDER, urls.page("page_url").alias("state"), is_sale().alias("is_sale")
     )
     goes_on = ~is_break(hit_time, after["hit_time"])

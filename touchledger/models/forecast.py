@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.analytics.breakdowns import with_sale_date
 from touchledger.functions.commerce import total
-from touchledger.functions.times import utc_date
 from touchledger.models.holdout import HOLDOUT_DAYS
 from touchledger.operators.attribution import Reading, credit_readings, touches_and_sales
 from touchledger.plans.scratch import materialize
@@ -77,7 +77,8 @@ def engine_sales_forecast(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     }
     daily = materialize(
         credit_readings(touches_and_sales(hits, rules, "received_at"), readings, "log", "hit_time")
-        .groupBy("log", "domain", utc_date(F.col("hit_time")).alias("sale_date"))
+        .transform(with_sale_date)
+        .groupBy("log", "domain", "sale_date")
         .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
     )
     return (

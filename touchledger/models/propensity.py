@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.text import clean, words
 from touchledger.models.holdout import received_before_holdout
-from touchledger.operators.attribution import VISITOR, credit_sales, touches_and_sales
+from touchledger.operators.attribution import VISITOR, Reading, credit_readings, touches_and_sales
 from touchledger.operators.hits import is_sale, is_touch
 from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, running_count
@@ -52,11 +52,10 @@ def describe_touches(events: DataFrame) -> DataFrame:
     return history.rows.where(looks).select("hit_seq", "received_at", _traits().alias("traits"))
 
 
-def with_outcome(touches: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``converted``: whether a touch earns a sale in the log that ``events`` make up."""
-    sales = credit_sales(events.drop("received_at", "user_agent"), touch_seq="hit_seq")
-    earners = sales.select(F.col("touch_seq").alias("hit_seq"), F.lit(True).alias("converted"))
-    return touches.join(earners.distinct(), "hit_seq", "left").fillna(False, "converted")
+def with_outcome(touches: DataFrame, earners: DataFrame) -> DataFrame:
+    """Add ``converted``: whether a touch's ``hit_seq`` is among those that earn a sale."""
+    flagged = earners.select("hit_seq", F.lit(True).alias("converted"))
+    return touches.join(flagged, "hit_seq", "left").fillna(False, "converted")
 
 
 def train_propensity(examples: DataFrame) -> PipelineModel | None:
@@ -90,6 +89,10 @@ def touch_sale_propensity(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     is_training = received_before_holdout(hits)
     events = materialize(touches_and_sales(hits, rules, "received_at", "user_agent"))
     touches = materialize(describe_touches(events))
-    model = train_propensity(with_outcome(touches.where(is_training), events.where(is_training)))
-    scored = score_touches(model, touches.where(~is_training))
-    return with_outcome(scored, events).select("hit_seq", "converted", "score")
+    logs = {"training": is_training, "whole": F.lit(True)}
+    readings = {name: Reading.of_events(visible, ["hit_seq"]) for name, visible in logs.items()}
+    earners = materialize(credit_readings(events, readings, "log").drop("revenue").distinct())
+
+    examples = with_outcome(touches.where(is_training), earners.where("log = 'training'"))
+    later = with_outcome(touches.where(~is_training), earners.where("log = 'whole'"))
+    return score_touches(train_propensity(examples), later).select("hit_seq", "converted", "score")

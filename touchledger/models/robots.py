@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.commerce import cents, has_event, total
 from touchledger.functions.text import clean
-from touchledger.functions.times import is_dated
 from touchledger.operators.attribution import (
     PAIR,
     TIME_ORDER,
@@ -24,8 +23,7 @@ from touchledger.operators.attribution import (
     latest_touch,
     touches_and_sales,
 )
-from touchledger.operators.hits import is_sale, is_touch, with_visitor_and_time
-from touchledger.plans.filters import where_computed
+from touchledger.operators.hits import dated_hits, is_sale, is_touch
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest, previous
@@ -68,7 +66,7 @@ def device_profiles(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per ``device``, its ``moves`` from one page to another and how many showed each sign."""
     hit_time, before = F.col("hit_time"), F.col("before")
     codes = (CART_EVENT, CHECKOUT_EVENT, rules.purchase_event)
-    views = where_computed(with_visitor_and_time(hits), is_dated(hit_time)).select(
+    views = dated_hits(hits).select(
         _device(),
         *TIME_ORDER,
         F.xxhash64("page_url").alias("page"),

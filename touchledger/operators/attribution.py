@@ -24,7 +24,7 @@ from touchledger.operators.hits import (
     with_visitor_and_time,
 )
 from touchledger.plans.filters import where_computed
-from touchledger.plans.timeline import Measure, Timeline, latest, overall
+from touchledger.plans.timeline import Measure, Timeline, latest
 from touchledger.rules import DEFAULT_RULES, Rules
 
 # When hits happened: hits without a time come first, and ties go by arrival.
@@ -59,17 +59,6 @@ def latest_touch(*fields: Column | str) -> Measure:
     return latest(F.when(is_touch(), F.struct(*fields)))
 
 
-def first_touch() -> Measure:
-    """A struct of the time, ``hit_seq`` and pair of the visitor's first touch in time order."""
-    return overall(F.min, F.when(is_touch(), F.struct(*TIME_ORDER, *PAIR)))
-
-
-def is_after_first_touch(first: Column) -> Column:
-    """Whether a hit is its visitor's :func:`first_touch` or comes after it."""
-    first_place = F.struct(*(first[name].alias(name) for name in TIME_ORDER))
-    return first.isNotNull() & (F.struct(*TIME_ORDER) >= first_place)
-
-
 def credit_sales(
     events: DataFrame,
     order: Sequence[str] = TIME_ORDER,
@@ -93,15 +82,16 @@ def credit_sales(
 
 @dataclass(frozen=True)
 class Reading:
-    """One way to read a log: what each row's touch, a struct of its pair, and its revenue are."""
+    """One way to read a log: each row's touch, as a struct or null, and its revenue."""
 
     touch: Column
     revenue: Column
 
     @classmethod
-    def of_events(cls, visible: Column) -> Reading:
+    def of_events(cls, visible: Column, fields: Sequence[str] = PAIR) -> Reading:
         """Read events as if those that are not ``visible`` had never been logged."""
-        return cls(F.when(visible & is_touch(), F.struct(*PAIR)), F.when(visible, F.col("revenue")))
+        touch = F.when(visible & is_touch(), F.struct(*fields))
+        return cls(touch, F.when(visible, F.col("revenue")))
 
 
 def credit_readings(
@@ -109,7 +99,8 @@ def credit_readings(
 ) -> DataFrame:
     """Credit sales in time order under several named readings, with one shuffle for them all.
 
-    Returns the reading's name as ``label``, the pair, the revenue and the sale's ``keep`` columns.
+    Returns the reading's name as ``label``, the fields of the touch, the revenue and the sale's
+    ``keep`` columns.
     """
     touches = {f"touch{n}": latest(reading.touch) for n, reading in enumerate(readings.values())}
     outcomes = [

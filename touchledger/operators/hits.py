@@ -6,14 +6,16 @@ Nothing here shuffles, so every operator also works on a streaming DataFrame.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions import commerce, urls
 from touchledger.functions.text import clean, strip, whole_number
-from touchledger.functions.times import utc_date
+from touchledger.functions.times import is_dated, utc_date
 from touchledger.plans.filters import where_computed
+from touchledger.plans.joins import as_lookup
 from touchledger.rules import DEFAULT_RULES, Rules
 from touchledger.sources.tables import HIT_COLUMNS
 
@@ -46,14 +48,23 @@ def with_visitor_and_time(hits: DataFrame) -> DataFrame:
     ).withColumn("hit_date", utc_date(F.col("hit_time")))
 
 
-def with_engine(hits: DataFrame, rules: Rules, referrer: Column | str = "referrer") -> DataFrame:
+def dated_hits(hits: DataFrame) -> DataFrame:
+    """The hits whose time can be believed, :func:`with_visitor_and_time`."""
+    return where_computed(with_visitor_and_time(hits), is_dated(F.col("hit_time")))
+
+
+def _look_up(key: Column, entries: Mapping[str, str]) -> Column:
+    constant = F.from_json(F.lit(json.dumps(dict(entries))), "map<string,string>")
+    return F.try_element_at(constant, key)
+
+
+def with_engine(hits: DataFrame, rules: Rules) -> DataFrame:
     """Add the referrer's ``host`` and the ``engine`` listed for exactly that host."""
-    hits = hits.withColumn("host", urls.host(referrer))
+    hits = hits.withColumn("host", urls.host("referrer"))
     if isinstance(rules.engines, DataFrame):
         engines = rules.engines.select("host", F.col("domain").alias("engine"))
-        return hits.join(engines, "host", "left")
-    engines = F.from_json(F.lit(json.dumps(dict(rules.engines))), "map<string,string>")
-    return hits.withColumn("engine", F.try_element_at(engines, "host"))
+        return hits.join(as_lookup(engines), "host", "left")
+    return hits.withColumn("engine", _look_up(F.col("host"), rules.engines))
 
 
 def with_keyword(hits: DataFrame, rules: Rules, only_if: Column) -> DataFrame:
@@ -70,9 +81,19 @@ def with_pair(classified: DataFrame, rules: Rules) -> DataFrame:
 
 
 def with_touch(hits: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``domain`` and ``keyword``. Referrers without a query are not parsed at all."""
-    classified = with_engine(hits, rules, F.when(has_query(), F.col("referrer")))
-    return with_pair(classified, rules).drop("host", "engine")
+    """Add ``domain`` and ``keyword``, parsing as few hosts as possible.
+
+    Referrers without a query cannot be touches, and most others start with a listed host in its
+    usual spelling. Only the rest need the general pattern, the costliest step of a report.
+    """
+    if isinstance(rules.engines, DataFrame):
+        return with_pair(with_engine(hits, rules), rules).drop("host", "engine")
+    usual = {o: engine for host, engine in rules.engines.items() for o in urls.usual_origins(host)}
+    engine = F.coalesce(
+        _look_up(F.substring_index("referrer", "/", 3), usual),
+        _look_up(urls.host_or_empty("referrer"), {**rules.engines, "": None}),
+    )
+    return with_pair(hits.withColumn("engine", F.when(has_query(), engine)), rules).drop("engine")
 
 
 def with_revenue(hits: DataFrame, rules: Rules) -> DataFrame:

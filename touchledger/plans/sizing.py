@@ -12,9 +12,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the input is within Spark's own broadcast limit, and so no burden on one task."""
+    """Whether the input is no burden on one task, going by the session's own settings.
+
+    That is so if Spark would broadcast that much data, and would merge its partitions anyway.
+    """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    merges_partitions = settings.coalesceShufflePartitionsEnabled()
+    return merges_partitions and input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def is_plain_table(rows: DataFrame) -> bool:

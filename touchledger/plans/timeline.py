@@ -25,7 +25,7 @@ from touchledger.plans.scratch import materialize
 from touchledger.plans.sizing import is_plain_table, is_small, parallelism
 
 MIN_SLICE_ROWS_SETTING = "spark.touchledger.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
+DEFAULT_MIN_SLICE_ROWS = 2000
 
 # Bounds the cut points held in a plan and the summary rows that are broadcast.
 MAX_SLICES = 32_768
@@ -145,8 +145,10 @@ class Timeline:
         if is_small(rows):
             return cls(rows, keys, order)
         rows = rows if is_plain_table(rows) else materialize(rows)
-        sliced = _cut(rows, keys, order)
-        return cls(rows, keys, order) if sliced is None else cls(sliced, keys, order, is_cut=True)
+        cuts = _sample_cuts(rows, keys, order)
+        if not cuts:
+            return cls(rows, keys, order)
+        return cls(_with_slices(rows, keys, order, cuts), keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -187,38 +189,50 @@ class Timeline:
         )
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Mark the rows of oversized keys and number their slices in order; None if there are none."""
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A value that sorts all rows, by key and then in order."""
+    return F.struct(F.xxhash64(*keys).alias("_key"), *order)
+
+
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> list[tuple[int, str]]:
+    """The places at which to cut, in order: each as its key's hash and as JSON."""
     spark = rows.sparkSession
     row_count = rows.count()
     slices = min(parallelism(spark) * _SLICES_PER_TASK, MAX_SLICES)
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(least, row_count // slices + 1)
     if row_count <= slice_rows:
-        return None
+        return []
 
-    hashed = rows.withColumn("_key", F.xxhash64(*keys))
-    place = F.struct("_key", *order)
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    cuts = (
-        hashed.sample(stride / slice_rows, seed=0)
-        .withColumn("_no", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
-        .where(F.col("_no") % stride == 0)
-        .select("_key", place.alias("place"))
+    sampled = rows.sample(stride / slice_rows, seed=0).select(_place(keys, order).alias("place"))
+    rank = F.row_number().over(Window.partitionBy("place._key").orderBy("place"))
+    ranked = sampled.select("place._key", rank.alias("rank"), F.to_json("place"))
+    cuts = ranked.where(F.col("rank") % stride == 0).collect()
+    return [(key, place) for key, _, place in sorted(cuts)]
+
+
+def _with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[tuple[int, str]]
+) -> DataFrame:
+    """Mark the rows of cut keys, and give each the number of cuts below it as its slice.
+
+    The count is a binary search, unrolled so that it stays in generated code. Each level of the
+    search is one array constant, which JSON carries into the plan whatever the order's types.
+    """
+    cut_keys, places = zip(*cuts, strict=True)
+    is_cut, slice_no = F.col(_IS_CUT), F.col(_SLICE)
+    rows = (
+        rows.withColumn("_key", F.xxhash64(*keys))
+        .withColumn(_IS_CUT, F.expr(f"_key IN ({', '.join(map(str, set(cut_keys)))})"))
+        .withColumns({_SLICE: F.lit(0), "_place": F.when(is_cut, _place(keys, order))})
     )
-    # JSON carries the cut points into the plan as one constant, whatever the order's types.
-    cut_count, cut_keys, cut_places = cuts.agg(
-        F.count("*"), F.collect_set("_key"), F.to_json(F.sort_array(F.collect_list("place")))
-    ).first()
-    if not cut_count:
-        return None
-    bounds = F.from_json(F.lit(cut_places), ArrayType(cuts.schema["place"].dataType))
-
-    # A row's slice is the number of cut points below it, found by binary search.
-    below, is_cut = F.col(_SLICE), F.col(_IS_CUT)
-    rows = hashed.withColumn(_IS_CUT, F.expr(f"_key IN ({', '.join(map(str, cut_keys))})"))
-    rows = rows.withColumns({_SLICE: F.lit(0), "_place": F.when(is_cut, place)})
-    for bit in reversed(range(cut_count.bit_length())):
-        is_beyond = is_cut & (F.get(bounds, below + ((1 << bit) - 1)) < F.col("_place"))
-        rows = rows.withColumn(_SLICE, F.when(is_beyond, below + (1 << bit)).otherwise(below))
+    level_type = ArrayType(rows.schema["_place"].dataType)
+    for bit in reversed(range(len(places).bit_length())):
+        level = ",".join(places[2**bit - 1 :: 2 ** (bit + 1)])
+        bound = F.get(F.from_json(F.lit(f"[{level}]"), level_type), slice_no)
+        is_above = F.when(is_cut & (bound < F.col("_place")), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, slice_no * 2 + is_above)
     return rows.drop("_key", "_place")

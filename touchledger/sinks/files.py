@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
 from touchledger.storage import Location
 
@@ -27,7 +28,7 @@ def write_text_files(lines: DataFrame, targets: Mapping[str, Location]) -> None:
     file_numbers = literal_table(
         lines.sparkSession, list(enumerate(targets)), "file_no int, file string"
     )
-    in_order = lines.join(file_numbers, "file").orderBy("file_no", "line_no")
+    in_order = lines.join(as_lookup(file_numbers), "file").orderBy("file_no", "line_no")
     with next(iter(targets.values())).parent.temporary_folder("_staging") as staging:
         writer = in_order.select("file_no", "line").write.partitionBy("file_no")
         writer.mode("append").text(staging.path, compression="none")
