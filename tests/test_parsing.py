@@ -122,6 +122,9 @@ TIMES = {
     "\t+0086399 ": (86399, date(1970, 1, 1)),
     "4102444799": (4102444799, date(2099, 12, 31)),
     "4102444800": (4102444800, None),
+    "+000086400": (86400, date(1970, 1, 2)),
+    "2025-01-06": (None, None),
+    "1.000000e9": (None, None),
     "-1": (-1, None),
     str(-(2**63)): (-(2**63), None),
     **dict.fromkeys([str(2**63), "17.5", "1e3", "", "soon", "１２", None], (None, None)),

@@ -58,7 +58,9 @@ def test_an_empty_report_is_its_header(spark, tmp_path):
     assert re.fullmatch(name, Path(report.path).name)
 
 
-@pytest.mark.parametrize("layout", [ReportFormat(), ReportFormat(".", ("a.b", "c", "d"), ".txt")])
+@pytest.mark.parametrize(
+    "layout", [ReportFormat(), ReportFormat(".", ("a.b", "c", "d"), ".txt", line_end="\r\n")]
+)
 def test_a_report_written_by_many_tasks_reads_back_unchanged(strained_spark, tmp_path, layout):
     oddities = ["", "\r", "\r\n", "\n\n", '"', '"\n"', "\t", "\\", "."]
     totals = [("e", f"{oddities[n % 9]}{n}{oddities[n % 7]}", n % 50) for n in range(3000)]

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from tests.support import hit, in_order, tuples, write_log
 from touchledger.jobs.quarantine import ACCEPTED, QUARANTINE, validate_feed
 from touchledger.sources.exports import read_exports
-from touchledger.sources.feeds import read_feed, read_feed_records, read_numbered_feed
+from touchledger.sources.feeds import (
+    read_feed,
+    read_feed_records,
+    read_multiline_feed,
+    read_numbered_feed,
+)
 from touchledger.sources.tables import HIT_COLUMNS
 
 HEADER = "\t".join(HIT_COLUMNS)
@@ -71,6 +76,13 @@ def test_a_single_compressed_file_with_another_delimiter(spark, tmp_path):
     assert tuples(rows) == [("feed.csv.gz", 1, *padded(["1", "x,y"]))]
 
 
+def test_a_feed_with_line_breaks_inside_quotes(spark, tmp_path):
+    path = write_log(tmp_path / "feed.tsv", [hit(0, user_agent='"two\nlines"'), hit(1, ip="b")])
+    hits = read_multiline_feed(spark, str(path)).orderBy("hit_seq").select("user_agent", "ip")
+    assert hits.collect() == [("two\nlines", "192.0.2.1"), (None, "b")]
+    assert read_feed(spark, str(path)).count() == 3
+
+
 def test_exports_are_read_as_the_csv_module_reads_them(any_spark, tmp_path):
     rng = random.Random(1)
     parts = [b"a", b"b", b" ", b"\t", b"\t", b"\t", b'"', b'""', b'\t"', b"\n", b"\n"]
@@ -95,6 +107,14 @@ def test_exports_are_read_as_the_csv_module_reads_them(any_spark, tmp_path):
     assert tuples(rows.withColumn("file", F.substring_index("file", "/", -1))) == in_order(expected)
 
 
+def test_a_byte_order_mark_long_gaps_and_a_quote_left_open(any_spark, tmp_path):
+    rest = "b\n\n" * 5000
+    content = "ip" + "\n" * 500 + "a\n" * 5000 + '"' + rest
+    (tmp_path / "log.tsv").write_text(content, encoding="utf-8-sig")
+    addresses = read_exports(any_spark, [str(tmp_path)]).select("record_no", "ip")
+    assert tuples(addresses) == list(enumerate(["a"] * 5000 + [rest], 1))
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_feed(spark, str(tmp_path / "nowhere"))

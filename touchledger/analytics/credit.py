@@ -19,7 +19,13 @@ from touchledger.operators.attribution import (
     relevant_hits,
     touches_and_sales,
 )
-from touchledger.operators.hits import fingerprint, is_sale, is_touch, search_touches
+from touchledger.operators.hits import (
+    drop_blank_visitors,
+    fingerprint,
+    is_sale,
+    is_touch,
+    search_touches,
+)
 from touchledger.operators.report import rank_by_revenue, sales_and_revenue, sales_by_ordering
 from touchledger.plans.filters import where_computed
 from touchledger.plans.scratch import materialize
@@ -86,7 +92,7 @@ def keyword_revenue_by_device(hits: DataFrame, rules: Rules = DEFAULT_RULES) ->
     """
     device = ["ip", "user_agent"]
     events = touches_and_sales(
-        hits.where(clean("ip") != ""), rules, clean("user_agent").alias("user_agent")
+        drop_blank_visitors(hits), rules, clean("user_agent").alias("user_agent")
     )
     return rank_by_revenue(
         credit_sales(events, visitor=device)

@@ -14,6 +14,7 @@ from touchledger.operators.attribution import (
     touch_outcomes,
     touches_and_sales,
 )
+from touchledger.operators.hits import drop_blank_visitors
 from touchledger.plans.timeline import Measure, Timeline, overall, previous, running_count
 from touchledger.rules import DEFAULT_RULES, Rules
 
@@ -157,7 +158,7 @@ def engine_path_revenue(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def search_refinements(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How visitors reword a search within half an hour, and what the second wording earns."""
-    outcomes = touch_outcomes(touches_and_sales(hits, rules).where(F.col("ip") != ""))
+    outcomes = touch_outcomes(touches_and_sales(drop_blank_visitors(hits), rules))
     touches = Timeline.of(outcomes.where(is_dated(F.col("hit_time"))), VISITOR, TIME_ORDER)
     before = F.col("before")
     return (

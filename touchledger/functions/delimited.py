@@ -16,6 +16,12 @@ TAB = "\t"
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
+def split_records(text: Column, delimiter: str = TAB) -> Column:
+    """The non-empty records of a text whose lines end in LF."""
+    quoted_field = rf'(?<![^{regex_literal(delimiter)}\n])"{_INSIDE_QUOTES}"?'
+    return F.regexp_extract_all(text, F.lit(rf'(?:[^"\n]++|{quoted_field}|")++'), 0)
+
+
 def split_fields(record: Column, delimiter: str = TAB) -> Column:
     """The fields of a record, with their quotes still on."""
     sep = regex_literal(delimiter)
@@ -28,21 +34,19 @@ def split_fields(record: Column, delimiter: str = TAB) -> Column:
 
 def field_value(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    inside, after = (
+        F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2)
+    )
+    bare = F.replace(field, F.lit('"'))
+    is_just_wrapped = field.endswith('"') & (F.octet_length(field) - F.octet_length(bare) == 2)
     return (
         F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
+        .when(~field.startswith('"'), field)
+        .when(is_just_wrapped, bare)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
     )
 
 
-def ends_inside_quotes(line: Column, delimiter: str = TAB) -> Column:
-    """Whether a line that starts a record leaves a quoted field open."""
-    sep = regex_literal(delimiter)
-    closed_field = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{sep}]*+'
-    return line.rlike(rf'\A(?:{closed_field}{sep})*+"{_INSIDE_QUOTES}\z')
-
-
 def is_well_quoted(line: Column, delimiter: str = TAB) -> Column:
     """Whether every quoted field is closed, with nothing between its quote and the delimiter."""
     sep = regex_literal(delimiter)

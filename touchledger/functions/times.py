@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchledger.functions.text import whole_number
+
 HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
@@ -15,6 +17,12 @@ MAX_DELAY = HOUR
 _YEAR_2100 = 4_102_444_800
 
 
+def parse_epoch(text: Column) -> Column:
+    """Epoch seconds as a :func:`whole_number`, with a shortcut for the usual ten digits."""
+    number = F.when(F.octet_length(text) == 10, text.try_cast("bigint"))
+    return F.when(number >= 10**9, number).otherwise(whole_number(text))
+
+
 def is_dated(hit_time: Column) -> Column:
     """Whether epoch seconds fall in 1970 to 2099; never null. Milliseconds, for one, do not."""
     return hit_time.isNotNull() & (hit_time >= 0) & (hit_time < _YEAR_2100)

@@ -11,8 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.text import whole_number
-from touchledger.functions.times import is_late
+from touchledger.functions.times import is_late, parse_epoch
 from touchledger.jobs.reports import daily_run_times, report_as_of, report_by_rule_set
 from touchledger.jobs.restatement import CHANGES, merge_hits
 from touchledger.operators.report import keyword_performance
@@ -67,7 +66,7 @@ def late_hit_restatement(
     """Store the credited sales without the late hits, merge those in, and list what changed."""
     hits, rules = read_hits(spark, data_dir), read_rules(spark, data_dir)
     folder = _folder(spark, output)
-    late = is_late(whole_number(F.col("hit_time_gmt")), F.col("received_at"))
+    late = is_late(parse_epoch(F.col("hit_time_gmt")), F.col("received_at"))
     merge_hits(hits.where(~late), folder, rules)
     changes = merge_hits(hits.where(late), folder, rules).read(CHANGES)
     return with_doubles(

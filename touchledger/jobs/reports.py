@@ -42,7 +42,7 @@ from touchledger.sinks.reports import (
 )
 from touchledger.sources.exports import read_exports
 from touchledger.sources.feeds import read_feed
-from touchledger.sources.lines import list_files
+from touchledger.sources.files import list_files
 from touchledger.storage import Location
 
 # The time of day, in UTC, of the scheduled run.

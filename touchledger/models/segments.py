@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.attribution import sale_totals
-from touchledger.operators.hits import is_touch, parse_hits
+from touchledger.operators.hits import drop_blank_visitors, is_touch, parse_hits
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_RULES, Rules
 
@@ -28,8 +28,7 @@ def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> Da
 def visitor_profiles(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The five ``FEATURES`` of every known address."""
     return (
-        parse_hits(hits, rules)
-        .where(F.col("ip") != "")
+        parse_hits(drop_blank_visitors(hits), rules)
         .groupBy("ip")
         .agg(
             F.count("*").alias("hits"),

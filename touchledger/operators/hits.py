@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions import commerce, urls
-from touchledger.functions.text import clean, strip, whole_number
-from touchledger.functions.times import is_dated, utc_date
+from touchledger.functions.text import clean, strip
+from touchledger.functions.times import is_dated, parse_epoch, utc_date
 from touchledger.plans.filters import where_computed
 from touchledger.plans.joins import as_lookup
 from touchledger.rules import DEFAULT_RULES, Rules
@@ -44,10 +44,15 @@ def fingerprint() -> Column:
 def with_visitor_and_time(hits: DataFrame) -> DataFrame:
     """Clean ``ip``, so that all blank addresses are one visitor; add ``hit_time``, ``hit_date``."""
     return hits.withColumns(
-        {"ip": clean("ip"), "hit_time": whole_number(F.col("hit_time_gmt"))}
+        {"ip": clean("ip"), "hit_time": parse_epoch(F.col("hit_time_gmt"))}
     ).withColumn("hit_date", utc_date(F.col("hit_time")))
 
 
+def drop_blank_visitors(hits: DataFrame) -> DataFrame:
+    """Remove the hits without an address, which would otherwise all count as one visitor."""
+    return hits.where(clean("ip") != "")
+
+
 def dated_hits(hits: DataFrame) -> DataFrame:
     """The hits whose time can be believed, :func:`with_visitor_and_time`."""
     return where_computed(with_visitor_and_time(hits), is_dated(F.col("hit_time")))

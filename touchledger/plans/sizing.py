@@ -26,6 +26,14 @@ def is_plain_table(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().children().isEmpty()
 
 
+def split_bytes(scan: DataFrame) -> int:
+    """About how many bytes of a file scan Spark gives to each task."""
+    spark = scan.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = input_bytes(scan) // spark.sparkContext.defaultParallelism
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is meant to spread."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -72,12 +72,15 @@ class ReportFormat:
     delimiter: str = "\t"
     header: tuple[str, str, str] = ("Search Engine Domain", "Search Keyword", "Revenue")
     suffix: str = "_SearchKeywordPerformance.tab"
+    line_end: str = "\n"
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
             raise ValueError("The delimiter must be one character, not a quote or line break")
         if len(self.header) != 3:
             raise ValueError("The header needs three headings: engine, keyword and revenue")
+        if self.line_end not in ("\n", "\r\n"):
+            raise ValueError("Lines must end in LF or CRLF")
         if "/" in self.suffix:
             raise ValueError("The name suffix cannot contain '/'")
 

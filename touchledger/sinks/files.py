@@ -16,11 +16,13 @@ def _part_order(name: str) -> tuple[int, int]:
     return int(name.split("-")[1]), int(name.split(".")[-2].removeprefix("c"))
 
 
-def write_text_files(lines: DataFrame, targets: Mapping[str, Location]) -> None:
+def write_text_files(
+    lines: DataFrame, targets: Mapping[str, Location], line_end: str = "\n"
+) -> None:
     """Write rows of ``file``, ``line_no`` and ``line`` to the target that ``file`` names.
 
-    Lines are sorted and written by many tasks, however they are spread over the files, and end
-    in LF. The parts are then joined, and each file is moved into place only once it is whole.
+    Lines are sorted and written by many tasks, however they are spread over the files. The parts
+    are then joined, and each file is moved into place only once it is whole.
     All targets must be on one file system, and each needs at least one line.
     """
     if not targets:
@@ -31,7 +33,7 @@ def write_text_files(lines: DataFrame, targets: Mapping[str, Location]) -> None:
     in_order = lines.join(as_lookup(file_numbers), "file").orderBy("file_no", "line_no")
     with next(iter(targets.values())).parent.temporary_folder("_staging") as staging:
         writer = in_order.select("file_no", "line").write.partitionBy("file_no")
-        writer.mode("append").text(staging.path, compression="none")
+        writer.mode("append").text(staging.path, compression="none", lineSep=line_end)
         for file_no, target in enumerate(targets.values()):
             folder = staging / f"file_no={file_no}"
             parts = [name for name in folder.names() if name.startswith("part-")]

@@ -15,7 +15,7 @@ from touchledger.operators.report import report_values
 from touchledger.plans.literals import literal_table
 from touchledger.rules import DEFAULT_FORMAT, ReportFormat
 from touchledger.sinks.files import write_text_files
-from touchledger.sources.lines import read_records
+from touchledger.sources.records import read_records
 from touchledger.storage import Location
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def write_reports(
     lines = headers.select("file", F.lit(0).alias("line_no"), header.alias("line")).union(
         ranked.select(key, "position", join_fields(report_values(), layout.delimiter))
     )
-    write_text_files(lines, targets)
+    write_text_files(lines, targets, layout.line_end)
     for target in targets.values():
         log.info("Published %s", target.path)
 
@@ -99,9 +99,10 @@ def read_reports(
     spark: SparkSession, paths: Sequence[str], layout: ReportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
     """Read reports back as ``file``, ``position``, ``domain``, ``keyword`` and ``revenue``."""
-    records = read_records(spark, paths, layout.delimiter, line_end="\n")
-    values = F.transform(split_fields(F.col("record"), layout.delimiter), field_value)
-    return records.where(F.col("record_no") > 0).select(
+    records = read_records(spark, paths, layout.delimiter, cr_ends_lines=False)
+    record = F.regexp_replace("record", r"\r\z", "")
+    values = F.transform(split_fields(record, layout.delimiter), field_value)
+    return records.select(
         "file",
         F.col("record_no").alias("position"),
         F.coalesce(values[0], F.lit("")).alias("domain"),

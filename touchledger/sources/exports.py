@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.delimited import TAB, field_value, split_fields
-from touchledger.plans.joins import as_lookup
-from touchledger.sources.lines import read_records
+from touchledger.sources.records import read_records
 from touchledger.sources.tables import HIT_COLUMNS
 
 
-def _last_index(names: Column, name: Column) -> Column:
-    from_end = F.array_position(F.reverse(names), name)
-    return F.when(from_end > 0, (F.size(names) - from_end).cast("int"))
+def _field_indexes(header: Column, delimiter: str) -> Column:
+    """For each hit column, the last field under its name; null if there is none."""
+    names = F.transform(split_fields(header, delimiter), field_value)
+
+    def last_index(wanted: Column) -> Column:
+        return F.array_max(F.transform(names, lambda name, index: F.when(name == wanted, index)))
+
+    return F.transform(F.lit(list(HIT_COLUMNS)), last_index)
 
 
 def read_exports(spark: SparkSession, paths: Sequence[str], delimiter: str = TAB) -> DataFrame:
@@ -23,25 +28,12 @@ def read_exports(spark: SparkSession, paths: Sequence[str], delimiter: str = TAB
 
     Returns each hit's ``file`` and its ``record_no`` there, from 1. Columns that a file lacks
     are null, other columns are dropped, and a repeated name takes its last column. Headers are
-    joined on as data, so any number of layouts is read in one pass.
+    treated as data, so any number of layouts is read in one pass.
     """
-    records = read_records(spark, paths, delimiter).select(
-        "file", "record_no", split_fields(F.col("record"), delimiter).alias("fields")
-    )
-    indexes = F.transform(F.lit(list(HIT_COLUMNS)), lambda name: _last_index(F.col("names"), name))
-    layouts = as_lookup(
-        records.where(F.col("record_no") == 0)
-        .withColumn("names", F.transform("fields", field_value))
-        .select("file", indexes.alias("indexes"))
-    )
-    values = F.transform("indexes", lambda index: field_value(F.get("fields", index)))
+    records = read_records(spark, paths, delimiter, partial(_field_indexes, delimiter=delimiter))
+    fields = (F.get("fields", F.col("header")[n]) for n in range(len(HIT_COLUMNS)))
     return (
-        records.where(F.col("record_no") > 0)
-        .join(layouts, "file")
-        .withColumn("values", values)
-        .select(
-            "file",
-            "record_no",
-            *(F.col("values")[index].alias(name) for index, name in enumerate(HIT_COLUMNS)),
-        )
+        records.withColumn("fields", split_fields(F.col("record"), delimiter))
+        .withColumns(dict(zip(HIT_COLUMNS, fields, strict=True)))
+        .select("file", "record_no", *(field_value(F.col(c)).alias(c) for c in HIT_COLUMNS))
     )

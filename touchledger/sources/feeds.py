@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.functions.delimited import TAB, field_value, split_fields
 from touchledger.plans.numbering import number_blocks
-from touchledger.sources.lines import file_name, split_start
+from touchledger.sources.files import file_name, split_start
+from touchledger.sources.records import read_records
 from touchledger.sources.tables import HIT_COLUMNS, HIT_SCHEMA
 from touchledger.storage import Location
 
@@ -40,6 +41,13 @@ def read_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame
     return with_arrival_order(_scan(spark.read, Location(spark, path), delimiter))
 
 
+def read_multiline_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
+    """Like :func:`read_feed`, but slower, for feeds whose quoted fields hold line breaks."""
+    records = read_records(spark, [path], delimiter).withColumnRenamed("record", "line")
+    hit_seq = F.struct("file", "record_no").alias("hit_seq")
+    return parse_feed_lines(records, delimiter).select(hit_seq, *HIT_COLUMNS)
+
+
 def watch_feed(
     spark: SparkSession, folder: str, delimiter: str = TAB, files_per_batch: int | None = None
 ) -> DataFrame:

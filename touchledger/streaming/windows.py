@@ -16,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchledger.analytics.sessions import SESSION_GAP
 from touchledger.functions.commerce import total
-from touchledger.functions.text import clean, whole_number
-from touchledger.functions.times import MAX_DELAY, is_timely
+from touchledger.functions.text import clean
+from touchledger.functions.times import MAX_DELAY, is_timely, parse_epoch
 from touchledger.operators.hits import is_sale, is_touch, parse_hits, with_engine, with_pair
 from touchledger.plans.filters import where_computed
 from touchledger.streaming.base import StreamJob
@@ -28,7 +28,7 @@ _END_OF_TIME = {"hit_time_gmt": "4102444799", "received_at": "2099-12-31T23:59:5
 
 def select_timely(hits: DataFrame, timely: bool = True) -> DataFrame:
     """The raw hits that are timely, or else those that are not, with their ``hit_time``."""
-    timed = hits.withColumn("hit_time", whole_number(F.col("hit_time_gmt")))
+    timed = hits.withColumn("hit_time", parse_epoch(F.col("hit_time_gmt")))
     return where_computed(timed, is_timely(F.col("hit_time"), F.col("received_at")) == timely)
 
 
