@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 from tests.odd_warehouse import odd_hits, write_warehouse
 from touchledger.plans.scratch import CHECKPOINT_SETTING
 from touchledger.plans.timeline import MIN_SLICE_ROWS_SETTING
+from touchledger.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

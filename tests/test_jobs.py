@@ -23,6 +23,7 @@ from touchledger.jobs.reports import (
 from touchledger.jobs.restatement import CHANGES, CREDITED_SALES, merge_hits
 from touchledger.operators.report import revenue_by_keyword
 from touchledger.sinks.tables import TableSet
+from touchledger.sources.feeds import read_feed_records
 from touchledger.sources.tables import read_hits
 
 # Four interleaved visitors, of whom three buy.
@@ -50,6 +51,19 @@ def test_touches_carry_across_the_files_of_a_folder(any_spark, tmp_path):
     assert report.row_count == 2 and report_lines(report.path) == SHOP_REPORT
 
 
+def test_jobs_work_on_a_file_system_that_is_not_the_default(strained_spark, tmp_path):
+    mounts = strained_spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.store.link./bucket", tmp_path.as_uri())
+    write_log(tmp_path / "in/log.tsv", SHOP_DAY)
+
+    report = report_folder(strained_spark, "viewfs://store/bucket/in/", "viewfs://store/bucket/out")
+    assert report.path.startswith("viewfs://store/bucket/out/")
+    records = read_feed_records(strained_spark, "viewfs://store/bucket/in")
+    assert tuples(records.select("file_name").distinct()) == [("log.tsv",)]
+    report_each_file(strained_spark, "viewfs://store/bucket/in")
+    assert [report_lines(path) for path in tmp_path.glob("*/*.tab")] == [SHOP_REPORT] * 2
+
+
 def test_each_export_gets_a_report_of_its_own(any_spark, tmp_path):
     write_log(tmp_path / "a 1/log.tsv", SHOP_DAY, ["referrer", "product_list", "ip", "event_list"])
     write_log(tmp_path / "b é/log.tsv", [sale(5, 9, ip="a"), search("too late", 8, ip="a")])

@@ -69,6 +69,15 @@ def test_a_folder_is_one_log_in_order_of_name_and_line(any_spark, tmp_path):
     assert tuples(numbered) == list(enumerate(expected, 1))
 
 
+def test_a_glob_picks_files(spark, tmp_path):
+    for name in ("jan/a.tsv", "jan/notes.txt", "feb/a.tsv"):
+        write_log(tmp_path / name, [hit(0)])
+    names = read_feed_records(spark, f"{tmp_path}/*/*.tsv").select("file_name")
+    assert tuples(names) == [("feb/a.tsv",), ("jan/a.tsv",)]
+    with pytest.raises(FileNotFoundError):
+        read_feed(spark, f"{tmp_path}/*.csv")
+
+
 def test_a_single_compressed_file_with_another_delimiter(spark, tmp_path):
     path = tmp_path / "feed.csv.gz"
     path.write_bytes(gzip.compress(b'header\n1,"x,y"\n'))

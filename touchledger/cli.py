@@ -20,6 +20,7 @@ from touchledger.jobs.reports import report_as_of, report_each_file, report_fold
 from touchledger.jobs.restatement import CHANGES, merge_hits
 from touchledger.operators.report import ORDERINGS
 from touchledger.rules import ReportFormat, Rules
+from touchledger.session import session_builder
 from touchledger.sources.feeds import watch_feed
 from touchledger.sources.tables import read_hit_table
 from touchledger.storage import Location
@@ -146,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("touchledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("touchledger").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         args.rules, args.layout = read_settings(spark, args.settings)
         args.run(spark, args)

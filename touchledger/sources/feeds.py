@@ -13,20 +13,19 @@ from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.functions.delimited import TAB, field_value, split_fields
 from touchledger.plans.numbering import number_blocks
-from touchledger.sources.files import file_name, split_start
+from touchledger.sources.files import InputFiles, split_start
 from touchledger.sources.records import read_records
 from touchledger.sources.tables import HIT_COLUMNS, HIT_SCHEMA
-from touchledger.storage import Location
 
 
 def _scan(
-    reader: DataFrameReader | DataStreamReader, source: Location, delimiter: str
+    reader: DataFrameReader | DataStreamReader, source: InputFiles, delimiter: str
 ) -> DataFrame:
     rows = reader.schema(HIT_SCHEMA).csv(
-        source.require().pattern, sep=delimiter, header=True, escape='"', recursiveFileLookup=True
+        source.pattern, sep=delimiter, header=True, escape='"', recursiveFileLookup=True
     )
     return rows.select(
-        file_name(source).alias("file_name"), split_start().alias("split"), *HIT_COLUMNS
+        source.file_name().alias("file_name"), split_start().alias("split"), *HIT_COLUMNS
     )
 
 
@@ -37,8 +36,8 @@ def with_arrival_order(scanned: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
-    """Read a file, or all files under a folder or prefix, as one log that operators accept."""
-    return with_arrival_order(_scan(spark.read, Location(spark, path), delimiter))
+    """Read a file, a glob or everything under a folder or prefix, as one log of hits."""
+    return with_arrival_order(_scan(spark.read, InputFiles.at(spark, path), delimiter))
 
 
 def read_multiline_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
@@ -55,23 +54,23 @@ def watch_feed(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, Location(spark, folder), delimiter)
+    return _scan(reader, InputFiles.at(spark, folder), delimiter)
 
 
 def read_numbered_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
     """Like :func:`read_feed`, but ``hit_seq`` counts from 1 across the files, ready for a table."""
-    scanned = _scan(spark.read, Location(spark, path), delimiter)
+    scanned = _scan(spark.read, InputFiles.at(spark, path), delimiter)
     numbered = number_blocks(scanned, F.lit(0), F.struct("file_name", "split"), "hit_seq")
     return numbered.select("hit_seq", *HIT_COLUMNS)
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the unparsed ``line`` of every record. Each file's header is its record 0."""
-    source = Location(spark, path).require()
+    source = InputFiles.at(spark, path)
     lines = (
         spark.read.text(source.pattern, recursiveFileLookup=True)
         .select(
-            file_name(source).alias("file_name"),
+            source.file_name().alias("file_name"),
             split_start().alias("split"),
             F.make_valid_utf8("value").alias("line"),
         )

@@ -1,7 +1,9 @@
-"""Which files a path holds, and where in them a row came from."""
+"""Which files an input path names, and where in them a row came from."""
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
@@ -10,6 +12,33 @@ from pyspark.sql import functions as F
 from touchledger.storage import Location
 
 
+@dataclass(frozen=True)
+class InputFiles:
+    """A file, all files under a folder or prefix, or the matches of a glob.
+
+    Attributes:
+        pattern: what to give Spark's readers, together with ``recursiveFileLookup``.
+        folder: the absolute folder that holds all the files.
+    """
+
+    pattern: str
+    folder: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> InputFiles:
+        """Resolve a path, taking it for a glob only if nothing has that very name."""
+        source = Location(spark, path)
+        if not source.exists() and source.has_matches():
+            first_glob_level = re.split(r"(?<=[*?\[{])", source.path)[0]
+            return cls(source.path, Location(spark, first_glob_level).parent.qualified)
+        folder = source if source.require().is_folder() else source.parent
+        return cls(source.pattern, folder.qualified)
+
+    def file_name(self) -> Column:
+        """On a scan of these files: the row's file, relative to their folder."""
+        return F.substr(file_path(), F.lit(len(self.folder.rstrip("/")) + 2))
+
+
 def file_path() -> Column:
     """On a file scan: the row's file. Spark reports it URL-encoded, which would sort wrongly."""
     path = F.col("_metadata.file_path")
@@ -17,19 +46,12 @@ def file_path() -> Column:
     return F.when(path.contains("%"), decoded).otherwise(path)
 
 
-def file_name(source: Location) -> Column:
-    """On a scan of ``source``: the row's file, relative to the folder that was read."""
-    folder = source if source.is_folder() else source.parent
-    return F.substr(file_path(), F.lit(len(folder.qualified.rstrip("/")) + 2))
-
-
 def split_start() -> Column:
     """On a file scan: the byte at which the row's part of the file begins."""
     return F.col("_metadata.file_block_start")
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files at or under a path, spelled as :func:`file_path` spells them."""
-    source = Location(spark, path).require()
-    found = spark.read.text(source.pattern, recursiveFileLookup=True).inputFiles()
-    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in found)
+    """The data files that a path names, spelled as :func:`file_path` spells them."""
+    scan = spark.read.text(InputFiles.at(spark, path).pattern, recursiveFileLookup=True)
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles())

@@ -18,8 +18,7 @@ from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.plans.sizing import split_bytes
 from touchledger.plans.timeline import Timeline, latest, previous, running_count, running_sum
-from touchledger.sources.files import file_path, split_start
-from touchledger.storage import Location
+from touchledger.sources.files import InputFiles, file_path, split_start
 
 # A file that is read whole is held in memory a few times over.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -41,7 +40,7 @@ def read_records(
     ``header``: what ``read_header`` makes, once per file, of the file's first record. Empty lines
     between records are skipped, and invalid UTF-8 becomes U+FFFD.
     """
-    patterns = [Location(spark, path).require().pattern for path in paths]
+    patterns = [InputFiles.at(spark, path).pattern for path in paths]
     line_end = None if cr_ends_lines else "\n"
     lines = spark.read.text(patterns, lineSep=line_end, recursiveFileLookup=True)
     texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)

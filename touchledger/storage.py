@@ -41,6 +41,10 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._native)
 
+    def has_matches(self) -> bool:
+        """Whether the path, read as a glob, matches anything."""
+        return bool(self._store.globStatus(self._native))
+
     def is_folder(self) -> bool:
         return self._store.getFileStatus(self._native).isDirectory()
 
