@@ -16,6 +16,7 @@ from touchledger.plans.literals import literal_table
 from touchledger.rules import ReportFormat
 from touchledger.sinks.reports import list_reports, publish_report, read_reports, write_report
 from touchledger.sinks.tables import MAX_UPSERT_PARTS, TableSet, save_table, update_tables
+from touchledger.storage import Location
 
 HEADER = b"Search Engine Domain\tSearch Keyword\tRevenue\n"
 
@@ -89,6 +90,20 @@ def test_a_failed_report_leaves_nothing_behind(spark, tmp_path):
     assert visible(tmp_path) == []
 
 
+def test_parts_are_joined_by_a_store_that_can_do_so_itself(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text(name)
+    stores = spark.sparkContext._jsc.hadoopConfiguration()
+    stores.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    stores.set("fs.file.impl.disable.cache", "true")
+    try:
+        joined = Location(spark, str(tmp_path)).concatenate(["b", "c", "a"])
+    finally:
+        stores.unset("fs.file.impl")
+        stores.unset("fs.file.impl.disable.cache")
+    assert Path(joined.path).read_text() == "bca"
+
+
 @pytest.mark.parametrize("setting", [{"delimiter": "ab"}, {"header": ("a",)}, {"suffix": "/x"}])
 def test_impossible_formats_are_refused(setting):
     with pytest.raises(ValueError):

@@ -124,6 +124,12 @@ def test_a_byte_order_mark_long_gaps_and_a_quote_left_open(any_spark, tmp_path):
     assert tuples(addresses) == list(enumerate(["a"] * 5000 + [rest], 1))
 
 
+def test_a_compressed_export(spark, tmp_path):
+    (tmp_path / "log.tsv.gz").write_bytes(gzip.compress(b'ip\n"a\nb"\nc\n'))
+    hits = read_exports(spark, [str(tmp_path)])
+    assert tuples(hits.select("record_no", "ip")) == [(1, "a\nb"), (2, "c")]
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_feed(spark, str(tmp_path / "nowhere"))

@@ -100,7 +100,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(truncate=40)
+        result.orderBy(*result.columns).show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

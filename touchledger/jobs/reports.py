@@ -43,7 +43,7 @@ from touchledger.sinks.reports import (
 from touchledger.sources.exports import read_exports
 from touchledger.sources.feeds import read_feed
 from touchledger.sources.files import list_files
-from touchledger.storage import Location
+from touchledger.storage import Location, concurrently
 
 # The time of day, in UTC, of the scheduled run.
 DAILY_RUN_TIME = time(6, 0)
@@ -95,11 +95,16 @@ def report_each_file(
     if len({path.rpartition("/")[0] for path in logs}) < len(logs):
         raise ValueError("Each log needs a folder of its own, to tell whose report is whose")
 
-    hits = read_exports(spark, logs, input_delimiter).withColumnRenamed("record_no", "hit_seq")
+    hits = (
+        read_exports(spark, [input_path], input_delimiter)
+        .where(~F.col("file").endswith(layout.suffix))
+        .withColumnRenamed("record_no", "hit_seq")
+    )
     events = touches_and_sales(hits, rules, "file")
     sales = materialize(credit_sales(events, ["hit_seq"], ["file", "ip"]))
     ranked = rank_by_revenue(sum_by_pair(sales, "file"), "file")
-    targets = {path: report_location(Location(spark, path).parent, layout) for path in logs}
+    beside = concurrently(lambda log: report_location(Location(spark, log).parent, layout), logs)
+    targets = dict(zip(logs, beside, strict=True))
     write_reports(ranked, "file", targets, layout)
 
     reports = [(path, target.path) for path, target in targets.items()]
@@ -132,13 +137,12 @@ def report_as_of(
     """
     folder = Location(hits.sparkSession, output_folder)
     targets = {str(as_utc(run)): report_location(folder, layout, run) for run in run_times}
-    due = {moment: target for moment, target in targets.items() if not target.exists()}
+    due = {run: target for run, target in targets.items() if not target.exists()}
     if due:
-        readings = {
-            moment: Reading.of_events(F.col("received_at") < F.lit(moment).cast("timestamp_ntz"))
-            for moment in due
-        }
-        sales = credit_readings(touches_and_sales(hits, rules, "received_at"), readings, "run")
+        received = {run: F.col("received_at") < F.lit(run).cast("timestamp_ntz") for run in due}
+        events = touches_and_sales(hits.where(received[max(due)]), rules, "received_at")
+        readings = {run: Reading.of_events(in_time) for run, in_time in received.items()}
+        sales = credit_readings(events, readings, "run")
         write_reports(rank_by_revenue(sum_by_pair(sales, "run"), "run"), "run", due, layout)
     return [target.path for target in targets.values()]
 

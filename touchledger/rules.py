@@ -57,6 +57,12 @@ class Rules:
     purchase_event: str = PURCHASE_EVENT
     revenue_index: int = 3
 
+    def __post_init__(self) -> None:
+        if isinstance(self.keyword_params, str):
+            raise ValueError("keyword_params must be a list of names")
+        if not isinstance(self.purchase_event, str):
+            raise ValueError('purchase_event must be text, such as "1"')
+
     @classmethod
     def from_engine_table(cls, engines: DataFrame, **settings) -> Rules:
         """Take the engines from a table: inlined in the plan if it is short, else joined."""
@@ -81,8 +87,8 @@ class ReportFormat:
             raise ValueError("The header needs three headings: engine, keyword and revenue")
         if self.line_end not in ("\n", "\r\n"):
             raise ValueError("Lines must end in LF or CRLF")
-        if "/" in self.suffix:
-            raise ValueError("The name suffix cannot contain '/'")
+        if not self.suffix or "/" in self.suffix:
+            raise ValueError("The name suffix cannot be empty or contain '/'")
 
 
 DEFAULT_RULES = Rules()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
-from touchledger.storage import Location
+from touchledger.storage import Location, concurrently
 
 
 def _part_order(name: str) -> tuple[int, int]:
@@ -16,14 +16,19 @@ def _part_order(name: str) -> tuple[int, int]:
     return int(name.split("-")[1]), int(name.split(".")[-2].removeprefix("c"))
 
 
+def _assemble(folder: Location, target: Location) -> None:
+    parts = sorted((name for name in folder.names() if name.startswith("part-")), key=_part_order)
+    folder.concatenate(parts).move_to(target)
+
+
 def write_text_files(
     lines: DataFrame, targets: Mapping[str, Location], line_end: str = "\n"
 ) -> None:
     """Write rows of ``file``, ``line_no`` and ``line`` to the target that ``file`` names.
 
     Lines are sorted and written by many tasks, however they are spread over the files. The parts
-    are then joined, and each file is moved into place only once it is whole.
-    All targets must be on one file system, and each needs at least one line.
+    are then joined, and each file is moved into place only once it is whole. All targets must be
+    on one file system, and each needs at least one line.
     """
     if not targets:
         return
@@ -34,7 +39,5 @@ def write_text_files(
     with next(iter(targets.values())).parent.temporary_folder("_staging") as staging:
         writer = in_order.select("file_no", "line").write.partitionBy("file_no")
         writer.mode("append").text(staging.path, compression="none", lineSep=line_end)
-        for file_no, target in enumerate(targets.values()):
-            folder = staging / f"file_no={file_no}"
-            parts = [name for name in folder.names() if name.startswith("part-")]
-            folder.concatenate(sorted(parts, key=_part_order)).move_to(target)
+        folders = (staging / f"file_no={file_no}" for file_no in range(len(targets)))
+        concurrently(_assemble, folders, targets.values())

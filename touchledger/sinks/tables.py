@@ -7,7 +7,7 @@ writes its rows to new folders and then adds one small file that lists the folde
     totals/part-<id>/...            rows, never changed once written
 
 A run that stops before that file exists has changed nothing. Folders that the newest file does
-not list are history, and can be expired by the storage's own retention rules.
+not list are never read again; removing them is left to whoever owns the storage.
 """
 
 from __future__ import annotations

@@ -23,6 +23,8 @@ from touchledger.sources.files import InputFiles, file_path, split_start
 # A file that is read whole is held in memory a few times over.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# The size of a compressed file says little about that of its text.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _LINES_PER_CHUNK = 64
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -45,6 +47,7 @@ def read_records(
     lines = spark.read.text(patterns, lineSep=line_end, recursiveFileLookup=True)
     texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
     is_large = F.col("_metadata.file_size") > min(split_bytes(lines), MAX_WHOLE_FILE_BYTES)
+    is_large |= F.col("_metadata.file_name").rlike(_COMPRESSED)
 
     records = _from_whole_files(texts.where(~is_large), delimiter, read_header, cr_ends_lines)
     if lines.where(is_large).isEmpty():

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
+_CONCURRENT_REQUESTS = 32
+
+
+def concurrently(request: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, for file system requests, each of which mostly waits for the store."""
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, *arguments))
 
 
 class Location:
@@ -89,22 +97,23 @@ class Location:
         Stores that can (HDFS) relink the blocks; elsewhere the bytes are streamed through a
         fixed-size buffer.
         """
-        first, *rest = (self / name for name in names)
-        if not rest:
-            return first
+        parts = [self / name for name in names]
+        if len(parts) == 1:
+            return parts[0]
+        joined = self / f"joined-{uuid.uuid4().hex}"
+        hadoop = self.spark._jvm.org.apache.hadoop
         if self._store.hasPathCapability(self._native, "fs.capability.paths.concat"):
-            hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-            sources = self.spark.sparkContext._gateway.new_array(hadoop_path, len(rest))
-            for index, part in enumerate(rest):
+            sources = self.spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+            for index, part in enumerate(parts):
                 sources[index] = part._native
-            self._store.concat(first._native, sources)
-            return first
-        joined = self / f"joined-{uuid.uuid4().hex}"
-        copy = self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+            # The target starts empty, since some stores append to it and others overwrite it.
+            self._store.create(joined._native, False).close()
+            self._store.concat(joined._native, sources)
+            return joined
         with closing(self._store.create(joined._native, False)) as sink:
-            for part in (first, *rest):
+            for part in parts:
                 with closing(self._store.open(part._native)) as source:
-                    copy(source, sink, _COPY_BUFFER_BYTES)
+                    hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
         return joined
 
     def new_folder(self, prefix: str) -> Location:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,7 +45,8 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class StreamJob(ABC):
     """A job over a stream of hits. A new object on the same folder resumes where it stopped."""
 
-    query_settings: ClassVar[Mapping[str, str]] = {}
+    # Session settings that apply to this job's queries alone.
+    query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
