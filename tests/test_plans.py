@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from touchledger.plans.components import connected_components
+from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
 from touchledger.plans.numbering import with_position
-from touchledger.plans.scratch import materialize, scratch_scope
+from touchledger.plans.scratch import materialize, scratch_folder, scratch_scope
 from touchledger.plans.sizing import is_small
 from touchledger.plans.timeline import (
     Timeline,
@@ -145,3 +147,19 @@ def test_expected_rewards_through_a_long_chain_and_sticky_loops(spark):
     loops = [(1500, 1501, 10**5, 0.0), (1501, 1500, 10**5, 0.0), (1501, 1502, 1, 0.0)]
     end = [(1502, 1502, 10**9, 0.0), (1502, None, 2, 84.0)]
     assert_solved(spark, chain + loops + end, 1503)
+
+
+def test_a_lookup_is_broadcast_only_while_it_is_small(strained_spark, monkeypatch, capsys):
+    monkeypatch.setattr("touchledger.plans.joins.MAX_BROADCAST_BYTES", 20_000)
+    rows = strained_spark.range(50_000).withColumn("kind", F.col("id") % 3)
+    for key, broadcast in {"kind": True, "id": False}.items():
+        joined = rows.join(as_lookup(rows.groupBy(key).count()), key)
+        joined.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+        assert joined.count() == 50_000
+
+
+def test_a_cluster_never_falls_back_on_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")

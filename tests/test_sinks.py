@@ -15,7 +15,7 @@ from touchledger.operators.report import rank_by_revenue
 from touchledger.plans.literals import literal_table
 from touchledger.rules import ReportFormat
 from touchledger.sinks.reports import list_reports, publish_report, read_reports, write_report
-from touchledger.sinks.tables import MAX_UPSERT_PARTS, TableSet, save_table, update_tables
+from touchledger.sinks.tables import TableSet, save_table, update_tables
 from touchledger.storage import Location
 
 HEADER = b"Search Engine Domain\tSearch Keyword\tRevenue\n"
@@ -110,15 +110,17 @@ def test_impossible_formats_are_refused(setting):
         ReportFormat(**setting)
 
 
-def test_upserts_keep_the_newest_row_across_a_compaction(spark, tmp_path):
+def test_upserts_keep_the_newest_row_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchledger.sinks.tables.PARTS_PER_MERGE", 3)
     expected = {}
-    for step in range(MAX_UPSERT_PARTS + 3):
+    for step in range(11):
         rows = {step: step, step // 2: step}
         expected |= rows
         with update_tables(spark, str(tmp_path)) as tables:
             tables.upsert("t", literal_table(spark, list(rows.items()), "k int, v int"), ["k"])
     stored = TableSet(spark, str(tmp_path))
     assert dict(tuples(stored.read("t"))) == expected
+    assert len({Path(file).parent for file in stored.read("t").inputFiles()}) == 3
     wanted = literal_table(spark, [[4], [4], [99]], "k int")
     assert tuples(stored.read("t", matching=wanted)) == [(4, expected[4])]
 

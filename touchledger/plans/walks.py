@@ -5,9 +5,9 @@ and the ``reward`` that it contributes to its state's expectation. Each pass joi
 current values and so looks further ahead. Beside each value goes the chance that the walk is
 still ``unfinished``, which bounds the error that is left.
 
-One join per step would take about a hundred passes. But walks spend most of their steps on the few
-most travelled moves, so a pass follows those, the *trunk*, for hundreds of steps in memory. The
-trunk has a fixed greatest size and only speeds things up: the joins cover every other move.
+One join per step would take about a hundred passes. But walks spend many of their steps on the most
+travelled moves, so a pass follows those, the *trunk*, for hundreds of steps in one task's memory.
+The trunk has a fixed greatest size and only speeds things up: the joins cover every other move.
 """
 
 from __future__ import annotations

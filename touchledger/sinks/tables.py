@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +26,19 @@ from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import scratch_folder
 from touchledger.storage import Location
 
-# An upsert writes only its own rows, until reading would have to merge more parts than this.
-MAX_UPSERT_PARTS = 8
+# So many upserted parts are merged into one, and so many merged parts into one again, and so on.
+# After n upserts a row has been rewritten about log(n) times, and few parts are left to read.
+PARTS_PER_MERGE = 8
+
+
+@dataclass
+class _Table:
+    """A table's entry in a commit. Parts are listed oldest first."""
+
+    schema: dict
+    key: list[str] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)
+    upserts: int = 0
 
 
 class TableSet:
@@ -35,38 +47,36 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Location(spark, folder)
-        commits = [name for name in (self._folder / "_commits").names() if name.endswith(".json")]
-        self._state = {"commit": 0, "tables": {}, "notes": {}}
-        if commits:
-            self._state = json.loads((self._folder / f"_commits/{commits[-1]}").read_text())
+        newest = (self._folder / "_commits").last_match("*.json")
+        commit = json.loads(newest.read_text()) if newest else {}
+        self._commit_no: int = commit.get("number", 0)
+        self._tables = {name: _Table(**entry) for name, entry in commit.get("tables", {}).items()}
+        self.notes: dict = commit.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
-        return name in self._state["tables"]
-
-    @property
-    def notes(self) -> dict:
-        return self._state["notes"]
+        return name in self._tables
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's current rows, or only those whose key occurs in ``matching``."""
         if name not in self:
             raise FileNotFoundError(f"No table '{name}' has been written to {self._folder.path}")
-        table = self._state["tables"][name]
-        paths = [f"{self._folder.pattern}/{name}/{part}" for part in table["parts"]]
-        reader = self._spark.read.schema(StructType.fromJson(table["schema"]))
-        has_versions = table["key"] and len(paths) > 1
-        if has_versions:
-            parts = (reader.parquet(p).withColumn("_part", F.lit(n)) for n, p in enumerate(paths))
-            rows = reduce(DataFrame.union, parts)
-        else:
-            rows = reader.parquet(*paths)
+        return self._read_parts(name, self._tables[name].parts, matching)
+
+    def _read_parts(self, name: str, parts: list[str], matching: DataFrame | None) -> DataFrame:
+        key, schema = self._tables[name].key, StructType.fromJson(self._tables[name].schema)
+        paths = [f"{self._folder.pattern}/{name}/{part}" for part in parts]
+        reader = self._spark.read.schema(schema)
+        if not key:
+            return reader.parquet(*paths).select(schema.names)
+
+        versions = (reader.parquet(p).withColumn("_part", F.lit(n)) for n, p in enumerate(paths))
+        rows = reduce(DataFrame.union, versions)
         if matching is not None:
-            keys = as_lookup(matching.select(table["key"]).distinct())
-            rows = rows.join(keys, table["key"], "semi")
-        if has_versions:
-            newest_first = Window.partitionBy(table["key"]).orderBy(F.desc("_part"))
+            rows = rows.join(as_lookup(matching.select(key).distinct()), key, "semi")
+        if len(paths) > 1:
+            newest_first = Window.partitionBy(key).orderBy(F.desc("_part"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select([field["name"] for field in table["schema"]["fields"]])
+        return rows.select(schema.names)
 
 
 class TableUpdate(TableSet):
@@ -76,43 +86,36 @@ class TableUpdate(TableSet):
         """Make ``rows`` the whole table."""
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        self._write(name, rows, kept_parts=[], partition_by=partition_by)
+        part = self._write_part(name, rows, partition_by)
+        self._tables[name] = _Table(rows.schema.jsonValue(), parts=[part])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._write(name, rows, self._parts(name))
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue()))
+        table.parts.append(self._write_part(name, rows))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, one per key, in place of any stored rows with the same keys."""
-        parts = self._parts(name)
-        if len(parts) >= MAX_UPSERT_PARTS:
-            unchanged = self.read(name).join(rows, list(key), "left_anti")
-            rows, parts = rows.unionByName(unchanged), []
-        self._write(name, rows, parts, key)
-
-    def _parts(self, name: str) -> list[str]:
-        return self._state["tables"][name]["parts"] if name in self else []
-
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        kept_parts: list[str],
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(key)))
+        table.parts.append(self._write_part(name, rows))
+        table.upserts += 1
+        span = PARTS_PER_MERGE
+        while table.upserts % span == 0:
+            merged = self._read_parts(name, table.parts[-PARTS_PER_MERGE:], matching=None)
+            table.parts[-PARTS_PER_MERGE:] = [self._write_part(name, merged)]
+            span *= PARTS_PER_MERGE
+
+    def commit(self) -> None:
+        """Show the changes to all readers. Fails if another update was committed meanwhile."""
+        self._commit_no += 1
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        commit = {"number": self._commit_no, "tables": tables, "notes": self.notes}
+        (self._folder / f"_commits/{self._commit_no:012d}.json").write_text(json.dumps(commit))
+
+    def _write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = (self._folder / name).new_folder("part")
         rows.write.mode("append").partitionBy(*partition_by).parquet(part.path)
-        self._state["tables"][name] = {
-            "parts": [*kept_parts, part.path.rpartition("/")[2]],
-            "key": list(key),
-            "schema": rows.schema.jsonValue(),
-        }
-
-    def _commit(self) -> None:
-        self._state["commit"] += 1
-        record = self._folder / f"_commits/{self._state['commit']:012d}.json"
-        record.write_text(json.dumps(self._state))
+        return part.name
 
 
 @contextmanager
@@ -120,7 +123,7 @@ def update_tables(spark: SparkSession, folder: str) -> Iterator[TableUpdate]:
     """Change the tables in a folder all at once, or not at all if the block fails."""
     update = TableUpdate(spark, folder)
     yield update
-    update._commit()
+    update.commit()
 
 
 def save_table(

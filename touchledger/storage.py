@@ -32,6 +32,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._store.makeQualified(self._native).getParent().toString())
@@ -68,6 +72,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._native))
 
+    def last_match(self, glob: str) -> Location | None:
+        """Of the entries in this folder that match a glob, the one whose name sorts last."""
+        matches = self._store.globStatus(Location(self.spark, f"{self.pattern}/{glob}")._native)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self._store.mkdirs(self._native)
 
