@@ -69,7 +69,7 @@ def test_each_export_gets_a_report_of_its_own(any_spark, tmp_path):
     write_log(tmp_path / "b é/log.tsv", [sale(5, 9, ip="a"), search("too late", 8, ip="a")])
     write_log(tmp_path / "c/log.tsv", [])
     for _ in range(2):
-        summary = tuples(report_each_file(any_spark, str(tmp_path)).summary)
+        summary = report_each_file(any_spark, str(tmp_path)).summaries
         assert [row[2:] for row in summary] == [(8, 3, 2), (2, 0, 0), (0, 0, 0)]
         assert [Path(row[1]).parent.name for row in summary] == ["a 1", "b é", "c"]
     reports = [report_lines(path) for path in sorted(tmp_path.glob("*/*.tab"))]

@@ -16,7 +16,7 @@ from touchledger.plans.components import connected_components
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
 from touchledger.plans.numbering import with_position
-from touchledger.plans.scratch import materialize, scratch_folder, scratch_scope
+from touchledger.plans.scratch import RollingTable, materialize, scratch_folder, scratch_scope
 from touchledger.plans.sizing import is_small
 from touchledger.plans.timeline import (
     Timeline,
@@ -92,10 +92,19 @@ def test_positions_equal_row_numbers(strained_spark, within):
     assert tuples(with_position(rows, order, within)) == tuples(expected)
 
 
-def test_a_scope_removes_only_its_own_tables(spark):
-    def files(rows):
-        return [Path(uri.removeprefix("file:")) for uri in rows.inputFiles()]
+def files(rows) -> list[Path]:
+    return [Path(uri.removeprefix("file:")) for uri in rows.inputFiles()]
+
+
+def test_a_rolling_table_keeps_only_its_newest_version(spark):
+    table = RollingTable()
+    first = table.store(spark.range(3))
+    second = table.store(first.where("id > 0"))
+    assert not any(path.exists() for path in files(first))
+    assert tuples(second) == [(1,), (2,)]
 
+
+def test_a_scope_removes_only_its_own_tables(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):
         inner = files(materialize(spark.range(3)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.commerce import has_event
 from touchledger.functions.delimited import TAB
 from touchledger.operators.attribution import (
+    ARRIVAL_ORDER,
     PAIR,
     TIME_ORDER,
     Reading,
@@ -24,13 +27,19 @@ from touchledger.operators.attribution import (
 )
 from touchledger.operators.hits import (
     has_query,
+    is_sale,
     is_touch,
+    parse_hits,
     with_revenue,
     with_touch,
     with_visitor_and_time,
 )
-from touchledger.operators.report import keyword_performance, rank_by_revenue, sum_by_pair
-from touchledger.plans.literals import literal_table
+from touchledger.operators.report import (
+    keyword_performance,
+    rank_by_revenue,
+    sales_and_revenue,
+    sum_by_pair,
+)
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_FORMAT, DEFAULT_RULES, ReportFormat, Rules
 from touchledger.sinks.reports import (
@@ -45,6 +54,8 @@ from touchledger.sources.feeds import read_feed
 from touchledger.sources.files import list_files
 from touchledger.storage import Location, concurrently
 
+log = logging.getLogger(__name__)
+
 # The time of day, in UTC, of the scheduled run.
 DAILY_RUN_TIME = time(6, 0)
 
@@ -63,18 +74,22 @@ def report_folder(
     return publish_report(ranked, output_folder, layout)
 
 
+class FileSummary(NamedTuple):
+    """Where one log's report went, and the counters of its run."""
+
+    file: str
+    report: str
+    hits_read: int
+    sales_credited: int
+    pairs_credited: int
+
+
 @dataclass(frozen=True)
 class FileReports:
-    """The outcome of :func:`report_each_file`.
-
-    Attributes:
-        rows: the rows of all reports, with the ``file`` that each is about.
-        summary: per ``file``, its ``report`` path and the numbers of ``hits_read``,
-            ``sales_credited`` and ``pairs_credited``.
-    """
+    """The ``rows`` of all reports, each with the ``file`` it is about, and a summary per file."""
 
     rows: DataFrame
-    summary: DataFrame
+    summaries: list[FileSummary]
 
 
 def report_each_file(
@@ -100,19 +115,33 @@ def report_each_file(
         .where(~F.col("file").endswith(layout.suffix))
         .withColumnRenamed("record_no", "hit_seq")
     )
-    events = touches_and_sales(hits, rules, "file")
-    sales = materialize(credit_sales(events, ["hit_seq"], ["file", "ip"]))
-    ranked = rank_by_revenue(sum_by_pair(sales, "file"), "file")
-    beside = concurrently(lambda log: report_location(Location(spark, log).parent, layout), logs)
+    # Other hits stay as nulls, which take no room, so that counting needs no second read.
+    event = F.when(is_touch() | is_sale(), F.struct("hit_seq", "ip", *PAIR, "revenue"))
+    parsed = materialize(parse_hits(hits, rules).select("file", event.alias("event")))
+    events = parsed.where(F.col("event").isNotNull()).select("file", "event.*")
+    sales = credit_sales(events, ARRIVAL_ORDER, visitor=["file", "ip"])
+    ranked = rank_by_revenue(sales.groupBy("file", *PAIR).agg(*sales_and_revenue()), "file")
+
+    beside = concurrently(lambda path: report_location(Location(spark, path).parent, layout), logs)
     targets = dict(zip(logs, beside, strict=True))
     write_reports(ranked, "file", targets, layout)
-
-    reports = [(path, target.path) for path, target in targets.items()]
-    summary = literal_table(spark, reports, "file string, report string")
-    counted = {"hits_read": hits, "sales_credited": sales, "pairs_credited": ranked}
-    for name, rows in counted.items():
-        summary = summary.join(rows.groupBy("file").agg(F.count("*").alias(name)), "file", "left")
-    return FileReports(ranked, summary.fillna(0))
+    return FileReports(ranked.drop("sales"), _summarize(targets, parsed, ranked))
+
+
+def _summarize(
+    targets: Mapping[str, Location], hits: DataFrame, ranked: DataFrame
+) -> list[FileSummary]:
+    one, none = F.lit(1), F.lit(0)
+    counts = hits.select("file", one, none, none).union(ranked.select("file", none, "sales", one))
+    by_file = counts.toDF("file", "hits", "sales", "pairs").groupBy("file").sum().collect()
+    counters = {file: numbers for file, *numbers in by_file}
+    summaries = [
+        FileSummary(file, report.path, *counters.get(file, (0, 0, 0)))
+        for file, report in targets.items()
+    ]
+    for file, _, *numbers in summaries:
+        log.info("%s: %d hits read, %d sales credited to %d pairs", file, *numbers)
+    return summaries
 
 
 def daily_run_times(last_receipt: datetime, runs: int) -> list[datetime]:

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.storage import Location
+from touchledger.storage import Location, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,12 +24,14 @@ def _shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder or tempfile.gettempdir())
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """A new shared folder. It lasts as long as the enclosing scope, or else the application."""
     scope = _scope.get()
     if scope is not None:
-        return scope.new_folder(purpose)
-    return _shared_folder(spark).application_folder(f"touchledger-{purpose}")
+        return NewFolder(scope, purpose)
+    folder = NewFolder(_shared_folder(spark), f"touchledger-{purpose}")
+    folder.remove_on_exit()
+    return folder
 
 
 @contextmanager
@@ -39,7 +41,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Wrap work that writes its own results, such as one batch of a stream, so that a long-lived
     application does not pile up intermediate tables.
     """
-    with _shared_folder(spark).temporary_folder("touchledger-scope") as folder:
+    with NewFolder(_shared_folder(spark), "touchledger-scope") as folder:
         token = _scope.set(folder)
         try:
             yield
@@ -54,7 +56,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     rather than an RDD checkpoint so that later steps read only the columns they need, and so
     that Spark plans joins on its true size.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    return _copy_to(rows, scratch_folder(spark or rows.sparkSession, "table"))
+
+
+class RollingTable:
+    """The state of an iteration. Storing a new version removes the one before."""
+
+    def __init__(self) -> None:
+        self._folder: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; ``rows`` may be computed from the version before."""
+        outdated, self._folder = self._folder, scratch_folder(rows.sparkSession, "table")
+        stored = _copy_to(rows, self._folder)
+        if outdated is not None:
+            outdated.remove()
+        return stored
+
+
+def _copy_to(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)

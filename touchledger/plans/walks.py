@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.plans.joins import as_lookup
-from touchledger.plans.scratch import materialize
+from touchledger.plans.scratch import RollingTable, materialize
 
 MAX_TRUNK_MOVES = 1_000_000
 _TRUNK_STEPS_PER_PASS = 500
+_CARRIED = ("value", "unfinished")
 
 
 def expected_rewards(
@@ -35,8 +36,10 @@ def expected_rewards(
     """
     chain = _Chain(steps.withColumn("chance", F.col("count")), trunk_size)
     values, unfinished = chain.initial_values(), 1.0
+    stepped_table, value_table = RollingTable(), RollingTable()
     while unfinished > tolerance:
-        values = materialize(chain.advance(values))
+        stepped = stepped_table.store(chain.step_along_branches(values))
+        values = value_table.store(chain.follow_trunk(stepped, values))
         before, unfinished = unfinished, values.agg(F.max("unfinished")).first()[0] or 0.0
         if unfinished > max(0.95 * before, tolerance):
             chain = _Chain(_skip_corridors(chain.moves), trunk_size)
@@ -57,29 +60,31 @@ class _Chain:
         states = self.moves.select("state").distinct()
         return states.withColumns({"value": F.lit(0.0), "unfinished": F.lit(1.0)})
 
-    def advance(self, values: DataFrame) -> DataFrame:
-        """One step along the branches, then as many as help along the trunk."""
-        carried = ("value", "unfinished")
+    def step_along_branches(self, values: DataFrame) -> DataFrame:
+        """Each state's reward, plus what its moves outside the trunk lead to."""
         rewards = self.moves.select("state", F.col("reward").alias("value"))
         ahead = self._branches.join(values.withColumnRenamed("state", "next"), "next").select(
-            "state", *((F.col("chance") * F.col(name)).alias(name) for name in carried)
+            "state", *((F.col("chance") * F.col(name)).alias(name) for name in _CARRIED)
         )
         trunk_ends = self._trunk.select(
             F.explode(F.array("state", "next")).alias("state"), F.lit(True).alias("on_trunk")
         )
-        stepped = materialize(
+        return (
             rewards.unionByName(ahead, allowMissingColumns=True)
             .unionByName(trunk_ends, allowMissingColumns=True)
             .fillna({"value": 0.0, "unfinished": 0.0, "on_trunk": False})
             .groupBy("state")
-            .agg(F.max("on_trunk").alias("on_trunk"), *(F.sum(c).alias(c) for c in carried))
+            .agg(F.max("on_trunk").alias("on_trunk"), *(F.sum(c).alias(c) for c in _CARRIED))
         )
+
+    def follow_trunk(self, stepped: DataFrame, values: DataFrame) -> DataFrame:
+        """Complete a pass. States on the trunk start from their old ``values``."""
         old = values.toDF("state", "old_value", "old_unfinished")
-        followed = _follow_trunk(stepped.where("on_trunk").join(old, "state"), self._trunk)
-        return followed.union(stepped.where("NOT on_trunk").select("state", *carried))
+        followed = _settle(stepped.where("on_trunk").join(old, "state"), self._trunk)
+        return followed.union(stepped.where("NOT on_trunk").select("state", *_CARRIED))
 
 
-def _follow_trunk(states: DataFrame, trunk: DataFrame) -> DataFrame:
+def _settle(states: DataFrame, trunk: DataFrame) -> DataFrame:
     """Add to each state what its trunk moves lead to, until that settles or the steps run out."""
 
     def follow(rows: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
@@ -87,7 +92,7 @@ def _follow_trunk(states: DataFrame, trunk: DataFrame) -> DataFrame:
         source, target = index.get_indexer(moves["state"]), index.get_indexer(moves["next"])
         chance = moves["chance"].to_numpy()
         result = {"state": rows["state"]}
-        for name in ("value", "unfinished"):
+        for name in _CARRIED:
             fixed, current = rows[name].to_numpy(), rows[f"old_{name}"].to_numpy()
             for _ in range(_TRUNK_STEPS_PER_PASS):
                 last = current
@@ -99,7 +104,7 @@ def _follow_trunk(states: DataFrame, trunk: DataFrame) -> DataFrame:
 
     grouped_moves = trunk.withColumn("on_trunk", F.lit(True)).groupBy("on_trunk")
     paired = states.groupBy("on_trunk").cogroup(grouped_moves)
-    return paired.applyInPandas(follow, states.select("state", "value", "unfinished").schema)
+    return paired.applyInPandas(follow, states.select("state", *_CARRIED).schema)
 
 
 def _most_travelled(moves: DataFrame, limit: int) -> Column:

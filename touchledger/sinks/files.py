@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
-from touchledger.storage import Location, concurrently
+from touchledger.storage import Location, NewFolder, concurrently
 
 
 def _part_order(name: str) -> tuple[int, int]:
@@ -36,7 +36,7 @@ def write_text_files(
         lines.sparkSession, list(enumerate(targets)), "file_no int, file string"
     )
     in_order = lines.join(as_lookup(file_numbers), "file").orderBy("file_no", "line_no")
-    with next(iter(targets.values())).parent.temporary_folder("_staging") as staging:
+    with NewFolder(next(iter(targets.values())).parent, "_staging") as staging:
         writer = in_order.select("file_no", "line").write.partitionBy("file_no")
         writer.mode("append").text(staging.path, compression="none", lineSep=line_end)
         folders = (staging / f"file_no={file_no}" for file_no in range(len(targets)))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import scratch_folder
-from touchledger.storage import Location
+from touchledger.storage import Location, NewFolder
 
 # So many upserted parts are merged into one, and so many merged parts into one again, and so on.
 # After n upserts a row has been rewritten about log(n) times, and few parts are left to read.
@@ -113,7 +113,7 @@ class TableUpdate(TableSet):
         (self._folder / f"_commits/{self._commit_no:012d}.json").write_text(json.dumps(commit))
 
     def _write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = (self._folder / name).new_folder("part")
+        part = NewFolder(self._folder / name, "part")
         rows.write.mode("append").partitionBy(*partition_by).parquet(part.path)
         return part.name
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -125,23 +125,27 @@ class Location:
                     hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
         return joined
 
-    def new_folder(self, prefix: str) -> Location:
-        """A new, empty folder inside this one."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        return folder
-
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[Location]:
-        """A new folder inside this one, removed when the block ends."""
-        folder = self.new_folder(prefix)
-        try:
-            yield folder
-        finally:
-            self._store.delete(folder._native, True)
-
-    def application_folder(self, prefix: str) -> Location:
-        """A new folder inside this one, removed when the Spark application ends."""
-        folder = self.new_folder(prefix)
-        self._store.deleteOnExit(folder._native)
-        return folder
+
+class NewFolder(Location):
+    """A uniquely named folder that this run creates. No other location can be removed.
+
+    Used in a ``with`` block, it is removed when the block ends.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._store.delete(self._native, True)
+        self._store.cancelDeleteOnExit(self._native)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the Spark application ends."""
+        self._store.deleteOnExit(self._native)
+
+    def __enter__(self) -> NewFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
