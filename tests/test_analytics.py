@@ -6,10 +6,21 @@ from datetime import date
 
 import pytest
 
-from tests.support import START, assert_same_rows, hit, hit_table, moment, sale, search, tuples
+from tests.support import (
+    START,
+    assert_same_rows,
+    hit,
+    hit_table,
+    moment,
+    sale,
+    search,
+    tuples,
+    write_log,
+)
 from touchledger.analytics import audits, behaviour, breakdowns, credit, journeys, keywords
 from touchledger.analytics.sessions import visitor_sessions
 from touchledger.functions.times import DAY, WEEK
+from touchledger.sources.feeds import read_feed
 
 BING = "www.bing.com"
 
@@ -103,6 +114,17 @@ def test_three_ways_to_share_a_journey(run):
     )
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [journeys.multi_touch_revenue, behaviour.keyword_funnel, credit.deduplicated_keyword_revenue],
+    ids=lambda operator: operator.__name__,
+)
+def test_feed_files_give_the_same_result_as_a_table(strained_spark, tmp_path, operator):
+    hits = [search("a", 0), search("b", 0), hit(0, event_list="2"), search("a", 0), sale(6, 0)] * 60
+    from_file = read_feed(strained_spark, str(write_log(tmp_path / "feed.tsv", hits)))
+    assert_same_rows(tuples(operator(from_file)), tuples(operator(hit_table(strained_spark, hits))))
+
+
 def test_a_very_long_path_stays_whole(strained_spark):
     hosts = ["www.google.com", "google.com", BING] * 8000
     hits = hit_table(strained_spark, [search("a", n, host) for n, host in enumerate(hosts)])

@@ -91,6 +91,20 @@ def test_running_totals_equal_the_batch_report(spark, tmp_path):
     assert [(*pair, revenue) for *pair, _, revenue in totals] == tuples(expected)
 
 
+def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
+    feed = Feed(spark, tmp_path, KeywordRevenueStream)
+    stream = watch_hits(spark, str(feed.inbox), files_per_batch=1)
+    (query,) = feed.job().start(stream, processingTime="200 milliseconds")
+    try:
+        for row in (search("nano", 0), sale(99, 1)):
+            feed.land([row])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert feed.finish() == [("google.com", "nano", 1, 99)]
+    assert any(progress.numInputRows for progress in query.recentProgress)
+
+
 def test_event_time_credit_is_right_after_every_batch_in_any_order(spark, tmp_path):
     feed = Feed(spark, tmp_path, EventTimeCreditStream, RULES)
     shuffled = random.Random(0).sample(ODD_LOG, len(ODD_LOG))
