@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,16 +24,19 @@ def _shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder or tempfile.gettempdir())
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
-    """A new shared folder. It lasts as long as the enclosing scope, or else the application."""
-    scope = _scope.get()
-    if scope is not None:
-        return NewFolder(scope, purpose)
+def application_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """A new shared folder that lasts until the application ends."""
     folder = NewFolder(_shared_folder(spark), f"touchledger-{purpose}")
     folder.remove_on_exit()
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """A new shared folder. It lasts as long as the enclosing scope, or else the application."""
+    scope = _scope.get()
+    return application_folder(spark, purpose) if scope is None else NewFolder(scope, purpose)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
@@ -59,6 +62,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _copy_to(rows, scratch_folder(spark or rows.sparkSession, "table"))
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize(build())``, but the tables written on the way are removed at once."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _copy_to(build(), folder)
+
+
 class RollingTable:
     """The state of an iteration. Storing a new version removes the one before."""
 
@@ -75,5 +85,5 @@ class RollingTable:
 
 
 def _copy_to(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, compression="zstd")
     return folder.spark.read.schema(rows.schema).parquet(folder.pattern)

@@ -86,10 +86,13 @@ class Location:
             return self.spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all and must not exist yet."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         with closing(self._store.create(draft._native, False)) as sink:
-            sink.write(text.encode())
+            sink.write(content)
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
