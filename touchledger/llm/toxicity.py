@@ -5,7 +5,8 @@ the loss on clean text is estimated as the loss on the mixture less the toxic sh
 that overfits drives that estimate below zero, and training then steps back. See Kiryo et al.,
 "Positive-unlabeled learning with non-negative risk estimator" (2017).
 
-A document's features are which words and word stems it holds, anywhere in its text.
+A document's features are the words and word stems anywhere in its text, and for a stem whether it
+begins one, two or more different words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.llm.adam import Adam
-from touchledger.llm.arrays import bounds_of, owners, run_starts
+from touchledger.llm.arrays import bounds_of, owners, run_leaders, run_starts
 from touchledger.llm.corpus import spread, text_bytes, texts_of
 from touchledger.llm.tasks import batch_function, chunks, map_chunks
 from touchledger.llm.words import Texts, as_bytes, byte_class, hashes_of
@@ -33,7 +34,12 @@ THRESHOLD = 0.5
 
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _NOT_IN_WORDS = re.compile(r"\W+")
-_STEM_BYTES = (4, 5, 6, 7)
+_STEM_BYTES = (4, 5, 6, 7, 8)
+# A stem is a feature once for each of these numbers of different words that begin with it.
+_LEVELS = (1, 2, 3)
+_LEVEL_BITS = 2
+_LOW_HALF = 0xFFFFFFFF
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -141,7 +147,8 @@ def fit_non_negative_risk(
     """Minimise ``prior * R(toxic as toxic) + max(0, R(unlabelled as clean) - prior * R(toxic as
     clean))`` under the logistic loss.
 
-    Weights stay at or above 0, so that no amount of clean text excuses a toxic passage.
+    Weights stay at or above 0, so that no amount of clean text excuses a toxic passage, and a text
+    without any feature is no likelier toxic than the prior says.
     """
     toxic_share = prior * toxic / toxic.sum()
     clean_share = unlabelled / unlabelled.sum() - toxic_share
@@ -158,6 +165,7 @@ def fit_non_negative_risk(
         by_weight = np.bincount(examples.columns, slopes[examples.rows], feature_count)
         optimizer.step(parameters, np.append(by_weight + settings.sparsity, slopes.sum()))
         np.maximum(weights, 0, out=weights)
+        parameters[-1] = min(parameters[-1], _log_odds(prior))
     return weights, float(parameters[-1])
 
 
@@ -184,9 +192,7 @@ def _telling_features(sample: DataFrame, toxic: int, unlabelled: int, settings:
     """The sorted hashes of the features that are most clearly commoner in toxic documents."""
 
     def count(chunk: pa.RecordBatch) -> Sequence:
-        documents, codes, hashes = _word_features(chunk["text"])
-        features, columns = np.unique(hashes, return_inverse=True)
-        found = _presence(len(chunk), documents, codes, columns.reshape(hashes.shape))
+        features, found = _features(chunk["text"])
         roles = (chunk[role].to_numpy(zero_copy_only=False) for role in ("toxic", "unlabelled"))
         holders = (found.columns[role[found.rows]] for role in roles)
         return features, *(np.bincount(held, minlength=len(features)) for held in holders)
@@ -211,17 +217,37 @@ def _telling_features(sample: DataFrame, toxic: int, unlabelled: int, settings:
     return np.sort(np.array([row.feature for row in telling.collect()], np.int64))
 
 
-def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's document and code, and for each code the hashes of the word and its stems."""
+def _features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, Examples]:
+    """The hashes of the texts' features, and which text has which. ``among`` allows a shortcut."""
     words = Texts.of(texts).lower_ascii().words(_WORD_BYTES)
     codes, vocabulary = words.encode()
-    plain = pa.array(list(map(_plain_word, as_bytes(vocabulary))), pa.large_binary())
-    spelled = Texts.of(plain)
+    traits, traits_of_word = np.unique(_traits(vocabulary), return_inverse=True)
+    hashes = (traits[:, None] << _LEVEL_BITS) + np.arange(len(_LEVELS))
+    wanted = np.ones(len(traits), bool) if among is None else np.isin(hashes, among).any(axis=1)
+
+    matters = wanted[traits_of_word].any(axis=1)[codes]
+    uses = np.sort(owners(words.bounds)[matters] << 32 | codes[matters])
+    uses = uses[run_starts(uses)]
+    own = traits_of_word[uses & _LOW_HALF]
+    # A short word stands in for the stems that it lacks, but must count only once.
+    counts = wanted[own] & ((own != own[:, :1]) | (np.arange(own.shape[1]) == 0))
+    cells = np.sort(((uses & ~_LOW_HALF)[:, None] | own)[counts])
+    nth_word = np.arange(len(cells)) - run_leaders(run_starts(cells)) + 1
+    reached = np.isin(nth_word, _LEVELS)
+    cells, level = cells[reached], np.searchsorted(_LEVELS, nth_word[reached])
+    return hashes.ravel(), Examples(len(texts), cells >> 32, (cells & _LOW_HALF) * len(_LEVELS) + level)
+
+
+def _traits(vocabulary: pa.Array) -> np.ndarray:
+    """For each word, the hashes of itself and of its stems."""
+    plain = list(map(_plain_word, as_bytes(vocabulary)))
+    column = pa.array(plain, pa.large_binary())
+    spelled, whole = Texts.of(column), hashes_of(column)
     padded = np.append(spelled.data, np.zeros(8, np.uint8))
-    first_bytes = padded[spelled.bounds[:-1, None] + np.arange(8)].view("<i8")[:, 0]
-    whole, sizes = hashes_of(plain).view(np.int64), np.diff(spelled.bounds)
-    stems = [np.where(sizes > n, first_bytes & ((1 << 8 * n) - 1), whole) for n in _STEM_BYTES]
-    return owners(words.bounds), codes, np.column_stack([whole, *stems])
+    first_bytes = padded[spelled.bounds[:-1, None] + np.arange(8)].view("<u8")[:, 0]
+    sizes = np.diff(spelled.bounds)
+    stems = [np.where(sizes > n, (first_bytes << 64 - 8 * n) * _MIXER, whole) for n in _STEM_BYTES]
+    return np.column_stack([whole, *stems]).view(np.int64) >> _LEVEL_BITS
 
 
 def _plain_word(word: bytes) -> bytes:
@@ -230,22 +256,12 @@ def _plain_word(word: bytes) -> bytes:
     return _NOT_IN_WORDS.sub("", word.decode(errors="replace").lower()).encode()
 
 
-def _presence(count: int, documents: np.ndarray, codes: np.ndarray, columns: np.ndarray) -> Examples:
-    """Which documents have which features, given the ``columns`` of each code or else -1."""
-    matters = (columns >= 0).any(axis=1)[codes]
-    words = np.sort(documents[matters] << 32 | codes[matters])
-    words = words[run_starts(words)]
-    own = columns[words & 0xFFFFFFFF]
-    cells = np.sort(((words >> 32 << 32)[:, None] | own)[own >= 0])
-    cells = cells[run_starts(cells)]
-    return Examples(count, cells >> 32, cells & 0xFFFFFFFF)
-
-
 def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
-    documents, codes, hashes = _word_features(texts)
-    places = np.searchsorted(features, hashes)
-    known = (places < len(features)) & (np.append(features, 0)[places] == hashes)
-    return _presence(len(texts), documents, codes, np.where(known, places, -1))
+    """The texts, with a column for each of the sorted ``features``."""
+    hashes, found = _features(texts, among=features)
+    held = hashes[found.columns]
+    known = np.isin(held, features)
+    return Examples(found.count, found.rows[known], np.searchsorted(features, held[known]))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
