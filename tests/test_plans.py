@@ -27,7 +27,7 @@ from touchledger.plans.timeline import (
     running_count,
     running_sum,
 )
-from touchledger.plans.walks import expected_rewards
+from touchledger.plans.walks import NotConvergedError, expected_rewards
 
 
 def skewed_rows(spark, count: int):
@@ -143,12 +143,15 @@ def assert_solved(spark, steps: list[tuple], size: int, **options) -> None:
     assert values == pytest.approx(solved_exactly(steps, size), rel=1e-8, abs=1e-9)
 
 
-@pytest.mark.parametrize("trunk_size", [0, 60, 10_000])
-def test_expected_rewards_whatever_fits_in_the_trunk(spark, trunk_size):
+def test_expected_rewards_of_a_tangled_chain_with_dead_ends(spark):
     rng = random.Random(3)
     steps = [(state, None, 400, rng.choice([0.0, 900.0])) for state in range(40)]
     steps += [(s, t, rng.randint(1, 16), 0.0) for s in range(40) for t in rng.sample(range(40), 3)]
-    assert_solved(spark, steps, 40, trunk_size=trunk_size)
+    steps += [(s, s + 40, 90, 0.0) for s in range(20)] + [(s, None, 1, 7.0) for s in range(40, 60)]
+    steps += [(s, (s + 1) % 40, 500, 0.0) for s in range(40)]
+    assert_solved(spark, steps, 60)
+    with pytest.raises(NotConvergedError):
+        assert_solved(spark, steps, 60, max_passes=1)
 
 
 def test_expected_rewards_through_a_long_chain_and_sticky_loops(spark):
@@ -158,14 +161,18 @@ def test_expected_rewards_through_a_long_chain_and_sticky_loops(spark):
     assert_solved(spark, chain + loops + end, 1503)
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(strained_spark, monkeypatch, capsys):
-    monkeypatch.setattr("touchledger.plans.joins.MAX_BROADCAST_BYTES", 20_000)
-    rows = strained_spark.range(50_000).withColumn("kind", F.col("id") % 3)
-    for key, broadcast in {"kind": True, "id": False}.items():
-        joined = rows.join(as_lookup(rows.groupBy(key).count()), key)
-        joined.explain()
-        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
-        assert joined.count() == 50_000
+def is_broadcast(rows, lookup) -> bool:
+    return "BroadcastHashJoin" in rows.join(lookup, "id", "left")._jdf.queryExecution().toString()
+
+
+def test_a_lookup_is_broadcast_only_if_its_own_size_allows(spark, strained_spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    few = session.range(10)
+    many = few.select(F.explode(F.sequence("id", F.lit(20_000)))).select(F.hash("col").alias("id"))
+    assert is_broadcast(few, as_lookup(session.range(10**6).selectExpr("id % 3 AS id").distinct()))
+    assert not is_broadcast(few, as_lookup(many))
+    assert not is_broadcast(strained_spark.range(10), as_lookup(strained_spark.range(3).distinct()))
 
 
 def test_a_cluster_never_falls_back_on_a_local_scratch_folder():

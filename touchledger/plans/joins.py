@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchledger.plans.scratch import materialize
-from touchledger.plans.sizing import input_bytes, is_plain_table
-
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+from touchledger.plans.sizing import is_plain_table
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare a table with one row per key to be the right side of a skewed join.
 
-    It is broadcast only if its measured size is within ``MAX_BROADCAST_BYTES``. A larger one is
-    joined by shuffle from a stored copy: adaptive execution splits the hot partitions of a join
-    with a plain table, but not of one that takes its side straight from an aggregation.
+    The table is stored first and carries no hint. Spark so broadcasts it only if its true size is
+    within the session's threshold. Otherwise adaptive execution splits the join's hot partitions,
+    which it cannot do if a side comes straight from an aggregation.
     """
-    if input_bytes(table) > MAX_BROADCAST_BYTES and not is_plain_table(table):
-        table = materialize(table)
-    return F.broadcast(table) if input_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return table if is_plain_table(table) else materialize(table)

@@ -1,121 +1,105 @@
 """Expected rewards of an absorbing Markov chain with any number of states.
 
 The chain is a table of *moves*: ``state``, ``next`` (null if the walk ends), the move's ``chance``
-and the ``reward`` that it contributes to its state's expectation. Each pass joins the moves to the
-current values and so looks further ahead. Beside each value goes the chance that the walk is
-still ``unfinished``, which bounds the error that is left.
+and the ``reward`` that it contributes to its state's expectation. Each step joins the moves to the
+current values and so looks one move further ahead. Beside each value goes the chance that the walk
+is still ``unfinished``, which bounds the error that is left.
 
-One join per step would take about a hundred passes. But walks spend many of their steps on the most
-travelled moves, so a pass follows those, the *trunk*, for hundreds of steps in one task's memory.
-The trunk has a fixed greatest size and only speeds things up: the joins cover every other move.
+Several steps make one pass: a single Spark plan that shuffles the moves once. Between passes the
+lineage is cut and the chain is made smaller or shorter, in ways that keep its solution.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.plans.joins import as_lookup
-from touchledger.plans.scratch import RollingTable, materialize
+from touchledger.plans.scratch import RollingTable, materialize, materialize_result
+
+STEPS_PER_PASS = 12
+MAX_PASSES = 200
+
+# Rewriting the moves pays once this share of the states is settled.
+_SETTLED_SHARE = 0.2
+# A pass that leaves more than this share of the doubt is slow enough to look for corridors.
+_SLOW_PROGRESS = 0.5
 
-MAX_TRUNK_MOVES = 1_000_000
-_TRUNK_STEPS_PER_PASS = 500
-_CARRIED = ("value", "unfinished")
+
+class NotConvergedError(RuntimeError):
+    """An iteration used up its passes without reaching the tolerance."""
 
 
 def expected_rewards(
-    steps: DataFrame, tolerance: float = 1e-11, trunk_size: int = MAX_TRUNK_MOVES
+    steps: DataFrame, tolerance: float = 1e-11, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """The ``value`` of each ``state``: the total reward expected on a walk that starts there.
 
     ``steps`` holds what was observed: per ``state`` and ``next``, the ``count`` of such steps and
     the sum of their ``reward``. Every ``next`` must itself be a state, and every walk must be able
-    to end. No value is off by more than ``tolerance`` times the greatest value.
+    to end. No value is off by more than ``tolerance`` times the greatest value; if ``max_passes``
+    do not get there, :class:`NotConvergedError` is raised.
     """
-    chain = _Chain(steps.withColumn("chance", F.col("count")), trunk_size)
-    values, unfinished = chain.initial_values(), 1.0
-    stepped_table, value_table = RollingTable(), RollingTable()
-    while unfinished > tolerance:
-        stepped = stepped_table.store(chain.step_along_branches(values))
-        values = value_table.store(chain.follow_trunk(stepped, values))
-        before, unfinished = unfinished, values.agg(F.max("unfinished")).first()[0] or 0.0
-        if unfinished > max(0.95 * before, tolerance):
-            chain = _Chain(_skip_corridors(chain.moves), trunk_size)
-    return values.select("state", "value")
-
-
-class _Chain:
-    """Stored moves, so that each join is of two plain tables and Spark can split its hot keys."""
-
-    def __init__(self, moves: DataFrame, trunk_size: int):
-        self.moves = materialize(_normalize(moves))
-        onward = self.moves.where(F.col("next").isNotNull())
-        in_trunk = _most_travelled(onward, trunk_size)
-        self._trunk = onward.where(in_trunk).select("state", "next", "chance")
-        self._branches = onward.where(~in_trunk)
-
-    def initial_values(self) -> DataFrame:
-        states = self.moves.select("state").distinct()
-        return states.withColumns({"value": F.lit(0.0), "unfinished": F.lit(1.0)})
-
-    def step_along_branches(self, values: DataFrame) -> DataFrame:
-        """Each state's reward, plus what its moves outside the trunk lead to."""
-        rewards = self.moves.select("state", F.col("reward").alias("value"))
-        ahead = self._branches.join(values.withColumnRenamed("state", "next"), "next").select(
-            "state", *((F.col("chance") * F.col(name)).alias(name) for name in _CARRIED)
-        )
-        trunk_ends = self._trunk.select(
-            F.explode(F.array("state", "next")).alias("state"), F.lit(True).alias("on_trunk")
-        )
-        return (
-            rewards.unionByName(ahead, allowMissingColumns=True)
-            .unionByName(trunk_ends, allowMissingColumns=True)
-            .fillna({"value": 0.0, "unfinished": 0.0, "on_trunk": False})
-            .groupBy("state")
-            .agg(F.max("on_trunk").alias("on_trunk"), *(F.sum(c).alias(c) for c in _CARRIED))
-        )
 
-    def follow_trunk(self, stepped: DataFrame, values: DataFrame) -> DataFrame:
-        """Complete a pass. States on the trunk start from their old ``values``."""
-        old = values.toDF("state", "old_value", "old_unfinished")
-        followed = _settle(stepped.where("on_trunk").join(old, "state"), self._trunk)
-        return followed.union(stepped.where("NOT on_trunk").select("state", *_CARRIED))
-
-
-def _settle(states: DataFrame, trunk: DataFrame) -> DataFrame:
-    """Add to each state what its trunk moves lead to, until that settles or the steps run out."""
-
-    def follow(rows: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(rows["state"])
-        source, target = index.get_indexer(moves["state"]), index.get_indexer(moves["next"])
-        chance = moves["chance"].to_numpy()
-        result = {"state": rows["state"]}
-        for name in _CARRIED:
-            fixed, current = rows[name].to_numpy(), rows[f"old_{name}"].to_numpy()
-            for _ in range(_TRUNK_STEPS_PER_PASS):
-                last = current
-                current = fixed + np.bincount(source, chance * last[target], minlength=len(index))
-                if np.allclose(current, last, rtol=1e-14, atol=1e-14):
-                    break
-            result[name] = current
-        return pd.DataFrame(result)
-
-    grouped_moves = trunk.withColumn("on_trunk", F.lit(True)).groupBy("on_trunk")
-    paired = states.groupBy("on_trunk").cogroup(grouped_moves)
-    return paired.applyInPandas(follow, states.select("state", *_CARRIED).schema)
-
-
-def _most_travelled(moves: DataFrame, limit: int) -> Column:
-    """A condition that the most often observed moves meet, at most ``limit`` of them."""
-    magnitude = F.floor(F.log2("count"))
-    sizes = moves.groupBy(magnitude).agg(F.count("*")).collect()
-    for level, size in sorted(sizes, reverse=True):
-        limit -= size
-        if limit < 0:
-            return magnitude > level
-    return F.lit(True)
+    def solve() -> DataFrame:
+        move_table, value_table, settled = RollingTable(), RollingTable(), []
+        moves = move_table.store(_normalize(steps.withColumnRenamed("count", "chance")))
+        states = moves.select("state").distinct()
+        values, doubt = states.withColumns({"value": F.lit(0.0), "unfinished": F.lit(1.0)}), 1.0
+        is_settled = F.col("unfinished") == 0
+        for _ in range(max_passes):
+            values = value_table.store(_look_ahead(moves, values))
+            before = doubt
+            doubt, share = values.agg(F.max("unfinished"), F.avg(is_settled.cast("int"))).first()
+            if doubt is None or doubt <= tolerance:
+                return reduce(DataFrame.union, settled, values).select("state", "value")
+            if share >= _SETTLED_SHARE:
+                settled.append(materialize(values.where(is_settled)))
+                moves = move_table.store(_without_settled(moves, settled[-1]))
+            if doubt > _SLOW_PROGRESS * before:
+                moves = move_table.store(_normalize(_skip_corridors(moves)))
+        raise NotConvergedError(f"After {max_passes} passes, {doubt:.3g} of a walk is unfinished")
+
+    return materialize_result(steps.sparkSession, solve)
+
+
+def _look_ahead(moves: DataFrame, values: DataFrame) -> DataFrame:
+    # A move that ends the walk is joined to its own state with chance 0, so null is no hot key.
+    ends = F.col("next").isNull()
+    edges = moves.select(
+        F.col("state").alias("source"),
+        F.coalesce("next", "state").alias("state"),
+        F.when(ends, 0.0).otherwise(F.col("chance")).alias("chance"),
+        "reward",
+    ).where(F.col("source").isNotNull())
+    stepped = (
+        F.sum(F.col("reward") + F.col("chance") * F.col("value")).alias("value"),
+        F.sum(F.col("chance") * F.col("unfinished")).alias("unfinished"),
+    )
+    for _ in range(STEPS_PER_PASS):
+        # Grouping by a struct hides the partitioning from the next join. It then shuffles the
+        # values itself, and only such a join can have its hot partitions split.
+        by_source = edges.join(values, "state").groupBy(F.struct("source").alias("key"))
+        values = by_source.agg(*stepped).selectExpr("key.source AS state", "value", "unfinished")
+    return values
+
+
+def _without_settled(moves: DataFrame, settled: DataFrame) -> DataFrame:
+    """Drop the states whose value is final. A move to one ends the walk, with that value."""
+    final = settled.select(F.col("state").alias("target"), "value")
+    return (
+        moves.join(settled, "state", "left_anti")
+        .withColumn("target", F.coalesce("next", "state"))
+        .join(final, "target", "left")
+        .select(
+            "state",
+            F.when(F.col("value").isNull(), F.col("next")).alias("next"),
+            "chance",
+            (F.col("reward") + F.col("chance") * F.coalesce("value", F.lit(0.0))).alias("reward"),
+        )
+    )
 
 
 def _normalize(moves: DataFrame) -> DataFrame:
@@ -162,7 +146,7 @@ def _skip_corridors(moves: DataFrame) -> DataFrame:
     )
     return materialize(
         moves.join(corridors, F.col("next") == F.col("via"), "left")
-        .select("state", "count", F.inline(F.array(onward, ending)))
+        .select("state", F.inline(F.array(onward, ending)))
         .groupBy("state", "next")
-        .agg(*(F.sum(name).alias(name) for name in ("count", "chance", "reward")))
+        .agg(*(F.sum(name).alias(name) for name in ("chance", "reward")))
     )
