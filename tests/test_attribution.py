@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import hit, hit_table, sale, search, tuples
 from touchledger import ARRIVAL_ORDER, TIME_ORDER, attributed_purchases, keyword_performance
+from touchledger.operators.attribution import last_touch
 from touchledger.operators.report import attribution_run_stats, format_report, revenue_by_keyword
 from touchledger.sources.tables import read_hits
 
@@ -82,3 +85,17 @@ def test_credit_takes_one_narrow_scan_one_shuffle_and_no_python(spark, test_data
     assert plan.count("ReadSchema") == 1 and "user_agent" not in plan
     assert plan.count("hashpartitioning") == 1 and "SinglePartition" not in plan
     assert "Python" not in plan and "Join" not in plan
+
+
+def test_on_a_large_log_only_the_busiest_visitors_are_stored_and_sliced(spark, test_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    hits = read_hits(session, str(test_data / "sf0.1"))
+    carried = last_touch(hits)
+    carried.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning") == 1 and re.search(r"hashpartitioning\(ip#\d+, _slice", plan)
+    assert plan.count("hits.parquet") == 1 and "user_agent" not in plan
+    assert "SinglePartition" not in plan and "Python" not in plan
+    stored = [file for file in carried.inputFiles() if "hits.parquet" not in file]
+    assert 0 < session.read.schema("ip string").parquet(*stored).count() < 0.15 * hits.count()

@@ -54,6 +54,16 @@ def test_feed_lines_are_split_as_the_csv_module_splits_them(any_spark, tmp_path)
     assert tuples(read_feed_records(any_spark, str(tmp_path))) == expected
 
 
+def test_both_feed_readers_agree_but_for_a_line_that_stops_at_an_opening_quote(spark, tmp_path):
+    rng = random.Random(0)
+    lines = [HEADER, *(random_feed_line(rng) for _ in range(3000))]
+    (tmp_path / "feed.tsv").write_text("\n".join(lines), encoding="utf-8")
+    quick = read_feed(spark, str(tmp_path)).orderBy("hit_seq").select(*HIT_COLUMNS).collect()
+    exact = read_feed_records(spark, str(tmp_path)).orderBy("record_no").select(*HIT_COLUMNS)
+    differences = {pair for rows in zip(quick, exact.collect(), strict=True) for pair in zip(*rows)}
+    assert {(a, b) for a, b in differences if a != b} <= {('"', None)}
+
+
 def test_a_folder_is_one_log_in_order_of_name_and_line(any_spark, tmp_path):
     folder = tmp_path / "in [1] é%20"
     names = ["a b.tsv", "a!.tsv", "a%41.tsv", "a+.tsv", "day=2/x.tsv", "z.tsv", "é.tsv"]
@@ -124,6 +134,15 @@ def test_a_byte_order_mark_long_gaps_and_a_quote_left_open(any_spark, tmp_path):
     assert tuples(addresses) == list(enumerate(["a"] * 5000 + [rest], 1))
 
 
+def test_no_line_end_is_added_to_a_file_that_stops_inside_quotes(any_spark, tmp_path):
+    endings = {"a": "open", "b": "open\n", "c.gz": "open", "d.gz": "open\n", "e": "x\n" * 9000 + "y"}
+    for name, ending in endings.items():
+        content = f'ip\n"{ending}'.encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    hits = read_exports(any_spark, [str(tmp_path)])
+    assert dict(hits.select(F.substring_index("file", "/", -1), "ip").collect()) == endings
+
+
 def test_a_compressed_export(spark, tmp_path):
     (tmp_path / "log.tsv.gz").write_bytes(gzip.compress(b'ip\n"a\nb"\nc\n'))
     hits = read_exports(spark, [str(tmp_path)])

@@ -26,12 +26,11 @@ def is_plain_table(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().children().isEmpty()
 
 
-def split_bytes(scan: DataFrame) -> int:
-    """About how many bytes of a file scan Spark gives to each task."""
-    spark = scan.sparkSession
-    settings = spark._jsparkSession.sessionState().conf()
-    per_core = input_bytes(scan) // spark.sparkContext.defaultParallelism
-    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+def reads_text(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from text files, of which no column can be read without the others."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    formats = (inputs.apply(i).simpleString(1).rpartition(" ")[2] for i in range(inputs.size()))
+    return any(name in ("csv", "json", "text") for name in formats)
 
 
 def parallelism(spark: SparkSession) -> int:

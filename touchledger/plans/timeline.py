@@ -3,8 +3,8 @@
 ``Window.partitionBy("ip")`` sends a proxy's whole history to one task, and adaptive execution
 cannot split it. A :class:`Timeline` cuts such keys into consecutive *slices* of about equal size:
 
-1. A sample of the rows gives the cut points. They cover the full ordering, so even rows that share
-   one timestamp, or have none, are spread. Keys smaller than a slice are not cut.
+1. A count of the keys finds those larger than a slice. Only their rows are stored and sampled for
+   cut points, which cover the full ordering, so even rows that share one timestamp are spread.
 2. The window runs per (key, slice).
 3. Each slice of a cut key is also reduced to one summary row. A window over those rows tells each
    slice what lies outside it, and a broadcast join hands that over.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from touchledger.plans.scratch import materialize
-from touchledger.plans.sizing import is_plain_table, is_small, parallelism
+from touchledger.plans.sizing import is_small, parallelism, reads_text
 
 MIN_SLICE_ROWS_SETTING = "spark.touchledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2000
@@ -138,17 +138,22 @@ class Timeline:
         """Order rows within their keys, ascending and with nulls first.
 
         Keys must not be null, and ``order`` must be unique within a key. Pass only the columns
-        that are needed: large inputs are written once, so that the sample, the summaries and the
-        window do not each repeat the work that made them.
+        that are needed. Rows parsed from text files are written once, since every pass over them
+        would otherwise parse whole lines again.
         """
         keys, order = tuple(keys), tuple(order)
         if is_small(rows):
             return cls(rows, keys, order)
-        rows = rows if is_plain_table(rows) else materialize(rows)
-        cuts = _sample_cuts(rows, keys, order)
-        if not cuts:
+        rows = materialize(rows) if reads_text(rows) else rows
+        hot_keys, slice_rows = _hot_keys(rows, keys)
+        if not hot_keys:
             return cls(rows, keys, order)
-        return cls(_with_slices(rows, keys, order, cuts), keys, order, is_cut=True)
+        hashed = rows.withColumn("_key", F.xxhash64(*keys))
+        is_hot = F.expr(f"_key IN ({', '.join(f'{key}L' for key in hot_keys)})")
+        hot = materialize(hashed.where(is_hot).drop("_key"))
+        sliced = _with_slices(hot, keys, order, _sample_cuts(hot, keys, order, slice_rows))
+        cold = hashed.where(~is_hot).select(*rows.columns, F.lit(False), F.lit(0))
+        return cls(sliced.union(cold), keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -160,7 +165,11 @@ class Timeline:
         return replace(self, _rows=self._rows.where(condition))
 
     def scan(self, **measures: Measure) -> Timeline:
-        """Add one column per measure. Chained scans share one shuffle and one sort."""
+        """Add one column per measure.
+
+        Chained scans share one shuffle and one sort of all rows. Each also has its own pass over
+        the stored rows of cut keys, to summarize their slices.
+        """
         # The flag splits nothing further, but lets the summaries skip uncut keys before a shuffle.
         group = [*self._keys, _SLICE, _IS_CUT] if self.is_cut else self._keys
         window = Window.partitionBy(*group).orderBy(*self._order)
@@ -194,45 +203,43 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("_key"), *order)
 
 
-def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> list[tuple[int, str]]:
-    """The places at which to cut, in order: each as its key's hash and as JSON."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the keys that have more rows than a slice should, and that number of rows."""
     spark = rows.sparkSession
-    row_count = rows.count()
     slices = min(parallelism(spark) * _SLICES_PER_TASK, MAX_SLICES)
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(least, row_count // slices + 1)
-    if row_count <= slice_rows:
-        return []
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.where(F.col("count") > least).orderBy(F.desc("count")).take(slices + 1))
+    slice_rows = max(least, largest.pop(None, 0) // slices + 1)
+    return [key for key, count in largest.items() if count > slice_rows], slice_rows
 
+
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> list[str]:
+    """The places at which to cut, in order and as JSON."""
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     sampled = rows.sample(stride / slice_rows, seed=0).select(_place(keys, order).alias("place"))
     rank = F.row_number().over(Window.partitionBy("place._key").orderBy("place"))
     ranked = sampled.select("place._key", rank.alias("rank"), F.to_json("place"))
     cuts = ranked.where(F.col("rank") % stride == 0).collect()
-    return [(key, place) for key, _, place in sorted(cuts)]
+    return [place for _, _, place in sorted(cuts)]
 
 
 def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[tuple[int, str]]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], places: list[str]
 ) -> DataFrame:
-    """Mark the rows of cut keys, and give each the number of cuts below it as its slice.
+    """Mark rows as cut, and give each the number of cuts below it as its slice.
 
     The count is a binary search, unrolled so that it stays in generated code. Each level of the
     search is one array constant, which JSON carries into the plan whatever the order's types.
     """
-    cut_keys, places = zip(*cuts, strict=True)
-    is_cut, slice_no = F.col(_IS_CUT), F.col(_SLICE)
-    rows = (
-        rows.withColumn("_key", F.xxhash64(*keys))
-        .withColumn(_IS_CUT, F.expr(f"_key IN ({', '.join(map(str, set(cut_keys)))})"))
-        .withColumns({_SLICE: F.lit(0), "_place": F.when(is_cut, _place(keys, order))})
-    )
+    slice_no = F.col(_SLICE)
+    rows = rows.withColumns({_IS_CUT: F.lit(True), _SLICE: F.lit(0), "_place": _place(keys, order)})
     level_type = ArrayType(rows.schema["_place"].dataType)
     for bit in reversed(range(len(places).bit_length())):
         level = ",".join(places[2**bit - 1 :: 2 ** (bit + 1)])
         bound = F.get(F.from_json(F.lit(f"[{level}]"), level_type), slice_no)
-        is_above = F.when(is_cut & (bound < F.col("_place")), 1).otherwise(0)
+        is_above = F.when(bound < F.col("_place"), 1).otherwise(0)
         rows = rows.withColumn(_SLICE, slice_no * 2 + is_above)
-    return rows.drop("_key", "_place")
+    return rows.drop("_place")

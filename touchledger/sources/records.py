@@ -1,9 +1,9 @@
 """Headed, delimited files whose quoted fields may hold line breaks.
 
-Spark's ``multiLine`` option reads each file in a single task, however large it is. Here only files
-too small to be worth splitting are read whole. The others are read in *chunks* of lines. A chunk
-does not know whether it starts inside quotes, so it is outlined under both assumptions, and window
-functions over the outlines settle which one holds. Records at the edges of chunks are then joined.
+Spark's ``multiLine`` option reads each file in a single task, however large it is. Here files are
+read from ordinary splits, in *chunks* of lines. A chunk does not know whether it starts inside
+quotes, so it is outlined under both assumptions, and window functions over the outlines settle
+which one holds. Records at the edges of chunks are then joined.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.delimited import TAB, split_records
-from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
-from touchledger.plans.sizing import split_bytes
-from touchledger.plans.timeline import Timeline, latest, previous, running_count, running_sum
+from touchledger.plans.timeline import (
+    Timeline,
+    following,
+    latest,
+    previous,
+    running_count,
+    running_sum,
+)
 from touchledger.sources.files import InputFiles, file_path, split_start
+from touchledger.storage import Location, concurrently
 
-# A file that is read whole is held in memory a few times over.
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-# The size of a compressed file says little about that of its text.
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _LINES_PER_CHUNK = 64
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_records(
@@ -45,52 +45,29 @@ def read_records(
     patterns = [InputFiles.at(spark, path).pattern for path in paths]
     line_end = None if cr_ends_lines else "\n"
     lines = spark.read.text(patterns, lineSep=line_end, recursiveFileLookup=True)
-    texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
-    is_large = F.col("_metadata.file_size") > min(split_bytes(lines), MAX_WHOLE_FILE_BYTES)
-    is_large |= F.col("_metadata.file_name").rlike(_COMPRESSED)
-
-    records = _from_whole_files(texts.where(~is_large), delimiter, read_header, cr_ends_lines)
-    if lines.where(is_large).isEmpty():
-        return records
-    return records.unionByName(_from_chunks(lines.where(is_large), delimiter, read_header))
-
-
-def _from_whole_files(
-    texts: DataFrame, delimiter: str, read_header: Callable[[Column], Column], cr_ends_lines: bool
-) -> DataFrame:
-    value, records = F.col("value"), F.col("records")
-    # Spark's line reader drops a byte-order mark, and a file's size should not change its content.
-    unmarked = F.when(value.startswith(_BYTE_ORDER_MARK), F.substr(value, F.lit(2)))
-    text = F.make_valid_utf8(unmarked.otherwise(value))
-    for line_end in ("\r\n", "\r") if cr_ends_lines else ():
-        text = F.replace(text, F.lit(line_end), F.lit("\n"))
-    after_header = F.posexplode(F.slice(records, 2, F.size(records)))
-    return (
-        texts.select(file_path().alias("file"), split_records(text, delimiter).alias("records"))
-        .withColumn("header", read_header(F.get(records, 0)))
-        .select("file", "header", after_header.alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
-    )
-
-
-def _from_chunks(
-    lines: DataFrame, delimiter: str, read_header: Callable[[Column], Column]
-) -> DataFrame:
     chunks = materialize(_outlined_chunks(lines, delimiter))
     places = materialize(_place_chunks(chunks.drop("text")))
 
     pieces = _pieces(F.col("starts_inside"), delimiter)
     inner_pieces = F.slice(pieces, 2, F.greatest(F.col("pieces") - 2, F.lit(0)))
     inner = (
-        chunks.join(as_lookup(places.drop("first", "last")), ["file", "chunk"])
+        chunks.join(places.drop("first", "last"), ["file", "chunk"])
         .select("file", "first_no", F.posexplode(inner_pieces).alias("offset", "record"))
         .select("file", (F.col("first_no") + F.col("offset") + 1).alias("record_no"), "record")
     )
-    edges = _edge_records(places)
+    edges = materialize(_edge_records(places, _cut_short(places, cr_ends_lines)))
     headers = edges.where(F.col("record_no") == 0).select(
         "file", read_header(F.col("record")).alias("header")
     )
-    return inner.union(edges.where(F.col("record_no") > 0)).join(as_lookup(headers), "file")
+    return inner.union(edges.where(F.col("record_no") > 0)).join(headers, "file")
+
+
+def _cut_short(places: DataFrame, cr_ends_lines: bool) -> list[str]:
+    """The files that stop inside quotes without a line end, which a line reader cannot tell."""
+    files = [row.file for row in places.where("stops_inside").select("file").collect()]
+    last_bytes = concurrently(lambda file: Location(places.sparkSession, file).last_byte(), files)
+    line_ends = b"\r\n" if cr_ends_lines else b"\n"
+    return [file for file, byte in zip(files, last_bytes, strict=True) if byte not in line_ends]
 
 
 def _pieces(starts_inside: Column, delimiter: str) -> Column:
@@ -139,7 +116,7 @@ def _place_chunks(outlines: DataFrame) -> DataFrame:
     records_ended = outline["pieces"] - ends_inside.cast("int")
     placed = (
         Timeline.of(outlines, ["file"], ["chunk"])
-        .scan(flips=running_count(opens & ~stays_open))
+        .scan(flips=running_count(opens & ~stays_open), followed=following(F.lit(True)))
         .scan(settled=latest(F.when(opens == stays_open, opens != odd_flips)))
         .scan(starts_inside=previous(ends_inside))
         .scan(ended=running_sum(records_ended))
@@ -148,19 +125,23 @@ def _place_chunks(outlines: DataFrame) -> DataFrame:
         "file",
         "chunk",
         "starts_inside",
+        (ends_inside & F.col("followed").isNull()).alias("stops_inside"),
         (F.col("ended") - records_ended).alias("first_no"),
         *(outline[name].alias(name) for name in ("pieces", "first", "last")),
     )
 
 
-def _edge_records(places: DataFrame) -> DataFrame:
+def _edge_records(places: DataFrame, cut_short: list[str]) -> DataFrame:
     """Join the first and last pieces of all chunks into whole records."""
     first = F.substr("first", F.when(F.col("starts_inside"), 2).otherwise(1))
     is_last, pieces = F.col("is_last"), F.col("pieces")
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"]
+    ends_file = F.col("stops_inside") & ((is_last == 1) | (pieces == 1))
+    surplus = (ends_file & F.col("file").isin(cut_short)).cast("int")
     return (
         places.select("*", F.posexplode(F.array(first, "last")).alias("is_last", "piece"))
         .where(is_last < pieces)
+        .withColumn("piece", F.left("piece", F.length("piece") - surplus))
         .groupBy("file", (F.col("first_no") + is_last * (pieces - 1)).alias("record_no"))
         .agg(F.array_join(in_order, "").alias("record"))
     )

@@ -7,9 +7,14 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cache
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The stores that Python code in a task reaches without Hadoop's native library.
+TASK_SCHEMES = ("file:", "s3:", "s3a:", "gs:")
+
 _COPY_BUFFER_BYTES = 1 << 20
 _CONCURRENT_REQUESTS = 32
 
@@ -20,6 +25,20 @@ def concurrently(request: Callable, *arguments: Iterable) -> list:
         return list(pool.map(request, *arguments))
 
 
+def open_in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an absolute path, for code that has no Spark session."""
+    scheme, host, path = re.fullmatch(r"(?s)(?:(\w+):)?(?://([^/]*))?(.*)", address).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), path
+    store, root = _remote_store(f"{'s3' if scheme == 's3a' else scheme}://{host}")
+    return store, root.rstrip("/") + path
+
+
+@cache
+def _remote_store(address: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(address)
+
+
 class Location:
     """A file or folder, handled through the Hadoop file system that its scheme selects."""
 
@@ -85,6 +104,21 @@ class Location:
         with closing(self._store.open(self._native)) as source:
             return self.spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
 
+    def last_byte(self) -> int:
+        """The last byte of a file that is not empty, after any decompression."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+        codec, streams = codecs.getCodec(self._native), jvm.org.apache.commons.io.IOUtils
+        if codec is None:
+            with closing(self._store.open(self._native)) as source:
+                source.seek(self._store.getFileStatus(self._native).getLen() - 1)
+                return source.read()
+        with closing(codec.createInputStream(self._store.open(self._native))) as source:
+            size = streams.consume(source)
+        with closing(codec.createInputStream(self._store.open(self._native))) as source:
+            streams.skipFully(source, size - 1)
+            return source.read()
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
@@ -129,20 +163,29 @@ class Location:
         return joined
 
 
-class NewFolder(Location):
-    """A uniquely named folder that this run creates. No other location can be removed.
+class OwnLocation(Location):
+    """A file or folder that this run created. No other location can be removed."""
+
+    def remove(self) -> None:
+        self._store.delete(self._native, True)
+        self._store.cancelDeleteOnExit(self._native)
+
+
+class NewFile(OwnLocation):
+    """A small text file, written where nothing was before."""
+
+    def __init__(self, place: Location, text: str):
+        super().__init__(place.spark, place.path)
+        self.write_text(text)
+
 
-    Used in a ``with`` block, it is removed when the block ends.
-    """
+class NewFolder(OwnLocation):
+    """A uniquely named folder. Used in a ``with`` block, it is removed when the block ends."""
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
         self.make_folder()
 
-    def remove(self) -> None:
-        self._store.delete(self._native, True)
-        self._store.cancelDeleteOnExit(self._native)
-
     def remove_on_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._store.deleteOnExit(self._native)
