@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.odd_warehouse import ENGINES
-from tests.support import hit, hit_table, moment, sale, search, tuples, write_log
+from tests.support import START, hit, hit_table, moment, sale, search, tuples, write_log
 from touchledger import ARRIVAL_ORDER, ReportFormat, Rules, attributed_purchases
 from touchledger.cli import main
+from touchledger.functions.times import DAY
 from touchledger.jobs import incremental
 from touchledger.jobs.reports import (
     daily_run_times,
@@ -22,6 +24,7 @@ from touchledger.jobs.reports import (
 )
 from touchledger.jobs.restatement import CHANGES, CREDITED_SALES, merge_hits
 from touchledger.operators.report import revenue_by_keyword
+from touchledger.plans.scratch import scratch_folder
 from touchledger.sinks.tables import TableSet
 from touchledger.sources.feeds import read_feed_records
 from touchledger.sources.tables import read_hits
@@ -69,13 +72,29 @@ def test_each_export_gets_a_report_of_its_own(any_spark, tmp_path):
     write_log(tmp_path / "b é/log.tsv", [sale(5, 9, ip="a"), search("too late", 8, ip="a")])
     write_log(tmp_path / "c/log.tsv", [])
     for _ in range(2):
-        summary = report_each_file(any_spark, str(tmp_path)).summaries
+        summary = tuples(report_each_file(any_spark, str(tmp_path)).summaries)
         assert [row[2:] for row in summary] == [(8, 3, 2), (2, 0, 0), (0, 0, 0)]
         assert [Path(row[1]).parent.name for row in summary] == ["a 1", "b é", "c"]
     reports = [report_lines(path) for path in sorted(tmp_path.glob("*/*.tab"))]
     assert reports == [SHOP_REPORT] * 2 + [[]] * 4
 
 
+def test_a_log_that_only_ends_like_a_report_is_read(spark, tmp_path):
+    write_log(tmp_path / "march.csv", SHOP_DAY)
+    for _ in range(2):
+        summary = report_each_file(spark, str(tmp_path), layout=ReportFormat(suffix=".csv"))
+        assert [row[2:] for row in summary.summaries.collect()] == [(8, 3, 2)]
+
+
+def test_report_jobs_leave_no_intermediate_tables(strained_spark, tmp_path):
+    write_log(tmp_path / "in/log.tsv", SHOP_DAY)
+    shared = scratch_folder(strained_spark, "marker").parent
+    before = {name for name in shared.names() if "code" not in name}
+    report_folder(strained_spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    report_as_of(hit_table(strained_spark, SHOP_DAY), [moment(9)], str(tmp_path / "out"))
+    assert {name for name in shared.names() if "code" not in name} == before
+
+
 def test_exports_that_share_a_folder_are_refused(spark, tmp_path):
     write_log(tmp_path / "1.tsv", [])
     write_log(tmp_path / "2.tsv", [])
@@ -131,6 +150,29 @@ def test_loads_add_up_despite_a_stop_and_repeats(spark, odd_warehouse, tmp_path,
     assert tuples(totals) == tuples(revenue_by_keyword(hits, rules, ARRIVAL_ORDER))
 
 
+def test_a_load_that_was_skipped_is_refused(spark, tmp_path):
+    hits = hit_table(spark, [hit(), search("a") | sale(1), sale(10), sale(100)])
+    assert all(incremental.take_load(hits.where(f"hit_seq = {n}"), str(tmp_path)) for n in (2, 4))
+    for skipped in (1, 3):
+        with pytest.raises(incremental.OutOfOrderError, match=f"from {skipped} to {skipped}"):
+            incremental.take_load(hits.where(f"hit_seq = {skipped}"), str(tmp_path))
+    assert not incremental.take_load(hits.where("hit_seq IN (2, 4)"), str(tmp_path))
+
+
+def test_restating_only_some_days_gives_the_batch_result(spark, tmp_path):
+    rng = random.Random(4)
+    times = [None, -START - 5, 10**11, *(rng.randrange(40 * DAY) for _ in range(60))]
+    log = [
+        rng.choice([search, sale, sale])(str(n + 1), rng.choice(times), ip=str(rng.randrange(12)))
+        for n in range(300)
+    ]
+    hits = hit_table(spark, log)
+    for first, last in ((1, 200), (201, 215), (216, 240), (230, 300)):
+        tables = merge_hits(hits.where(f"hit_seq BETWEEN {first} AND {last}"), str(tmp_path))
+        expected = attributed_purchases(hits.where(f"hit_seq <= {last}"))
+        assert tuples(tables.read(CREDITED_SALES)) == tuples(expected)
+
+
 def test_late_hits_are_merged_once(spark, tmp_path):
     on_time = [search("old", 0), sale(1, 10), sale(2, 30), sale(3, 30, ip="b")]
     late = [search("new", 20), search("only", 0, ip="b"), sale(4, 5), sale(5, 5, ip="c")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -14,8 +15,9 @@ from tests.support import tuples
 from touchledger.operators.report import rank_by_revenue
 from touchledger.plans.literals import literal_table
 from touchledger.rules import ReportFormat
+from touchledger.sinks.files import write_text_files
 from touchledger.sinks.reports import list_reports, publish_report, read_reports, write_report
-from touchledger.sinks.tables import TableSet, save_table, update_tables
+from touchledger.sinks.tables import KEPT_COMMITS, TableSet, save_table, update_tables
 from touchledger.storage import Location
 
 HEADER = b"Search Engine Domain\tSearch Keyword\tRevenue\n"
@@ -126,7 +128,8 @@ def test_upserts_keep_the_newest_row_across_merges(spark, tmp_path, monkeypatch)
 
 
 def test_a_stopped_update_changes_no_table(spark, tmp_path):
-    save_table(spark.range(2), str(tmp_path), "a")
+    with update_tables(spark, str(tmp_path)) as tables:
+        tables.replace("a", spark.range(2))
     with pytest.raises(KeyboardInterrupt), update_tables(spark, str(tmp_path)) as tables:
         tables.append("a", spark.range(5))
         tables.append("b", spark.range(5))
@@ -138,7 +141,8 @@ def test_a_stopped_update_changes_no_table(spark, tmp_path):
 def test_of_two_overlapping_updates_the_second_fails(spark, tmp_path):
     with pytest.raises(FileExistsError), update_tables(spark, str(tmp_path)) as slow:
         slow.replace("a", spark.range(1))
-        save_table(spark.range(2), str(tmp_path), "a")
+        with update_tables(spark, str(tmp_path)) as quick:
+            quick.replace("a", spark.range(2))
     assert TableSet(spark, str(tmp_path)).read("a").count() == 2
 
 
@@ -148,3 +152,50 @@ def test_a_rerun_replaces_a_partitioned_table(spark, tmp_path):
     stored = save_table(days.where("id > 1"), str(tmp_path), "t", ["day"])
     assert tuples(stored) == tuples(days.where("id > 1"))
     assert sorted(Path(f).parent.name for f in stored.inputFiles())[0] == "day=1970-01-03"
+
+    plain = spark.read.parquet(str(tmp_path / "t")).select("day", "id")
+    assert tuples(plain) == tuples(stored)
+    plan = plain.where("day = '1970-01-03'")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_an_empty_partitioned_table_can_be_read_by_anyone(spark, tmp_path):
+    save_table(spark.range(0).withColumn("day", F.lit(1)), str(tmp_path), "t", ["day"])
+    assert spark.read.parquet(str(tmp_path / "t")).columns == ["id", "day"]
+
+
+def test_parts_and_commits_stay_few_over_many_updates(spark, tmp_path):
+    for step in range(50):
+        row = literal_table(spark, [(step % 3, step)], "k int, v bigint")
+        with update_tables(spark, str(tmp_path)) as tables:
+            tables.append("log", row)
+            tables.accumulate("sums", row, {"v": "sum"})
+        assert len(visible(tmp_path / "_commits")) <= KEPT_COMMITS
+        assert all(len(visible(tmp_path / name)) <= 16 for name in ("log", "sums"))
+    assert tuples(tables.read("log").select("v")) == [(step,) for step in range(50)]
+    assert tuples(tables.read("sums")) == [(k, sum(range(k, 50, 3))) for k in range(3)]
+
+
+def test_the_files_of_an_earlier_application_are_never_removed(spark, tmp_path):
+    with update_tables(spark, str(tmp_path / "first")) as tables:
+        tables.replace("a", spark.range(1))
+    inherited = list(shutil.copytree(tmp_path / "first", tmp_path / "copy").rglob("*"))
+    for _ in range(KEPT_COMMITS + 1):
+        with update_tables(spark, str(tmp_path / "copy")) as tables:
+            tables.replace("a", spark.range(2))
+    assert all(path.exists() for path in inherited)
+
+
+def test_tasks_finish_many_files_and_replace_none(strained_spark, tmp_path):
+    number = F.col("id")
+    lines = strained_spark.range(3000).select(
+        F.when(number < 5, "small").otherwise("large").alias("file"),
+        number.alias("line_no"),
+        number.cast("string").alias("line"),
+    )
+    targets = {name: f"file:{tmp_path}/{name} é/out.gz" for name in ("small", "large")}
+    write_text_files(lines, targets)
+    with pytest.raises(Exception, match="FileExistsError"):
+        write_text_files(lines.where("line_no < 9"), targets)
+    content = [(tmp_path / f"{name} é/out.gz").read_text() for name in targets]
+    assert "".join(content).split() == list(map(str, range(3000)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -93,8 +95,7 @@ def test_running_totals_equal_the_batch_report(spark, tmp_path):
 
 def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
     feed = Feed(spark, tmp_path, KeywordRevenueStream)
-    stream = watch_hits(spark, str(feed.inbox), files_per_batch=1)
-    (query,) = feed.job().start(stream, processingTime="200 milliseconds")
+    (query,) = feed.job().start(feed.stream, processingTime="200 milliseconds")
     try:
         for row in (search("nano", 0), sale(99, 1)):
             feed.land([row])
@@ -143,6 +144,43 @@ def test_the_newest_report_follows_the_files(any_spark, tmp_path):
     ]
 
 
+def backdate(paths, days: float) -> None:
+    for path in paths:
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_hits_in_a_file_with_an_old_date_are_counted_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, KeywordRevenueStream)
+    feed.run([search("nano"), sale(1)])
+    seen = set(feed.inbox.iterdir())
+    feed.land([sale(99)])
+    backdate(set(feed.inbox.iterdir()) - seen, days=30)
+    assert feed.run([]) == feed.finish() == [("google.com", "nano", 2, 100)]
+
+
+def test_feed_files_count_in_order_of_name_whatever_their_dates(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", FolderReportStream(spark, str(tmp_path / "job"))
+    write_log(inbox / "1.tsv", [search("old"), sale(1)])
+    job.catch_up(watch_feed(spark, str(inbox)))
+    backdate([write_log(inbox / "3.tsv", [search("nano")])], days=30)
+    backdate([write_log(inbox / "4.tsv", [sale(99)])], days=31)
+    for _ in range(2):
+        job.catch_up(watch_feed(spark, str(inbox)))
+    assert tuples(job.result()) == [(1, "google.com", "nano", 99), (2, "google.com", "old", 1)]
+
+    write_log(inbox / "2.tsv", [sale(5)])
+    with pytest.raises(StreamingQueryException, match="2.tsv arrived after 4.tsv"):
+        job.catch_up(watch_feed(spark, str(inbox)))
+
+
+def test_a_finished_job_refuses_to_start_again(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SessionStream)
+    feed.land([hit(0)])
+    assert len(feed.finish()) == 1
+    with pytest.raises(RuntimeError, match="is finished"):
+        feed.run([hit(10**5)])
+
+
 def test_hours_close_on_time_and_wrong_clocks_lose_nothing(spark, tmp_path):
     feed = Feed(spark, tmp_path, HourlyEngineTrafficStream)
     ahead = search("future", 10**7, received_at=moment(2))

@@ -42,7 +42,7 @@ def read_settings(spark: SparkSession, path: str | None) -> tuple[Rules, ReportF
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a report beside an exported log, or beside each log under a folder."""
     result = report_each_file(spark, args.input, args.rules, args.layout, args.input_delimiter)
-    for row in result.summaries:
+    for row in result.summaries.orderBy("file").toLocalIterator():
         print(
             f"{row.report}: {row.hits_read} hits read, {row.sales_credited} sales credited "
             f"to {row.pairs_credited} pairs"

@@ -1,19 +1,20 @@
 """Arrival-order credit for a log that comes in loads, without reading any hit twice.
 
-All that a load needs from the past is each visitor's last touch and the totals so far. The steps
-here keep both in tables; the streaming jobs run the same steps once per batch.
+All that a load needs from the past is the last touch of those visitors who buy in it before they
+search. The streaming jobs run the same steps once per batch.
 """
 
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.commerce import cents
 from touchledger.operators.attribution import PAIR, VISITOR, credit_sales, touches_and_sales
-from touchledger.operators.hits import is_sale, is_touch
+from touchledger.operators.hits import is_touch
 from touchledger.plans.scratch import materialize, scratch_scope
 from touchledger.rules import DEFAULT_RULES, Rules
 from touchledger.sinks.tables import TableSet, TableUpdate, update_tables
@@ -22,37 +23,31 @@ log = logging.getLogger(__name__)
 
 LAST_TOUCHES = "last_touches"
 TOTALS = "totals"
-_LOADED_THROUGH = "loaded_through"
+_LOADS = "loads"
 
 
-def credit_load(events: DataFrame, tables: TableUpdate) -> DataFrame:
-    """Credit a load's sales, also to touches of earlier loads, and save its last touches."""
+class OutOfOrderError(ValueError):
+    """Hits came after later ones had been credited, so arrival-order credit cannot include them."""
+
+
+def credit_load(events: DataFrame, earlier_touches: DataFrame | None) -> DataFrame:
+    """Credit a load's sales, also to the touches that its visitors had before it."""
     known = events.withColumn("is_new", F.lit(True))
-    if LAST_TOUCHES in tables:
-        saved = tables.read(LAST_TOUCHES, matching=events.where(is_sale()))
-        saved = saved.withColumn("is_new", F.lit(False))
-        known = known.unionByName(saved, allowMissingColumns=True)
+    if earlier_touches is not None:
+        earlier = earlier_touches.withColumn("is_new", F.lit(False))
+        known = known.unionByName(earlier, allowMissingColumns=True)
     sales = credit_sales(known, ["is_new", "hit_seq"], touch_seq="hit_seq")
-
-    last = F.max(F.struct("hit_seq", *PAIR)).alias("touch")
-    touches = events.where(is_touch()).groupBy("ip").agg(last).select("ip", "touch.*")
-    tables.upsert(LAST_TOUCHES, touches, VISITOR)
     return sales.select("hit_seq", "ip", "touch_seq", *PAIR, "revenue")
 
 
 def add_to_totals(sales: DataFrame, tables: TableUpdate) -> None:
-    """Add credited sales to the saved totals. Only the pairs that they credit are rewritten."""
-    summed = [
-        F.sum("sales").alias("sales"),
+    """Add credited sales to the saved totals, without reading those."""
+    added = sales.groupBy(*PAIR).agg(
+        F.count("*").alias("sales"),
         F.sum("revenue").alias("revenue"),
-        F.max("last_sale_seq").alias("last_sale_seq"),
-    ]
-    each_sale = sales.withColumns({"sales": F.lit(1), "last_sale_seq": F.col("hit_seq")})
-    totals = each_sale.groupBy(*PAIR).agg(*summed)
-    if TOTALS in tables:
-        added = materialize(totals)
-        totals = added.unionByName(tables.read(TOTALS, matching=added)).groupBy(*PAIR).agg(*summed)
-    tables.upsert(TOTALS, totals, PAIR)
+        F.max("hit_seq").alias("last_sale_seq"),
+    )
+    tables.accumulate(TOTALS, added, {"sales": "sum", "revenue": "sum", "last_sale_seq": "max"})
 
 
 def read_totals(tables: TableSet) -> DataFrame:
@@ -63,23 +58,47 @@ def read_totals(tables: TableSet) -> DataFrame:
 def take_load(load: DataFrame, state_folder: str, rules: Rules = DEFAULT_RULES) -> bool:
     """Merge one load of hits into the saved state, and tell whether that changed it.
 
-    Loads must come in ``hit_seq`` order. The greatest ``hit_seq`` taken so far is committed with
-    the tables, and hits up to it are ignored. So a load can be given again, whether its earlier
-    run finished or stopped.
+    Loads must come in ``hit_seq`` order. The range of each is committed with the tables, and hits
+    within those ranges are ignored. So a load can be given again, whether its earlier run finished
+    or stopped. One that was skipped in favour of a later load raises :class:`OutOfOrderError`.
     """
     spark = load.sparkSession
     saved = TableSet(spark, state_folder)
-    loaded_through = saved.notes.get(_LOADED_THROUGH)
-    if loaded_through is not None:
-        load = load.where(F.col("hit_seq") > loaded_through)
-    (last_seq,) = load.agg(F.max("hit_seq")).first()
-    if last_seq is None and TOTALS in saved:
-        log.info("The load has no hits after %s", loaded_through)
+    taken = saved.notes.get(_LOADS, [])
+    is_new = F.col("hit_seq") > taken[-1][1] if taken else F.lit(True)
+    old_seq, new_seq = F.when(~is_new, F.col("hit_seq")), F.when(is_new, F.col("hit_seq"))
+    *old, first, last = load.agg(*(f(c) for c in (old_seq, new_seq) for f in (F.min, F.max))).first()
+    if old[0] is not None:
+        _require_taken(load, *old, taken)
+    if last is None and TOTALS in saved:
+        log.info("The load has no new hits")
         return False
 
     with scratch_scope(spark), update_tables(spark, state_folder) as tables:
-        events = materialize(touches_and_sales(load, rules).drop("hit_time"))
-        add_to_totals(credit_load(events, tables), tables)
-        tables.notes[_LOADED_THROUGH] = last_seq
-    log.info("Took the hits up to %s", last_seq)
+        _merge_load(materialize(touches_and_sales(load.where(is_new), rules).drop("hit_time")), tables)
+        tables.notes[_LOADS] = taken if last is None else [*taken, [first, last]]
+    log.info("Took the hits up to %s", last)
     return True
+
+
+def _require_taken(load: DataFrame, least: int, greatest: int, taken: list[list[int]]) -> None:
+    """Fail if one of the load's hits from ``least`` to ``greatest`` lies between taken ranges."""
+    for (_, after), (before, _) in pairwise([[None, least - 1], *taken]):
+        low, high = max(after + 1, least), min(before - 1, greatest)
+        if low <= high and not load.where(F.col("hit_seq").between(low, high)).isEmpty():
+            raise OutOfOrderError(
+                f"The hits from {low} to {high} were never taken, but later ones were. "
+                "Give the loads in order to a new state folder."
+            )
+
+
+def _merge_load(events: DataFrame, tables: TableUpdate) -> None:
+    earlier = None
+    if LAST_TOUCHES in tables:
+        openings = events.groupBy("ip").agg(F.min_by(is_touch(), "hit_seq").alias("is_touch"))
+        earlier = tables.read(LAST_TOUCHES, matching=openings.where("NOT is_touch"))
+    add_to_totals(credit_load(events, earlier), tables)
+
+    last = F.max(F.struct("hit_seq", *PAIR)).alias("touch")
+    touches = events.where(is_touch()).groupBy("ip").agg(last).select("ip", "touch.*")
+    tables.upsert(LAST_TOUCHES, touches, VISITOR)

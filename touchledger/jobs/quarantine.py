@@ -9,7 +9,7 @@ from touchledger.functions.delimited import TAB, is_well_quoted
 from touchledger.functions.text import clean, whole_number
 from touchledger.functions.times import is_dated
 from touchledger.plans.joins import as_lookup
-from touchledger.plans.scratch import materialize
+from touchledger.plans.scratch import materialize, scratch_scope
 from touchledger.sinks.tables import TableSet, update_tables
 from touchledger.sources.feeds import parse_feed_lines, read_feed_lines
 from touchledger.sources.tables import HIT_COLUMNS
@@ -48,12 +48,9 @@ def validate_feed(
     their place and reason, and everything else is stored in the twelve hit columns.
     """
     is_sound = F.col("reason").isNull()
-    records = materialize(
-        with_fault(read_feed_lines(spark, input_path), delimiter).withColumn(
-            "line", F.when(~is_sound, F.col("line"))
-        )
-    )
-    with update_tables(spark, output_folder) as tables:
+    with scratch_scope(spark), update_tables(spark, output_folder) as tables:
+        judged = with_fault(read_feed_lines(spark, input_path), delimiter)
+        records = materialize(judged.withColumn("line", F.when(~is_sound, F.col("line"))))
         tables.replace(ACCEPTED, records.where(is_sound).select(*HIT_COLUMNS))
         tables.replace(QUARANTINE, records.where(~is_sound).drop(*HIT_COLUMNS))
     return tables

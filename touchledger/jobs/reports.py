@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,21 +40,22 @@ from touchledger.operators.report import (
     sales_and_revenue,
     sum_by_pair,
 )
-from touchledger.plans.scratch import materialize
+from touchledger.plans.literals import literal_table
+from touchledger.plans.scratch import materialize, materialize_result, scratch_scope
 from touchledger.rules import DEFAULT_FORMAT, DEFAULT_RULES, ReportFormat, Rules
 from touchledger.sinks.reports import (
     PublishedReport,
     as_utc,
     publish_report,
     report_location,
+    report_names,
+    report_pattern,
     write_reports,
 )
 from touchledger.sources.exports import read_exports
 from touchledger.sources.feeds import read_feed
 from touchledger.sources.files import list_files
-from touchledger.storage import Location, concurrently
-
-log = logging.getLogger(__name__)
+from touchledger.storage import Location
 
 # The time of day, in UTC, of the scheduled run.
 DAILY_RUN_TIME = time(6, 0)
@@ -68,28 +69,30 @@ def report_folder(
     layout: ReportFormat = DEFAULT_FORMAT,
     order: Sequence[str] = TIME_ORDER,
     input_delimiter: str = TAB,
+    keep_rows: bool = False,
 ) -> PublishedReport:
-    """Read all feed files under a path as one log, and publish its keyword report."""
-    ranked = keyword_performance(read_feed(spark, input_path, input_delimiter), rules, order)
-    return publish_report(ranked, output_folder, layout)
-
+    """Read all feed files under a path as one log, and publish its keyword report.
 
-class FileSummary(NamedTuple):
-    """Where one log's report went, and the counters of its run."""
-
-    file: str
-    report: str
-    hits_read: int
-    sales_credited: int
-    pairs_credited: int
+    Intermediate tables are removed, unless ``keep_rows`` asks for the report as a DataFrame too.
+    """
+    with nullcontext() if keep_rows else scratch_scope(spark):
+        ranked = keyword_performance(read_feed(spark, input_path, input_delimiter), rules, order)
+        report = publish_report(ranked, output_folder, layout)
+    return report if keep_rows else replace(report, rows=None)
 
 
 @dataclass(frozen=True)
 class FileReports:
-    """The ``rows`` of all reports, each with the ``file`` it is about, and a summary per file."""
+    """What :func:`report_each_file` did.
 
-    rows: DataFrame
-    summaries: list[FileSummary]
+    Attributes:
+        summaries: per ``file``, its ``report``, ``hits_read``, ``sales_credited`` and
+            ``pairs_credited``.
+        rows: if asked for, the rows of all reports, each with the ``file`` that it is about.
+    """
+
+    summaries: DataFrame
+    rows: DataFrame | None = None
 
 
 def report_each_file(
@@ -98,50 +101,56 @@ def report_each_file(
     rules: Rules = DEFAULT_RULES,
     layout: ReportFormat = DEFAULT_FORMAT,
     input_delimiter: str = TAB,
+    keep_rows: bool = False,
 ) -> FileReports:
     """Write a report beside an exported log, or beside every log under a folder.
 
     Each file is a log of its own, in a folder of its own. Columns are bound by header and sales
     are credited in file order, so the logs need no times. All files go through one Spark plan.
+    Intermediate tables are removed, unless ``keep_rows`` asks for the reports as a DataFrame too.
     """
-    logs = [path for path in list_files(spark, input_path) if not path.endswith(layout.suffix)]
-    if not logs:
+    targets = _beside_each_log(list_files(spark, input_path), layout)
+    if not targets:
         raise FileNotFoundError(f"No logs under {input_path}")
-    if len({path.rpartition("/")[0] for path in logs}) < len(logs):
+
+    def publish() -> FileReports:
+        hits = (
+            read_exports(spark, [input_path], input_delimiter)
+            .where(~F.col("file").rlike(report_pattern(layout)))
+            .withColumnRenamed("record_no", "hit_seq")
+        )
+        # Other hits stay as nulls, which take no room, so that counting needs no second read.
+        event = F.when(is_touch() | is_sale(), F.struct("hit_seq", "ip", *PAIR, "revenue"))
+        parsed = materialize(parse_hits(hits, rules).select("file", event.alias("event")))
+        events = parsed.where(F.col("event").isNotNull()).select("file", "event.*")
+        sales = credit_sales(events, ARRIVAL_ORDER, visitor=["file", "ip"])
+        ranked = rank_by_revenue(sales.groupBy("file", *PAIR).agg(*sales_and_revenue()), "file")
+        write_reports(ranked, "file", targets, layout)
+        return FileReports(_summarize(targets, parsed, ranked), ranked.drop("sales"))
+
+    if keep_rows:
+        return publish()
+    return FileReports(materialize_result(spark, lambda: publish().summaries))
+
+
+def _beside_each_log(paths: Sequence[str], layout: ReportFormat) -> dict[str, str]:
+    """For each file that is not itself a report, where its report goes. All get one new name."""
+    is_report = re.compile(report_pattern(layout)).search
+    folders = {path: path.rpartition("/")[0] for path in paths if not is_report(path)}
+    if len(set(folders.values())) < len(folders):
         raise ValueError("Each log needs a folder of its own, to tell whose report is whose")
+    used = {path.rpartition("/")[2] for path in paths}
+    name = next(name for name in report_names(layout) if name not in used)
+    return {path: f"{folder}/{name}" for path, folder in folders.items()}
+
 
-    hits = (
-        read_exports(spark, [input_path], input_delimiter)
-        .where(~F.col("file").endswith(layout.suffix))
-        .withColumnRenamed("record_no", "hit_seq")
+def _summarize(targets: Mapping[str, str], hits: DataFrame, ranked: DataFrame) -> DataFrame:
+    read = hits.groupBy("file").agg(F.count("*").alias("hits_read"))
+    credited = ranked.groupBy("file").agg(
+        F.sum("sales").alias("sales_credited"), F.count("*").alias("pairs_credited")
     )
-    # Other hits stay as nulls, which take no room, so that counting needs no second read.
-    event = F.when(is_touch() | is_sale(), F.struct("hit_seq", "ip", *PAIR, "revenue"))
-    parsed = materialize(parse_hits(hits, rules).select("file", event.alias("event")))
-    events = parsed.where(F.col("event").isNotNull()).select("file", "event.*")
-    sales = credit_sales(events, ARRIVAL_ORDER, visitor=["file", "ip"])
-    ranked = rank_by_revenue(sales.groupBy("file", *PAIR).agg(*sales_and_revenue()), "file")
-
-    beside = concurrently(lambda path: report_location(Location(spark, path).parent, layout), logs)
-    targets = dict(zip(logs, beside, strict=True))
-    write_reports(ranked, "file", targets, layout)
-    return FileReports(ranked.drop("sales"), _summarize(targets, parsed, ranked))
-
-
-def _summarize(
-    targets: Mapping[str, Location], hits: DataFrame, ranked: DataFrame
-) -> list[FileSummary]:
-    one, none = F.lit(1), F.lit(0)
-    counts = hits.select("file", one, none, none).union(ranked.select("file", none, "sales", one))
-    by_file = counts.toDF("file", "hits", "sales", "pairs").groupBy("file").sum().collect()
-    counters = {file: numbers for file, *numbers in by_file}
-    summaries = [
-        FileSummary(file, report.path, *counters.get(file, (0, 0, 0)))
-        for file, report in targets.items()
-    ]
-    for file, _, *numbers in summaries:
-        log.info("%s: %d hits read, %d sales credited to %d pairs", file, *numbers)
-    return summaries
+    files = literal_table(hits.sparkSession, list(targets.items()), "file string, report string")
+    return files.join(read, "file", "left").join(credited, "file", "left").fillna(0)
 
 
 def daily_run_times(last_receipt: datetime, runs: int) -> list[datetime]:
@@ -166,13 +175,14 @@ def report_as_of(
     """
     folder = Location(hits.sparkSession, output_folder)
     targets = {str(as_utc(run)): report_location(folder, layout, run) for run in run_times}
-    due = {run: target for run, target in targets.items() if not target.exists()}
+    due = {run: target.qualified for run, target in targets.items() if not target.exists()}
     if due:
         received = {run: F.col("received_at") < F.lit(run).cast("timestamp_ntz") for run in due}
         events = touches_and_sales(hits.where(received[max(due)]), rules, "received_at")
         readings = {run: Reading.of_events(in_time) for run, in_time in received.items()}
-        sales = credit_readings(events, readings, "run")
-        write_reports(rank_by_revenue(sum_by_pair(sales, "run"), "run"), "run", due, layout)
+        with scratch_scope(hits.sparkSession):
+            sales = credit_readings(events, readings, "run")
+            write_reports(rank_by_revenue(sum_by_pair(sales, "run"), "run"), "run", due, layout)
     return [target.path for target in targets.values()]
 
 
@@ -211,7 +221,7 @@ def report_by_rule_set(
     ranked = rank_by_revenue(sum_by_pair(sales, "rule_set"), "rule_set")
     folder = Location(hits.sparkSession, output_folder)
     targets = {
-        name: report_location(folder / f"rule_set={quote(name, safe='')}", layout)
+        name: report_location(folder / f"rule_set={quote(name, safe='')}", layout).qualified
         for name in rule_sets
     }
     write_reports(ranked, "rule_set", targets, layout)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchledger.functions.times import DAY, is_dated
 from touchledger.operators.attribution import (
     EVENT_COLUMNS,
     PAIR,
@@ -14,13 +15,13 @@ from touchledger.operators.attribution import (
     touches_and_sales,
 )
 from touchledger.operators.hits import is_sale, is_touch
-from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize, scratch_scope
 from touchledger.plans.timeline import Timeline, latest, previous
 from touchledger.rules import DEFAULT_RULES, Rules
 from touchledger.sinks.tables import TableSet, TableUpdate, update_tables
 
 EVENTS = "events"
+ACTIVE_DAYS = "active_days"
 CREDITED_SALES = "credited_sales"
 CHANGES = "changes"
 
@@ -28,14 +29,17 @@ CHANGES = "changes"
 def merge_events(events: DataFrame, tables: TableUpdate) -> None:
     """Merge touches and sales, of any age, into the stored ones and restate what they affect.
 
-    Only the visitors among ``events`` are looked at again. One pass over their hits finds each
-    sale's touch with and without the new events, and only the sales where the two differ are
+    Only the days of a visitor that ``events`` can affect are read again. One pass over them finds
+    each sale's touch with and without the new events, and only the sales where the two differ are
     written. Events that are already stored are ignored.
     """
     is_new, touch, old_touch = F.col("is_new"), F.col("touch"), F.col("old_touch")
-    known = events.withColumn("is_new", F.lit(True))
+    known = events.withColumns({"day": _day(F.col("hit_time")), "is_new": F.lit(True)})
+    new_days = materialize(known.groupBy("ip", "day").agg(F.max(is_touch()).alias("has_touch")))
     if EVENTS in tables:
-        history = tables.read(EVENTS).join(as_lookup(events.select("ip").distinct()), "ip", "semi")
+        days = materialize(_days_to_restate(new_days, tables.read(ACTIVE_DAYS, matching=new_days)))
+        dates = [day for (day,) in days.select("day").distinct().collect()]
+        history = tables.read(EVENTS, matching=days).where(F.col("day").isin(dates))
         known = known.unionByName(history.withColumn("is_new", F.lit(False)))
 
     own = F.when(is_touch(), F.struct(F.col("hit_seq").alias("touch_seq"), *PAIR))
@@ -49,11 +53,42 @@ def merge_events(events: DataFrame, tables: TableUpdate) -> None:
         .rows.where(~F.col("hit_seq").eqNullSafe(F.col("seq_before")))
         .where(is_new | (is_sale() & ~touch.eqNullSafe(old_touch)))
     )
-    tables.append(EVENTS, affected.where(is_new).select(*EVENT_COLUMNS))
+    added = affected.where(is_new).select(*EVENT_COLUMNS, "day")
+    tables.append(EVENTS, added, key=["ip", "day"], order=["day"])
+    tables.append(ACTIVE_DAYS, new_days, VISITOR)
     tables.replace(CHANGES, _changes(affected.where(is_sale() & touch.isNotNull())))
     tables.upsert(CREDITED_SALES, tables.read(CHANGES).select(*SALE_COLUMNS), ["hit_seq"])
 
 
+def _day(hit_time: Column) -> Column:
+    """A number that rises with time order. Undated times share three, so there are under 50,000."""
+    beyond = F.when(hit_time > 0, 1 << 20).when(hit_time <= 0, -1).otherwise(-2)
+    return F.when(is_dated(hit_time), F.floor(hit_time / DAY)).otherwise(beyond).cast("int")
+
+
+def _days_to_restate(new_days: DataFrame, stored_days: DataFrame) -> DataFrame:
+    """Around each day with new events, its visitor's days out to a stored touch on either side.
+
+    The touch before tells who held the credit until then. Beyond the touch after, nothing changes.
+    """
+    days = (
+        stored_days.withColumn("is_new", F.lit(False))
+        .unionByName(new_days.withColumns({"has_touch": F.lit(None), "is_new": F.lit(True)}))
+        .groupBy("ip", "day")
+        .agg(F.max("has_touch").alias("has_touch"), F.max("is_new").alias("is_new"))
+    )
+    mark = F.when(F.col("is_new") | F.col("has_touch"), F.col("is_new"))
+
+    def nearest_is_new(order: Column) -> Column:
+        passed = Window.partitionBy("ip").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(mark, ignorenulls=True).over(passed)
+
+    leads_up = F.col("has_touch") & nearest_is_new(F.desc("day"))
+    needed = F.col("is_new") | nearest_is_new(F.asc("day")) | leads_up
+    stored = days.withColumn("needed", needed).where(F.col("has_touch").isNotNull())
+    return stored.where("needed").select("ip", "day")
+
+
 def _changes(sales: DataFrame) -> DataFrame:
     stored = F.when(~F.col("is_new"), F.col("old_touch"))
     kind = (

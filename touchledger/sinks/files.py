@@ -2,42 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
-from touchledger.storage import Location, NewFolder, concurrently
+from touchledger.plans.shipping import ship_package
+from touchledger.storage import TASK_SCHEMES, Location, NewFolder, concurrently, open_in_task
 
 
-def _part_order(name: str) -> tuple[int, int]:
-    """The task and file counters in a name like ``part-00012-<job id>.c003.txt``."""
-    return int(name.split("-")[1]), int(name.split(".")[-2].removeprefix("c"))
-
-
-def _assemble(folder: Location, target: Location) -> None:
-    parts = sorted((name for name in folder.names() if name.startswith("part-")), key=_part_order)
-    folder.concatenate(parts).move_to(target)
-
-
-def write_text_files(
-    lines: DataFrame, targets: Mapping[str, Location], line_end: str = "\n"
-) -> None:
-    """Write rows of ``file``, ``line_no`` and ``line`` to the target that ``file`` names.
+def write_text_files(lines: DataFrame, targets: Mapping[str, str], line_end: str = "\n") -> None:
+    """Write rows of ``file``, ``line_no`` and ``line`` to the qualified path that ``file`` names.
 
     Lines are sorted and written by many tasks, however they are spread over the files. The parts
-    are then joined, and each file is moved into place only once it is whole. All targets must be
-    on one file system, and each needs at least one line.
+    are then joined, and each file is moved into place only once it is whole. Tasks do that too if
+    there are several files, except on stores that only Hadoop reaches, such as HDFS, which joins
+    and moves files without copying. All targets must be on one store, and each needs a line.
     """
     if not targets:
         return
-    file_numbers = literal_table(
-        lines.sparkSession, list(enumerate(targets)), "file_no int, file string"
-    )
-    in_order = lines.join(as_lookup(file_numbers), "file").orderBy("file_no", "line_no")
-    with NewFolder(next(iter(targets.values())).parent, "_staging") as staging:
+    spark = lines.sparkSession
+    numbered = [(number, *target) for number, target in enumerate(targets.items())]
+    files = literal_table(spark, numbered, "file_no int, file string, target string")
+    in_order = lines.join(files, "file").orderBy("file_no", "line_no")
+    with NewFolder(Location(spark, numbered[0][-1]).parent, "_staging") as staging:
         writer = in_order.select("file_no", "line").write.partitionBy("file_no")
         writer.mode("append").text(staging.path, compression="none", lineSep=line_end)
-        folders = (staging / f"file_no={file_no}" for file_no in range(len(targets)))
-        concurrently(_assemble, folders, targets.values())
+        if len(targets) > 1 and staging.qualified.startswith(TASK_SCHEMES):
+            _finish_in_tasks(files, staging.qualified)
+        else:
+            folders = (staging / f"file_no={file_no}" for file_no in range(len(targets)))
+            concurrently(_finish_through_hadoop, folders, targets.values())
+
+
+def _parts(names: Iterable[str]) -> list[str]:
+    """Names like ``part-00012-<job id>.c003.txt``, by their task and file counters."""
+
+    def counters(name: str) -> tuple[int, int]:
+        return int(name.split("-")[1]), int(name.split(".")[-2].removeprefix("c"))
+
+    return sorted((name for name in names if name.startswith("part-")), key=counters)
+
+
+def _finish_through_hadoop(folder: Location, target: str) -> None:
+    folder.concatenate(_parts(folder.names())).move_to(Location(folder.spark, target))
+
+
+def _finish_in_tasks(files: DataFrame, staging: str) -> None:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                _finish_through_arrow(staging, f"file_no={file['file_no']}", file["target"])
+            yield batch
+
+    ship_package(files.sparkSession)
+    files.mapInArrow(finish, files.schema).write.format("noop").mode("append").save()
+
+
+def _finish_through_arrow(staging: str, name: str, target: str) -> None:
+    """Safe to repeat: a marker tells a target that an earlier attempt moved from a foreign one."""
+    (store, staging), (_, target) = open_in_task(staging), open_in_task(target)
+    folder = f"{staging}/{name}"
+    names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(folder))]
+    if store.get_file_info(target).type != fs.FileType.NotFound:
+        if "_moving" in names:
+            return
+        raise FileExistsError(target)
+    whole, *more = parts = [f"{folder}/{part}" for part in _parts(names)]
+    if more:
+        whole = f"{folder}/joined-{uuid.uuid4().hex}"
+        with store.open_output_stream(whole) as sink:
+            for part in parts:
+                with store.open_input_stream(part) as source:
+                    shutil.copyfileobj(source, sink)
+    store.open_output_stream(f"{folder}/_moving").close()
+    store.create_dir(target.rpartition("/")[0])
+    store.move(whole, target)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -22,15 +24,16 @@ log = logging.getLogger(__name__)
 
 # A report's name is its UTC run time in this form, followed by the format's suffix.
 RUN_TIME_FORMAT = "%Y-%m-%d_%H-%M-%S"
+_RUN_TIME_PATTERN = r"\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d"
 
 
 @dataclass(frozen=True)
 class PublishedReport:
-    """Where a report went, how many rows it holds, and those rows."""
+    """Where a report went, how many rows it holds, and those rows while they can be read."""
 
     path: str
     row_count: int
-    rows: DataFrame
+    rows: DataFrame | None
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -38,25 +41,33 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def report_names(layout: ReportFormat, run_time: datetime | None = None) -> Iterator[str]:
+    """The name of a run's report, by default of a run now, and those of the seconds after it."""
+    moment = as_utc(run_time or datetime.now(timezone.utc))
+    for seconds in itertools.count():
+        yield (moment + timedelta(seconds=seconds)).strftime(RUN_TIME_FORMAT) + layout.suffix
+
+
+def report_pattern(layout: ReportFormat) -> str:
+    """Matches the end of a path whose file has a report's whole name, in Python and in Spark."""
+    return f"/{_RUN_TIME_PATTERN}{re.escape(layout.suffix)}$"
+
+
 def report_location(
     folder: Location, layout: ReportFormat = DEFAULT_FORMAT, run_time: datetime | None = None
 ) -> Location:
     """The file for a run's report. Without a run time, the first unused second from now on."""
-    moment = as_utc(run_time or datetime.now(timezone.utc))
-    while True:
-        location = folder / (moment.strftime(RUN_TIME_FORMAT) + layout.suffix)
-        if run_time or not location.exists():
-            return location
-        moment += timedelta(seconds=1)
+    places = (folder / name for name in report_names(layout, run_time))
+    return next(place for place in places if run_time or not place.exists())
 
 
 def write_reports(
     ranked: DataFrame,
     key: str,
-    targets: Mapping[str, Location],
+    targets: Mapping[str, str],
     layout: ReportFormat = DEFAULT_FORMAT,
 ) -> None:
-    """Write one report per value of the column ``key``; a value without rows gets the header."""
+    """Write a report to a qualified path per value of ``key``. One without rows is its header."""
     header = join_fields([F.lit(heading) for heading in layout.header], layout.delimiter)
     headers = literal_table(ranked.sparkSession, [[name] for name in targets], "file string")
     lines = headers.select("file", F.lit(0).alias("line_no"), header.alias("line")).union(
@@ -64,12 +75,12 @@ def write_reports(
     )
     write_text_files(lines, targets, layout.line_end)
     for target in targets.values():
-        log.info("Published %s", target.path)
+        log.info("Published %s", target)
 
 
 def write_report(ranked: DataFrame, path: str, layout: ReportFormat = DEFAULT_FORMAT) -> None:
     """Write ranked totals to a file that must not exist yet."""
-    target = Location(ranked.sparkSession, path)
+    target = Location(ranked.sparkSession, path).qualified
     write_reports(ranked.withColumn("report", F.lit(path)), "report", {path: target}, layout)
 
 
@@ -92,7 +103,8 @@ def list_reports(
 ) -> list[str]:
     """The paths of a folder's reports, oldest first."""
     location = Location(spark, folder)
-    return [f"{location.path}/{name}" for name in location.names() if name.endswith(layout.suffix)]
+    paths = (f"{location.path}/{name}" for name in location.names())
+    return [path for path in paths if re.search(report_pattern(layout), path)]
 
 
 def read_reports(

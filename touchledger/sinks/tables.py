@@ -1,19 +1,21 @@
-"""Parquet tables that a job updates together, exactly once.
+"""Parquet tables for jobs: plain ones that any reader can use, and state that changes at once.
 
-Plain Parquet has no upsert, and overwriting a folder loses it if the run stops halfway. So a run
-writes its rows to new folders and then adds one small file that lists the folders in force::
+Plain Parquet has no upsert, and overwriting a folder loses it if the run stops halfway. So a job
+writes its state to new folders and then adds one small file that lists the folders in force::
 
     _commits/000000000002.json      the newest file describes all the tables
     totals/part-<id>/...            rows, never changed once written
 
-A run that stops before that file exists has changed nothing. Folders that the newest file does
-not list are never read again; removing them is left to whoever owns the storage.
+A run that stops before that file exists has changed nothing. A running application removes the
+parts and commits that it wrote itself once they are outdated. It never deletes those of an earlier
+one: whatever the newest commit does not list is not read again, and its owner may remove it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -24,21 +26,34 @@ from pyspark.sql.types import StructType
 
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import scratch_folder
-from touchledger.storage import Location, NewFolder
+from touchledger.storage import Location, NewFile, NewFolder, OwnLocation
 
-# So many upserted parts are merged into one, and so many merged parts into one again, and so on.
-# After n upserts a row has been rewritten about log(n) times, and few parts are left to read.
+# So many added parts are merged into one, and so many merged parts into one again, and so on.
+# After n additions a row has been rewritten about log(n) times, and few parts are left to read.
 PARTS_PER_MERGE = 8
+# Readers may still be at work on so many of the latest commits.
+KEPT_COMMITS = 3
+# Up to so many keys are collected and looked up in the files' indexes. More are found by a scan.
+MAX_INDEXED_KEYS = 10_000
+
+_KEY_HASH = "_key_hash"
+_ROWS_PER_PAGE = 64
 
 
 @dataclass
 class _Table:
-    """A table's entry in a commit. Parts are listed oldest first."""
+    """A table's entry in a commit. Parts are listed oldest first, and sorted by their key's hash.
+
+    ``combine`` says what becomes of rows with one key: all stay if it is none, the newest stays if
+    it is empty, and otherwise it names the aggregate function of each other column.
+    """
 
     schema: dict
     key: list[str] = field(default_factory=list)
+    combine: dict[str, str] | None = None
+    order: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
-    upserts: int = 0
+    additions: int = 0
 
 
 class TableSet:
@@ -63,77 +78,154 @@ class TableSet:
         return self._read_parts(name, self._tables[name].parts, matching)
 
     def _read_parts(self, name: str, parts: list[str], matching: DataFrame | None) -> DataFrame:
-        key, schema = self._tables[name].key, StructType.fromJson(self._tables[name].schema)
+        table = self._tables[name]
+        schema = StructType.fromJson(table.schema)
+        reader = self._spark.read.schema(StructType(schema.fields[:]).add(_KEY_HASH, "long"))
         paths = [f"{self._folder.pattern}/{name}/{part}" for part in parts]
-        reader = self._spark.read.schema(schema)
-        if not key:
-            return reader.parquet(*paths).select(schema.names)
-
+        has_versions = table.combine == {} and len(paths) > 1
         versions = (reader.parquet(p).withColumn("_part", F.lit(n)) for n, p in enumerate(paths))
-        rows = reduce(DataFrame.union, versions)
+        rows = reduce(DataFrame.union, versions) if has_versions else reader.parquet(*paths)
         if matching is not None:
-            rows = rows.join(as_lookup(matching.select(key).distinct()), key, "semi")
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(key).orderBy(F.desc("_part"))
+            rows = _with_keys(rows, as_lookup(matching.select(table.key).distinct()))
+        if has_versions:
+            newest_first = Window.partitionBy(table.key).orderBy(F.desc("_part"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        elif table.combine:
+            totals = (
+                F.call_function(function, F.col(column)).cast(schema[column].dataType).alias(column)
+                for column, function in table.combine.items()
+            )
+            rows = rows.groupBy(table.key).agg(*totals)
         return rows.select(schema.names)
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    hashes = keys.select(F.xxhash64(*keys.columns)).take(MAX_INDEXED_KEYS + 1)
+    if len(hashes) <= MAX_INDEXED_KEYS:
+        listed = ", ".join(f"{value}L" for (value,) in hashes)
+        rows = rows.where(f"{_KEY_HASH} IN ({listed or 'NULL'})")
+    return rows.join(keys, keys.columns, "semi")
+
+
 class TableUpdate(TableSet):
     """Changes to a :class:`TableSet` that only this object sees until they are committed."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._written: list[OwnLocation] = []
+
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        part = self._write_part(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), parts=[part])
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue()))
-        table.parts.append(self._write_part(name, rows))
+        self._tables.pop(name, None)
+        self._add(name, rows)
+
+    def append(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> None:
+        """Add rows. A ``key`` need not be unique; it and filters on ``order`` find rows quickly."""
+        self._add(name, rows, key=list(key), order=list(order))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, one per key, in place of any stored rows with the same keys."""
-        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(key)))
-        table.parts.append(self._write_part(name, rows))
-        table.upserts += 1
-        span = PARTS_PER_MERGE
-        while table.upserts % span == 0:
-            merged = self._read_parts(name, table.parts[-PARTS_PER_MERGE:], matching=None)
-            table.parts[-PARTS_PER_MERGE:] = [self._write_part(name, merged)]
-            span *= PARTS_PER_MERGE
+        self._add(name, rows, key=list(key), combine={})
+
+    def accumulate(self, name: str, rows: DataFrame, functions: Mapping[str, str]) -> None:
+        """Add rows whose columns merge with stored ones by ``functions``; the rest are the key."""
+        key = [column for column in rows.columns if column not in functions]
+        self._add(name, rows, key=key, combine=dict(functions))
 
     def commit(self) -> None:
         """Show the changes to all readers. Fails if another update was committed meanwhile."""
         self._commit_no += 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
         commit = {"number": self._commit_no, "tables": tables, "notes": self.notes}
-        (self._folder / f"_commits/{self._commit_no:012d}.json").write_text(json.dumps(commit))
+        record = NewFile(self._folder / f"_commits/{self._commit_no:012d}.json", json.dumps(commit))
+        written, self._written = [*self._written, record], []
+        in_force = {record.name, *(part for table in tables.values() for part in table["parts"])}
+        _own_files[self._folder.qualified].note_commit(written, in_force)
+
+    def discard(self) -> None:
+        """Remove the parts of an update that will never be committed."""
+        while self._written:
+            self._written.pop().remove()
+
+    def _add(self, name: str, rows: DataFrame, **layout) -> None:
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), **layout))
+        table.parts.append(self._write_part(name, rows))
+        table.additions += 1
+        span = PARTS_PER_MERGE
+        while table.additions % span == 0:
+            merged = self._read_parts(name, table.parts[-PARTS_PER_MERGE:], matching=None)
+            if table.key:
+                merged = merged.repartitionByRange(
+                    *table.order, F.xxhash64(*table.key), F.xxhash64(*merged.columns)
+                )
+            table.parts[-PARTS_PER_MERGE:] = [self._write_part(name, merged)]
+            span *= PARTS_PER_MERGE
 
-    def _write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = NewFolder(self._folder / name, "part")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(part.path)
+    def _write_part(self, name: str, rows: DataFrame) -> str:
+        table, part, options = self._tables[name], NewFolder(self._folder / name, "part"), {}
+        self._written.append(part)
+        if table.key:
+            rows = rows.withColumn(_KEY_HASH, F.xxhash64(*table.key))
+            rows = rows.sortWithinPartitions(*table.order, _KEY_HASH)
+            options = {
+                "parquet.page.row.count.limit": _ROWS_PER_PAGE,
+                "parquet.page.size.row.check.min": _ROWS_PER_PAGE,
+            }
+        rows.write.mode("append").options(**options).parquet(part.path)
         return part.name
 
 
+class _OwnFiles:
+    """What this application wrote to one folder of tables and has not removed yet."""
+
+    def __init__(self) -> None:
+        self._files: list[OwnLocation] = []
+        self._recent: deque[set[str]] = deque(maxlen=KEPT_COMMITS)
+
+    def note_commit(self, written: list[OwnLocation], in_force: set[str]) -> None:
+        self._recent.append(in_force)
+        needed, files = set().union(*self._recent), self._files + written
+        self._files = [file for file in files if file.name in needed]
+        for file in files:
+            if file.name not in needed:
+                file.remove()
+
+
+_own_files: dict[str, _OwnFiles] = defaultdict(_OwnFiles)
+
+
 @contextmanager
 def update_tables(spark: SparkSession, folder: str) -> Iterator[TableUpdate]:
     """Change the tables in a folder all at once, or not at all if the block fails."""
     update = TableUpdate(spark, folder)
-    yield update
+    try:
+        yield update
+    except BaseException:
+        update.discard()
+        raise
     update.commit()
 
 
 def save_table(
     rows: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store rows as the new content of a table, and return the stored table.
+    """Store rows as the ordinary Parquet table ``folder/name``, and return the stored table.
 
-    Without a folder, the table goes to scratch space and lasts only as long as that does.
+    The table is moved into place once it is whole. An earlier version is kept under
+    ``folder/_replaced``. Without a folder, the table lasts only as long as scratch space does.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "output").path
-    with update_tables(rows.sparkSession, folder) as tables:
-        tables.replace(name, rows, partition_by)
-    return tables.read(name)
+    spark = rows.sparkSession
+    home = Location(spark, folder) if folder else scratch_folder(spark, "output")
+    with NewFolder(home, "_staging") as staging:
+        draft = staging / name
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged.write.partitionBy(*partition_by).parquet(draft.path)
+        if all(entry.startswith(("_", ".")) for entry in draft.names()):
+            # Without rows there are no partitions, and so no file to tell readers the columns.
+            rows.limit(0).write.mode("append").parquet(draft.path)
+        if (home / name).exists():
+            (home / name).move_to(NewFolder(home / "_replaced", name) / name)
+        draft.move_to(home / name)
+    return spark.read.schema(rows.schema).parquet((home / name).pattern).select(rows.columns)

@@ -13,10 +13,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.functions.delimited import TAB, field_value, split_fields
 from touchledger.plans.numbering import number_blocks
-from touchledger.sources.files import InputFiles, split_start
+from touchledger.sources.files import InputFiles, file_stream, split_start
 from touchledger.sources.records import read_records
 from touchledger.sources.tables import HIT_COLUMNS, HIT_SCHEMA
 
+# The columns of a scan that put its splits in order.
+FILE_ORDER = ("file_name", "split")
+
 
 def _scan(
     reader: DataFrameReader | DataStreamReader, source: InputFiles, delimiter: str
@@ -32,7 +35,7 @@ def _scan(
 def with_arrival_order(scanned: DataFrame) -> DataFrame:
     """Add a ``hit_seq`` struct that sorts by file name and line, to rows fresh from the files."""
     line = F.monotonically_increasing_id().alias("line")
-    return scanned.select(F.struct("file_name", "split", line).alias("hit_seq"), *HIT_COLUMNS)
+    return scanned.select(F.struct(*FILE_ORDER, line).alias("hit_seq"), "*").drop(*FILE_ORDER)
 
 
 def read_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
@@ -47,20 +50,15 @@ def read_multiline_feed(spark: SparkSession, path: str, delimiter: str = TAB) ->
     return parse_feed_lines(records, delimiter).select(hit_seq, *HIT_COLUMNS)
 
 
-def watch_feed(
-    spark: SparkSession, folder: str, delimiter: str = TAB, files_per_batch: int | None = None
-) -> DataFrame:
+def watch_feed(spark: SparkSession, folder: str, delimiter: str = TAB) -> DataFrame:
     """Stream the feed files that land in a folder. Apply :func:`with_arrival_order` per batch."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, InputFiles.at(spark, folder), delimiter)
+    return _scan(file_stream(spark), InputFiles.at(spark, folder), delimiter)
 
 
 def read_numbered_feed(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
     """Like :func:`read_feed`, but ``hit_seq`` counts from 1 across the files, ready for a table."""
     scanned = _scan(spark.read, InputFiles.at(spark, path), delimiter)
-    numbered = number_blocks(scanned, F.lit(0), F.struct("file_name", "split"), "hit_seq")
+    numbered = number_blocks(scanned, F.lit(0), F.struct(*FILE_ORDER), "hit_seq")
     return numbered.select("hit_seq", *HIT_COLUMNS)
 
 

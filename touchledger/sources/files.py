@@ -8,9 +8,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.storage import Location
 
+# By default a stream skips files a week older than the newest, such as a backfill that was moved in.
+_NEVER_TOO_OLD = "365000d"
+
 
 @dataclass(frozen=True)
 class InputFiles:
@@ -39,6 +43,11 @@ class InputFiles:
         return F.substr(file_path(), F.lit(len(self.folder.rstrip("/")) + 2))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader whose every batch takes all files not yet seen, whatever their modification time."""
+    return spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
+
+
 def file_path() -> Column:
     """On a file scan: the row's file. Spark reports it URL-encoded, which would sort wrongly."""
     path = F.col("_metadata.file_path")

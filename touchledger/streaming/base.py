@@ -3,45 +3,37 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchledger.plans.scratch import materialize, scratch_scope
 from touchledger.rules import DEFAULT_RULES, Rules
+from touchledger.session import settings_applied
 from touchledger.sinks.tables import TableSet, TableUpdate, update_tables
+from touchledger.sources.files import file_stream
 from touchledger.sources.tables import HIT_TABLE_SCHEMA
 from touchledger.storage import Location
 
 _LAST_BATCH = "last_batch"
 
+# For state that grows with the log, and so belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def watch_hits(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+
+def watch_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the Parquet files of hits that land under a folder."""
-    reader = spark.readStream.schema(HIT_TABLE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(HIT_TABLE_SCHEMA).option("recursiveFileLookup", True)
     return reader.parquet(Location(spark, folder).require().pattern)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a while. A query keeps those that were in force when it started."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """A job over a stream of hits. A new object on the same folder resumes where it stopped."""
 
@@ -63,7 +55,37 @@ class StreamJob(ABC):
 
     def start(self, hits: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the job; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        with _settings(self.spark, self.query_settings):
+        if (self.folder / "_ended").exists():
+            raise RuntimeError(f"The job in {self.folder.path} is finished; use a new folder")
+        return self._start(hits, **trigger)
+
+    def catch_up(self, hits: DataFrame) -> None:
+        """Process everything that has arrived, then stop."""
+        _await_all(self.start(hits, availableNow=True))
+
+    def finish(self, hits: DataFrame) -> None:
+        """Catch up for the last time: the log has ended, so nothing waits for later hits.
+
+        This can be repeated, but the job cannot be started again.
+        """
+        ended, released = self.folder / "_ended", self.folder / "_released"
+        if not ended.exists():
+            self.catch_up(hits)
+            ended.write_text("")
+        if not released.exists():
+            self.release(hits)
+            released.write_text("")
+
+    def release(self, hits: DataFrame) -> None:
+        """Put out what still waits for later hits. After a stop this can run twice."""
+        return None
+
+    def _drain(self, hits: DataFrame) -> None:
+        _await_all(self._start(hits, availableNow=True))
+
+    def _start(self, hits: DataFrame, **trigger) -> list[StreamingQuery]:
+        # A query keeps the settings that were in force when it started.
+        with settings_applied(self.spark, self.query_settings):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", (self.folder / f"_checkpoints/{name}").path)
@@ -71,19 +93,14 @@ class StreamJob(ABC):
                 for name, writer in self.writers(hits).items()
             ]
 
-    def catch_up(self, hits: DataFrame) -> None:
-        """Process everything that has arrived, then stop."""
-        queries = self.start(hits, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
 
-    def finish(self, hits: DataFrame) -> None:
-        """Catch up for the last time: the log has ended, so nothing waits for later hits."""
-        self.catch_up(hits)
+def _await_all(queries: list[StreamingQuery]) -> None:
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 class TableStreamJob(StreamJob):

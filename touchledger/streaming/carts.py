@@ -49,9 +49,8 @@ class AbandonedCartStream(TableStreamJob):
         (now,) = hits.agg(F.floor(epoch_seconds(F.max("received_at")))).first()
         self._settle(hits, F.col("hit_time") < int(now or 0) - MAX_DELAY - PATIENCE, tables)
 
-    def finish(self, hits: DataFrame) -> None:
-        """Also decide the carts that are still waiting: the end of the log counts as silence."""
-        self.catch_up(hits)
+    def release(self, hits: DataFrame) -> None:
+        """Decide the carts that are still waiting: the end of the log counts as silence."""
         with scratch_scope(self.spark), update_tables(self.spark, self.folder.path) as tables:
             if RECENT_HITS in tables:
                 self._settle(tables.read(RECENT_HITS), F.lit(True), tables)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.hits import fingerprint
 from touchledger.sinks.tables import TableUpdate
 from touchledger.sources.tables import HIT_COLUMNS
-from touchledger.streaming.base import TableStreamJob
+from touchledger.streaming.base import STATE_ON_DISK, TableStreamJob
 
 FIRST_COPIES = "first_copies"
 
@@ -22,14 +22,7 @@ class DeduplicatedHitStream(TableStreamJob):
     """
 
     output_mode = "update"
-    # The state grows with the log, so it belongs on disk and not on the heap.
-    query_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    query_settings = STATE_ON_DISK
 
     def prepare(self, hits: DataFrame) -> DataFrame:
         firsts = hits.groupBy(fingerprint().alias("hit")).agg(F.min("hit_seq").alias("first_seq"))

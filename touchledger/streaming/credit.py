@@ -3,47 +3,74 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchledger.jobs.incremental import add_to_totals, credit_load, read_totals
+from touchledger.jobs.incremental import OutOfOrderError, add_to_totals, credit_load, read_totals
 from touchledger.jobs.restatement import CREDITED_SALES, merge_events
-from touchledger.operators.attribution import PAIR, touches_and_sales
+from touchledger.operators.attribution import ARRIVAL_ORDER, PAIR, touches_and_sales
 from touchledger.operators.report import rank_by_revenue
 from touchledger.rules import DEFAULT_FORMAT, DEFAULT_RULES, ReportFormat, Rules
 from touchledger.sinks.reports import publish_report
 from touchledger.sinks.tables import TableUpdate
-from touchledger.sources.feeds import with_arrival_order
-from touchledger.streaming.base import TableStreamJob
+from touchledger.sources.feeds import FILE_ORDER, with_arrival_order
+from touchledger.streaming.base import STATE_ON_DISK, TableStreamJob
+from touchledger.streaming.memory import with_earlier_touches
 
+_CREDITED_THROUGH = "credited_through"
 
-class LastTouchStream(TableStreamJob):
-    """Credits each sale once, as it arrives, to the touch that arrived last before it."""
+
+class ArrivalCreditStream(TableStreamJob):
+    """A job that credits each sale once, as it arrives, to the touch that arrived last before it.
+
+    Credit is never revised, so a batch that sorts before an earlier one stops the job with
+    :class:`OutOfOrderError`.
+    """
+
+    query_settings = STATE_ON_DISK
+    # The value by which each batch must follow the one before.
+    progress = "hit_seq"
 
     def prepare(self, hits: DataFrame) -> DataFrame:
-        return touches_and_sales(hits, self.rules).drop("hit_time")
+        events = touches_and_sales(hits, self.rules).drop("hit_time")
+        return with_earlier_touches(events, ARRIVAL_ORDER)
+
+    def credit(self, batch: DataFrame, tables: TableUpdate) -> DataFrame:
+        """The credited sales of a prepared batch."""
+        events = batch.where("NOT is_earlier")
+        first, last = events.agg(F.min(self.progress), F.max(self.progress)).first()
+        if first is not None:
+            through = tables.notes.get(_CREDITED_THROUGH)
+            if through is not None and first <= through:
+                raise OutOfOrderError(f"{first} arrived after {through} had been credited")
+            tables.notes[_CREDITED_THROUGH] = last
+        return credit_load(events, batch.where("is_earlier"))
+
+
+class LastTouchStream(ArrivalCreditStream):
+    """Appends every sale, with the touch that earns it, to a table."""
 
     def merge(self, batch: DataFrame, tables: TableUpdate) -> None:
-        tables.append(CREDITED_SALES, credit_load(batch, tables))
+        tables.append(CREDITED_SALES, self.credit(batch, tables))
 
     def result(self) -> DataFrame:
         return self.tables.read(CREDITED_SALES)
 
 
-class KeywordRevenueStream(TableStreamJob):
-    """Keeps running totals per engine and keyword, crediting sales in arrival order."""
-
-    def prepare(self, hits: DataFrame) -> DataFrame:
-        return touches_and_sales(hits, self.rules).drop("hit_time")
+class KeywordRevenueStream(ArrivalCreditStream):
+    """Keeps running totals per engine and keyword."""
 
     def merge(self, batch: DataFrame, tables: TableUpdate) -> None:
-        add_to_totals(credit_load(batch, tables), tables)
+        add_to_totals(self.credit(batch, tables), tables)
 
     def result(self) -> DataFrame:
         return read_totals(self.tables).select(*PAIR, "sales", "revenue")
 
 
-class FolderReportStream(TableStreamJob):
+class FolderReportStream(KeywordRevenueStream):
     """Publishes a refreshed report whenever feed files land. Its input is ``watch_feed``."""
 
+    progress = "hit_seq.file_name"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -57,21 +84,18 @@ class FolderReportStream(TableStreamJob):
         self.layout = layout
 
     def prepare(self, hits: DataFrame) -> DataFrame:
-        return hits
+        events = touches_and_sales(hits.withColumn("hit_seq", F.lit(0)), self.rules, *FILE_ORDER)
+        return with_earlier_touches(events.drop("hit_seq", "hit_time"), FILE_ORDER)
 
     def read_batch(self, batch: DataFrame) -> DataFrame:
-        # Line order can only be taken from a batch, so parsing has to wait until here too.
-        events = touches_and_sales(with_arrival_order(batch), self.rules)
-        return super().read_batch(events.drop("hit_time"))
-
-    def merge(self, batch: DataFrame, tables: TableUpdate) -> None:
-        add_to_totals(credit_load(batch, tables), tables)
+        # Lines can be numbered only in a batch, and not in a stream.
+        return super().read_batch(with_arrival_order(batch))
 
     def after_batch(self) -> None:
         publish_report(self.result(), self.report_folder, self.layout)
 
     def result(self) -> DataFrame:
-        return rank_by_revenue(read_totals(self.tables).select(*PAIR, "revenue"))
+        return rank_by_revenue(super().result().drop("sales"))
 
 
 class EventTimeCreditStream(TableStreamJob):

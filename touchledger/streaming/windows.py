@@ -53,17 +53,16 @@ class WindowStreamJob(StreamJob):
     def to_table(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", (self.folder / name).path)
 
-    def finish(self, hits: DataFrame) -> None:
-        """Close the open windows too, by moving the watermark past them with one far-off tick.
+    def release(self, hits: DataFrame) -> None:
+        """Close the open windows by moving the watermark past them with one far-off tick.
 
         The tick follows all real hits, which would otherwise be late. Its own window never
         closes, so it does not show in the output.
         """
         tick = self.folder / "end_signal/tick.json"
         if not tick.exists():
-            self.catch_up(hits)
             tick.write_text(json.dumps(_END_OF_TIME))
-        self.catch_up(hits)
+        self._drain(hits)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet((self.folder / "output").pattern)
