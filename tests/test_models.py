@@ -15,13 +15,19 @@ from tests.support import hit, hit_table, run_sql, sale, search, specified, tupl
 from touchledger.functions.times import DAY
 from touchledger.models import queries
 from touchledger.models.categories import keyword_category_model
-from touchledger.models.forecast import project_days
-from touchledger.models.propensity import describe_touches, touch_sale_propensity
+from touchledger.models.forecast import engine_sales_forecast, project_days
+from touchledger.models.propensity import (
+    describe_touches,
+    score_touches,
+    touch_sale_propensity,
+    train_propensity,
+)
 from touchledger.models.robots import device_profiles, robot_devices, robot_filtered_revenue
 from touchledger.models.segments import FEATURES, visitor_segments
 from touchledger.models.suggestions import suggest_products
 from touchledger.models.topics import assign_topics
 from touchledger.operators.attribution import touches_and_sales
+from touchledger.plans.literals import literal_table
 from touchledger.rules import DEFAULT_RULES
 from touchledger.sources.tables import read_hits
 from touchledger.specs import read_relations, statement
@@ -96,6 +102,14 @@ def test_propensity_with_nothing_to_learn_from(spark, history):
     assert tuples(touch_sale_propensity(hits)) == [(len(history) + 1, True, 0.0)]
 
 
+def test_a_rare_trait_gets_a_weight(spark):
+    rows = [(["any", f"word {n}"], n % 2 == 0) for n in range(200)] + [(["any", "rare"], True)] * 5
+    examples = literal_table(spark, rows, "traits array<string>, converted boolean")
+    touches = literal_table(spark, [[["any", "rare"]], [["any", "new"]]], "traits array<string>")
+    rare, new = score_touches(train_propensity(examples), touches).collect()
+    assert rare.score > new.score + 0.02
+
+
 def test_categories_of_new_keywords(spark, warehouse, received):
     result = queries.keyword_category_model(spark, warehouse).toPandas().set_index("keyword")
     touches = table(warehouse, "touch_hits")
@@ -160,6 +174,14 @@ def test_forecast_beats_a_flat_one(spark, warehouse, received):
         assert error <= allowed * flat_error
 
 
+def test_the_forecast_learns_from_sales_of_any_age(spark):
+    old = [search("a", day * DAY, host="www.bing.com") | sale(5, day * DAY) for day in range(100)]
+    new = [search("a", day * DAY) | sale(5, day * DAY) for day in range(100, 210)]
+    forecast = engine_sales_forecast(hit_table(spark, old + new))
+    sales = dict(forecast.groupBy("domain").sum("forecast_sales").collect())
+    assert 0 < sales["bing.com"] < sales["google.com"] and sum(sales.values()) == pytest.approx(14)
+
+
 def test_projection_keeps_trend_and_weekdays_despite_a_spike():
     pattern = np.array([1, 1, 1, 1, 1, 2, 2])
     series = np.outer(np.arange(100, 220, 10), pattern).ravel().astype(float)
@@ -211,6 +233,26 @@ def test_topics_follow_pages_rather_than_shared_words(spark):
     assert topic["buy tent"] == topic["tarp"] != topic["buy kettle"] == topic["pan"]
 
 
+@pytest.mark.parametrize(
+    "shown", [{"pagename": "{}"}, {"product_list": "Gifts;Card;1;;,{0};{0} thing;1;;"}]
+)
+def test_topics_use_every_page_and_every_item(spark, shown):
+    aisles = {"red tent": "Camping", "tarp": "Camping", "red kettle": "Kitchen", "pan": "Kitchen"}
+    hits = []
+    for keyword, aisle in aisles.items():
+        page = {column: value.format(aisle) for column, value in shown.items()}
+        hits += [search(keyword, 0, ip=keyword), hit(9, ip=keyword, **page)]
+    topic = dict(assign_topics(hit_table(spark, hits), topics=2)["keyword", "topic"].collect())
+    assert topic["red tent"] == topic["tarp"] != topic["red kettle"] == topic["pan"]
+
+
+def test_words_alone_make_topics(spark):
+    keywords = ["red tent", "big tent", "steel kettle", "tea kettle"]
+    members = assign_topics(hit_table(spark, [search(k, ip=k) for k in keywords]), topics=2)
+    topic = dict(members["keyword", "topic"].collect())
+    assert topic["red tent"] == topic["big tent"] != topic["steel kettle"] == topic["tea kettle"]
+
+
 def test_topics_are_coherent_and_keep_all_revenue(spark, warehouse):
     members = queries.keyword_topic_members(spark, warehouse).toPandas().set_index("keyword")
     touches = table(warehouse, "touch_outcomes")
@@ -257,5 +299,15 @@ def test_credit_returns_from_a_robot_on_the_same_address(any_spark):
     ]
 
 
-def test_a_log_of_people_has_no_robots(spark):
+def test_a_robot_that_only_searches_for_one_page_is_removed(spark):
+    robot = {"ip": "10.0.0.0", "user_agent": "Looks like a browser", "page_url": "/landing"}
+    searches = [search("spam", 500 + n // 5, **robot) for n in range(500)]
+    assert tuples(robot_filtered_revenue(hit_table(spark, people(30) + searches))) == [
+        ("google.com", "spam", 0, 0, 0, 500, 1, 10),
+        ("google.com", "tent", 30, 30, 300, 30, 29, 290),
+    ]
+
+
+def test_a_log_of_people_has_no_robots(spark, caplog):
     assert robot_devices(hit_table(spark, people(60))).isEmpty()
+    assert "only a guess" in caplog.text

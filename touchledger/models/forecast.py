@@ -7,19 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.analytics.breakdowns import with_sale_date
-from touchledger.functions.commerce import total
 from touchledger.models.holdout import HOLDOUT_DAYS
 from touchledger.operators.attribution import Reading, credit_readings, touches_and_sales
 from touchledger.plans.scratch import materialize
 from touchledger.rules import DEFAULT_RULES, Rules
 
-HISTORY_DAYS = 70
+# Every week of the log counts, but one that is so much older counts half.
+HALF_LIFE_WEEKS = 13
+
+
+def _weights_by_age(weeks: int) -> np.ndarray:
+    return 0.5 ** (np.arange(weeks)[::-1] / HALF_LIFE_WEEKS)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    middles = np.cumsum(weights[order]) - weights[order] / 2
+    return float(np.interp(weights.sum() / 2, middles, values[order]))
 
 
 def project_days(history: np.ndarray, days: int) -> np.ndarray:
     """Continue whole weeks of daily counts as a straight trend times a weekday pattern.
 
-    Every estimate is a median, so a promotion or a tracking outage does not bend the forecast.
+    Every estimate is a median, weighted by age, so a promotion or a tracking outage does not bend
+    the forecast.
     """
     weeks = history.reshape(-1, 7)
     # The log may have begun in the middle of its first week.
@@ -28,35 +39,39 @@ def project_days(history: np.ndarray, days: int) -> np.ndarray:
         usable = usable[1:]
     if not len(usable):
         return np.zeros(days)
-    busy = weeks[usable]
-    pattern = np.median(busy / busy.mean(axis=1, keepdims=True), axis=0)
+    busy, weights = weeks[usable], _weights_by_age(len(weeks) - usable[0])
+    shapes = busy / busy.mean(axis=1, keepdims=True)
+    pattern = np.array([_median(weekday, weights[usable - usable[0]]) for weekday in shapes.T])
     if not pattern.all():
-        return np.full(days, weeks[usable[0] :].mean())
+        return np.full(days, np.average(weeks[usable[0] :].mean(axis=1), weights=weights))
 
     levels = np.median(weeks[usable[0] :] / pattern, axis=1)
     earlier, later = np.triu_indices(len(levels), k=1)
     slopes = (levels[later] - levels[earlier]) / (later - earlier)
-    slope = np.median(slopes) if len(slopes) else 0.0
-    level_now = np.median(levels + slope * np.arange(len(levels), 0, -1))
+    slope = _median(slopes, weights[earlier] * weights[later]) if len(slopes) else 0.0
+    level_now = _median(levels + slope * np.arange(len(levels), 0, -1), weights)
     ahead = np.arange(days)
     return np.maximum(level_now + slope * (ahead // 7), 0.0) * pattern[ahead % 7]
 
 
-def forecast_engines(daily: DataFrame, first_day: Column, days: int) -> DataFrame:
+def forecast_engines(daily: DataFrame, first_day: Column, days: int, logged_days: int) -> DataFrame:
     """Forecast ``days`` dates from ``first_day`` on, for every engine in ``daily`` sales.
 
-    A small engine sells too little to show a pattern. So the shop's daily totals are projected,
-    seventy numbers however large the log, and each engine gets its recent share of them.
+    The history is all ``logged_days`` before. Sales dated before the log began are strays from
+    days that it does not cover. A small engine sells too little to show a pattern, so the shop's
+    totals are projected, one number a day, and each engine gets its share of them.
     """
-    daily = daily.withColumn("age", F.datediff(first_day, "sale_date"))
-    is_recent = F.col("age").between(1, HISTORY_DAYS)
-    history = np.zeros(HISTORY_DAYS)
-    for age, sales in daily.where(is_recent).groupBy("age").sum("sales").collect():
-        history[-age] = sales
-    scale = (project_days(history, days) / max(history.sum(), 1)).tolist()
+    age = F.datediff(first_day, "sale_date")
+    is_logged = age.between(1, logged_days)
+    history = np.zeros((max(logged_days, 1) + 6) // 7 * 7)
+    for days_ago, sales in daily.where(is_logged).groupBy(age).sum("sales").collect():
+        history[-days_ago] = sales
+    all_sales = history @ _weights_by_age(len(history) // 7).repeat(7)
+    scale = (project_days(history, days) / (all_sales or 1)).tolist()
+    weight = F.when(is_logged, 0.5 ** (F.floor((age - 1) / 7) / HALF_LIFE_WEEKS)).otherwise(0.0)
     return (
         daily.groupBy("domain")
-        .agg(*(total(name, is_recent).cast("double").alias(name) for name in ("sales", "revenue")))
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in ("sales", "revenue")))
         .select("*", F.posexplode(F.lit(scale)).alias("day", "scale"))
         .select(
             "domain",
@@ -69,7 +84,8 @@ def forecast_engines(daily: DataFrame, first_day: Column, days: int) -> DataFram
 
 def engine_sales_forecast(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Forecast the log's last two weeks from what was received before, beside what happened."""
-    (last_day,) = hits.agg(F.max("received_at").cast("date")).first()
+    began, last_day = hits.agg(*(f("received_at").cast("date") for f in (F.min, F.max))).first()
+    logged_days = (last_day - began).days + 1 - HOLDOUT_DAYS if began else 0
     first_day = F.date_sub(F.lit(last_day).cast("date"), HOLDOUT_DAYS - 1)
     readings = {
         "training": Reading.of_events(F.col("received_at").cast("date") < first_day),
@@ -82,7 +98,7 @@ def engine_sales_forecast(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
     )
     return (
-        forecast_engines(daily.where("log = 'training'"), first_day, HOLDOUT_DAYS)
+        forecast_engines(daily.where("log = 'training'"), first_day, HOLDOUT_DAYS, logged_days)
         .join(daily.where("log = 'actual'"), ["domain", "sale_date"], "left")
         .fillna(0)
         .select("domain", "sale_date", "sales", "revenue", "forecast_sales", "forecast_revenue")

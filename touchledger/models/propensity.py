@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, running_count
 from touchledger.rules import DEFAULT_RULES, Rules
 
-# A trait seen on fewer training touches than this says too little to get a weight.
-_MIN_TOUCHES_PER_TRAIT = 20
+# Traits are hashed onto so many weights, so that none is dropped however many there are.
+_WEIGHTS = 1 << 18
+# The inverse variance of the prior on each weight. It keeps those of rare traits near zero.
+_PRIOR_PRECISION = 10
 
 
 def _traits() -> Column:
@@ -64,15 +66,10 @@ def train_propensity(examples: DataFrame) -> PipelineModel | None:
     size = examples.count()
     if not size:
         return None
-    encode = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        binary=True,
-        vocabSize=1 << 16,
-        minDF=min(_MIN_TOUCHES_PER_TRAIT, size),
+    encode = HashingTF(inputCol="traits", outputCol="features", numFeatures=_WEIGHTS, binary=True)
+    regress = LogisticRegression(
+        regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=100, tol=1e-5
     )
-    # A fixed prior on the weights, which counts for less as the examples grow.
-    regress = LogisticRegression(regParam=100 / size, maxIter=25, tol=1e-4)
     return Pipeline(stages=[encode, regress]).fit(examples)
 
 

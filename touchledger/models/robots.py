@@ -1,21 +1,23 @@
 """Automated traffic, recognised by its behaviour and not by what its browser text claims.
 
-A *device* is an address with a browser text, so one robot does not condemn a whole proxy. Each
-time a device moves to another page, the move may be quick, lack a referrer or be a shopping step.
-Devices are taken to be a mixture of people and robots, each kind with its own rates of those
-signs, and expectation-maximisation learns the rates from the log.
+A *device* is an address with a browser text, so one robot does not condemn a whole proxy. Any of its
+hits may be part of a burst, a search or a shopping step, and a move to another page may be quick
+or lack a referrer. Devices are taken to be a mixture of people and robots, each kind with its own
+rates of those signs, and expectation-maximisation learns the rates from the log.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchledger.functions.commerce import cents, has_event, total
 from touchledger.functions.text import clean
+from touchledger.functions.times import is_dated
 from touchledger.operators.attribution import (
     PAIR,
     TIME_ORDER,
@@ -23,18 +25,31 @@ from touchledger.operators.attribution import (
     latest_touch,
     touches_and_sales,
 )
-from touchledger.operators.hits import dated_hits, is_sale, is_touch
+from touchledger.operators.hits import is_sale, is_touch, with_touch, with_visitor_and_time
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest, previous
 from touchledger.rules import CART_EVENT, CHECKOUT_EVENT, DEFAULT_RULES, Rules
 
-SIGNS = ("quick", "unreferred", "shopping")
+log = logging.getLogger(__name__)
+
+# Each sign, with what it is counted among.
+SIGNS = {
+    "quick": "moves",
+    "burst": "hits",
+    "unreferred": "moves",
+    "search": "hits",
+    "shopping": "hits",
+}
 QUICK_SECONDS = 2
+# A burst is at least so many hits within one slot of so many seconds.
+BURST_HITS, BURST_SECONDS = 5, 10
 
 # Dropping a customer is worse than keeping a robot, so the odds must be 99 to 1.
 _MIN_LOG_ODDS = math.log(99)
-_MAX_REFITS = 10
+# Robots are fast by definition. In a log without any, their kind would drift towards some people.
+_LEAST_ROBOT_RATES = (0.5, 0.5, 0.0, 0.0, 0.0)
+_TOLERANCE = 1e-4
 _PRIOR_WEIGHT = 20
 
 
@@ -43,15 +58,15 @@ class Mixture:
     """The share of devices that are robots, and the rates of the ``SIGNS`` for either kind."""
 
     robot_share: float = 0.01
-    robot_rates: tuple[float, ...] = (0.9, 0.7, 0.01)
-    human_rates: tuple[float, ...] = (0.1, 0.1, 0.2)
+    robot_rates: tuple[float, ...] = (0.9, 0.7, 0.7, 0.3, 0.01)
+    human_rates: tuple[float, ...] = (0.1, 0.01, 0.1, 0.2, 0.2)
 
     def log_odds(self) -> Column:
         """On device profiles: the evidence for a robot."""
         odds = F.lit(math.log(self.robot_share / (1 - self.robot_share)))
         for sign, robot, human in zip(SIGNS, self.robot_rates, self.human_rates, strict=True):
             odds += F.col(sign) * math.log(robot / human)
-            odds += (F.col("moves") - F.col(sign)) * math.log((1 - robot) / (1 - human))
+            odds += (F.col(SIGNS[sign]) - F.col(sign)) * math.log((1 - robot) / (1 - human))
         return odds
 
     def distance(self, other: Mixture) -> float:
@@ -63,64 +78,75 @@ def _device() -> Column:
 
 
 def device_profiles(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per ``device``, its ``moves`` from one page to another and how many showed each sign."""
+    """Per ``device``, all its ``hits``, its ``moves`` between pages and the count of each sign."""
     hit_time, before = F.col("hit_time"), F.col("before")
     codes = (CART_EVENT, CHECKOUT_EVENT, rules.purchase_event)
-    views = dated_hits(hits).select(
+    views = with_touch(with_visitor_and_time(hits), rules).select(
         _device(),
-        *TIME_ORDER,
+        F.when(is_dated(hit_time), hit_time).alias("hit_time"),
+        "hit_seq",
         F.xxhash64("page_url").alias("page"),
         (clean("referrer") == "").alias("unreferred"),
+        is_touch().alias("search"),
         F.greatest(*(has_event(F.col("event_list"), code) for code in codes)).alias("shopping"),
     )
+    pause = hit_time - before["hit_time"]
+    moves = pause.isNotNull() & (F.col("page") != before["page"])
+    is_burst = F.col("slot").isNotNull() & (F.col("hits") >= BURST_HITS)
     return (
         Timeline.of(views, ["device"], TIME_ORDER)
         .scan(before=previous(F.struct("hit_time", "page")))
-        .rows.where(F.col("page") != before["page"])
-        .withColumn("quick", hit_time - before["hit_time"] <= QUICK_SECONDS)
+        .rows.groupBy("device", F.floor(hit_time / BURST_SECONDS).alias("slot"))
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_if(moves).alias("moves"),
+            F.count_if(moves & (pause <= QUICK_SECONDS)).alias("quick"),
+            F.count_if(moves & F.col("unreferred")).alias("unreferred"),
+            *(F.count_if(sign).alias(sign) for sign in ("search", "shopping")),
+        )
+        .withColumn("burst", F.when(is_burst, F.col("hits")).otherwise(0))
         .groupBy("device")
-        .agg(F.count("*").alias("moves"), *(F.count_if(sign).alias(sign) for sign in SIGNS))
+        .agg(*(F.sum(name).alias(name) for name in ("hits", "moves", *SIGNS)))
     )
 
 
 def _refit(mixture: Mixture, kinds: DataFrame) -> Mixture:
     """One step of expectation-maximisation, drawn slightly towards the initial guess."""
     as_robot = 0.5 + F.tanh(mixture.log_odds() / 2) / 2
-    counted = [F.lit(1), F.col("moves"), *map(F.col, SIGNS)]
-    robots, people = kinds.agg(
-        *(
-            F.array(*(F.coalesce(F.sum(F.col("count") * share * c), F.lit(0.0)) for c in counted))
-            for share in (as_robot, 1 - as_robot)
-        )
-    ).first()
+
+    def totals(share: Column) -> Column:
+        sums = {name: F.sum(F.col("count") * share * F.col(name)) for name in kinds.columns[:-1]}
+        return F.struct(*(F.coalesce(value, F.lit(0.0)).alias(n) for n, value in sums.items()))
 
     def rate(part: float, whole: float, guess: float) -> float:
         return (part + _PRIOR_WEIGHT * guess) / (whole + _PRIOR_WEIGHT)
 
-    def rates(sums: list[float], guesses: tuple[float, ...]) -> tuple[float, ...]:
-        _, moves, *shown = sums
-        return tuple(rate(n, moves, guess) for n, guess in zip(shown, guesses, strict=True))
+    def rates(sums: Row, guesses: tuple[float, ...]) -> tuple[float, ...]:
+        signs = zip(SIGNS.items(), guesses, strict=True)
+        return tuple(rate(sums[sign], sums[among], guess) for (sign, among), guess in signs)
 
+    robots, people = kinds.agg(totals(as_robot), totals(1 - as_robot)).first()
     guess = Mixture()
     return Mixture(
-        rate(robots[0], robots[0] + people[0], guess.robot_share),
-        rates(robots, guess.robot_rates),
+        rate(robots.devices, robots.devices + people.devices, guess.robot_share),
+        tuple(map(max, rates(robots, guess.robot_rates), _LEAST_ROBOT_RATES)),
         rates(people, guess.human_rates),
     )
 
 
 def fit_mixture(profiles: DataFrame) -> Mixture:
-    """Learn the two kinds of device. Equal profiles are counted first, so a step is cheap."""
-    kinds = materialize(profiles.groupBy("moves", *SIGNS).count())
-    mixture = Mixture()
-    for _ in range(_MAX_REFITS):
-        refitted = _refit(mixture, kinds)
-        # In a log without robots, the spare kind would drift towards some group of people.
-        if refitted.robot_rates[SIGNS.index("quick")] < 0.5:
-            break
-        mixture, change = refitted, refitted.distance(mixture)
-        if change < 0.005:
-            break
+    """Learn the two kinds of device. Equal profiles are counted first, so a step is cheap.
+
+    Every step raises a bounded objective, so the rates do settle. If they then single out no
+    device, a warning says that nothing was learned about robots.
+    """
+    counted = F.lit(1).alias("devices"), "hits", "moves", *SIGNS
+    kinds = materialize(profiles.groupBy(*counted).count())
+    before, mixture = Mixture(), _refit(Mixture(), kinds)
+    while mixture.distance(before) >= _TOLERANCE:
+        before, mixture = mixture, _refit(mixture, kinds)
+    if kinds.where(mixture.log_odds() > _MIN_LOG_ODDS).isEmpty():
+        log.warning("No device behaves like a robot, so the robots' rates are only a guess")
     return mixture
 
 

@@ -1,8 +1,9 @@
 """Topics: groups of keywords with similar words, whose searchers view similar pages.
 
 Words alone cannot tell that "kettle" belongs with "toaster", or that "buy tent" does not belong
-with "buy sofa". So a keyword is first placed by the pages that its searchers view, and a word by
-the keywords that hold it. Its words then steady the place of a keyword with few views.
+with "buy sofa". So a keyword is first placed by its words and by all the pages, products and
+categories that its searchers view. A word is then placed by the keywords that hold it, and steadies
+the place of a keyword with few views.
 """
 
 from __future__ import annotations
@@ -24,48 +25,65 @@ from touchledger.plans.scratch import materialize
 from touchledger.plans.timeline import Timeline, latest
 from touchledger.rules import DEFAULT_RULES, Rules
 
-# What a view says about its page's name, where it says 1 about the product category shown.
-_PAGE_WEIGHT = 0.5
+# How much each kind of token says about a keyword's topic.
+_KIND_WEIGHTS = {"category": 1.0, "page": 0.6, "product": 0.3, "word": 0.1}
 _DIMENSIONS = 128
 _WORDS_PER_LABEL = 3
 
 
 def _views_by_keyword(hits: DataFrame, rules: Rules) -> DataFrame:
-    """The hits that follow each keyword's touches, counted by page and product category."""
-    first_item = F.substring_index("product_list", ",", 1)
-    category = commerce.item_columns(first_item, rules.revenue_index)["category"]
+    """The hits that follow each keyword's touches, counted by page and product list."""
     views = parse_hits(hits, rules).select(
-        "ip",
-        *TIME_ORDER,
-        "keyword",
-        "revenue",
-        clean("pagename").alias("page"),
-        category.alias("category"),
+        "ip", *TIME_ORDER, "keyword", "revenue", clean("pagename").alias("page"), "product_list"
     )
     return (
         Timeline.of(views, VISITOR, TIME_ORDER)
         .scan(searched=latest(F.col("keyword")))
         .rows.where(F.col("searched").isNotNull())
-        .groupBy(F.col("searched").alias("keyword"), "page", "category")
+        .groupBy(F.col("searched").alias("keyword"), "page", "product_list")
         .agg(F.count("*").alias("views"), F.count_if(is_touch()).alias("touches"), *sale_totals())
     )
 
 
+def _tokens(views: DataFrame, rules: Rules) -> DataFrame:
+    """How many ``views`` of each ``keyword`` go with a ``token`` of some ``kind``."""
+
+    def of_items(field: str) -> Column:
+        items = F.split(F.coalesce("product_list", F.lit("")), ",")
+        return F.transform(items, lambda item: commerce.item_columns(item, rules.revenue_index)[field])
+
+    lists = {
+        "category": of_items("category"),
+        "page": F.array("page"),
+        "product": of_items("product"),
+        "word": words("keyword"),
+    }
+    by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
+    return (
+        views.select("keyword", "views", F.explode(by_kind).alias("kind", "tokens"))
+        .select("keyword", "views", "kind", F.explode(F.array_distinct("tokens")).alias("token"))
+        .where((F.col("token") != "") | (F.col("kind") == "word"))
+        .groupBy("keyword", "kind", "token")
+        .agg(F.sum("views").alias("views"))
+    )
+
+
 def _with_unit_point(rows: DataFrame, vector: Column) -> DataFrame:
     scale = Normalizer(inputCol="unscaled", outputCol="point")
     return scale.transform(rows.withColumn("unscaled", vector)).drop("unscaled")
 
 
-def _points_from_views(views: DataFrame) -> DataFrame:
-    """Place keywords by the product pages viewed, hashed onto a fixed number of axes.
+def _points_from_tokens(tokens: DataFrame) -> DataFrame:
+    """Place keywords by their tokens, hashed onto a fixed number of axes.
 
-    A keyword whose searchers saw no product lies at the origin.
+    A token that goes with many of the keywords, such as the home page, counts for little.
     """
     code = F.xxhash64("kind", "token")
-    weight = F.when(F.col("kind") == "page", _PAGE_WEIGHT).otherwise(1.0) * F.signum(code)
+    kind_weights = F.map_from_arrays(F.lit(list(_KIND_WEIGHTS)), F.lit([*_KIND_WEIGHTS.values()]))
+    rarity = 1 - F.col("count") / (tokens.select("keyword").distinct().count() + 1)
+    weight = kind_weights[F.col("kind")] * rarity**2 * F.signum(code)
     sparse = materialize(
-        views.withColumn("views", F.when(F.col("category") != "", F.col("views")))
-        .unpivot(["keyword", "views"], ["category", "page"], "kind", "token")
+        tokens.join(as_lookup(tokens.groupBy("kind", "token").count()), ["kind", "token"])
         .groupBy("keyword", F.pmod(code, _DIMENSIONS).cast("int").alias("axis"))
         .agg(F.sum(F.col("views") * weight).alias("value"))
         .groupBy("keyword")
@@ -76,10 +94,10 @@ def _points_from_views(views: DataFrame) -> DataFrame:
     return _with_unit_point(sparse, array_to_vector(dense)).select("keyword", "point")
 
 
-def _keyword_points(views: DataFrame) -> DataFrame:
-    """Place each keyword on a unit sphere, by its own views and by its words."""
+def _keyword_points(tokens: DataFrame) -> DataFrame:
+    """Place each keyword on a unit sphere, by its own tokens and by what its words mean."""
     point = F.col("point")
-    viewed = _points_from_views(views)
+    viewed = _points_from_tokens(tokens)
     uses = viewed.withColumn("word", F.explode(F.array_distinct(words("keyword"))))
     # The mean of a word that occurs in every topic is short, and so counts for little.
     squared_length = F.aggregate(vector_to_array(point), F.lit(0.0), lambda s, x: s + x * x)
@@ -105,7 +123,7 @@ def assign_topics(hits: DataFrame, rules: Rules = DEFAULT_RULES, topics: int = 1
     keywords = views.groupBy("keyword").agg(
         *(F.sum(name).alias(name) for name in ("touches", "sales", "revenue"))
     )
-    placed = materialize(_keyword_points(views))
+    placed = materialize(_keyword_points(materialize(_tokens(views, rules))))
     clustered = with_cluster(placed, F.col("point"), topics, "topic")
     return clustered.select("keyword", "topic").join(keywords, "keyword")
 
