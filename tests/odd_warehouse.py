@@ -34,6 +34,7 @@ _ODD_TIMES = [None, "", "n/a", "17.5", "-5", "0", "999", "1736121600000", str(2*
 _PAUSES = [0, 0, 0, 0, 1, 1, 59, 60, 900, 1800, 1801, 3600, 3601, 30_000]
 _DELAYS = [0, 0, 0, 0, 0, 1, 5, 1800, 3600, 3601, -1, 86_400, 900_000]
 _PAGES = ["/", "/tent", "/tent?x=1", "/tent#top", "/kettle ", "/basket", "/Basket"]
+_PAGES += ["/find?k=Tent+", "/find?k=pan&q=%C3%89", "/find?q=+&k="]
 
 
 def _products(rng: random.Random) -> str | None:

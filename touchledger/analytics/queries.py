@@ -15,8 +15,10 @@ from touchledger.analytics import (
     credit,
     journeys,
     keywords,
+    prices,
     products,
     sessions,
+    unseen,
 )
 from touchledger.sinks.tables import save_table
 from touchledger.sources.tables import on_warehouse, read_hits
@@ -186,3 +188,18 @@ def unlisted_engine_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def engine_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's daily revenue against its usual level."""
     return on_warehouse(audits.engine_revenue_alerts, spark, data_dir)
+
+
+def sale_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchased items whose amount is unreadable or far from the usual price."""
+    return on_warehouse(prices.sale_amount_audit, spark, data_dir)
+
+
+def hidden_keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue from searches with a withheld keyword, shared among the likely keywords."""
+    return on_warehouse(unseen.hidden_keyword_revenue, spark, data_dir)
+
+
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms typed into the shop's own search, with their exits and sales."""
+    return on_warehouse(unseen.site_search_terms, spark, data_dir)

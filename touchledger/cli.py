@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from touchledger.catalog import QUERIES
+from touchledger.jobs.archive import load_archive
 from touchledger.jobs.incremental import take_load
 from touchledger.jobs.quarantine import ACCEPTED, QUARANTINE, validate_feed
 from touchledger.jobs.reports import report_as_of, report_each_file, report_folder
@@ -71,6 +72,12 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {tables.read(name).count()} records")
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new and changed feed files into a typed archive of hits by date."""
+    names = load_archive(spark, args.input, args.archive, args.rules, args.input_delimiter)
+    print(f"{len(names)} files loaded")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one Parquet load of hits to the saved keyword totals."""
     changed = take_load(read_hit_table(spark, args.input), args.state, args.rules)
@@ -123,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = job("daily", _daily, "input", "output")
     daily.add_argument("run_time", nargs="+", type=datetime.fromisoformat, help="ISO 8601, UTC")
     job("validate", _validate, "input", "output", reads_text=True)
+    job("archive", _archive, "input", "archive", reads_text=True)
     job("load", _load, "input", "state")
     job("restate", _restate, "input", "state")
     watch = job("watch", _watch, "input", "state", "output", reads_text=True)

@@ -7,6 +7,8 @@ give in a single pass. Numbering the records takes a stored copy of the lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -62,11 +64,14 @@ def read_numbered_feed(spark: SparkSession, path: str, delimiter: str = TAB) ->
     return numbered.select("hit_seq", *HIT_COLUMNS)
 
 
-def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the unparsed ``line`` of every record. Each file's header is its record 0."""
+def read_feed_lines(spark: SparkSession, path: str, only: Sequence[str] = ()) -> DataFrame:
+    """Read the unparsed ``line`` of every record, of all files or ``only`` those named.
+
+    Each file's header is its record 0.
+    """
     source = InputFiles.at(spark, path)
     lines = (
-        spark.read.text(source.pattern, recursiveFileLookup=True)
+        spark.read.text(source.patterns_of(only) or source.pattern, recursiveFileLookup=True)
         .select(
             source.file_name().alias("file_name"),
             split_start().alias("split"),

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from touchledger.storage import Location
+from touchledger.plans.literals import literal_table
+from touchledger.storage import Location, as_pattern
 
 # By default a stream skips files a week older than the newest, such as a backfill that was moved in.
 _NEVER_TOO_OLD = "365000d"
@@ -38,6 +40,10 @@ class InputFiles:
         folder = source if source.require().is_folder() else source.parent
         return cls(source.pattern, folder.qualified)
 
+    def patterns_of(self, names: Iterable[str]) -> list[str]:
+        """What to give Spark's readers for just the files with these relative names."""
+        return [as_pattern(f"{self.folder.rstrip('/')}/{name}") for name in names]
+
     def file_name(self) -> Column:
         """On a scan of these files: the row's file, relative to their folder."""
         return F.substr(file_path(), F.lit(len(self.folder.rstrip("/")) + 2))
@@ -64,3 +70,17 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     """The data files that a path names, spelled as :func:`file_path` spells them."""
     scan = spark.read.text(InputFiles.at(spark, path).pattern, recursiveFileLookup=True)
     return sorted(unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles())
+
+
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Each data file's ``file_name``, ``size`` and time ``modified``, without opening it."""
+    source = InputFiles.at(spark, path)
+    prefix = source.folder.rstrip("/") + "/"
+    names = [[file.removeprefix(prefix)] for file in list_files(spark, path)]
+    # Scans pass over empty files, which so get size and time 0.
+    scan = spark.read.load(source.pattern, "binaryFile", recursiveFileLookup=True).select(
+        source.file_name().alias("file_name"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+    return literal_table(spark, names, "file_name string").join(scan, "file_name", "left").fillna(0)

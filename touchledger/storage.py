@@ -25,6 +25,11 @@ def concurrently(request: Callable, *arguments: Iterable) -> list:
         return list(pool.map(request, *arguments))
 
 
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take brackets or stars in it for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def open_in_task(address: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an absolute path, for code that has no Spark session."""
     scheme, host, path = re.fullmatch(r"(?s)(?:(\w+):)?(?://([^/]*))?(.*)", address).groups()
@@ -66,8 +71,7 @@ class Location:
 
     @property
     def pattern(self) -> str:
-        """The path for Spark's readers, which would take brackets or stars in it for a glob."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return as_pattern(self.path)
 
     def exists(self) -> bool:
         return self._store.exists(self._native)
