@@ -9,6 +9,8 @@ from functools import cached_property
 import numpy as np
 from pyarrow import fs
 
+from touchledger.storage import open_in_task
+
 # A run on disk is read in pages of this share of the memory budget.
 _PAGES_PER_BUDGET = 256
 # Runs in memory are merged while they are this short, so that few have to be searched.
@@ -30,9 +32,7 @@ class Workspace:
 
     @cached_property
     def _folder(self) -> tuple[fs.FileSystem, str]:
-        # Arrow knows Hadoop's stores, but takes local paths plainly and calls s3a by its own name.
-        address = self._parent.removeprefix("file:").replace("s3a://", "s3://", 1)
-        store, parent = fs.FileSystem.from_uri(address)
+        store, parent = open_in_task(self._parent)
         path = f"{parent}/task-{uuid.uuid4().hex}"
         store.create_dir(path)
         return store, path
