@@ -27,19 +27,20 @@ _MAX_LANES = 512
 _MIN_UPDATES = 48
 _SCORED_AT_ONCE = 1 << 14
 _MAX_GRADIENT_NORM = 1.0
+_SAFE_EXPONENT = 70
 
 
 class _Weights(NamedTuple):
-    """Views of one flat vector. The rows of the gates are: update, reset, candidate."""
+    """Views of one flat vector. The rows of the gates are: update, reset, candidate.
+
+    ``input``, ``classes`` and ``tokens`` hold their biases in a last column.
+    """
 
     embedding: np.ndarray
     input: np.ndarray
     recurrent: np.ndarray
-    gate_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     tokens: np.ndarray
-    token_bias: np.ndarray
 
 
 class _Trace(NamedTuple):
@@ -70,10 +71,11 @@ class Gru:
         for matrix in (weights.classes, weights.tokens):
             matrix *= 0.01
         # Units start with memories from a few tokens to a few dozen.
-        weights.gate_bias[:] = 0
-        weights.gate_bias[: self.width, 0] = np.linspace(-1, 3, self.width)
-        weights.class_bias[:, 0] = np.log(sums(counts, self.class_bounds) / counts.sum())
-        weights.token_bias[:, 0] = np.log(counts / counts.sum())
+        weights.input[:, -1] = 0
+        weights.input[: self.width, -1] = np.linspace(-1, 3, self.width)
+        in_class = sums(counts, self.class_bounds)
+        weights.classes[:, -1] = np.log(in_class / counts.sum())
+        weights.tokens[:, -1] = np.log(counts / in_class[owners(self.class_bounds)])
         return flat
 
     def train(self, flat: np.ndarray, tokens: np.ndarray, window: int, optimizer: Adam) -> None:
@@ -121,8 +123,8 @@ class Gru:
 
     def _shapes(self) -> list[tuple[int, int]]:
         tokens, classes, width = int(self.class_bounds[-1]), len(self.class_bounds) - 1, self.width
-        cell = [(tokens, width), (3 * width, width), (3 * width, width), (3 * width, 1)]
-        return [*cell, (classes, width), (classes, 1), (tokens, width), (tokens, 1)]
+        cell = [(tokens, width), (3 * width, width + 1), (3 * width, width)]
+        return [*cell, (classes, width + 1), (tokens, width + 1)]
 
     def _views(self, flat: np.ndarray) -> _Weights:
         views, start = [], 0
@@ -133,17 +135,21 @@ class Gru:
 
     def _forward(self, weights: _Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         width = self.width
-        embedded = weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        embedding = np.insert(weights.embedding, width, 1, axis=1)
+        embedded = embedding.take(inputs, axis=0).transpose(0, 2, 1)
         continues = np.ascontiguousarray(inputs != END, state.dtype)
-        gates = weights.input @ embedded
-        gates += weights.gate_bias
+        # The two switches are sigmoids, taken as (1 + tanh(x / 2)) / 2.
+        halving = np.repeat(np.array([0.5, 0.5, 1], state.dtype), width)[:, None]
+        gates, feedback = (weights.input * halving) @ embedded, weights.recurrent * halving
         before, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
         for step, gate in enumerate(gates):
             state = np.multiply(state, continues[step], out=before[step])
-            recurrent = weights.recurrent @ state
+            recurrent = feedback @ state
             switches, candidate = gate[: 2 * width], gate[2 * width :]
             switches += recurrent[: 2 * width]
-            _sigmoid_in_place(switches)
+            np.tanh(switches, out=switches)
+            switches += 1
+            switches *= 0.5
             candidate += np.multiply(switches[width:], recurrent[2 * width :], out=recalled[step])
             np.tanh(candidate, out=candidate)
             state = np.add(candidate, switches[:width] * (state - candidate), out=states[step])
@@ -159,27 +165,28 @@ class Gru:
     ) -> None:
         """Add to ``slopes``. Here ``by_x`` is the derivative of the loss by ``x``."""
         width = self.width
-        by_gates, by_recurrent = np.empty_like(trace.gates), np.empty_like(trace.gates)
+        by_gates = np.empty_like(trace.gates[0])
+        by_update, by_reset, by_candidate = by_gates.reshape(3, width, -1)
+        by_embedded = np.empty((width, *inputs.shape), by_gates.dtype)
         carried = 0
         for step in reversed(range(len(inputs))):
             update, reset, candidate = trace.gates[step].reshape(3, width, -1)
-            by_update, by_reset, by_candidate = by_gates[step].reshape(3, width, -1)
             total = by_state[step] + carried
             kept = total * update
             replaced = total - kept
             np.multiply(replaced, 1 - candidate * candidate, out=by_candidate)
             np.multiply(replaced * update, trace.before[step] - candidate, out=by_update)
-            by_recalled = np.multiply(by_candidate, reset, out=by_recurrent[step, 2 * width :])
+            by_recalled = by_candidate * reset
             np.multiply(by_candidate - by_recalled, trace.recalled[step], out=by_reset)
-            by_recurrent[step, : 2 * width] = by_gates[step, : 2 * width]
-            carried = (kept + weights.recurrent.T @ by_recurrent[step]) * trace.continues[step]
-
-        slopes.recurrent[:] = (by_recurrent @ trace.before.transpose(0, 2, 1)).sum(axis=0)
-        slopes.input[:] = (by_gates @ trace.embedded.transpose(0, 2, 1)).sum(axis=0)
-        slopes.gate_bias[:, 0] = by_gates.sum(axis=0).sum(axis=1)
-        by_embedded, tokens = weights.input.T @ by_gates, inputs.astype(np.intp).ravel()
-        for feature in range(width):
-            by_feature = by_embedded[:, feature].ravel()
+            slopes.input[:] += by_gates @ trace.embedded[step].T
+            by_embedded[:, step] = weights.input[:, :-1].T @ by_gates
+            # The state before reaches the candidate only through the reset switch.
+            by_candidate[:] = by_recalled
+            slopes.recurrent[:] += by_gates @ trace.before[step].T
+            carried = (kept + weights.recurrent.T @ by_gates) * trace.continues[step]
+
+        tokens = inputs.astype(np.intp).ravel()
+        for feature, by_feature in enumerate(by_embedded.reshape(width, -1)):
             slopes.embedding[:, feature] = np.bincount(tokens, by_feature, len(slopes.embedding))
 
     def _predict(
@@ -193,18 +200,21 @@ class Gru:
         wanted = targets.ravel()
         order = wanted.argsort(kind="stable")[np.count_nonzero(wanted == _PADDING) :]
         wanted = wanted[order].astype(np.intp)
-        rows = states.transpose(0, 2, 1).reshape(-1, self.width).take(order, axis=0)
-
-        layer = weights.classes, weights.class_bias
-        into = None if slopes is None else (slopes.classes, slopes.class_bias)
-        logs, by_row = _softmax(layer, rows, owners(self.class_bounds)[wanted], into)
+        rows = np.ones((*targets.shape, self.width + 1), states.dtype)
+        rows[..., :-1] = states.transpose(0, 2, 1)
+        rows = rows.reshape(targets.size, -1).take(order, axis=0)
+        # States lie within -1 and 1, so the weights tell whether a score could overflow.
+        layers = weights.classes, weights.tokens
+        wide = max(np.abs(layer).sum(axis=1).max() for layer in layers) > _SAFE_EXPONENT
+
+        classes = owners(self.class_bounds)[wanted]
+        logs, by_row = _softmax(weights.classes, rows, classes, slopes and slopes.classes, wide)
         edges, bounds = wanted.searchsorted(self.class_bounds).tolist(), self.class_bounds.tolist()
         for number in range(len(bounds) - 1):
             own, members = slice(*edges[number : number + 2]), slice(*bounds[number : number + 2])
             if own.stop > own.start and members.stop > members.start + 1:
-                layer = weights.tokens[members], weights.token_bias[members]
-                into = slopes and (slopes.tokens[members], slopes.token_bias[members])
-                within, by_own = _softmax(layer, rows[own], wanted[own] - members.start, into)
+                places, into = wanted[own] - members.start, slopes and slopes.tokens[members]
+                within, by_own = _softmax(weights.tokens[members], rows[own], places, into, wide)
                 logs[own] += within
                 if slopes is not None:
                     by_row[own] += by_own
@@ -215,37 +225,26 @@ class Gru:
         if slopes is None:
             return logs, None
         by_cell = np.concatenate([by_row, np.zeros((1, self.width), by_row.dtype)]).take(source, 0)
-        return logs, by_cell.reshape(*targets.shape, self.width).transpose(0, 2, 1)
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+        return logs, by_cell.reshape(*targets.shape, self.width).transpose(0, 2, 1).copy()
 
 
 def _softmax(
-    layer: tuple[np.ndarray, np.ndarray],
-    rows: np.ndarray,
-    wanted: np.ndarray,
-    slopes: tuple[np.ndarray, np.ndarray] | None,
+    matrix: np.ndarray, rows: np.ndarray, wanted: np.ndarray, slopes: np.ndarray | None, wide: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each row's wanted outcome and, given ``slopes``, the slope by row."""
-    matrix, bias = layer
     scores = matrix @ rows.T
-    scores += bias
-    scores -= scores.max(axis=0)
-    picks = wanted * len(rows) + np.arange(len(rows))
-    picked = scores.ravel()[picks]
-    totals = np.exp(scores, out=scores).sum(axis=0)
+    if wide:
+        scores -= scores.max(axis=0)
+    cells, picks = scores.ravel(), wanted * len(rows) + np.arange(len(rows))
+    picked = cells[picks]
+    totals = np.add.reduce(np.exp(scores, out=scores))
     logs = picked - np.log(totals)
     if slopes is None:
         return logs, None
     scores *= 1 / totals
-    scores.ravel()[picks] -= 1
-    slopes[0][:], slopes[1][:, 0] = scores @ rows, scores.sum(axis=1)
-    return logs, scores.T @ matrix
+    cells[picks] -= 1
+    np.matmul(scores, rows, out=slopes)
+    return logs, scores.T @ matrix[:, :-1]
 
 
 def _fill_lanes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,8 +39,9 @@ MAX_BROADCAST_WORDS = 1 << 21
 # Documents are dealt into 16 lots. Passes end after these lots: early copies are averaged soon,
 # while they still drift apart, and later ones seldom.
 _PASS_BOUNDS = (0, 1, 3, 8, 16)
-_CHUNK_BYTES = 4 << 20
-_TOKENS_AT_ONCE = 2 << 20
+# Every chunk that is scored builds a hash table of the broadcast words, so they should be few.
+_SCORED_CHUNK_BYTES = 9 << 20
+_TOKENS_AT_ONCE = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -80,37 +81,38 @@ class _Lexicon:
     rare_mass: int
 
     def ids(self, chunk: pa.RecordBatch) -> np.ndarray:
-        codes, _, places, bounds = self._look_up(chunk)
-        return self._network_ids(codes, places, bounds)
+        words, bounds = _words(chunk)
+        return self._network_ids(_places(words, self.words[: self.in_network]), bounds)
 
     def describe(self, chunk: pa.RecordBatch) -> _Tokens:
-        codes, vocabulary, places, bounds = self._look_up(chunk)
-        logs = np.log10(np.append(self.counts, 0)[places] + 1.0)
-        within_rare = np.where(places >= self.in_network, logs - math.log10(self.rare_mass), 0)
-        missing = (places == len(self.words))[codes]
-        n_words, n_missing = np.diff(bounds), sums(missing, bounds)
-        unlisted = pa.LargeListArray.from_arrays(
-            bounds_of(n_missing), vocabulary.take(codes[missing])
-        )
+        words, bounds = _words(chunk)
+        places = _places(words, self.words)
+        logs = np.log10(np.append(self.counts, 0) + 1.0)[places]
+        within_rare = (logs - math.log10(self.rare_mass)) * (places >= self.in_network)
+        missing = np.flatnonzero(places == len(self.words))
+        missing_bounds = np.searchsorted(missing, bounds)
         return _Tokens(
-            self._network_ids(codes, places, bounds),
+            self._network_ids(places, bounds),
             chunk["doc_id"],
-            n_words + 1,
-            n_words - n_missing,
-            sums(logs[codes], bounds),
-            sums(within_rare[codes], bounds),
-            unlisted,
+            np.diff(bounds) + 1,
+            np.diff(bounds - missing_bounds),
+            sums(logs, bounds),
+            sums(within_rare, bounds),
+            pa.LargeListArray.from_arrays(missing_bounds, words.take(missing)),
         )
 
-    def _look_up(self, chunk: pa.RecordBatch) -> tuple:
-        words = Texts.of(chunk["text"]).lower_ascii().words()
-        codes, vocabulary = words.encode()
-        places = pc.index_in(vocabulary, self.words).fill_null(len(self.words)).to_numpy()
-        return codes, vocabulary, places, words.bounds
-
-    def _network_ids(self, codes: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _network_ids(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         ids = (np.minimum(places, self.in_network) + 1).astype(np.int16)
-        return np.insert(ids[codes], bounds[1:], END)
+        return np.insert(ids, bounds[1:], END)
+
+
+def _words(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    words = Texts.of(chunk["text"]).lower_ascii().words()
+    return words.to_arrow(), words.bounds
+
+
+def _places(words: pa.Array, listed: pa.Array) -> np.ndarray:
+    return pc.index_in(words, listed).fill_null(len(listed)).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -203,9 +205,8 @@ def _class_bounds(counts: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _count_words(batches: Batches) -> Iterator[Sequence]:
-    for chunk in chunks(batches, 2 * _CHUNK_BYTES):
-        codes, vocabulary = Texts.of(chunk["text"]).lower_ascii().words().encode()
-        yield vocabulary, np.bincount(codes)
+    for parts in gathered((_words(chunk)[0] for chunk in chunks(batches)), len, _TOKENS_AT_ONCE):
+        yield pc.value_counts(pa.chunked_array(parts)).flatten()
 
 
 def _train_partition(
@@ -214,7 +215,7 @@ def _train_partition(
     """The change of the weights times the number of tokens behind it, and then that number."""
     weights, seen = start.copy(), 0
     optimizer = Adam(weights, settings.learning_rate, floor=1e-4)
-    encoded = map(lexicon.value.ids, chunks(batches, _CHUNK_BYTES))
+    encoded = map(lexicon.value.ids, chunks(batches))
     for parts in gathered(encoded, len, _TOKENS_AT_ONCE):
         tokens = np.concatenate(parts)
         network.train(weights, tokens, settings.window, optimizer)
@@ -225,7 +226,7 @@ def _train_partition(
 def _score_partition(
     lexicon: Broadcast, network: Gru, weights: np.ndarray, batches: Batches
 ) -> Iterator[Sequence]:
-    described = map(lexicon.value.describe, chunks(batches, _CHUNK_BYTES))
+    described = map(lexicon.value.describe, chunks(batches, _SCORED_CHUNK_BYTES))
     for parts in gathered(described, lambda part: len(part.ids), _TOKENS_AT_ONCE):
         tokens = np.concatenate([part.ids for part in parts])
         bounds = bounds_of(np.concatenate([part.n_tokens for part in parts]))

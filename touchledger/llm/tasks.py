@@ -8,6 +8,8 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -25,6 +27,7 @@ _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TRANSFER_BYTES = 8 << 20
 # Sums are taken on this grid, where addition is exact and so does not depend on its order.
 _SUM_GRID = 2.0**-16
+_SUM_BLOCK = 1024
 
 
 def _prepare_workers(spark: SparkSession) -> None:
@@ -109,13 +112,12 @@ def sum_over_partitions(
     The addition is a Spark aggregation, so only the total is collected.
     """
 
-    def entries(batches: Batches) -> Iterator[Sequence]:
-        vector = summarize(batches).ravel()
-        filled = np.flatnonzero(vector)
-        yield filled, np.rint(vector[filled] / _SUM_GRID) * _SUM_GRID
+    def blocks(batches: Batches) -> Iterator[Sequence]:
+        vector = np.rint(summarize(batches).ravel() / _SUM_GRID) * _SUM_GRID
+        starts = np.arange(0, len(vector), _SUM_BLOCK)
+        yield starts, pa.LargeListArray.from_arrays(np.append(starts, len(vector)), vector)
 
-    parts = map_partitions(rows, entries, "index bigint, value double")
-    summed = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(size)
-    total[summed["index"].to_numpy()] = summed["value"].to_numpy()
-    return total
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
+    parts = map_partitions(rows, blocks, "start bigint, values array<double>")
+    summed = parts.groupBy("start").agg(total.alias("values")).toArrow().sort_by("start")
+    return pc.list_flatten(summed["values"]).to_numpy() if len(summed) else np.zeros(size)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from touchledger.llm.words import ASCII_LOWER_CASE, Texts, as_bytes, byte_class
+from touchledger.llm.words import Texts, as_bytes, byte_class
 
 # The front end of CLIP-style tokenizers, which ignore case and white space and let no token cross
 # from letters into punctuation. Their ids for a text are those of its words, one after another.
@@ -93,7 +93,7 @@ class WordTokenizer:
 
 def _without_ascii_case(texts: Texts) -> Texts:
     """Lower-case A-Z, except before what may be an accent, which can combine with one case only."""
-    lowered = ASCII_LOWER_CASE[texts.data]
+    lowered = texts.lower_ascii().data
     accented = np.flatnonzero(texts.data[1:] >= 0xCC)
     lowered[accented] = texts.data[accented]
     return Texts(lowered, texts.bounds)

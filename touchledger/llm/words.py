@@ -15,7 +15,6 @@ def byte_class(members: bytes) -> np.ndarray:
 
 
 NOT_SPACE = ~byte_class(b" \t\n\v\f\r")
-ASCII_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class Texts:
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
     def lower_ascii(self) -> Texts:
-        return Texts(ASCII_LOWER_CASE[self.data], self.bounds)
+        return Texts(np.frombuffer(bytearray(self.data).lower(), np.uint8), self.bounds)
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given stretches of ``data``, which may overlap."""
@@ -49,7 +48,7 @@ class Texts:
 
     def words(self, letters: np.ndarray = NOT_SPACE, cuts: np.ndarray | None = None) -> Words:
         """The runs of bytes in the class ``letters``, also ended before each place in ``cuts``."""
-        inside = letters[self.data]
+        inside = np.frombuffer(self.data.tobytes().translate(letters.tobytes()), bool)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.bounds] = False
@@ -69,11 +68,15 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    def to_arrow(self) -> pa.Array:
+        edges = np.full(2 * len(self.starts) + 1, len(self.data))
+        edges[:-1:2], edges[1::2] = self.starts, self.ends
+        words_and_gaps = Texts(self.data, edges).to_arrow()
+        return words_and_gaps.take(np.arange(0, len(edges) - 1, 2))
+
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """A code for every word, and the distinct words that the codes stand for."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        words_and_gaps = Texts(self.data, edges).to_arrow()
-        encoded = words_and_gaps.take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+        encoded = self.to_arrow().dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
 
