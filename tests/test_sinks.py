@@ -127,6 +127,15 @@ def test_upserts_keep_the_newest_row_across_merges(spark, tmp_path, monkeypatch)
     assert tuples(stored.read("t", matching=wanted)) == [(4, expected[4])]
 
 
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path):
+    with update_tables(spark, str(tmp_path)) as tables:
+        tables.upsert("t", spark.range(200_000, numPartitions=2), ["id"])
+        found = tables.read("t", matching=spark.range(0, 200_000, 400))
+        assert len(found.collect()) == 500
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= 500 * 2 * 16
+
+
 def test_a_stopped_update_changes_no_table(spark, tmp_path):
     with update_tables(spark, str(tmp_path)) as tables:
         tables.replace("a", spark.range(2))

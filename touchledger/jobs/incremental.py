@@ -66,16 +66,17 @@ def take_load(load: DataFrame, state_folder: str, rules: Rules = DEFAULT_RULES)
     saved = TableSet(spark, state_folder)
     taken = saved.notes.get(_LOADS, [])
     is_new = F.col("hit_seq") > taken[-1][1] if taken else F.lit(True)
-    old_seq, new_seq = F.when(~is_new, F.col("hit_seq")), F.when(is_new, F.col("hit_seq"))
-    *old, first, last = load.agg(*(f(c) for c in (old_seq, new_seq) for f in (F.min, F.max))).first()
-    if old[0] is not None:
-        _require_taken(load, *old, taken)
+    old, new = F.when(~is_new, F.col("hit_seq")), F.when(is_new, F.col("hit_seq"))
+    least, greatest, first, last = load.agg(F.min(old), F.max(old), F.min(new), F.max(new)).first()
+    if least is not None:
+        _require_taken(load, least, greatest, taken)
     if last is None and TOTALS in saved:
         log.info("The load has no new hits")
         return False
 
     with scratch_scope(spark), update_tables(spark, state_folder) as tables:
-        _merge_load(materialize(touches_and_sales(load.where(is_new), rules).drop("hit_time")), tables)
+        events = touches_and_sales(load.where(is_new), rules).drop("hit_time")
+        _merge_load(materialize(events), tables)
         tables.notes[_LOADS] = taken if last is None else [*taken, [first, last]]
     log.info("Took the hits up to %s", last)
     return True

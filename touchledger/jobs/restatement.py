@@ -22,9 +22,13 @@ from touchledger.sinks.tables import TableSet, TableUpdate, update_tables
 
 EVENTS = "events"
 ACTIVE_DAYS = "active_days"
+LAST_SEEN = "last_seen"
 CREDITED_SALES = "credited_sales"
 CHANGES = "changes"
 
+# About this share of a batch's visitors, those with the oldest events, are looked up one by one.
+_STRAGGLER_SHARE = 0.05
+
 
 def merge_events(events: DataFrame, tables: TableUpdate) -> None:
     """Merge touches and sales, of any age, into the stored ones and restate what they affect.
@@ -36,10 +40,17 @@ def merge_events(events: DataFrame, tables: TableUpdate) -> None:
     is_new, touch, old_touch = F.col("is_new"), F.col("touch"), F.col("old_touch")
     known = events.withColumns({"day": _day(F.col("hit_time")), "is_new": F.lit(True)})
     new_days = materialize(known.groupBy("ip", "day").agg(F.max(is_touch()).alias("has_touch")))
+    visitors = materialize(
+        events.groupBy("ip").agg(
+            F.min(_moment()).alias("first"),
+            F.max(_moment()).alias("last"),
+            F.min_by(~is_touch(), F.struct(*TIME_ORDER)).alias("buys_first"),
+        )
+    )
     if EVENTS in tables:
-        days = materialize(_days_to_restate(new_days, tables.read(ACTIVE_DAYS, matching=new_days)))
-        dates = [day for (day,) in days.select("day").distinct().collect()]
-        history = tables.read(EVENTS, matching=days).where(F.col("day").isin(dates))
+        entangled = _entangled(visitors, tables.read(LAST_SEEN))
+        stored_days = tables.read(ACTIVE_DAYS, matching=entangled)
+        history = tables.read(EVENTS, matching=_days_to_restate(new_days, stored_days))
         known = known.unionByName(history.withColumn("is_new", F.lit(False)))
 
     own = F.when(is_touch(), F.struct(F.col("hit_seq").alias("touch_seq"), *PAIR))
@@ -54,12 +65,30 @@ def merge_events(events: DataFrame, tables: TableUpdate) -> None:
         .where(is_new | (is_sale() & ~touch.eqNullSafe(old_touch)))
     )
     added = affected.where(is_new).select(*EVENT_COLUMNS, "day")
-    tables.append(EVENTS, added, key=["ip", "day"], order=["day"])
+    tables.append(EVENTS, added, ["ip", "day"])
     tables.append(ACTIVE_DAYS, new_days, VISITOR)
+    tables.append(LAST_SEEN, visitors.select("ip", "last"), order="last")
     tables.replace(CHANGES, _changes(affected.where(is_sale() & touch.isNotNull())))
     tables.upsert(CREDITED_SALES, tables.read(CHANGES).select(*SALE_COLUMNS), ["hit_seq"])
 
 
+def _moment() -> Column:
+    return F.coalesce("hit_time", F.lit(-(2**63)))
+
+
+def _entangled(visitors: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """The visitors whose stored events may matter.
+
+    They do not for one who starts with a search, later than all of them, as most visitors do. To
+    tell, only the recent end of ``last_seen`` is read.
+    """
+    (recent,) = visitors.agg(F.percentile_approx("first", _STRAGGLER_SHARE)).first()
+    latest_stored = last_seen.where(F.col("last") >= recent).groupBy("ip").agg(F.max("last"))
+    overlaps = (F.col("first") < recent) | (F.col("first") <= F.col("stored"))
+    compared = visitors.join(latest_stored.toDF("ip", "stored"), "ip", "left")
+    return compared.where(F.col("buys_first") | overlaps)
+
+
 def _day(hit_time: Column) -> Column:
     """A number that rises with time order. Undated times share three, so there are under 50,000."""
     beyond = F.when(hit_time > 0, 1 << 20).when(hit_time <= 0, -1).otherwise(-2)

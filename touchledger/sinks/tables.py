@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import scratch_folder
+from touchledger.session import settings_applied
 from touchledger.storage import Location, NewFile, NewFolder, OwnLocation
 
 # So many added parts are merged into one, and so many merged parts into one again, and so on.
@@ -34,15 +35,18 @@ PARTS_PER_MERGE = 8
 # Readers may still be at work on so many of the latest commits.
 KEPT_COMMITS = 3
 # Up to so many keys are collected and looked up in the files' indexes. More are found by a scan.
-MAX_INDEXED_KEYS = 10_000
+MAX_INDEXED_KEYS = 500
 
 _KEY_HASH = "_key_hash"
-_ROWS_PER_PAGE = 64
+# Readers skip the pages whose range of values rules them out, so small pages make an index.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 16, "parquet.page.size.row.check.min": 16}
+# Of a longer list of values than this setting allows, Parquet uses only the least and greatest.
+_LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_INDEXED_KEYS)}
 
 
 @dataclass
 class _Table:
-    """A table's entry in a commit. Parts are listed oldest first, and sorted by their key's hash.
+    """A table's entry in a commit. Parts are listed oldest first, each sorted by ``order``.
 
     ``combine`` says what becomes of rows with one key: all stay if it is none, the newest stays if
     it is empty, and otherwise it names the aggregate function of each other column.
@@ -51,7 +55,7 @@ class _Table:
     schema: dict
     key: list[str] = field(default_factory=list)
     combine: dict[str, str] | None = None
-    order: list[str] = field(default_factory=list)
+    order: str | None = None
     parts: list[str] = field(default_factory=list)
     additions: int = 0
 
@@ -120,14 +124,14 @@ class TableUpdate(TableSet):
         self._add(name, rows)
 
     def append(
-        self, name: str, rows: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), order: str | None = None
     ) -> None:
-        """Add rows. A ``key`` need not be unique; it and filters on ``order`` find rows quickly."""
-        self._add(name, rows, key=list(key), order=list(order))
+        """Add rows, to be found quickly by a ``key``, not unique, or by a range of ``order``."""
+        self._add(name, rows, key=list(key), order=_KEY_HASH if key else order)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, one per key, in place of any stored rows with the same keys."""
-        self._add(name, rows, key=list(key), combine={})
+        self._add(name, rows, key=list(key), combine={}, order=_KEY_HASH)
 
     def accumulate(self, name: str, rows: DataFrame, functions: Mapping[str, str]) -> None:
         """Add rows whose columns merge with stored ones by ``functions``; the rest are the key."""
@@ -156,23 +160,18 @@ class TableUpdate(TableSet):
         span = PARTS_PER_MERGE
         while table.additions % span == 0:
             merged = self._read_parts(name, table.parts[-PARTS_PER_MERGE:], matching=None)
-            if table.key:
-                merged = merged.repartitionByRange(
-                    *table.order, F.xxhash64(*table.key), F.xxhash64(*merged.columns)
-                )
-            table.parts[-PARTS_PER_MERGE:] = [self._write_part(name, merged)]
+            table.parts[-PARTS_PER_MERGE:] = [self._write_part(name, merged, in_ranges=True)]
             span *= PARTS_PER_MERGE
 
-    def _write_part(self, name: str, rows: DataFrame) -> str:
+    def _write_part(self, name: str, rows: DataFrame, in_ranges: bool = False) -> str:
         table, part, options = self._tables[name], NewFolder(self._folder / name, "part"), {}
         self._written.append(part)
-        if table.key:
+        if table.order == _KEY_HASH:
             rows = rows.withColumn(_KEY_HASH, F.xxhash64(*table.key))
-            rows = rows.sortWithinPartitions(*table.order, _KEY_HASH)
-            options = {
-                "parquet.page.row.count.limit": _ROWS_PER_PAGE,
-                "parquet.page.size.row.check.min": _ROWS_PER_PAGE,
-            }
+        if table.order and in_ranges:
+            rows = rows.repartitionByRange(table.order, F.xxhash64(*rows.columns))
+        if table.order:
+            rows, options = rows.sortWithinPartitions(table.order), _SMALL_PAGES
         rows.write.mode("append").options(**options).parquet(part.path)
         return part.name
 
@@ -201,7 +200,8 @@ def update_tables(spark: SparkSession, folder: str) -> Iterator[TableUpdate]:
     """Change the tables in a folder all at once, or not at all if the block fails."""
     update = TableUpdate(spark, folder)
     try:
-        yield update
+        with settings_applied(spark, _LOOKUP_SETTINGS):
+            yield update
     except BaseException:
         update.discard()
         raise

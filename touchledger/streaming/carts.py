@@ -10,7 +10,8 @@ from touchledger.functions.times import HOUR, MAX_DELAY, epoch_seconds
 from touchledger.operators.attribution import PAIR, TIME_ORDER, VISITOR, latest_touch
 from touchledger.operators.hits import is_touch, parse_hits
 from touchledger.plans.filters import where_computed
-from touchledger.plans.scratch import scratch_scope
+from touchledger.plans.joins import as_lookup
+from touchledger.plans.scratch import materialize, scratch_scope
 from touchledger.plans.timeline import Timeline, following
 from touchledger.rules import CART_EVENT
 from touchledger.sinks.tables import TableUpdate, update_tables
@@ -59,12 +60,15 @@ class AbandonedCartStream(TableStreamJob):
         return self.tables.read(ALERTS)
 
     def _settle(self, hits: DataFrame, is_settled: Column, tables: TableUpdate) -> None:
-        known = hits
+        alerts = abandoned_carts(hits).where(is_settled)
         if SETTLED_TOUCHES in tables:
-            carts = hits.where(is_settled & F.col("is_cart"))
-            saved = tables.read(SETTLED_TOUCHES, matching=carts)
-            known = hits.unionByName(saved, allowMissingColumns=True)
-        tables.append(ALERTS, abandoned_carts(known).where(is_settled))
+            # Settled touches precede all these hits, so only alerts without a touch need them.
+            alerts = materialize(alerts)
+            unexplained = alerts.where(~is_touch()).drop(*PAIR)
+            saved = tables.read(SETTLED_TOUCHES, matching=unexplained).select("ip", *PAIR)
+            explained = unexplained.join(as_lookup(saved), "ip", "left")
+            alerts = alerts.where(is_touch()).unionByName(explained)
+        tables.append(ALERTS, alerts)
 
         last = F.max(F.struct(*TIME_ORDER, *PAIR)).alias("touch")
         touches = hits.where(is_settled & is_touch()).groupBy("ip").agg(last)
