@@ -57,8 +57,14 @@ def test_a_stopped_run_is_completed_by_the_next(tmp_path, load, totals, monkeypa
     load()
     write_log(tmp_path / "in [1]/b.tsv", [hit()])
     move = Location.move_to
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Location, "move_to", lambda a, b: 1 / 0 if stopping_at in b.path else move(a, b))
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if stopping_at in target.path:
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
         load()
     load()
     assert totals() == [(name, "undated", 1, 0, 0, 0, 1) for name in ("a.tsv", "b.tsv")]

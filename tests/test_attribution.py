@@ -94,7 +94,8 @@ def test_on_a_large_log_only_the_busiest_visitors_are_stored_and_sliced(spark, t
     carried = last_touch(hits)
     carried.explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("hashpartitioning") == 1 and re.search(r"hashpartitioning\(ip#\d+, _slice", plan)
+    assert plan.count("hashpartitioning") == 1
+    assert re.search(r"hashpartitioning\(ip#\d+, _slice", plan)
     assert plan.count("hits.parquet") == 1 and "user_agent" not in plan
     assert "SinglePartition" not in plan and "Python" not in plan
     stored = [file for file in carried.inputFiles() if "hits.parquet" not in file]

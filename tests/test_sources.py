@@ -135,7 +135,8 @@ def test_a_byte_order_mark_long_gaps_and_a_quote_left_open(any_spark, tmp_path):
 
 
 def test_no_line_end_is_added_to_a_file_that_stops_inside_quotes(any_spark, tmp_path):
-    endings = {"a": "open", "b": "open\n", "c.gz": "open", "d.gz": "open\n", "e": "x\n" * 9000 + "y"}
+    endings = {"a": "open", "b": "open\n", "c.gz": "open", "d.gz": "open\n"}
+    endings["e"] = "x\n" * 9000 + "y"
     for name, ending in endings.items():
         content = f'ip\n"{ending}'.encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)

@@ -42,8 +42,9 @@ def sale_amount_audit(hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     amount, expected, is_purchase = F.col("amount"), F.col("expected"), F.col("is_purchase")
     bought = F.when(is_purchase, F.col("product_list")).alias("product_list")
+    events = relevant_hits(hits, rules, is_touch() | is_purchase, bought)
     purchases = (
-        Timeline.of(relevant_hits(hits, rules, is_touch() | is_purchase, bought), VISITOR, TIME_ORDER)
+        Timeline.of(events, VISITOR, TIME_ORDER)
         .scan(touch=latest_touch(*PAIR))
         .rows.select("hit_seq", "product_list", "touch.*")
     )

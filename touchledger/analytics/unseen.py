@@ -33,7 +33,8 @@ def _entry_outcomes(hits: DataFrame, rules: Rules) -> DataFrame:
     """Touches and revenue per engine, landing page and keyword, which is null if it was hidden."""
     is_entry = F.col("engine").isNotNull()
     parsed = with_revenue(with_pair(with_engine(with_visitor_and_time(hits), rules), rules), rules)
-    entry = F.struct(F.col("engine").alias("domain"), "keyword", urls.page("page_url").alias("page"))
+    page = urls.page("page_url").alias("page")
+    entry = F.struct(F.col("engine").alias("domain"), "keyword", page)
     events = where_computed(parsed, is_entry | is_sale()).select(
         "ip", *TIME_ORDER, "keyword", "revenue", F.when(is_entry, entry).alias("entry")
     )

@@ -1,7 +1,7 @@
 """Automated traffic, recognised by its behaviour and not by what its browser text claims.
 
-A *device* is an address with a browser text, so one robot does not condemn a whole proxy. Any of its
-hits may be part of a burst, a search or a shopping step, and a move to another page may be quick
+A *device* is an address with a browser text, so one robot does not condemn a whole proxy. Any
+hit may be part of a burst, a search or a shopping step, and a move to another page may be quick
 or lack a referrer. Devices are taken to be a mixture of people and robots, each kind with its own
 rates of those signs, and expectation-maximisation learns the rates from the log.
 """

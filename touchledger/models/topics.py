@@ -49,8 +49,8 @@ def _tokens(views: DataFrame, rules: Rules) -> DataFrame:
     """How many ``views`` of each ``keyword`` go with a ``token`` of some ``kind``."""
 
     def of_items(field: str) -> Column:
-        items = F.split(F.coalesce("product_list", F.lit("")), ",")
-        return F.transform(items, lambda item: commerce.item_columns(item, rules.revenue_index)[field])
+        items, index = commerce.items("product_list"), rules.revenue_index
+        return F.transform(items, lambda item: commerce.item_columns(item, index)[field])
 
     lists = {
         "category": of_items("category"),

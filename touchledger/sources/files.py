@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from touchledger.plans.literals import literal_table
 from touchledger.storage import Location, as_pattern
 
-# By default a stream skips files a week older than the newest, such as a backfill that was moved in.
+# By default a stream skips files a week older than the newest, such as a backfill moved in.
 _NEVER_TOO_OLD = "365000d"
 
 
