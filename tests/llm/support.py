@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +63,12 @@ def stored_documents(folder: Path) -> list[Document]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))
 
 
+def removed_spans(stays: Sequence[int]) -> list[tuple[int, int]]:
+    """The maximal runs of places that do not stay."""
+    runs = (list(run) for kept, run in groupby(range(len(stays)), stays.__getitem__) if not kept)
+    return [(run[0], run[-1] + 1) for run in runs]
+
+
 def utf8(text: str | None) -> bytes:
     return (text or "").encode()
 

@@ -26,7 +26,9 @@ def rank_file() -> str:
 def library_ids(rank_file):
     """Packed ids from one call of tiktoken on the whole text."""
     ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, rank_file.splitlines())}
-    library = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def encode(text: str | None) -> bytes:
         ids = library.encode_ordinary(text or "")

@@ -17,7 +17,8 @@ from touchledger.llm.exact_dedup import (
 from touchledger.llm.queries import exact_duplicates
 from touchledger.specs import read_relations, statement
 
-ROWS = [*odd_documents(), (20, "É"), (21, "é"), (199, "Hot"), *((n, "hot") for n in range(100, 200))]
+ROWS = [*odd_documents(), (20, "É"), (21, "é"), (199, "Hot")]
+ROWS += [(n, "hot") for n in range(100, 200)]
 
 
 def brute_force(rows) -> list[tuple]:

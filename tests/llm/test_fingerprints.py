@@ -22,6 +22,7 @@ def test_texts_have_equal_fingerprints_exactly_if_they_are_equal(spark):
 
 def test_likeness_is_the_share_that_a_common_prefix_and_suffix_cover(spark):
     long = prose(1, 40_000)
+    changed = f"{long[:150_000]}#{long[150_001:]}"
     rows = [
         ("abcdef", "abcxyz", 3, 0, 0.5),
         ("a😀cdef", "a😀Xdef", 2, 3, 5 / 6),
@@ -29,7 +30,7 @@ def test_likeness_is_the_share_that_a_common_prefix_and_suffix_cover(spark):
         ("same", "same", 4, 0, 1.0),
         (None, "", 0, 0, 1.0),
         ("text", None, 0, 0, 0.0),
-        (long, f"{long[:150_000]}#{long[150_001:]}", 150_000, len(long) - 150_001, 1 - 1 / len(long)),
+        (long, changed, 150_000, len(long) - 150_001, 1 - 1 / len(long)),
     ]
     table = literal_table(spark, [row[:2] for row in rows], "text string, revised string")
     compared = fingerprint_documents(table, ["revised", "text"])

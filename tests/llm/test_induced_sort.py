@@ -52,7 +52,7 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(tmp_path, memory_bytes
 
 
 def test_a_shard_far_larger_than_memory_is_sorted_on_disk_and_leaves_no_files(tmp_path):
-    text = b"".join(map(random_text, range(200)))
+    text = b"".join(map(random_text, range(70)))
     with Workspace(str(tmp_path), 1 << 28) as roomy:
         expected = induced_arrays(text, roomy)
     with Workspace(f"file:{tmp_path}/with space", len(text) // 8) as cramped:

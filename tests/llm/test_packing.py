@@ -86,7 +86,8 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words,
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_cached_words_give_the_librarys_ids(name):
     generator = random.Random(0)
-    parts = [*"aJWIZéÉΣß語.,'!<=1 \n\v\x1c\x85\u00a0\u030a\u030c\u0307\u0338\x00😀", "'S", "'ll", "The"]
+    parts = [*"aJWIZéÉΣß語.,'!<=1 \n\v\x1c\x85\u00a0\u030a\u030c\u0307\u0338\x00😀"]
+    parts += ["'S", "'ll", "The"]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 20))) for _ in range(4000)]
     texts += ["a <|endoftext|> b", "<|ENDOFTEXT|>", "x" * 20_000]
     tokenizer = WordTokenizer(definition(name))

@@ -40,7 +40,7 @@ def brute_force(rows) -> list[tuple]:
     group = groups(distinct, close_pairs(distinct, 4))
 
     def least_id(own: int) -> int | None:
-        return min((n for n, other in prints if other in group[own] and n is not None), default=None)
+        return min({n for n, other in prints if other in group[own]} - {None}, default=None)
 
     return [(doc_id, f"{own:016x}", least_id(own)) for doc_id, own in prints]
 

@@ -1,12 +1,12 @@
 from __future__ import annotations
 
 import random
-from itertools import compress, groupby
+from itertools import compress
 
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, odd_documents, prose, utf8
+from tests.llm.support import documents, odd_documents, prose, removed_spans, utf8
 from tests.support import assert_matches_sql, assert_same_rows
 from touchledger.llm.queries import repeated_passages
 from touchledger.llm.substring_dedup import remove_repeated_passages
@@ -29,8 +29,7 @@ def brute_force(rows, window: int) -> list[tuple]:
         for start, passage in enumerate(windows(words)):
             if doc_id is not None and earliest[passage] < doc_id:
                 stays[start : start + window] = bytes(window)
-        runs = (list(run) for kept, run in groupby(range(len(stays)), stays.__getitem__) if not kept)
-        spans, kept = [(run[0], run[-1] + 1) for run in runs], b" ".join(compress(words, stays))
+        spans, kept = removed_spans(stays), b" ".join(compress(words, stays))
         result.append((doc_id, len(words), stays.count(0), spans, kept.decode()))
     return result
 
@@ -67,7 +66,8 @@ def test_a_repeat_of_a_document_other_than_the_earliest_with_its_anchor_is_found
 
 def test_equal_windows_have_equal_anchors_wherever_they_lie():
     passage = np.random.default_rng(0).integers(0, 4, 50_000).astype(np.uint8)
-    found = winnow(np.concatenate([passage[:7], passage, passage]), np.array([0, 7, 50_007, 100_007]), 40, 5)
+    symbols = np.concatenate([passage[:7], passage, passage])
+    found = winnow(symbols, np.array([0, 7, 50_007, 100_007]), window=40, gram=5)
     first, second = found.select(found.text == 1), found.select(found.text == 2)
     assert first.windows.sum() == 50_000 - 39 and len(found.text) == 2 * len(first.text)
     assert np.array_equal(first.value, second.value)

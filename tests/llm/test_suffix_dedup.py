@@ -2,12 +2,20 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import compress, groupby
+from itertools import compress
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, odd_documents, prose, sha256, stored_documents, utf8
+from tests.llm.support import (
+    documents,
+    odd_documents,
+    prose,
+    removed_spans,
+    sha256,
+    stored_documents,
+    utf8,
+)
 from tests.support import assert_same_rows
 from touchledger.llm.queries import repeated_bytes
 from touchledger.llm.suffix_dedup import Sharding, remove_repeated_bytes, without_repeated_bytes
@@ -24,21 +32,22 @@ def brute_force(rows, window: int) -> list[tuple]:
         for start, piece in enumerate(windows(content)):
             if counts[piece] > 1:
                 stays[start : start + window] = bytes(window)
-        runs = (list(run) for kept, run in groupby(range(len(stays)), stays.__getitem__) if not kept)
-        spans = [(run[0], run[-1] + 1) for run in runs]
-        result.append((doc_id, len(content), stays.count(0), spans, bytes(compress(content, stays))))
+        spans, kept = removed_spans(stays), bytes(compress(content, stays))
+        result.append((doc_id, len(content), stays.count(0), spans, kept))
     return result
 
 
 def test_odd_rows(spark):
     rows = odd_documents()
-    assert_same_rows(remove_repeated_bytes(documents(spark, rows)).collect(), brute_force(rows, 400))
+    result = remove_repeated_bytes(documents(spark, rows))
+    assert_same_rows(result.collect(), brute_force(rows, 400))
 
 
 @pytest.mark.parametrize("window", [1, 7, 70])
 def test_crowded_anchors_and_spilling_shards_give_exact_results(strained_spark, window):
     generator = random.Random(window)
-    phrases = [prose(seed, generator.randint(1, 25), 40) for seed in range(12)] + ["ab" * 60, "é" * 90]
+    phrases = [prose(seed, generator.randint(1, 25), 40) for seed in range(12)]
+    phrases += ["ab" * 60, "é" * 90]
     rows = [
         (number, "".join(generator.choice(phrases) + chr(200 + number) for _ in range(number % 5)))
         for number in range(120)

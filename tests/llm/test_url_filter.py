@@ -34,7 +34,8 @@ def verdicts(table, rules=RULES, redirects=None) -> list[str]:
 def by_rules_alone(page_id: int, url: str | None) -> tuple:
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    for_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in for_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return page_id, host, path, rule and rule.name, rule.verdict if rule else ALLOW, None
 
@@ -91,7 +92,8 @@ def test_only_live_canonical_and_refresh_tags_are_links(spark):
     html = f"""<!-- {canonical("/comment")} --><script>'{canonical("/script")}'</script>
         <link rel=stylesheet href=/style><a rel=canonical href=/anchor>
         <meta http-equiv="refresh" content="30"><meta name=x content="0; url=/other">
-        <LINK HREF='/one?a=1&amp;b=2' REL=Canonical><meta http-equiv="refresh" content="5;url=/two">"""
+        <LINK HREF='/one?a=1&amp;b=2' REL=Canonical>
+        <meta http-equiv="refresh" content="5;url=/two">"""
     links = declared_links(pages(spark, [("http://a.test/", html)])).collect()
     assert [link.target for link in links] == ["/one?a=1&b=2", "/two"]
 

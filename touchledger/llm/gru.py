@@ -1,8 +1,8 @@
 """A small gated recurrent network (Cho et al., 2014) that predicts the next token.
 
-The output is factored as P(class) * P(token | class), so a prediction touches a few dozen weights'
-rows and not the whole vocabulary (Goodman, 2001). Texts run side by side in *lanes*, and time is
-cut into windows. The state passes from window to window, but gradients do not.
+The output is factored as P(class) * P(token | class), so a prediction touches a few dozen rows
+of weights and not the whole vocabulary (Goodman, 2001). Texts run side by side in *lanes*, and
+time is cut into windows. The state passes from window to window, but gradients do not.
 
 Token sequences are documents end to end, each closed by ``END``, at which the state is cleared.
 """
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 
 from touchledger.llm.adam import Adam
-from touchledger.llm.arrays import bounds_of, owners, ranges, sums
+from touchledger.llm.arrays import owners, ranges, sums
 
 END = 0
 
@@ -56,7 +56,7 @@ class _Trace(NamedTuple):
 
 @dataclass(frozen=True)
 class Gru:
-    """The shape of a network. Class ``c`` holds the tokens ``class_bounds[c]:class_bounds[c + 1]``."""
+    """The shape of a network. Each class holds the tokens between two ``class_bounds``."""
 
     class_bounds: np.ndarray
     width: int
@@ -91,7 +91,9 @@ class Gru:
             gradient /= max(lanes * window, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
             optimizer.step(flat, gradient)
 
-    def log_likelihoods(self, flat: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_likelihoods(
+        self, flat: np.ndarray, tokens: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The natural log probability of each document, whose state is never cut."""
         weights, lengths = self._views(flat), np.diff(bounds)
         lane, offset = _fill_lanes(lengths)

@@ -51,7 +51,9 @@ def sorted_suffixes(text: np.ndarray, workspace: Workspace) -> Suffixes:
 class _Sweep:
     """One pass of induction. Every suffix that leaves the queue may put its predecessor in."""
 
-    def __init__(self, text: np.ndarray, workspace: Workspace, descending: bool, with_prefixes):
+    def __init__(
+        self, text: np.ndarray, workspace: Workspace, descending: bool, with_prefixes: bool
+    ):
         self._text, self._workspace, self._descending = text, workspace, descending
         self._top = text.max()
         self._queue = SpillingQueue(workspace)
@@ -108,7 +110,7 @@ class _Sweep:
             width = max(1, min(wanted, int(target.min()) - first))
 
     def _pop_settled(self, end: int) -> tuple[np.ndarray, ...]:
-        """The next tuples before bucket ``end``, as far as none induces one that sorts among them."""
+        """The next tuples before bucket ``end``, while none induces one that sorts among them."""
         rows = self._queue.pop_below(end << _TIME_BITS)
         bucket, suffixes = rows[:, 0] >> _TIME_BITS, rows[:, 1].copy()
         target = 2 * self._ranks(suffixes - 1).astype(np.int64)
@@ -237,8 +239,9 @@ def _sorted_valleys(text: np.ndarray, valleys: np.ndarray, workspace: Workspace)
         return
     names = _stretch_names(text, valleys, workspace)
     fits = len(names) * _DOUBLING_BYTES <= workspace.memory_bytes
+    in_order = _sorted_by_doubling(names) if fits else sorted_suffixes(names, workspace)
     previous = len(names)
-    for numbers, shared in _sorted_by_doubling(names) if fits else sorted_suffixes(names, workspace):
+    for numbers, shared in in_order:
         # Whole stretches are known to agree; only the first that differs is compared.
         before = np.append(previous, numbers[:-1])
         own, other = (valleys[side + shared].astype(np.int64) for side in (numbers, before))

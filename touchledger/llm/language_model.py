@@ -141,7 +141,7 @@ class LanguageModel:
             "score double, unlisted array<binary>",
         )
         scored = materialize(read.withColumn("row_no", F.monotonically_increasing_id()))
-        # Words too rare to be broadcast have so far counted as unseen. None of them is a hot key.
+        # Words too rare to be broadcast have so far counted as unseen.
         corrections = (
             scored.select("row_no", F.explode("unlisted").alias("word"))
             .join(self.word_counts.hint("shuffle_hash"), "word")
@@ -191,7 +191,8 @@ def train_language_model(
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_PASS_BOUNDS[-1]))
     for first, end in pairwise(_PASS_BOUNDS):
         learn = partial(_train_partition, lexicon, network, weights, settings)
-        total = sum_over_partitions(texts.where(lot.between(first, end - 1)), learn, weights.size + 1)
+        lots = texts.where(lot.between(first, end - 1))
+        total = sum_over_partitions(lots, learn, weights.size + 1)
         weights = (weights + total[:-1] / max(total[-1], 1)).astype(np.float32)
     tokens, distinct_tokens = words + documents, distinct + (documents > 0)
     return LanguageModel(word_counts, documents, tokens, distinct_tokens, lexicon, network, weights)

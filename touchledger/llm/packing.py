@@ -1,8 +1,8 @@
 """Packing documents into fixed-size training sequences by minimum bin slack (Gupta and Ho, 1999).
 
 A document is cut only where it is longer than a sequence. Pieces of one length are interchangeable,
-so the packing is planned on the histogram of lengths, which has at most ``capacity`` entries however
-large the corpus is. Each piece then finds its place in the plan by its rank within its length.
+so the packing is planned on the histogram of lengths, which has at most ``capacity`` entries
+however large the corpus is. Each piece then finds its place by its rank within its length.
 """
 
 from __future__ import annotations

@@ -99,7 +99,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     tokenizer = vocabulary_path(PACKING_TOKENIZER_FILE, tokenizer_dir)
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer, with_ids=False)

@@ -89,7 +89,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnumbered"), "key")
     points = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     labels = materialize(connected_components(hamming_links(points, max_distance)))
-    linked = materialize(points.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    linked = materialize(points.join(labels.toDF("fingerprint", "component"), "fingerprint"))
     firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("first_of_all")))
     led = linked.join(firsts, "component").select("fingerprint", "first_of_all")
     return points.join(led, "fingerprint", "left").select(

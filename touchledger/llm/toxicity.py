@@ -38,6 +38,7 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 # A stem is a feature once for each of these numbers of different words that begin with it.
 _LEVELS = (1, 2, 3)
 _LEVEL_BITS = 2
+_TICKET_MARGIN = 2
 _LOW_HALF = 0xFFFFFFFF
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,7 +176,10 @@ def _sample(docs: DataFrame, toxic_ids: DataFrame, settings: Settings) -> DataFr
     confirmed = ids.join(toxic_ids.select("doc_id").distinct(), "doc_id", "left_semi")
 
     def draw(among: DataFrame, size: int, role: str) -> DataFrame:
-        drawn = among.orderBy(F.xxhash64("doc_id", F.lit(role)), "doc_id").limit(size)
+        # The first tickets win. Those far too high to do so need not be sorted.
+        ticket = F.xxhash64("doc_id", F.lit(role))
+        in_reach = ticket < (_TICKET_MARGIN * (size + 100) / (among.count() or 1) - 0.5) * 2.0**64
+        drawn = among.where(in_reach).orderBy(ticket, "doc_id").limit(size)
         return F.broadcast(drawn.withColumn(role, F.lit(True)))
 
     return (
@@ -188,7 +192,9 @@ def _sample(docs: DataFrame, toxic_ids: DataFrame, settings: Settings) -> DataFr
     )
 
 
-def _telling_features(sample: DataFrame, toxic: int, unlabelled: int, settings: Settings):
+def _telling_features(
+    sample: DataFrame, toxic: int, unlabelled: int, settings: Settings
+) -> np.ndarray:
     """The sorted hashes of the features that are most clearly commoner in toxic documents."""
 
     def count(chunk: pa.RecordBatch) -> Sequence:
@@ -218,7 +224,11 @@ def _telling_features(sample: DataFrame, toxic: int, unlabelled: int, settings:
 
 
 def _features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, Examples]:
-    """The hashes of the texts' features, and which text has which. ``among`` allows a shortcut."""
+    """The hashes of the texts' features, and which text has which.
+
+    Words without any feature in ``among`` may be skipped. Pairs of a text and a number are packed
+    into one integer, so that sorting brings equal pairs together.
+    """
     words = Texts.of(texts).lower_ascii().words(_WORD_BYTES)
     codes, vocabulary = words.encode()
     traits, traits_of_word = np.unique(_traits(vocabulary), return_inverse=True)
@@ -235,7 +245,8 @@ def _features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndar
     nth_word = np.arange(len(cells)) - run_leaders(run_starts(cells)) + 1
     reached = np.isin(nth_word, _LEVELS)
     cells, level = cells[reached], np.searchsorted(_LEVELS, nth_word[reached])
-    return hashes.ravel(), Examples(len(texts), cells >> 32, (cells & _LOW_HALF) * len(_LEVELS) + level)
+    columns = (cells & _LOW_HALF) * len(_LEVELS) + level
+    return hashes.ravel(), Examples(len(texts), cells >> 32, columns)
 
 
 def _traits(vocabulary: pa.Array) -> np.ndarray:
