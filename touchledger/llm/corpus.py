@@ -26,8 +26,8 @@ def text_bytes(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """Identifies a document even if its id is null or reused. Repeated rows share their key."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash"))
+    # Having the very type of a stored key lets a join with one reuse an earlier shuffle.
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(ROW_KEY_TYPE)
 
 
 def spread(rows: DataFrame) -> DataFrame:
