@@ -53,6 +53,8 @@ def map_partitions(
         for values in transform(batch for batch in batches if len(batch)):
             arrays = [_as_array(*typed) for typed in zip(values, fields.types, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        # The worker lives on, and should not keep its peak memory while it waits.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 

@@ -8,6 +8,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from touchledger.llm.words import Texts, as_bytes, byte_class
@@ -31,8 +32,8 @@ _WORDWISE_SPLITTERS = [
 
 _LETTERS = byte_class(string.ascii_letters.encode())
 _PUNCTUATION = byte_class(string.punctuation.encode())
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 48 << 20
+_ENCODED_AT_ONCE = 1024
 
 
 class WordTokenizer:
@@ -53,42 +54,46 @@ class WordTokenizer:
         normalizers = (parts["normalizer"] or {}).get("normalizers")
         splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers")
         self.wordwise = (normalizers, splitters) == (_WORDWISE_NORMALIZERS, _WORDWISE_SPLITTERS)
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between texts."""
         if not self.wordwise:
-            packed = Texts.of(pa.array(self._packed_ids(as_bytes(column)), pa.large_binary()))
+            packed = Texts.of(self._packed_ids(column))
             return packed.data.view("<u4"), packed.bounds // 4
         texts = _without_ascii_case(Texts.of(column))
         marks = np.flatnonzero(_PUNCTUATION[texts.data])
         words = texts.words(cuts=marks[_LETTERS[texts.data[marks - 1]]])
         codes, vocabulary = words.encode()
-        known = pa.array(self._cached_ids(as_bytes(vocabulary)), pa.large_binary())
-        packed = Texts.of(known.take(codes))
+        packed = Texts.of(self._cached_ids(vocabulary).take(codes))
         return packed.data.view("<u4"), packed.bounds[words.bounds] // 4
 
-    def _cached_ids(self, words: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        found = list(map(self._cache.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in places]
-        for place, word, ids in zip(places, new_words, self._packed_ids(new_words), strict=True):
-            found[place] = self._cache[word] = ids
-            self._cached_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
-        return found
+    def _cached_ids(self, words: pa.Array) -> pa.Array:
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            # Common words tend to be met first, so the older half is the one to keep.
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        wanted_as = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([self._known_words, new_words]),
+            pa.concat_arrays([self._known_ids, self._packed_ids(new_words)]),
+        )
+        return self._known_ids.take(places)
 
-    def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), 1024):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + 1024]]
+    def _packed_ids(self, texts: pa.Array) -> pa.Array:
+        packed = [pa.array([], pa.large_binary())]
+        for start in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = as_bytes(texts[start : start + _ENCODED_AT_ONCE])
+            decoded = [text.decode(errors="replace") for text in some]
             encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
             ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
             content = ids.values.to_numpy().astype("<u4").view(np.uint8)
-            packed += as_bytes(Texts(content, ids.offsets.to_numpy() * 4).to_arrow())
-        return packed
+            packed.append(Texts(content, ids.offsets.to_numpy() * 4).to_arrow())
+        return pa.concat_arrays(packed)
 
 
 def _without_ascii_case(texts: Texts) -> Texts:
