@@ -18,7 +18,13 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows
 from touchledger.llm.queries import repeated_bytes
-from touchledger.llm.suffix_dedup import Sharding, remove_repeated_bytes, without_repeated_bytes
+from touchledger.llm.suffix_dedup import (
+    Sharding,
+    _shared_segments,
+    _uncrowded,
+    remove_repeated_bytes,
+    without_repeated_bytes,
+)
 
 
 def brute_force(rows, window: int) -> list[tuple]:
@@ -57,6 +63,14 @@ def test_crowded_anchors_and_spilling_shards_give_exact_results(strained_spark,
     assert_same_rows(result.collect(), brute_force(rows, window))
 
 
+def test_a_crowded_periodic_passage_is_cut_into_few_pieces(spark):
+    rows = [(n, f"{prose(n, 30)} {'of the ' * (100 + n % 9)}{prose(n, 40)}") for n in range(200)]
+    docs = documents(spark, rows)
+    assert _uncrowded(_shared_segments(docs, 400), 400, limit=50).count() < 12 * len(rows)
+    result = remove_repeated_bytes(docs, sharding=Sharding(anchor_segments=50))
+    assert_same_rows(result.collect(), brute_force(rows, 400))
+
+
 def test_the_window_is_exact_and_never_spans_two_documents(spark):
     first, second, third = ("".join(random.Random(n).choices("abcdef", k=400)) for n in range(3))
     rows = [

@@ -6,7 +6,7 @@ winnowed anchor, so that all occurrences of a string meet in one shard:
 
 1. Consecutive windows with the same anchor travel together as one *segment*. An anchor that occurs
    only once cannot be in a repeat, and identical segments travel once, with their count.
-2. Segments of a crowded anchor are dealt again by longer anchors, at last by the whole window.
+2. Segments of a crowded anchor are cut where they differ from one of them, and dealt again.
 3. Each task sorts the suffixes of its shards. Neighbours that share a window are the repeats.
 """
 
@@ -22,29 +22,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import bounds_of, run_leaders, run_starts, slices_within
+from touchledger.llm.arrays import bounds_of, ranges, run_leaders, run_starts, slices_within
 from touchledger.llm.corpus import ROW_KEY_TYPE, row_key, text_bytes, texts_of
+from touchledger.llm.extension import Alignment, Windows
 from touchledger.llm.induced_sort import sorted_suffixes
 from touchledger.llm.spans import SPANS_TYPE, maximal_spans, outside, spans_by_row
 from touchledger.llm.spill import Workspace
 from touchledger.llm.tasks import (
     Batches,
     batch_function,
+    chunks,
     gathered,
     map_chunks,
     map_partitions,
     whole_groups,
 )
-from touchledger.llm.winnowing import Anchors, winnow, with_shared_anchors
+from touchledger.llm.winnowing import Anchors, crowd_size, winnow, with_shared_anchors
 from touchledger.llm.words import Texts, as_bytes
 from touchledger.plans.scratch import materialize, materialize_result, scratch_folder
 from touchledger.plans.sizing import parallelism
 
 WINDOW_BYTES = 400
 
-# How much shorter than the window the anchors are by which crowded ones are dealt again.
-_FINER_SLACKS = (31, 3, 0)
-_SEGMENT_SCHEMA = f"anchor bigint, occurrences bigint, key {ROW_KEY_TYPE}, start bigint, text binary"
+# A ``matched`` segment is part of its anchor's pivot, so there can be only so many distinct ones.
+_SEGMENT_SCHEMA = (
+    f"anchor bigint, occurrences bigint, matched boolean, key {ROW_KEY_TYPE}, "
+    "start bigint, text binary"
+)
+_ALIGNED_AT_ONCE = 2048
 # Never part of UTF-8. It keeps runs of one byte short; results do not depend on it.
 _SEPARATOR = b"\xff"
 
@@ -151,42 +156,45 @@ def _repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFra
     return materialize_result(spark, search)
 
 
-def _stored_segments(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    segments = map_chunks(rows, partial(_cut_segments, window=window, gram=gram), _SEGMENT_SCHEMA)
+def _stored(segments: DataFrame) -> DataFrame:
     return materialize(segments.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 
 def _shared_segments(docs: DataFrame, window: int) -> DataFrame:
-    gram = max(1, window // 4)
-
     def post(chunk: pa.RecordBatch) -> Sequence:
-        anchors, occurrences = _segment_anchors(Texts.of(chunk["text"]), window, gram)
+        anchors, occurrences = _as_segments(_anchors(Texts.of(chunk["text"]), window), window)
         return anchors.value, chunk["holder"].take(anchors.text), occurrences
 
     keyed = texts_of(docs).select(row_key().alias("key"), "text")
     texts = keyed.withColumns({"holder": F.xxhash64("key"), "start": F.lit(0)})
     postings = map_chunks(texts, post, "anchor bigint, holder bigint, occurrences bigint")
     sharing = with_shared_anchors(texts, postings, F.sum("occurrences") > 1)
-    return _stored_segments(sharing, window, gram)
+    return _stored(map_chunks(sharing, partial(_cut_segments, window=window), _SEGMENT_SCHEMA))
 
 
 def _uncrowded(segments: DataFrame, window: int, limit: int) -> DataFrame:
-    """The same windows, in segments of which no anchor has more than ``limit`` distinct ones."""
-    settled = []
-    for slack in (slack for slack in _FINER_SLACKS if slack < window / 2):
-        sizes = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("digest")).alias("size"))
+    """The same windows, in segments of which no anchor has more than ``limit`` unmatched ones."""
+    settled, limit = [], crowd_size(segments, limit)
+    while True:
+        unmatched = segments.where("NOT matched").groupBy("anchor")
+        sizes = unmatched.agg(F.count_distinct(F.xxhash64("digest")).alias("size"))
         crowded = materialize(sizes.where(F.col("size") > limit).select("anchor"))
         if crowded.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, settled, segments)
         settled.append(segments.join(crowded, "anchor", "left_anti"))
-        in_crowds = segments.join(crowded, "anchor", "left_semi")
-        segments = _stored_segments(in_crowds, window, gram=window - slack)
-    return reduce(DataFrame.unionByName, settled, segments)
+        longest = F.max_by("text", F.struct(F.length("text"), "digest")).alias("pivot")
+        pivots = segments.join(crowded, "anchor", "left_semi").groupBy("anchor").agg(longest)
+        paired = segments.join(materialize(pivots), "anchor")
+        split = partial(_cut_at_mismatches, window=window)
+        segments = _stored(map_partitions(paired, split, _SEGMENT_SCHEMA))
+
+
+def _anchors(texts: Texts, window: int) -> Anchors:
+    return winnow(texts.data, texts.bounds, window, gram=max(1, window // 4))
 
 
-def _segment_anchors(texts: Texts, window: int, gram: int) -> tuple[Anchors, np.ndarray]:
+def _as_segments(found: Anchors, window: int) -> tuple[Anchors, np.ndarray]:
     """One entry per segment, and how often its anchor occurs in it, as it does in periodic text."""
-    found = winnow(texts.data, texts.bounds, window, gram)
     follows = np.append(False, np.diff(found.first_window) == found.windows[:-1])[: len(found.text)]
     leaders = run_leaders(run_starts(found.text, found.value) | ~follows)
     stretch = (found.first_window - found.first_window[leaders]) // window
@@ -195,15 +203,51 @@ def _segment_anchors(texts: Texts, window: int, gram: int) -> tuple[Anchors, np.
     return segments, np.diff(firsts, append=len(leaders))
 
 
-def _cut_segments(chunk: pa.RecordBatch, window: int, gram: int) -> Sequence:
+def _cut_segments(chunk: pa.RecordBatch, window: int) -> Sequence:
     texts = Texts.of(chunk["text"])
-    found, occurrences = _segment_anchors(texts, window, gram)
-    if "anchors" in chunk.schema.names:
-        shared = np.isin(found.value, chunk["anchors"].flatten().to_numpy())
-        found, occurrences = found.select(shared), occurrences[shared]
-    starts = found.first_window + (chunk["start"].to_numpy() - texts.bounds[:-1])[found.text]
+    found, occurrences = _as_segments(_anchors(texts, window), window)
+    shared = np.isin(found.value, chunk["anchors"].flatten().to_numpy())
+    return _segment_columns(chunk, texts, found.select(shared), window, occurrences[shared], False)
+
+
+def _cut_at_mismatches(batches: Batches, window: int) -> Iterator[Sequence]:
+    """Cut each segment into the windows that match its ``pivot``, and those to either side."""
+    for chunk in chunks(batches):
+        texts = Texts.of(pa.concat_arrays([chunk["text"], chunk["pivot"]]))
+        found = _anchors(texts, window)
+        # Of a periodic pivot's many anchors, the middle one has a whole period of windows.
+        edges = np.searchsorted(found.text, len(chunk) + np.arange(len(chunk) + 1))
+        pivots = (edges[:-1] + edges[1:]) // 2
+        for own in np.array_split(np.arange(edges[0]), 1 + edges[0] // _ALIGNED_AT_ONCE):
+            both, rows = found.select(np.append(own, pivots[found.text[own]])), np.arange(len(own))
+            leads, lengths = both.place - both.first_window, both.windows + window - 1
+            content = texts.data[ranges(both.first_window, lengths)]
+            alignment = Alignment(content, np.arange(256, dtype=np.uint64), lengths, leads, window)
+            extents = alignment.extend(rows, rows + len(own))
+
+            groups = chunk["anchor"].to_numpy()[both.text[rows]]
+            whole = Windows(rows, groups, (leads - both.windows + 1)[rows], leads[rows])
+            for matched, cut in ((True, alignment.matched), (False, alignment.regroup)):
+                part = cut(whole, *extents)
+                place, count = both.place[part.row], part.farthest - part.nearest + 1
+                first = place - part.farthest
+                runs = Anchors(both.text[part.row], first, count, place, part.group)
+                pieces, occurrences = _as_segments(runs, window)
+                yield _segment_columns(chunk, texts, pieces, window, occurrences, matched)
+
+
+def _segment_columns(
+    chunk: pa.RecordBatch,
+    texts: Texts,
+    found: Anchors,
+    window: int,
+    occurrences: np.ndarray,
+    matched: bool,
+) -> Sequence:
+    starts = found.first_window - texts.bounds[found.text] + chunk["start"].to_numpy()[found.text]
     content = texts.excerpts(found.first_window, found.first_window + found.windows + window - 1)
-    return found.value, occurrences, chunk["key"].take(found.text), starts, content
+    flags = np.full(len(starts), matched)
+    return found.value, occurrences, flags, chunk["key"].take(found.text), starts, content
 
 
 def _search_shards(
@@ -224,7 +268,7 @@ def _search_shards(
 def _repeated_windows(shard: pa.RecordBatch, window: int, workspace: Workspace) -> Sequence:
     """Each run of repeated windows: its segment's digest, and its first and last window there."""
     bounds = bounds_of(pc.binary_length(shard["text"]).to_numpy() + len(_SEPARATOR))
-    # ``seen`` is how often the window at each place is known to occur: 1 or 2, and 0 if none starts.
+    # ``seen`` is how often the window at each place is known to occur, up to 2; 0 if none fits.
     text, seen = (workspace.zeros(bounds[-1], np.uint8) for _ in range(2))
     for start, segment, copies in zip(bounds, shard["text"], shard["copies"], strict=False):
         content = np.frombuffer(segment.as_py() + _SEPARATOR, np.uint8)

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import run_starts
 from touchledger.plans.scratch import materialize, materialize_result
+from touchledger.plans.sizing import parallelism
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 15
+_HARMLESS_CROWD = 256
 
 
 class Anchors(NamedTuple):
@@ -96,3 +98,8 @@ def with_shared_anchors(texts: DataFrame, postings: DataFrame, is_shared: Column
         return held.groupBy("holder").agg(F.collect_set("anchor").alias("anchors"))
 
     return texts.join(materialize_result(texts.sparkSession, lists), "holder")
+
+
+def crowd_size(rows: DataFrame, at_most: int) -> int:
+    """The most of these stored rows that one anchor should have: no more than a task's share."""
+    return min(at_most, max(_HARMLESS_CROWD, rows.count() // parallelism(rows.sparkSession)))
