@@ -9,9 +9,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.session import settings_applied
 from touchledger.storage import Location, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,9 +65,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Like ``materialize(build())``, but the tables written on the way are removed at once."""
+    """Like ``materialize(build())``, but what was written on the way is removed at once.
+
+    That includes each step's shuffle files, which otherwise stay until a garbage collection.
+    """
     folder = scratch_folder(spark, "table")
-    with scratch_scope(spark):
+    with scratch_scope(spark), settings_applied(spark, {_FREE_SHUFFLES_SETTING: "true"}):
         return _copy_to(build(), folder)
 
 
