@@ -17,18 +17,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import owners, ranges, run_leaders, run_starts
+from touchledger.llm.arrays import run_leaders, run_starts
 from touchledger.llm.corpus import ROW_KEY_TYPE, row_key, texts_of
+from touchledger.llm.extension import Alignment, Windows
 from touchledger.llm.spans import SPANS_TYPE, maximal_spans, outside, spans_by_row
 from touchledger.llm.tasks import Batches, map_chunks, map_partitions, whole_groups
-from touchledger.llm.winnowing import Anchors, winnow, with_shared_anchors
+from touchledger.llm.winnowing import Anchors, crowd_size, winnow, with_shared_anchors
 from touchledger.llm.words import Texts, Words, as_bytes, hashes_of
 from touchledger.plans.scratch import materialize, materialize_result
 
@@ -42,7 +42,6 @@ _SEED_SCHEMA = (
     f"group bigint, nearest int, farthest int, key {ROW_KEY_TYPE}, "
     "place bigint, echo bigint, lead int, text binary"
 )
-_MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def remove_repeated_passages(
@@ -82,10 +81,10 @@ def _seeds(texts: DataFrame, search: _Search) -> DataFrame:
 def _repeats(seeds: DataFrame, search: _Search, group_rows: int) -> DataFrame:
     """Every maximal repeat, as ``key``, ``start`` and ``end``."""
     repeat_schema = f"key {ROW_KEY_TYPE}, start bigint, end bigint"
-    found, uncrowded = [], []
+    found, uncrowded, limit = [], [], crowd_size(seeds, group_rows)
     while True:
         sizes = seeds.groupBy("group").count()
-        crowded = materialize(sizes.where(F.col("count") > group_rows).select("group"))
+        crowded = materialize(sizes.where(F.col("count") > limit).select("group"))
         if crowded.isEmpty():
             break
         uncrowded.append(seeds.join(crowded, "group", "left_anti"))
@@ -100,52 +99,8 @@ def _repeats(seeds: DataFrame, search: _Search, group_rows: int) -> DataFrame:
     return reduce(DataFrame.union, found, map_partitions(grouped, search.finish, repeat_schema))
 
 
-class _Open(NamedTuple):
-    """Seeds, by their row in a batch, with their group and the windows still open in it."""
-
-    row: np.ndarray
-    group: np.ndarray
-    nearest: np.ndarray
-    farthest: np.ndarray
-
-    @classmethod
-    def of(cls, seeds: pa.RecordBatch) -> _Open:
-        return cls(np.arange(len(seeds)), *(seeds[name].to_numpy() for name in cls._fields[1:]))
-
-    def select(self, which: np.ndarray) -> _Open:
-        return _Open(*(column[which] for column in self))
-
-
-class _Alignment:
-    """The words of seeds as rows of a matrix, with all anchors starting in the same column."""
-
-    def __init__(self, texts: pa.Array, leads: pa.Array, window: int):
-        words = Texts.of(texts).words()
-        codes, vocabulary = words.encode()
-        self._window = window
-        self._hashes = hashes_of(vocabulary)
-        # Anchors start in column ``window``, which leaves both outer columns empty.
-        self._codes = np.full((len(texts), 2 * window + 1), -1, np.int32)
-        columns = ranges(window - leads.to_numpy(), np.diff(words.bounds))
-        self._codes[owners(words.bounds), columns] = codes
-
-    def extend(self, rows: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many words agree before the anchor's start, and how many from there on."""
-        own = self._codes[rows]
-        differs = (own != self._codes[partners]) | (own < 0)
-        leftward, rightward = differs[:, self._window - 1 :: -1], differs[:, self._window :]
-        return leftward.argmax(axis=1), rightward.argmax(axis=1)
-
-    def regroup(self, seeds: _Open, left: np.ndarray, right: np.ndarray) -> _Open:
-        """The windows that cross a mismatch, grouped by its place and the word that is there."""
-        past_left = seeds._replace(nearest=np.maximum(seeds.nearest, left + 1))
-        within_left = np.minimum(seeds.farthest, left)
-        past_right = seeds._replace(farthest=np.minimum(within_left, self._window - right - 1))
-        both = _Open(*map(np.concatenate, zip(past_left, past_right, strict=True)))
-        column = self._window + np.concatenate([-left - 1, right])
-        word = self._hashes[self._codes[both.row, column]]
-        group = (both.group.view(np.uint64) + column.astype(np.uint64)) * _MIXER ^ word
-        return both._replace(group=group.view(np.int64)).select(both.nearest <= both.farthest)
+def _open_windows(seeds: pa.RecordBatch) -> Windows:
+    return Windows(np.arange(len(seeds)), *(seeds[name].to_numpy() for name in Windows._fields[1:]))
 
 
 @dataclass(frozen=True)
@@ -185,16 +140,16 @@ class _Search:
 
     def regroup_pairs(self, pairs: pa.RecordBatch) -> Sequence:
         alignment, left, right = self._extend_pairs(pairs)
-        rest = alignment.regroup(_Open.of(pairs), left, right)
+        rest = alignment.regroup(_open_windows(pairs), left, right)
         unchanged = pairs.select(["key", "place", "echo", "lead", "text"]).take(rest.row)
         return rest.group, rest.nearest, rest.farthest, *unchanged.columns
 
     def finish(self, batches: Batches) -> Iterator[Sequence]:
         """Extend and regroup whole groups until no window is open."""
         for seeds in whole_groups(batches, "group"):
-            alignment = _Alignment(seeds["text"], seeds["lead"], self.window)
+            alignment = self._align(seeds["text"], seeds["lead"])
             doc_ids = seeds["key"].field("doc_id").to_numpy()
-            rest = _Open.of(seeds)
+            rest = _open_windows(seeds)
             while len(rest.row):
                 rest = rest.select(np.lexsort((doc_ids[rest.row], rest.group)))
                 earliest = rest.row[run_leaders(run_starts(rest.group))]
@@ -206,12 +161,18 @@ class _Search:
         codes, vocabulary = words.encode()
         return winnow(hashes_of(vocabulary)[codes], words.bounds, self.window, self.gram)
 
-    def _extend_pairs(self, pairs: pa.RecordBatch) -> tuple[_Alignment, np.ndarray, np.ndarray]:
+    def _align(self, texts: pa.Array, leads: pa.Array) -> Alignment:
+        words = Texts.of(texts).words()
+        codes, vocabulary = words.encode()
+        lengths = np.diff(words.bounds)
+        return Alignment(codes, hashes_of(vocabulary), lengths, leads.to_numpy(), self.window)
+
+    def _extend_pairs(self, pairs: pa.RecordBatch) -> tuple[Alignment, np.ndarray, np.ndarray]:
         texts, leads = (
             pa.concat_arrays([pairs[name], pairs["earliest"].field(name)])
             for name in ("text", "lead")
         )
-        alignment, rows = _Alignment(texts, leads, self.window), np.arange(len(pairs))
+        alignment, rows = self._align(texts, leads), np.arange(len(pairs))
         return alignment, *alignment.extend(rows, rows + len(pairs))
 
     def _long_repeats(
