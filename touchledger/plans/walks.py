@@ -67,6 +67,7 @@ def expected_rewards(
 
 def _look_ahead(moves: DataFrame, values: DataFrame) -> DataFrame:
     # A move that ends the walk is joined to its own state with chance 0, so null is no hot key.
+    # Spark would infer the filter for all steps but the last, which could then not share a shuffle.
     ends = F.col("next").isNull()
     edges = moves.select(
         F.col("state").alias("source"),
