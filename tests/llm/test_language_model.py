@@ -82,6 +82,15 @@ def test_odd_rows_are_counted_exactly_however_few_words_are_broadcast(spark, bro
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_long_words_are_counted_exactly_but_do_not_swell_the_broadcast(spark):
+    # Texts without spaces, as in Chinese or encoded data, are one long word each.
+    rows = [(n, prose(n, 2000).replace(" ", "") + " common" * 3) for n in range(40)]
+    model = train_language_model(documents(spark, rows), Settings(), broadcast_words=200)
+    assert model.lexicon.value.words.to_pylist() == [b"common"]
+    scored = model.score(documents(spark, rows)).collect()
+    assert_same_rows([row[:4] for row in scored], unigram_rows(rows, rows), rel=1e-9)
+
+
 def test_an_untrained_network_scores_as_the_counts_do(spark):
     docs = documents(spark, [(n, prose(n, 200, 900) + " common" * 9) for n in range(20)])
     model = train_language_model(docs, Settings(network_words=50, learning_rate=0), 600)

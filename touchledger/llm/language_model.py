@@ -35,6 +35,8 @@ from touchledger.plans.scratch import materialize
 
 # Words with at least one in so many of the tokens are broadcast, so there are at most as many.
 MAX_BROADCAST_WORDS = 1 << 21
+# A longer word needs that share once for every so many bytes, so all together take at most 32 MB.
+_BYTES_PER_SHARE = 16
 
 # Documents are dealt into 16 lots. Passes end after these lots: early copies are averaged soon,
 # while they still drift apart, and later ones seldom.
@@ -175,7 +177,8 @@ def train_language_model(
     distinct, words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     documents = docs.count()
 
-    frequent = word_counts.where(F.col("count") >= words / broadcast_words).toArrow()
+    shares = F.greatest(F.octet_length("word") / _BYTES_PER_SHARE, F.lit(1))
+    frequent = word_counts.where(F.col("count") >= shares * (words / broadcast_words)).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     counts = frequent["count"].to_numpy()
     smoothed = counts[: settings.network_words] + 1
