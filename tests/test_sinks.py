@@ -127,13 +127,22 @@ def test_upserts_keep_the_newest_row_across_merges(spark, tmp_path, monkeypatch)
     assert tuples(stored.read("t", matching=wanted)) == [(4, expected[4])]
 
 
-def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path):
+@pytest.mark.parametrize(("keys", "rows"), [(500, 200_000), (1250, 4_000_000)])
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path, keys, rows):
     with update_tables(spark, str(tmp_path)) as tables:
-        tables.upsert("t", spark.range(200_000, numPartitions=2), ["id"])
-        found = tables.read("t", matching=spark.range(0, 200_000, 400))
-        assert len(found.collect()) == 500
+        tables.upsert("t", spark.range(rows, numPartitions=2), ["id"])
+        found = tables.read("t", matching=spark.range(0, rows, rows // keys))
+        assert len(found.collect()) == keys
     plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
-    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= 500 * 2 * 16
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= keys * 2 * 16
+
+
+@pytest.mark.parametrize("keys", [0, 501, 3000])
+def test_a_lookup_of_no_keys_or_of_most_finds_just_those(spark, tmp_path, keys):
+    with update_tables(spark, str(tmp_path)) as tables:
+        tables.upsert("t", spark.range(2000), ["id"])
+        found = tables.read("t", matching=spark.range(keys)).collect()
+    assert sorted(row.id for row in found) == list(range(min(keys, 2000)))
 
 
 def test_a_stopped_update_changes_no_table(spark, tmp_path):

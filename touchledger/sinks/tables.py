@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.scratch import scratch_folder
+from touchledger.plans.sizing import input_bytes
 from touchledger.session import settings_applied
 from touchledger.storage import Location, NewFile, NewFolder, OwnLocation
 
@@ -35,13 +36,16 @@ PARTS_PER_MERGE = 8
 # Readers may still be at work on so many of the latest commits.
 KEPT_COMMITS = 3
 # Up to so many keys are collected and looked up in the files' indexes. More are found by a scan.
-MAX_INDEXED_KEYS = 500
+MAX_INDEXED_KEYS = 32_000
+# Looking up one key takes about as long as scanning so many bytes.
+_SCANNED_BYTES_PER_KEY = 32 << 10
 
 _KEY_HASH = "_key_hash"
 # Readers skip the pages whose range of values rules them out, so small pages make an index.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 16, "parquet.page.size.row.check.min": 16}
+_KEYS_PER_LIST = 500
 # Of a longer list of values than this setting allows, Parquet uses only the least and greatest.
-_LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_INDEXED_KEYS)}
+_LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_LIST)}
 
 
 @dataclass
@@ -104,13 +108,22 @@ class TableSet:
 
 
 def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    hashes = keys.select(F.xxhash64(*keys.columns)).take(MAX_INDEXED_KEYS + 1)
-    if len(hashes) <= MAX_INDEXED_KEYS:
-        listed = ", ".join(f"{value}L" for (value,) in hashes)
-        rows = rows.where(f"{_KEY_HASH} IN ({listed or 'NULL'})")
+    """The stored rows with these keys, found through the index unless a scan is quicker."""
+    limit = min(MAX_INDEXED_KEYS, max(_KEYS_PER_LIST, input_bytes(rows) // _SCANNED_BYTES_PER_KEY))
+    hashes = keys.select(F.xxhash64(*keys.columns)).take(limit + 1)
+    if len(hashes) <= limit:
+        rows = rows.where(_has_hash([f"{value}L" for (value,) in sorted(hashes)]))
     return rows.join(keys, keys.columns, "semi")
 
 
+def _has_hash(hashes: list[str]) -> str:
+    """A balanced tree of short lists, since Parquet recurses once for each value of a list."""
+    if len(hashes) <= _KEYS_PER_LIST:
+        return f"{_KEY_HASH} IN ({', '.join(hashes) or 'NULL'})"
+    half = len(hashes) // 2
+    return f"({_has_hash(hashes[:half])} OR {_has_hash(hashes[half:])})"
+
+
 class TableUpdate(TableSet):
     """Changes to a :class:`TableSet` that only this object sees until they are committed."""
 
