@@ -6,6 +6,7 @@ rows per visitor, and the function only swaps the stored touch. Crediting stays
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -23,32 +24,33 @@ def with_earlier_touches(events: DataFrame, order: Sequence[str]) -> DataFrame:
     one partition, in order, as the lines of a file split do.
     """
     remembered = [*order, *PAIR]
-    marked = events.select("ip", *remembered, F.lit(0).cast("long").alias("line"))
+    packed = [*order, "line", *PAIR]
 
+    # Every column is converted anew for each visitor, so a touch travels as one. A sale has none.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lines = 0
         for rows in batches:
             rows = rows.assign(line=range(lines, lines + len(rows))).sort_values([*order, "line"])
             lines += len(rows)
-            yield rows[rows["keyword"].notna()].drop_duplicates("ip", keep="last")
-            yield rows[rows["keyword"].isna()].drop_duplicates("ip")
+            last = rows[rows["keyword"].notna()].drop_duplicates("ip", keep="last")
+            touches = map(json.dumps, zip(*(last[name].tolist() for name in packed), strict=True))
+            buyers = rows["ip"][rows["keyword"].isna()].unique()
+            summaries = [*zip(last["ip"], touches, strict=True), *((ip, "[]") for ip in buyers)]
+            yield pd.DataFrame(summaries, columns=["ip", "touch"])
 
     def swap(key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState):
-        buys, last = False, ()
+        buys, last = False, []
         for rows in summaries:
-            columns = (rows[name].tolist() for name in (*order, "line", *PAIR))
-            for event in zip(*columns, strict=True):
-                if pd.isna(event[-1]):
-                    buys = True
-                else:
-                    last = max(last, event)
+            for touch in map(json.loads, rows["touch"]):
+                buys, last = buys or not touch, max(last, touch)
         if buys and state.exists:
             yield pd.DataFrame([(*key, *state.get)], columns=["ip", *remembered])
         if last:
-            state.update(last[: len(order)] + last[-len(PAIR) :])
+            state.update((*last[: len(order)], *last[-len(PAIR) :]))
 
     earlier = (
-        marked.mapInPandas(summarize, marked.schema.toNullable())
+        events.select("ip", *remembered)
+        .mapInPandas(summarize, "ip string, touch string")
         .groupBy("ip")
         .applyInPandasWithState(
             swap,
