@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from datetime import date
+from functools import partial
 
 import pytest
 
@@ -15,7 +17,7 @@ from touchledger.storage import Location
 
 @pytest.fixture
 def load(spark, tmp_path):
-    return lambda: load_archive(spark, str(tmp_path / "in [1]"), str(tmp_path / "archive"))
+    return partial(load_archive, spark, str(tmp_path / "in [1]"), str(tmp_path / "archive"))
 
 
 @pytest.fixture
@@ -43,6 +45,23 @@ def test_files_are_loaded_once_replaced_when_they_change_and_merged(tmp_path, lo
     assert len(list(tmp_path.glob("archive/hits/*/*.parquet"))) == 2
 
 
+def test_checksums_tell_a_changed_file_whatever_its_size_and_time(tmp_path, load, totals):
+    inbox = tmp_path / "in [1]"
+    for name in ("corrected", "reordered", "touched"):
+        os.utime(write_log(inbox / name, [sale(1, 0), sale(2, 0)]), (0, 0))
+    (inbox / "empty").write_text("")
+    load()
+    os.utime(write_log(inbox / "corrected", [sale(1, 0), sale(8, 0)]), (0, 0))
+    os.utime(write_log(inbox / "reordered", [sale(2, 0), sale(1, 0)]), (0, 0))
+    (inbox / "touched").touch()
+    assert load(compare_content=True) == ["corrected", "reordered"]
+    assert totals() == [
+        ("corrected", date(2025, 1, 6), 2, 0, 2, 9, 2),
+        ("reordered", date(2025, 1, 6), 2, 0, 2, 3, 2),
+        ("touched", date(2025, 1, 6), 2, 0, 2, 3, 2),
+    ]
+
+
 def test_large_stored_files_are_left_alone(tmp_path, load, monkeypatch):
     monkeypatch.setattr(archive, "SMALL_FILE_BYTES", 0)
     for name in ("a.tsv", "b.tsv"):

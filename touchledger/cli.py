@@ -74,7 +74,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new and changed feed files into a typed archive of hits by date."""
-    names = load_archive(spark, args.input, args.archive, args.rules, args.input_delimiter)
+    names = load_archive(
+        spark, args.input, args.archive, args.rules, args.input_delimiter, args.compare_content
+    )
     print(f"{len(names)} files loaded")
 
 
@@ -130,7 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     daily = job("daily", _daily, "input", "output")
     daily.add_argument("run_time", nargs="+", type=datetime.fromisoformat, help="ISO 8601, UTC")
     job("validate", _validate, "input", "output", reads_text=True)
-    job("archive", _archive, "input", "archive", reads_text=True)
+    archive = job("archive", _archive, "input", "archive", reads_text=True)
+    archive.add_argument(
+        "--compare-content", action="store_true", help="go by checksums, not by size and time"
+    )
     job("load", _load, "input", "state")
     job("restate", _restate, "input", "state")
     watch = job("watch", _watch, "input", "state", "output", reads_text=True)

@@ -1,7 +1,7 @@
 """A typed archive of feed files, so that later jobs need not parse the whole folder again.
 
     hits/day=2025-01-06/...     an ordinary Parquet table; hits without a date are in day=undated
-    _loads/...                  the size, time and days of every file loaded
+    _loads/...                  the size, time, checksum and days of every file loaded
     _replaced/...               stored files that were merged or replaced, for their owner to clear
 
 A run writes its files aside and commits, together with the record of its input, which files are to
@@ -59,27 +59,35 @@ def load_archive(
     folder: str,
     rules: Rules = DEFAULT_RULES,
     delimiter: str = TAB,
+    compare_content: bool = False,
 ) -> list[str]:
     """Archive the feed files that are new or changed, and return their names.
 
     A file has changed if its size or modification time differs in any way from that recorded; its
     earlier records are then replaced. Files may come in any order, and runs must not overlap.
+
+    Where deliveries keep or reset their times, ``compare_content`` goes by a checksum of the lines
+    instead. Every file is then read, but still only the changed ones are parsed and stored.
     """
     delivered, archive = file_versions(spark, input_path), Location(spark, folder)
     (archive / "hits").make_folder()
     loads = _complete_moves(archive)
     with scratch_scope(spark):
         known = loads.read(_FILES) if _FILES in loads else None
-        if known is not None:
+        if known is not None and compare_content:
+            summed = _with_checksums(delivered, read_feed_lines(spark, input_path))
+            delivered = summed.join(known, ["file_name", "checksum"], "left_anti").drop("checksum")
+        elif known is not None:
             delivered = delivered.join(known, delivered.columns, "left_anti")
         due = materialize(delivered)
         names = sorted(name for (name,) in due.select("file_name").collect())
         if not names:
             return []
 
-        records = materialize(_typed(read_feed_lines(spark, input_path, names), rules, delimiter))
+        lines = read_feed_lines(spark, input_path, names)
+        records = materialize(_typed(lines, rules, delimiter))
         days = records.groupBy("file_name").agg(F.collect_set("day").alias("days"))
-        loaded = materialize(due.join(days, "file_name", "left"))
+        loaded = materialize(_with_checksums(due, lines).join(days, "file_name", "left"))
         outdated = []
         if known is not None:
             versions = loaded.unionByName(known.join(due, "file_name", "left_semi"))
@@ -93,6 +101,13 @@ def load_archive(
     return names
 
 
+def _with_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add a ``checksum`` of each file's lines and their order; 0 if it has none."""
+    checksum = F.bit_xor(F.xxhash64("record_no", "line")).alias("checksum")
+    sums = lines.groupBy("file_name").agg(checksum)
+    return files.join(sums, "file_name", "left").fillna(0, "checksum")
+
+
 def _typed(lines: DataFrame, rules: Rules, delimiter: str) -> DataFrame:
     records = parse_feed_lines(lines, delimiter).withColumn("raw", F.struct(*HIT_COLUMNS))
     day = F.coalesce(F.col("hit_date").cast("string"), F.lit("undated")).alias("day")
