@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
+from dataclasses import astuple
 from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
@@ -23,6 +26,11 @@ def pages(spark, rows):
     return table.withColumns({name: F.lit(name) for name in clashing})
 
 
+def rule_table(spark, rows):
+    table = literal_table(spark, list(rows), "verdict string, host string, path string")
+    return table.withColumns({name: F.lit(name) for name in ("domain", "prefix", "name", "cuts")})
+
+
 def canonical(target: str) -> str:
     return f'<html><head><link rel="canonical" href="{target}"></head>'
 
@@ -50,7 +58,8 @@ def test_odd_urls(spark):
     ]
     table = pages(spark, [(url, "<!--" + "<link " * 50_000 if url else None) for url in urls])
     expected = [by_rules_alone(*row) for row in enumerate(urls)]
-    assert_same_rows(judge_urls(table.union(table), URL_RULES).collect(), expected * 2)
+    for rules in (URL_RULES, rule_table(spark, map(astuple, URL_RULES))):
+        assert_same_rows(judge_urls(table.union(table), rules).collect(), expected * 2)
 
 
 def test_a_block_reaches_every_alias_unless_one_is_allowed(any_spark):
@@ -103,6 +112,43 @@ def test_allow_wins_a_tie_and_no_rules_allow_everything(spark):
     assert verdicts(table, [*RULES, UrlRule(ALLOW, "bad.test")]) == verdicts(table, []) == [ALLOW]
 
 
+def test_a_table_of_rules_judges_as_the_same_list_does(any_spark):
+    generator = random.Random(0)
+
+    def place(least_labels: int = 1) -> tuple[str, str]:
+        labels = generator.choices(["a", "b", "ab", "é"], k=generator.randint(least_labels, 3))
+        return ".".join(labels), "/" + "".join(generator.choices("xé/", k=generator.randint(0, 4)))
+
+    rules = [UrlRule(generator.choice([ALLOW, BLOCK]), *place(2)) for _ in range(60)]
+    rules += [rules[0], UrlRule(BLOCK, "b", ""), UrlRule(ALLOW, "a.a"), UrlRule(BLOCK, "a.a")]
+    urls = ["http://" + "".join(place()) for _ in range(400)]
+    htmls = [*map(canonical, urls[-40:]), *[None] * 360]
+    table = pages(any_spark, zip(urls, htmls, strict=True))
+    expected = judge_urls(table, rules).collect()
+    assert any(row.alias_rule for row in expected) and len({row.rule for row in expected}) > 10
+    joined = judge_urls(table, rule_table(any_spark, map(astuple, rules)))
+    assert_same_rows(joined.collect(), expected)
+
+
+def test_a_long_blocklist_on_one_hot_site(spark):
+    numbers = spark.range(200_000)
+    table = numbers.selectExpr("id AS page_id", "'a://w.big.test/' || id || '/x' AS url", "'' html")
+    rules = numbers.where("id % 2 = 0").selectExpr(
+        "'block' AS verdict", "'big.test' AS host", "'/' || id || '/' AS path"
+    )
+    counts = judge_urls(table, rules).groupBy(F.col("page_id") % 2, "verdict").count()
+    assert_same_rows(counts.collect(), [(0, BLOCK, 100_000), (1, ALLOW, 100_000)])
+
+
+def test_odd_tables_of_rules(spark):
+    table = pages(spark, [("http://bad.test/x", None)])
+    assert verdicts(table, rule_table(spark, [])) == [ALLOW]
+    assert verdicts(table, rule_table(spark, [(BLOCK, "bad.test", None)])) == [BLOCK]
+    for faulty in [(None, "a"), ("deny", "a"), (BLOCK, None), (BLOCK, ""), (BLOCK, "A.test")]:
+        with pytest.raises(ValueError, match="A rule needs"):
+            judge_urls(table, rule_table(spark, [(*faulty, "/")]))
+
+
 def test_an_empty_table(spark):
     assert verdicts(pages(spark, [])) == []
 

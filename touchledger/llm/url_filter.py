@@ -8,7 +8,7 @@ is built-in DataFrame functions.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,10 @@ from touchledger.plans.scratch import materialize, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
 
+# Adds ``fitting``, the ``verdict`` and ``name`` of the best rule, to rows of ``host`` and ``path``.
+_Matcher = Callable[[DataFrame], DataFrame]
+
+_RULE_DEMANDS = f"A rule needs {ALLOW} or {BLOCK} and a lower-case host"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched only so that tags within them are passed over.
 _LINK_OR_META_TAG = (
@@ -37,7 +41,7 @@ class UrlRule:
 
     def __post_init__(self) -> None:
         if self.verdict not in (ALLOW, BLOCK) or not self.host or self.host != self.host.lower():
-            raise ValueError(f"A rule needs {ALLOW} or {BLOCK} and a lower-case host: {self}")
+            raise ValueError(f"{_RULE_DEMANDS}: {self}")
 
     @property
     def name(self) -> str:
@@ -45,7 +49,7 @@ class UrlRule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None
+    pages: DataFrame, rules: Sequence[UrlRule] | DataFrame, redirects: DataFrame | None = None
 ) -> DataFrame:
     """Give every row of ``pages`` (``page_id``, ``url``, ``html``) a verdict.
 
@@ -56,24 +60,28 @@ def judge_urls(
     and from ``redirects`` (``url``, ``target``), such as a crawler's log of 3xx responses.
 
     A null URL or one without ``://`` has an empty host and path and no aliases, and is allowed.
-    Null HTML has no links. Repeated rows are each judged, and other columns are ignored. Rules
-    become one expression, which suits lists of up to several hundred.
+    Null HTML has no links. Repeated rows are each judged, and other columns are ignored.
+
+    A list of rules becomes one expression, which suits up to several hundred. Give a longer one as
+    a table of ``verdict``, ``host`` and ``path``; it is joined, and may have any size. There a null
+    path stands for ``/``, rows may repeat, and a row that is no valid rule is an error.
     """
+    match = _table_matcher(rules) if isinstance(rules, DataFrame) else _list_matcher(rules)
     links = declared_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    inherited = materialize_result(pages.sparkSession, lambda: _alias_rules(links, rules))
+    inherited = materialize_result(pages.sparkSession, lambda: _alias_rules(links, match))
     url = F.col("url").cast("string")
     located = pages.select(
         "page_id", _host(url).alias("host"), _path(url).alias("path"), _address(url).alias("node")
-    ).withColumn("own", _fitting_rule(F.col("host"), F.col("path"), rules))
-    return located.join(inherited, "node", "left").select(
+    )
+    return match(located).join(inherited, "node", "left").select(
         "page_id",
         "host",
         "path",
-        F.col("own.name").alias("rule"),
-        F.coalesce("own.verdict", "inherited.verdict", F.lit(ALLOW)).alias("verdict"),
-        F.when(F.col("own").isNull(), F.col("inherited.name")).alias("alias_rule"),
+        F.col("fitting.name").alias("rule"),
+        F.coalesce("fitting.verdict", "inherited.verdict", F.lit(ALLOW)).alias("verdict"),
+        F.when(F.col("fitting").isNull(), F.col("inherited.name")).alias("alias_rule"),
     )
 
 
@@ -93,18 +101,20 @@ def declared_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _alias_rules(links: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def _alias_rules(links: DataFrame, match: _Matcher) -> DataFrame:
     """For each linked address ``node``, the rule that its group of aliases has ``inherited``."""
     resolved = materialize(links.select("url", _resolve(F.col("url"), F.col("target")).alias("to")))
     edges = resolved.select(_address(F.col("url")).alias("a"), _address(F.col("to")).alias("b"))
     members = materialize(connected_components(edges))
-    rule = _fitting_rule(_host(F.col("node")), _path(F.col("node")), rules)
+    ruled = match(members.withColumns({"host": _host(F.col("node")), "path": _path(F.col("node"))}))
     # The verdict is the first field, and "allow" sorts before "block".
-    decided = members.groupBy("component").agg(F.min(rule).alias("inherited")).dropna()
+    decided = ruled.groupBy("component").agg(F.min("fitting").alias("inherited")).dropna()
     return members.join(materialize(decided), "component").select("node", "inherited")
 
 
-def _fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
+def _list_matcher(rules: Sequence[UrlRule]) -> _Matcher:
+    host, path = F.col("host"), F.col("path")
+
     def if_fitting(rule: UrlRule) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         verdict, name = F.lit(rule.verdict).alias("verdict"), F.lit(rule.name).alias("name")
@@ -112,7 +122,45 @@ def _fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
 
     in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict, rule.name))
     no_rule = F.lit(None).cast("struct<verdict: string, name: string>")
-    return F.coalesce(*map(if_fitting, in_order), no_rule)
+    return lambda rows: rows.withColumn("fitting", F.coalesce(*map(if_fitting, in_order), no_rule))
+
+
+def _table_matcher(table: DataFrame) -> _Matcher:
+    """Look up each parent domain of a host, with the path cut to each length that its rules have.
+
+    Every join is on equal keys, with a stored side of one row per key. So a site's many pages never
+    meet its many rules pair by pair, and adaptive execution can split a hot site.
+    """
+    rules = _checked_rules(table)
+    depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    parents = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
+    cuts = materialize(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("cuts")))
+    name = F.concat("domain", "prefix").alias("name")
+    best = F.min_by(F.struct("verdict", name), F.struct(-F.length(name), "verdict", name))
+
+    def match(rows: DataFrame) -> DataFrame:
+        fitting = (
+            rows.select("host", "path", F.explode(F.array_distinct(parents)).alias("domain"))
+            .join(cuts, "domain")
+            .withColumn("cut", F.explode(F.filter("cuts", lambda cut: cut <= F.length("path"))))
+            .withColumn("prefix", F.left("path", F.col("cut")))
+            .join(rules, ["domain", "prefix"])
+            .groupBy("host", "path")
+            .agg(best.alias("fitting"))
+        )
+        return rows.join(materialize(fitting), ["host", "path"], "left")
+
+    return match
+
+
+def _checked_rules(table: DataFrame) -> DataFrame:
+    """One ``verdict`` for each ``domain`` and ``prefix``; allow, if the table gives both."""
+    verdict, host, path = (F.col(name).cast("string") for name in ("verdict", "host", "path"))
+    valid = verdict.isin(ALLOW, BLOCK) & (host != "") & (host == F.lower(host))
+    if faulty := table.where(~valid.eqNullSafe(True)).select(verdict, host, path).first():
+        raise ValueError(f"{_RULE_DEMANDS}: {faulty}")
+    places = table.groupBy(host.alias("domain"), F.coalesce(path, F.lit("/")).alias("prefix"))
+    return materialize(places.agg(F.min(verdict).alias("verdict")))
 
 
 def _host(url: Column) -> Column:
