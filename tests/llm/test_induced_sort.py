@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from touchledger.llm.induced_sort import sorted_suffixes
-from touchledger.llm.spill import SpillingQueue, Workspace
+from touchledger.llm.spill import SpillingArray, SpillingQueue, Workspace
 
 
 def fibonacci_word(size: int) -> bytes:
@@ -70,3 +70,14 @@ def test_the_queue_gives_tuples_in_key_order_across_memory_and_disk(tmp_path):
         while queue.least_key() is not None:
             popped += queue.pop_below(queue.least_key() + 700).tolist()
     assert workspace.spilled_bytes and popped == [[key, -key] for key in range(20_000)]
+
+
+@pytest.mark.parametrize(("memory_bytes", "spills"), [(1000, True), (1 << 20, False)])
+def test_an_array_is_whole_wherever_its_parts_waited(tmp_path, memory_bytes, spills):
+    with Workspace(str(tmp_path), memory_bytes) as workspace:
+        array = SpillingArray(workspace, np.int64)
+        for part in np.split(np.arange(5000), [0, 3, 100, 101, 4000, 4000]):
+            array.append(part)
+        assert array.finish().tolist() == list(range(5000))
+        assert array.finish().tolist() == []
+    assert bool(workspace.spilled_bytes) == spills

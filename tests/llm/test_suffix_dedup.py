@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tests.support import assert_same_rows
 from touchledger.llm.queries import repeated_bytes
 from touchledger.llm.suffix_dedup import (
     Sharding,
+    _search_shards,
     _shared_segments,
     _uncrowded,
     remove_repeated_bytes,
@@ -63,6 +65,29 @@ def test_crowded_anchors_and_spilling_shards_give_exact_results(strained_spark,
     assert_same_rows(result.collect(), brute_force(rows, window))
 
 
+def test_a_shard_far_larger_than_memory_is_never_held_whole(tmp_path):
+    generator, held = random.Random(0), []
+    texts = [bytes(generator.choices(b"abcdefgh", k=200)) for _ in range(800)]
+    texts[0], texts[-1] = b"<" + texts[0], b"<<<" + texts[0][10:60] + b">"
+
+    def batches():
+        for first in range(0, len(texts), 10):
+            held.append(pa.total_allocated_bytes())
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"anchor": n // 3, "digest": b"%04d" % n, "text": texts[n], "copies": 1}
+                    for n in range(first, first + 10)
+                ]
+            )
+
+    one_shard = Sharding(shard_bytes=1 << 30, memory_bytes=20_000)
+    found = _search_shards(batches(), 40, one_shard, str(tmp_path))
+    runs = [run for columns in found for run in zip(*columns, strict=True)]
+    assert runs == [(b"0000", 11, 21), (b"0799", 3, 13)]
+    assert max(held) - held[0] < one_shard.memory_bytes
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
 def test_a_crowded_periodic_passage_is_cut_into_few_pieces(spark):
     rows = [(n, f"{prose(n, 30)} {'of the ' * (100 + n % 9)}{prose(n, 40)}") for n in range(200)]
     docs = documents(spark, rows)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 from pyarrow import fs
@@ -74,6 +75,32 @@ class Workspace:
             store.delete_dir(path)
 
 
+class SpillingArray:
+    """An array of unknown length that arrives in parts. Those beyond the budget wait on disk."""
+
+    def __init__(self, workspace: Workspace, kind: type):
+        self.size = 0
+        self._workspace, self._kind = workspace, kind
+        self._parts: list[Iterable[np.ndarray]] = []
+
+    def append(self, values: np.ndarray) -> None:
+        if not len(values):
+            return
+        part = np.array(values, self._kind)[:, None]
+        self.size += len(part)
+        fits = self.size * part.itemsize <= self._workspace.memory_bytes
+        self._parts.append([part] if fits else self._workspace.spill(part))
+
+    def finish(self) -> np.ndarray:
+        """Move all parts into one array of the workspace, and start afresh."""
+        whole, end = self._workspace.zeros(self.size, self._kind), 0
+        for page in chain.from_iterable(self._parts):
+            whole[end : end + len(page)] = page[:, 0]
+            end += len(page)
+        self.size, self._parts = 0, []
+        return whole
+
+
 class _Run:
     """Sorted rows: the ``head`` is in memory, and any further ``pages`` are on disk."""
 

@@ -15,6 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +30,11 @@ from touchledger.llm.corpus import ROW_KEY_TYPE, row_key, text_bytes, texts_of
 from touchledger.llm.extension import Alignment, Windows
 from touchledger.llm.induced_sort import sorted_suffixes
 from touchledger.llm.spans import SPANS_TYPE, maximal_spans, outside, spans_by_row
-from touchledger.llm.spill import Workspace
+from touchledger.llm.spill import SpillingArray, Workspace
 from touchledger.llm.tasks import (
     Batches,
     batch_function,
     chunks,
-    gathered,
     map_chunks,
     map_partitions,
     whole_groups,
@@ -50,8 +52,9 @@ _SEGMENT_SCHEMA = (
     "start bigint, text binary"
 )
 _ALIGNED_AT_ONCE = 2048
+_SCANNED_AT_ONCE = 1 << 16
 # Never part of UTF-8. It keeps runs of one byte short; results do not depend on it.
-_SEPARATOR = b"\xff"
+_SEPARATOR = 0xFF
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,8 @@ class Sharding:
 
     ``shard_bytes`` is the text under one suffix array, unless a single anchor has more.
     ``anchor_segments`` is the most distinct segments that one anchor may have. ``memory_bytes`` is
-    what each queue or array of the sorter holds before it spills to ``spill_dir``, by default a
-    folder under ``spark.checkpoint.dir``.
+    what each queue or array, a shard's text among them, holds before it spills to ``spill_dir``,
+    by default a folder under ``spark.checkpoint.dir``.
     """
 
     shard_bytes: int = 1 << 20
@@ -253,38 +256,74 @@ def _segment_columns(
 def _search_shards(
     batches: Batches, window: int, sharding: Sharding, spill_dir: str
 ) -> Iterator[Sequence]:
-    groups = whole_groups(batches, "anchor")
-    for held in gathered(groups, lambda batch: batch["text"].nbytes, sharding.shard_bytes):
-        segments = pa.concat_batches(held)
+    for _, numbered in groupby(_shard_parts(batches, sharding.shard_bytes), itemgetter(0)):
+        with Workspace(spill_dir, sharding.memory_bytes) as workspace:
+            shard = _Shard.load(map(itemgetter(1), numbered), window, workspace)
+            shard.mark_repeats(window, workspace)
+            yield from shard.repeated_windows()
+
+
+def _shard_parts(batches: Batches, shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The segments of a few whole anchors at a time, with the number of their shard."""
+    number, filled = 0, 0
+    for segments in whole_groups(batches, "anchor"):
         edges = np.append(np.flatnonzero(run_starts(segments["anchor"].to_numpy())), len(segments))
-        sizes = bounds_of(pc.binary_length(segments["text"]).to_numpy())
-        for anchors in slices_within(sizes[edges], sharding.shard_bytes):
-            with Workspace(spill_dir, sharding.memory_bytes) as workspace:
-                shard = segments[edges[anchors.start] : edges[anchors.stop]]
-                repeats = _repeated_windows(shard, window, workspace)
-            yield repeats
-
-
-def _repeated_windows(shard: pa.RecordBatch, window: int, workspace: Workspace) -> Sequence:
-    """Each run of repeated windows: its segment's digest, and its first and last window there."""
-    bounds = bounds_of(pc.binary_length(shard["text"]).to_numpy() + len(_SEPARATOR))
-    # ``seen`` is how often the window at each place is known to occur, up to 2; 0 if none fits.
-    text, seen = (workspace.zeros(bounds[-1], np.uint8) for _ in range(2))
-    for start, segment, copies in zip(bounds, shard["text"], shard["copies"], strict=False):
-        content = np.frombuffer(segment.as_py() + _SEPARATOR, np.uint8)
-        text[start : start + len(content)] = content
-        seen[start : start + len(content) - window] = min(copies.as_py(), 2)
-
-    # Suffixes that begin with the same window are neighbours, and here get the same number.
-    number, places, numbers = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for suffixes, common in sorted_suffixes(text, workspace):
-        numbered = number + np.cumsum(common < window)
-        number, is_window = numbered[-1], seen[suffixes] > 0
-        places = np.append(places[-1:], suffixes[is_window])
-        numbers = np.append(numbers[-1:], numbered[is_window])
-        equal = numbers[1:] == numbers[:-1]
-        seen[places[1:][equal]] = seen[places[:-1][equal]] = 2
-
-    firsts, ends = np.flatnonzero(np.diff(seen == 2, prepend=False)).reshape(-1, 2).T
-    segment = np.searchsorted(bounds, firsts, "right") - 1
-    return shard["digest"].take(segment), firsts - bounds[segment], ends - 1 - bounds[segment]
+        sizes = bounds_of(pc.binary_length(segments["text"]).to_numpy())[edges]
+        first = 0
+        while first < len(edges) - 1:
+            if filled + sizes[first + 1] - sizes[first] > shard_bytes:
+                number, filled = number + 1, 0
+            last = first + next(slices_within(sizes[first:], shard_bytes - filled)).stop
+            yield number, segments[edges[first] : edges[last]]
+            first, filled = last, filled + sizes[last] - sizes[first]
+
+
+class _Shard(NamedTuple):
+    """Segments end to end, in arrays of a workspace, so that they need not fit in memory.
+
+    ``seen`` is how often the window at each place is known to occur, up to 2; 0 if none fits.
+    """
+
+    text: np.ndarray
+    seen: np.ndarray
+    digests: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def load(cls, parts: Batches, window: int, workspace: Workspace) -> _Shard:
+        text, seen, digests = (SpillingArray(workspace, np.uint8) for _ in range(3))
+        bounds = SpillingArray(workspace, np.int64)
+        bounds.append(np.zeros(1))
+        for part in parts:
+            segments = Texts.of(part["text"])
+            sizes = np.diff(segments.bounds) + 1
+            copies = np.minimum(part["copies"].to_numpy(), 2).astype(np.uint8)
+            marks = np.column_stack([copies, np.zeros_like(copies)])
+            widths = np.column_stack([sizes - window, np.full_like(sizes, window)])
+            bounds.append(text.size + np.cumsum(sizes))
+            text.append(np.insert(segments.data, segments.bounds[1:], _SEPARATOR))
+            seen.append(np.repeat(marks.ravel(), widths.ravel()))
+            digests.append(Texts.of(part["digest"]).data)
+        return cls(text.finish(), seen.finish(), digests.finish(), bounds.finish())
+
+    def mark_repeats(self, window: int, workspace: Workspace) -> None:
+        """Suffixes that begin with the same window are neighbours, and here get the same number."""
+        number, places, numbers = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for suffixes, common in sorted_suffixes(self.text, workspace):
+            numbered = number + np.cumsum(common < window)
+            number, is_window = numbered[-1], self.seen[suffixes] > 0
+            places = np.append(places[-1:], suffixes[is_window])
+            numbers = np.append(numbers[-1:], numbered[is_window])
+            equal = numbers[1:] == numbers[:-1]
+            self.seen[places[1:][equal]] = self.seen[places[:-1][equal]] = 2
+
+    def repeated_windows(self) -> Iterator[Sequence]:
+        """Each run of repeated windows: its segment's digest, and its first and last window."""
+        digests = self.digests.reshape(len(self.bounds) - 1, -1)
+        for part in slices_within(self.bounds, _SCANNED_AT_ONCE):
+            start, end = self.bounds[part.start], self.bounds[part.stop]
+            edges = start + np.flatnonzero(np.diff(self.seen[start:end] == 2, prepend=False))
+            firsts, ends = edges.reshape(-1, 2).T
+            segment = np.searchsorted(self.bounds, firsts, "right") - 1
+            origins = self.bounds[segment]
+            yield list(map(bytes, digests[segment])), firsts - origins, ends - 1 - origins
