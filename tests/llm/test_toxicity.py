@@ -35,6 +35,18 @@ def test_an_insult_is_found_anywhere_and_however_it_is_written(spark, model):
     assert [row.predicted for row in scored] == [1, 1, 1, 0]
 
 
+def test_words_that_begin_alike_count_in_a_short_text_but_not_in_a_long_one(spark):
+    def with_stem(n: int, words: int) -> tuple[int, str]:
+        return n, f"grumble{n}a {prose(n, words)} grumble{n}b"
+
+    rows = [(n, prose(n, 60)) for n in range(600)]
+    rows += [with_stem(n, 60 if n < 700 else 1500) for n in range(600, 800)]
+    docs = documents(spark, rows)
+    model = train_toxicity_model(docs, docs.where("doc_id BETWEEN 600 AND 649"), prior=0.125)
+    scored = model.score(documents(spark, [with_stem(900, 50), with_stem(901, 2000)]))
+    assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1, 0]
+
+
 def test_odd_rows_are_clean_and_stay(spark, model):
     docs = documents(spark, [*odd_documents(), (6, "snarfwit")])
     scored = model.score(docs).collect()

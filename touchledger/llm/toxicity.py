@@ -6,7 +6,8 @@ that overfits drives that estimate below zero, and training then steps back. See
 "Positive-unlabeled learning with non-negative risk estimator" (2017).
 
 A document's features are the words and word stems anywhere in its text, and for a stem whether it
-begins one, two or more different words.
+begins one, two or more different words, and whether those are many for a text of its size. The last
+tells a passage of abuse from a long text in which a few harmless words happen to begin alike.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ THRESHOLD = 0.5
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _NOT_IN_WORDS = re.compile(r"\W+")
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A stem is a feature once for each of these numbers of different words that begin with it.
-_LEVELS = (1, 2, 3)
-_LEVEL_BITS = 2
+# A stem is a feature once for each level that it reaches: it begins at least so many different
+# words, and at least that share of all the different words of the text.
+_LEVELS = ((1, 0), (2, 0), (3, 0), (1, 1 / 64), (2, 1 / 128))
+_LEVEL_BITS = 3
 _TICKET_MARGIN = 2
 _LOW_HALF = 0xFFFFFFFF
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -56,7 +58,7 @@ class Settings:
     max_unlabelled: int = 40_000
     max_features: int = 1024
     min_evidence: float = 10.0
-    sparsity: float = 1e-4
+    sparsity: float = 2e-4
     steps: int = 400
     learning_rate: float = 0.1
 
@@ -148,8 +150,8 @@ def fit_non_negative_risk(
     """Minimise ``prior * R(toxic as toxic) + max(0, R(unlabelled as clean) - prior * R(toxic as
     clean))`` under the logistic loss.
 
-    Weights stay at or above 0, so that no amount of clean text excuses a toxic passage, and a text
-    without any feature is no likelier toxic than the prior says.
+    Weights stay at or above 0, so that no feature counts against a toxic one, and a text without
+    any feature is no likelier toxic than the prior says.
     """
     toxic_share = prior * toxic / toxic.sum()
     clean_share = unlabelled / unlabelled.sum() - toxic_share
@@ -235,18 +237,25 @@ def _features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndar
     hashes = (traits[:, None] << _LEVEL_BITS) + np.arange(len(_LEVELS))
     wanted = np.ones(len(traits), bool) if among is None else np.isin(hashes, among).any(axis=1)
 
-    matters = wanted[traits_of_word].any(axis=1)[codes]
-    uses = np.sort(owners(words.bounds)[matters] << 32 | codes[matters])
+    uses = np.sort(owners(words.bounds) << 32 | codes)
     uses = uses[run_starts(uses)]
+    needed = _words_needed(np.bincount(uses >> 32, minlength=len(texts)))
+    uses = uses[wanted[traits_of_word].any(axis=1)[uses & _LOW_HALF]]
     own = traits_of_word[uses & _LOW_HALF]
     # A short word stands in for the stems that it lacks, but must count only once.
     counts = wanted[own] & ((own != own[:, :1]) | (np.arange(own.shape[1]) == 0))
     cells = np.sort(((uses & ~_LOW_HALF)[:, None] | own)[counts])
-    nth_word = np.arange(len(cells)) - run_leaders(run_starts(cells)) + 1
-    reached = np.isin(nth_word, _LEVELS)
-    cells, level = cells[reached], np.searchsorted(_LEVELS, nth_word[reached])
-    columns = (cells & _LOW_HALF) * len(_LEVELS) + level
-    return hashes.ravel(), Examples(len(texts), cells >> 32, columns)
+    firsts = np.flatnonzero(run_starts(cells))
+    cells, different_words = cells[firsts], np.diff(firsts, append=len(cells))
+    reached, level = np.nonzero(different_words[:, None] >= needed[cells >> 32])
+    columns = (cells[reached] & _LOW_HALF) * len(_LEVELS) + level
+    return hashes.ravel(), Examples(len(texts), cells[reached] >> 32, columns)
+
+
+def _words_needed(different_words: np.ndarray) -> np.ndarray:
+    """For each text and level, how many of its different words a stem must begin."""
+    least, share = np.array(_LEVELS).T
+    return np.maximum(least, np.ceil(different_words[:, None] * share)).astype(np.int32)
 
 
 def _traits(vocabulary: pa.Array) -> np.ndarray:
