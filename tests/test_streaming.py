@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import os
 import random
@@ -9,8 +10,10 @@ import time
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 
 from tests.odd_warehouse import ENGINES, odd_hits
 from tests.support import (
@@ -87,6 +90,34 @@ def test_sales_are_credited_once_despite_a_crash(any_spark, tmp_path):
     assert feed.run(*ODD_BATCHES[1:]) == tuples(expected.drop("hit_time"))
 
 
+def test_a_worker_does_not_pile_up_the_touches_of_new_visitors(spark, tmp_path, monkeypatch):
+    session, visitors, first = spark.newSession(), 600, 2**60 + 1
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    with_state = GroupedData.applyInPandasWithState
+
+    def watching(groups, function, *settings):
+        calls, frames = [], []
+
+        def watched(key, rows, state):
+            if len(calls) % 100 == 0:
+                gc.collect()
+                frames.append(sum(type(held) is pd.DataFrame for held in gc.get_objects()))
+                if frames[-1] - frames[0] > 200:
+                    raise MemoryError(f"frames held: {frames}")
+            calls.append(key)
+            return function(key, rows, state)
+
+        return with_state(groups, watched, *settings)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watching)
+    touches = [search("nano", 0) | {"ip": f"v{n}", "hit_seq": first + n} for n in range(visitors)]
+    buyers = enumerate(["v2", "stranger"], first + visitors)
+    sales = [sale(99, 1) | {"ip": ip, "hit_seq": hit_seq} for hit_seq, ip in buyers]
+    credited = Feed(session, tmp_path, LastTouchStream).run(touches, sales)
+    assert credited == [(first + visitors, "v2", first + 2, "google.com", "nano", 99)]
+
+
 def test_running_totals_equal_the_batch_report(spark, tmp_path):
     totals = Feed(spark, tmp_path, KeywordRevenueStream, RULES).run([], *ODD_BATCHES)
     expected = revenue_by_keyword(hit_table(spark, ODD_LOG), RULES, ARRIVAL_ORDER)

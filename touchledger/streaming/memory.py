@@ -25,6 +25,8 @@ def with_earlier_touches(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     remembered = [*order, *PAIR]
     packed = [*order, "line", *PAIR]
+    answered = pd.Index(["ip", *remembered])
+    no_touch = pd.DataFrame([[None] * len(answered)], columns=answered, dtype=object)
 
     # Every column is converted anew for each visitor, so a touch travels as one. A sale has none.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,13 +40,17 @@ def with_earlier_touches(events: DataFrame, order: Sequence[str]) -> DataFrame:
             summaries = [*zip(last["ip"], touches, strict=True), *((ip, "[]") for ip in buyers)]
             yield pd.DataFrame(summaries, columns=["ip", "touch"])
 
+    # A worker holds every new state until it has a full batch of output rows to send them with.
+    # So each visitor is answered with a row, if only with an empty one.
     def swap(key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState):
         buys, last = False, []
         for rows in summaries:
             for touch in map(json.loads, rows["touch"]):
                 buys, last = buys or not touch, max(last, touch)
         if buys and state.exists:
-            yield pd.DataFrame([(*key, *state.get)], columns=["ip", *remembered])
+            yield pd.DataFrame([(*key, *state.get)], columns=answered, dtype=object)
+        else:
+            yield no_touch
         if last:
             state.update((*last[: len(order)], *last[-len(PAIR) :]))
 
@@ -59,6 +65,7 @@ def with_earlier_touches(events: DataFrame, order: Sequence[str]) -> DataFrame:
             "append",
             GroupStateTimeout.NoTimeout,
         )
+        .where(F.col("keyword").isNotNull())
     )
     return events.withColumn("is_earlier", F.lit(False)).unionByName(
         earlier.withColumn("is_earlier", F.lit(True)), allowMissingColumns=True
