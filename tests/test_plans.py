@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from touchledger.plans import scratch, walks
 from touchledger.plans.components import connected_components
 from touchledger.plans.joins import as_lookup
 from touchledger.plans.literals import literal_table
@@ -161,6 +162,22 @@ def test_expected_rewards_through_a_long_chain_and_sticky_loops(spark):
     assert_solved(spark, chain + loops + end, 1503)
 
 
+def test_no_step_of_a_chain_is_collected_for_a_broadcast(spark, monkeypatch):
+    plans, write = [], scratch._copy_to
+
+    def watched(rows, folder):
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        plans.append(execution.executedPlan().toString())
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_copy_to", watched)
+    monkeypatch.setattr(walks, "STEPS_PER_PASS", 2)
+    assert_solved(spark, [*((n, n + 1, 1, 0.0) for n in range(5)), (5, None, 1, 7.0)], 6)
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def is_broadcast(rows, lookup) -> bool:
     return "BroadcastHashJoin" in rows.join(lookup, "id", "left")._jdf.queryExecution().toString()
 

@@ -65,6 +65,11 @@ def expected_rewards(
     return materialize_result(steps.sparkSession, solve)
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep a join on the executors. A broadcast would collect all states anew at every step."""
+    return table.hint("merge")
+
+
 def _look_ahead(moves: DataFrame, values: DataFrame) -> DataFrame:
     # A move that ends the walk is joined to its own state with chance 0, so null is no hot key.
     # Spark would infer the filter for all steps but the last, which could then not share a shuffle.
@@ -82,7 +87,7 @@ def _look_ahead(moves: DataFrame, values: DataFrame) -> DataFrame:
     for _ in range(STEPS_PER_PASS):
         # Grouping by a struct hides the partitioning from the next join. It then shuffles the
         # values itself, and only such a join can have its hot partitions split.
-        by_source = edges.join(values, "state").groupBy(F.struct("source").alias("key"))
+        by_source = edges.join(_shuffled(values), "state").groupBy(F.struct("source").alias("key"))
         values = by_source.agg(*stepped).selectExpr("key.source AS state", "value", "unfinished")
     return values
 
@@ -91,9 +96,9 @@ def _without_settled(moves: DataFrame, settled: DataFrame) -> DataFrame:
     """Drop the states whose value is final. A move to one ends the walk, with that value."""
     final = settled.select(F.col("state").alias("target"), "value")
     return (
-        moves.join(settled, "state", "left_anti")
+        moves.join(_shuffled(settled), "state", "left_anti")
         .withColumn("target", F.coalesce("next", "state"))
-        .join(final, "target", "left")
+        .join(_shuffled(final), "target", "left")
         .select(
             "state",
             F.when(F.col("value").isNull(), F.col("next")).alias("next"),
@@ -114,7 +119,7 @@ def _normalize(moves: DataFrame) -> DataFrame:
     )
     leaving = as_lookup(moves.groupBy("state").agg(F.sum("chance").alias("leaving")))
     scaled = {name: F.col(name) / F.col("leaving") for name in ("chance", "reward")}
-    return moves.join(leaving, "state").withColumns(scaled).drop("leaving")
+    return moves.join(_shuffled(leaving), "state").withColumns(scaled).drop("leaving")
 
 
 def _skip_corridors(moves: DataFrame) -> DataFrame:
@@ -146,7 +151,7 @@ def _skip_corridors(moves: DataFrame) -> DataFrame:
         (chance * F.coalesce("via_reward", F.lit(0.0))).alias("reward"),
     )
     return materialize(
-        moves.join(corridors, F.col("next") == F.col("via"), "left")
+        moves.join(_shuffled(corridors), F.col("next") == F.col("via"), "left")
         .select("state", F.inline(F.array(onward, ending)))
         .groupBy("state", "next")
         .agg(*(F.sum(name).alias(name) for name in ("chance", "reward")))
