@@ -40,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that still occurs twice. No row is dropped."""
-    return without_repeated_bytes(docs, window=400)
+    """Cut out every run of 400 bytes or of 50 words that still occurs twice. No row is dropped."""
+    return without_repeated_bytes(docs, window=400, passage_words=50)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

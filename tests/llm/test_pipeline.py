@@ -54,6 +54,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert docs.where("doc_id = 520").first().text == f"{prose(520, 300)} () {prose(521, 300)}"
 
 
+def test_a_repeated_passage_of_short_words_is_cut(spark, corpus):
+    passage, shorter = prose(1, 50), prose(2, 49)
+    assert len(passage.encode()) < 400
+    untouched = {3: f"e {shorter} f", 4: f"g {shorter} h"}
+    docs = documents(spark, [(1, f"a {passage} b"), (2, f"c\n{passage}\nd"), *untouched.items()])
+    kept = corpus_pipeline.cut_repeats(spark, docs, corpus)
+    assert dict(kept["doc_id", "text"].collect()) == {1: "a  b", 2: "c\n\nd"} | untouched
+
+
 def test_a_run_packs_exactly_the_documents_that_stay(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).collect()
     assert {piece.doc_id for piece in pieces} == {n for n, _ in CLEAN} | {501, 510, 520, 522}

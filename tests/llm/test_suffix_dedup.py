@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import compress
 
@@ -45,6 +46,26 @@ def brute_force(rows, window: int) -> list[tuple]:
     return result
 
 
+def brute_force_with_passages(rows, window: int, words: int) -> list[tuple]:
+    def passages(text: str | None) -> list[bytes]:
+        split = utf8(text).split()
+        return [b" ".join(split[first : first + words]) for first in range(len(split) - words + 1)]
+
+    counts = Counter(passage for _, text in rows for passage in passages(text))
+    result = []
+    for (doc_id, text), (*_, spans, _) in zip(rows, brute_force(rows, window), strict=True):
+        places = [word.span() for word in re.finditer(rb"\S+", utf8(text))]
+        word_stays, stays = bytearray([1]) * len(places), bytearray([1]) * len(utf8(text))
+        for first, passage in enumerate(passages(text)):
+            if counts[passage] > 1:
+                word_stays[first : first + words] = bytes(words)
+        runs = [(places[first][0], places[end - 1][1]) for first, end in removed_spans(word_stays)]
+        for start, end in spans + runs:
+            stays[start:end] = bytes(end - start)
+        result.append((doc_id, text and bytes(compress(utf8(text), stays)).decode(errors="ignore")))
+    return result
+
+
 def test_odd_rows(spark):
     rows = odd_documents()
     result = remove_repeated_bytes(documents(spark, rows))
@@ -126,6 +147,35 @@ def test_documents_lose_whole_characters_and_keep_their_other_columns(spark):
     )
 
 
+def test_passages_go_whatever_their_spacing_and_ids(spark):
+    first, second, third = (prose(seed, 55) for seed in (10, 11, 12))
+    rows = [
+        *odd_documents(),
+        *[(20, f"é {first}"), (21, first.replace(" ", "\r\n\t") + " 語")],
+        *[(None, f"a {second} b"), (None, f"c {second} d")],
+        (22, f"{third} and again {third}"),
+    ]
+    cleaned = without_repeated_bytes(documents(spark, rows), passage_words=50)
+    expected = brute_force_with_passages(rows, 400, 50)
+    assert [text for _, text in expected[-5:]] == ["é ", " 語", "a  b", "c  d", " and again "]
+    assert_same_rows(cleaned["doc_id", "text"].collect(), expected)
+
+
+@pytest.mark.parametrize("words", [1, 6])
+def test_overlapping_strings_and_passages_are_judged_on_the_input(strained_spark, words):
+    generator = random.Random(words)
+    phrases = [prose(seed, generator.randint(1, 25), 40) for seed in range(12)]
+    phrases += ["a b " * 9, "é" * 90]
+    rows = [
+        (n, "".join(generator.choice(phrases) + generator.choice(" \n-") for _ in range(n % 5)))
+        for n in range(120)
+    ]
+    docs, cramped = documents(strained_spark, rows), Sharding(6000, anchor_segments=8)
+    cleaned = without_repeated_bytes(docs, 70, cramped, passage_words=words)
+    expected = brute_force_with_passages(rows, 70, words)
+    assert_same_rows(cleaned["doc_id", "text"].collect(), expected)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 
